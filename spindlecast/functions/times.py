@@ -48,7 +48,8 @@ def midnight(time: str) -> str:
 
 def whole_second(time: str) -> str:
     """Cut the fraction off. `date_trunc` would pass through the session zone and shift times at clock changes."""
-    return f"{midnight(time)} + CAST(CAST({time} - {midnight(time)} AS bigint) AS INTERVAL SECOND)"
+    origin = wall_clock(date.min)
+    return f"{origin} + CAST(CAST({time} - {origin} AS bigint) AS INTERVAL SECOND)"
 
 
 def start_of(unit: str, time: str) -> str:

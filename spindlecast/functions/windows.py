@@ -32,8 +32,12 @@ def lagged(value: str, rows: int, keys: Keys) -> str:
 
 
 def all_present(value: str, rows: int, keys: Keys, back: int = 0) -> str:
-    """Whether the frame of `over_last` is full and free of nulls."""
-    return f"count({value}) {over_last(rows, keys, back)} = {rows}"
+    """True if the frame of `over_last` is full and free of nulls: its first row exists and follows the latest null.
+
+    A running maximum costs one update per row, where a sliding count would cost one per row of the frame.
+    """
+    so_far = f"OVER ({_partition(keys)} ORDER BY day ROWS BETWEEN UNBOUNDED PRECEDING AND {back} PRECEDING)"
+    return f"{lagged('day', rows + back - 1, keys)} > max(if({value} IS NULL, day, DATE '0000-01-01')) {so_far}"
 
 
 def rolling(function: str, value: str, rows: int, keys: Keys, back: int = 0) -> str:

@@ -12,18 +12,18 @@ from pyspark.sql import DataFrame
 
 from spindlecast.functions.calendar import CALENDAR_FEATURES, Calendar
 from spindlecast.functions.sql import quoted, vector
-from spindlecast.functions.windows import lagged, over_last, rolling
+from spindlecast.functions.windows import all_present, lagged
 from spindlecast.operators.power_transform import PowerTransform, apply_power_transforms, fit_power_transforms
 from spindlecast.operators.selection import (
     MIN_CORRELATION,
     SPARSE_SHARE,
     correlate_with_target,
-    dense_signals,
+    sparsity_measures,
     value_histogram,
 )
-from spindlecast.operators.series import LAGS, ROLLING_STATISTICS, TRAIN_SHARE, WINDOWS, split_by_time
+from spindlecast.operators.series import LAGS, ROLLING_STATISTICS, TRAIN_SHARE, WINDOWS, split_by_time, with_rolling_vectors
 from spindlecast.operators.wide import signal_names
-from spindlecast.runtime import materialize
+from spindlecast.runtime import materialize, spread_series
 from spindlecast.signals import PLANT, Keys
 
 
@@ -45,6 +45,10 @@ class FeatureSettings:
     sparse_share: float = SPARSE_SHARE
     min_correlation: float = MIN_CORRELATION
 
+    def __post_init__(self):
+        if any(lag < 1 for lag in self.lags) or any(rows < 2 for rows in self.windows):
+            raise ValueError("a lag must be at least one row and a window at least two")
+
     @property
     def history_rows(self) -> int:
         """How far back the features reach."""
@@ -111,7 +115,8 @@ def through(day: date | None) -> str:
 def fit_signals(daily: DataFrame, signals: Sequence[str], sparse_share: float = SPARSE_SHARE) -> dict[str, PowerTransform]:
     """Drop the sparse signals and fit a power transform to each of the others, all series pooled."""
     histogram = materialize(value_histogram(daily, signals))
-    return fit_power_transforms(histogram, dense_signals(histogram, signals, sparse_share))
+    fitted = fit_power_transforms(histogram, having=sparsity_measures("n", sparse_share)["kept"])
+    return {signal: fitted[signal] for signal in signals if signal in fitted}
 
 
 def fit_recipe(daily: DataFrame, settings: FeatureSettings, last_training_day: date | None = None) -> FeatureRecipe:
@@ -135,36 +140,26 @@ def to_series(daily: DataFrame, recipe: FeatureRecipe) -> DataFrame:
     )
 
 
-def assemble_features(series: DataFrame, settings: FeatureSettings, width: int, calendar: Calendar) -> DataFrame:
-    """The complete rows of `to_series` with the target and `features`. No `expanded` array is longer than `width`."""
+def assemble_features(series: DataFrame, settings: FeatureSettings, calendar: Calendar) -> DataFrame:
+    """The complete rows of `to_series` with the target and `features`. All windows share one shuffle and one sort."""
     keys, back = settings.keys, int(settings.causal)
-
-    def statistics(rows: int) -> str:
-        # Signal totals are never null, so a frame that is full for the target is full for them too.
-        target = [rolling(function, "expanded[0]", rows, keys, back) for function in ROLLING_STATISTICS.values()]
-        signals = [
-            f"{function}(get(expanded, {index})) {over_last(rows, keys, back)}"
-            for index in range(1, width)
-            for function in ROLLING_STATISTICS.values()
-        ]
-        return f"slice({vector(target + signals)}, 1, {len(ROLLING_STATISTICS)} * size(expanded))"
-
+    series = with_rolling_vectors(series, keys, "expanded", settings.windows)
     parts = [
         lagged("signals", back, keys),
         *(lagged("expanded", lag, keys) for lag in settings.lags),
-        *map(statistics, settings.windows),
+        *(lagged(f"expanded_{rows}", back, keys) for rows in settings.windows),
         vector(calendar.features("day").values()),
     ]
-    target = quoted(settings.target)
-    rows = series.selectExpr(*keys, "day", f"expanded[0] AS {target}", f"concat({', '.join(parts)}) AS features")
-    # `array_contains` is null, and so fails the filter, when the array holds a null.
-    return rows.where(f"{target} IS NOT NULL AND NOT array_contains(features, double('nan'))")
+    # Signal totals are never null, so the target alone decides whether a row has all its features.
+    is_complete = f"{all_present('expanded[0]', settings.history_rows + 1, keys)} AS is_complete"
+    label, features = f"expanded[0] AS {quoted(settings.target)}", f"concat({', '.join(parts)}) AS features"
+    return series.selectExpr(*keys, "day", label, features, is_complete).where("is_complete").drop("is_complete")
 
 
 def build_features(daily: DataFrame, recipe: FeatureRecipe, calendar: Calendar) -> DataFrame:
     """The feature matrix of daily totals: keys, `day`, the target, `is_train` and `features`."""
     settings = recipe.settings
-    rows = assemble_features(to_series(daily, recipe), settings, 1 + len(recipe.selected), calendar)
+    rows = assemble_features(to_series(spread_series(daily, settings.keys), recipe), settings, calendar)
     if settings.causal:
         split = rows.selectExpr("*", f"{through(recipe.last_training_day)} AS is_train")
     else:

@@ -5,13 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spindlecast.runtime import estimated_bytes
+
 SALTS = 16
 
 
 def fits_broadcast(frame: DataFrame) -> bool:
     """Whether Spark's size estimate for `frame` is within the session's broadcast threshold."""
     threshold = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
+    return estimated_bytes(frame) <= threshold
 
 
 def lookup_join(

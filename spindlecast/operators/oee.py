@@ -14,7 +14,17 @@ from spindlecast.functions.sql import named, number, quoted, text
 from spindlecast.functions.times import to_day
 from spindlecast.operators.joins import lookup_join
 from spindlecast.operators.wide import signal_names
-from spindlecast.signals import PLANT, QUALITY, SERVER_RATIOS, STATES, TIME_BUCKETS, Keys
+from spindlecast.signals import (
+    DOWNTIME_STATES,
+    IDLE_STATES,
+    PLANT,
+    PRODUCTIVE_STATES,
+    QUALITY,
+    SERVER_RATIOS,
+    STATES,
+    TIME_BUCKETS,
+    Keys,
+)
 from spindlecast.sources.tables import require_columns
 
 HOURS = [f"{bucket}_h" for bucket in TIME_BUCKETS]
@@ -29,14 +39,15 @@ def candidate_signals(wide: DataFrame) -> list[str]:
     return [name for name in signal_names(wide) if name not in SERVER_RATIOS]
 
 
-def total_of(signal: str) -> str:
-    """The aggregate that sums a signal's hours. Missing and infinite cells count as zero."""
-    return f"sum({finite_or_zero(quoted(signal))})"
+def total_of(*signals: str) -> str:
+    """The aggregate that sums the signals' hours. Missing and infinite cells count as zero."""
+    return f"sum({' + '.join(finite_or_zero(quoted(signal)) for signal in signals)})"
 
 
 def bucket_totals() -> list[Column]:
-    """The aggregates `productive_h`, `operating_h` and `planned_h` over a wide table."""
-    return named({f"{bucket}_h": " + ".join(map(total_of, states)) for bucket, states in TIME_BUCKETS.items()})
+    """The aggregates `productive_h`, `operating_h` and `planned_h` over a wide table. Each contains the one before."""
+    parts = [total_of(*states) for states in (PRODUCTIVE_STATES, IDLE_STATES, DOWNTIME_STATES)]
+    return named({hours: " + ".join(parts[: index + 1]) for index, hours in enumerate(HOURS)})
 
 
 def with_oee(hours: DataFrame, quality: float = QUALITY) -> DataFrame:

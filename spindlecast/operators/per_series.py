@@ -23,6 +23,7 @@ from spindlecast.operators.regressors import BoostedRegressor
 from spindlecast.operators.scaling import Scaler
 from spindlecast.operators.selection import selection_measures, sparsity_measures, to_long
 from spindlecast.operators.series import split_by_time
+from spindlecast.runtime import spread_series
 from spindlecast.schemas import ddl
 
 
@@ -39,29 +40,28 @@ def fit_series_recipes(daily: DataFrame, settings: FeatureSettings) -> DataFrame
         fits = [fit_one_series(values.values.to_numpy())._asdict() if values.is_valid else None for values in series]
         return pa.array(fits, pa.struct(dict.fromkeys(PowerTransform._fields, pa.float64())))
 
-    long = to_long(daily, settings.signals_of(daily), keep=[*settings.keys, f"{quoted(settings.target)} AS target"])
+    keep = [*settings.keys, f"{quoted(settings.target)} AS target"]
+    long = to_long(spread_series(daily, settings.keys), settings.signals_of(daily), keep)
     gathered = {
         "kept": sparsity_measures(share=settings.sparse_share)["kept"],
         "days": "sort_array(collect_list(struct(value, target)))",
     }
     fitted = long.groupBy(signal).agg(*named(gathered)).withColumn("fitted", fit(F.expr("if(kept, days.value, NULL)")))
     days = fitted.selectExpr(*signal, "kept", "fitted", "inline_outer(if(kept, days, NULL))")
-    measures = {"fitted": "first(fitted)"} | selection_measures("z", "target", settings.min_correlation)
-    return days.selectExpr("*", f"{_z_score('value', 'fitted')} AS z").groupBy(*signal, "kept").agg(*named(measures))
+    measures = named(selection_measures("z", "target", settings.min_correlation))
+    return days.selectExpr("*", f"{_z_score('value', 'fitted')} AS z").groupBy(*signal, "kept", "fitted").agg(*measures)
 
 
 def build_series_features(daily: DataFrame, recipes: DataFrame, settings: FeatureSettings, calendar: Calendar) -> DataFrame:
     """The feature matrix under materialized `fit_series_recipes`. Each series has a vector length of its own."""
     keys = list(settings.keys)
     kept = F.expr("sort_array(collect_list(struct(position, fitted, selected)) FILTER (WHERE kept)) AS recipe")
-    per_series = recipes.groupBy(keys).agg(kept, F.expr("count_if(selected) AS n_selected"))
-    width = 1 + (per_series.agg(F.max("n_selected")).first()[0] or 0)
-
     totals = f"{vector(map(quoted, settings.signals_of(daily)))} AS totals"
-    days = daily.selectExpr(*keys, "day", f"{quoted(settings.target)} AS target", totals).join(per_series, keys)
+    days = spread_series(daily.selectExpr(*keys, "day", f"{quoted(settings.target)} AS target", totals), keys)
+    days = days.join(recipes.groupBy(keys).agg(kept), keys)
     scored = days.selectExpr("*", f"transform(recipe, s -> {_z_score('totals[s.position]', 's.fitted')}) AS signals")
     expanded = "concat(array(target), filter(signals, (z, index) -> recipe[index].selected)) AS expanded"
-    rows = assemble_features(scored.selectExpr(*keys, "day", "signals", expanded), settings, width, calendar)
+    rows = assemble_features(scored.selectExpr(*keys, "day", "signals", expanded), settings, calendar)
     return split_by_time(rows, settings.keys, settings.train_share).drop("row_no")
 
 

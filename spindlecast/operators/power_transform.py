@@ -6,7 +6,7 @@ usually close all brackets. `functions.yeo_johnson` explains u, w and the anchor
 """
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from typing import NamedTuple
 
 import numpy as np
@@ -99,19 +99,23 @@ class ExponentSearch:
         return round((left + best) / 2 + (right - left) / 2 * rise / (rise + fall))
 
 
-def fit_power_transforms(histogram: DataFrame, signals: Sequence[str]) -> dict[str, PowerTransform]:
-    """Fit each of `signals` from a materialized `value_histogram`. A pass collects one row per signal and trial."""
-    values = histogram.where(F.col("signal_name").isin(list(signals)) & F.col("value").isNotNull())
-    values = values.selectExpr("*", f"{yeo_johnson.signed_log('value')} AS u")
+def fit_power_transforms(histogram: DataFrame, having: str = "true") -> dict[str, PowerTransform]:
+    """Fit the signals of a materialized `value_histogram` for which the aggregate condition `having` holds.
+
+    Each pass collects one row per signal and trial.
+    """
+    values = histogram.selectExpr("*", f"{yeo_johnson.signed_log('value')} AS u")
     extent = {
-        "n": "sum(n)",
+        "n_values": "sum(n) FILTER (WHERE value IS NOT NULL)",
         "least": "min(value)",
         "greatest": "max(value)",
         "deviation": f"sqrt(greatest({_variance('u')}, 0D))",
+        "wanted": f"({having}) AND count(value) > 0",
     }
     extents = values.groupBy("signal_name").agg(*named(extent)).collect()
-    searches = {signal: ExponentSearch(*measures) for signal, *measures in extents}
+    searches = {signal: ExponentSearch(*measures) for signal, *measures, wanted in extents if wanted}
 
+    values = values.where("value IS NOT NULL")
     measures = named({"mean_w": _mean("w"), "variance_w": _variance("w"), "mean_distance": _mean("u - anchor")})
     while trials := {signal: pending for signal, search in searches.items() if (pending := search.trials())}:
         by_signal = nested(trials, "map<string, array<struct<step: string, exponent: double, anchor: double>>>")
@@ -119,7 +123,7 @@ def fit_power_transforms(histogram: DataFrame, signals: Sequence[str]) -> dict[s
         transformed = tried.selectExpr("*", f"{yeo_johnson.anchored('u', 'exponent', 'anchor')} AS w")
         for signal, *measured in transformed.groupBy("signal_name", "step").agg(*measures).collect():
             searches[signal].record(*measured)
-    return {signal: searches[signal].result() for signal in signals if signal in searches}
+    return {signal: search.result() for signal, search in searches.items()}
 
 
 def fit_one_series(values: np.ndarray) -> PowerTransform:

@@ -40,12 +40,6 @@ def sparsity_profile(daily: DataFrame, signals: Sequence[str], target: str = "oe
     return profile.withColumn("kept", F.col("kept") | (F.col("signal_name") == target))
 
 
-def dense_signals(histogram: DataFrame, signals: Sequence[str], share: float = SPARSE_SHARE) -> list[str]:
-    """Those of `signals` that are kept, judging by their `value_histogram`."""
-    kept = dict(histogram.groupBy("signal_name").agg(F.expr(sparsity_measures("n", share)["kept"])).collect())
-    return [signal for signal in signals if kept.get(signal)]
-
-
 def selection_measures(value: str, target: str, threshold: float = MIN_CORRELATION) -> dict[str, str]:
     """Aggregates that give `n_pairs`, `r` and `selected`. An undefined correlation never selects."""
     r = correlation(value, target)

@@ -1,7 +1,8 @@
 """Lags, rolling statistics, calendar columns and the split by time, on one row per series and day."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import date
+from itertools import groupby
 
 from pyspark.sql import DataFrame
 
@@ -38,6 +39,40 @@ def with_rolling(
     return daily.select("*", *named(features))
 
 
+def with_rolling_vectors(daily: DataFrame, keys: Keys, column: str, windows: Sequence[int] = WINDOWS) -> DataFrame:
+    """For an array column, add `<column>_<n>`: the mean and sample deviation of each element over the last n rows.
+
+    Spark recomputes a sliding frame from scratch on every row, 111 updates per element for the default windows. Here a
+    frame's moments are merged from those of its two halves (Chan, Golub and LeVeque, 1983), which takes nine merges,
+    loses no precision, and gives null wherever the frame is short or holds a null.
+    """
+    frames = daily.selectExpr("*", f"transform({column}, x -> struct(x AS mean, 0D AS squares)) AS moments_1")
+    for sizes in _halvings(windows):
+        frames = frames.select("*", *named({f"moments_{rows}": _merged_halves(rows, keys) for rows in sizes}))
+    statistics = {
+        f"{column}_{rows}": f"flatten(transform(moments_{rows}, m -> array(m.mean, sqrt(m.squares / {rows - 1}))))"
+        for rows in windows
+    }
+    return frames.select(*map(quoted, daily.columns), *named(statistics))
+
+
+def _halvings(windows: Iterable[int]) -> list[list[int]]:
+    """All frame sizes that repeated halving meets, in groups that depend on earlier groups only."""
+    sizes, pending = set(), set(windows)
+    while pending := pending - {1}:
+        sizes |= pending
+        pending = {half for rows in pending for half in (rows // 2, rows - rows // 2)}
+    return [list(group) for _, group in groupby(sorted(sizes), key=lambda rows: (rows - 1).bit_length())]
+
+
+def _merged_halves(rows: int, keys: Keys) -> str:
+    older, newer, gap = rows // 2, rows - rows // 2, "(b.mean - a.mean)"
+    mean = f"a.mean + {gap} * {number(older / rows)}"
+    squares = f"a.squares + b.squares + {gap} * {gap} * {number(older * newer / rows)}"
+    halves = f"moments_{newer}, {lagged(f'moments_{older}', newer, keys)}"
+    return f"zip_with({halves}, (a, b) -> struct({mean} AS mean, {squares} AS squares))"
+
+
 def with_calendar(daily: DataFrame, calendar: Calendar) -> DataFrame:
     """Add the calendar features of `day`."""
     return daily.select("*", *named(calendar.features("day")))

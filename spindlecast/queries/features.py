@@ -6,13 +6,13 @@ from pyspark.sql import functions as F
 from spindlecast.functions.sql import nested, quoted, vector
 from spindlecast.functions.yeo_johnson import standardised
 from spindlecast.operators import selection, series
-from spindlecast.operators.features import CAUSAL, SAME_DAY, fit_signals
+from spindlecast.operators.features import CAUSAL, SAME_DAY, FeatureSettings, fit_signals
 from spindlecast.operators.oee import DAY, oee_per_day, totals_per_day
 from spindlecast.operators.per_series import fit_series_recipes
 from spindlecast.operators.power_transform import PowerTransform, apply_power_transforms
 from spindlecast.operators.scaling import fit_scaler, scale_columns
 from spindlecast.plans.features import prepare_features, report_uncovered_years
-from spindlecast.runtime import materialize, small_frame
+from spindlecast.runtime import materialize, small_frame, spread_series
 from spindlecast.signals import MACHINE, PLANT
 from spindlecast.sources.catalogues import read_calendar
 from spindlecast.sources.store import TableStore
@@ -28,6 +28,11 @@ def _fitted_totals(spark: SparkSession, data_dir: str) -> tuple[DataFrame, dict[
     return daily, fit_signals(daily, SAME_DAY.signals_of(daily))
 
 
+def _stored_features(spark: SparkSession, data_dir: str, settings: FeatureSettings) -> DataFrame:
+    store = TableStore.scratch(spark, "features")
+    return prepare_features(read_signals(spark, data_dir), read_calendar(spark, data_dir), settings, store).rows
+
+
 def prune_sparse_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Null and zero counts of every daily column, and whether it is dense enough to keep."""
     daily = totals_per_day(read_signals(spark, data_dir))
@@ -79,7 +84,7 @@ def lag_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rolling_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rolling means and deviations of OEE for every machine's own daily series."""
-    return series.with_rolling(_machine_series(spark, data_dir), MACHINE)
+    return series.with_rolling(spread_series(_machine_series(spark, data_dir), MACHINE), MACHINE)
 
 
 def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,9 +115,9 @@ def scale_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_job_compat(spark: SparkSession, data_dir: str) -> DataFrame:
     """The split feature matrix with same-day values, fitted on all days."""
-    return prepare_features(read_signals(spark, data_dir), read_calendar(spark, data_dir), SAME_DAY).rows
+    return _stored_features(spark, data_dir, SAME_DAY)
 
 
 def feature_job_causal(spark: SparkSession, data_dir: str) -> DataFrame:
     """The split feature matrix without look-ahead, so that hold-out errors are honest."""
-    return prepare_features(read_signals(spark, data_dir), read_calendar(spark, data_dir), CAUSAL).rows
+    return _stored_features(spark, data_dir, CAUSAL)

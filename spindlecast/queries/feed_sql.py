@@ -49,7 +49,7 @@ SELECT machine_id, machine_name, plant_id, event_time, {SIGNAL_CELLS} FROM ({LAT
 MERGED_SIGNALS = f"""
 SELECT machine_id, if(s.plant_id IS NULL, i.machine_name, s.machine_name) AS machine_name,
        coalesce(s.plant_id, i.plant_id) AS plant_id, event_time,
-       {", ".join(f"coalesce(i.{name}, nullif(s.{name}, 'NaN'::DOUBLE)) AS {name}" for name in SIGNALS)},
+       {", ".join(f"coalesce(i.{name}, if(isnan(s.{name}), NULL, s.{name})) AS {name}" for name in SIGNALS)},
        CASE WHEN s.plant_id IS NULL THEN 'inserted' WHEN i.plant_id IS NULL THEN 'kept' ELSE 'updated' END AS change_kind
 FROM signals_wide s FULL JOIN ({PIVOTED_READINGS}) i USING (machine_id, event_time)
 """

@@ -24,11 +24,10 @@ from spindlecast.plans.training import (
     train_series_models,
 )
 from spindlecast.queries import RUN_DATE
-from spindlecast.queries.results import working_copy
 from spindlecast.runtime import scratch_folder, small_frame
 from spindlecast.signals import FLEET, MACHINE, PLANT
 from spindlecast.sources.catalogues import read_calendar
-from spindlecast.sources.results import HISTORY
+from spindlecast.sources.results import HISTORY, working_copy
 from spindlecast.sources.store import TableStore
 from spindlecast.sources.tables import read_signals
 

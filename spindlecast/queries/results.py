@@ -15,27 +15,15 @@ from spindlecast.plans.sync import deliver_results, read_delivered
 from spindlecast.queries import RUN_DATE
 from spindlecast.sources.database import Database, session_database
 from spindlecast.sources.exports import export_forecast, read_export
-from spindlecast.sources.results import RESULT_TABLES, ensure_result_tables, import_results
+from spindlecast.sources.results import RESULT_TABLES, ensure_result_tables, read_result_tables, working_copy
 from spindlecast.sources.store import Table, TableStore
 from spindlecast.sources.tables import read_signals, read_table, read_tables
 
 
-def _result_tables(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    return read_tables(spark, data_dir, *(table.name for table in RESULT_TABLES))
-
-
 def _with_actuals(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.match_actuals(read_table(spark, data_dir, "forecast_history"), oee_per_day(read_signals(spark, data_dir)))
 
 
-def working_copy(spark: SparkSession, data_dir: str) -> TableStore:
-    """A scratch result store that holds a data folder's run log, history and current forecast."""
-    store = TableStore.scratch(spark, "results")
-    ensure_result_tables(store)
-    import_results(store, *_result_tables(spark, data_dir))
-    return store
-
-
 def init_result_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns and row counts of a result store that was created, loaded, and initialised again as on a restart."""
     store = working_copy(spark, data_dir)
@@ -95,7 +83,7 @@ def sync_results_to_database(spark: SparkSession, data_dir: str, database: Datab
     """The database's forecast rows after a delivery and a repeat of it, which must change nothing."""
     database, store = database or session_database(spark), TableStore.scratch(spark, "sync")
     for _ in range(2):
-        deliver_results(*_result_tables(spark, data_dir), database, store)
+        deliver_results(*read_result_tables(spark, data_dir), database, store)
     return read_delivered(database)
 
 

@@ -54,6 +54,24 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def estimated_bytes(frame: DataFrame) -> int:
+    """The optimizer's size estimate, which starts from the sizes of the input files and ignores filters."""
+    return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def spread_series(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Partition daily rows by series ahead of a step that does much work per byte.
+
+    Adaptive execution merges partitions by their size alone, which would leave cores idle in such a step.
+    """
+    if not keys:
+        return frame
+    spark = frame.sparkSession
+    configured = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    wanted = min(int(configured or spark.conf.get("spark.sql.shuffle.partitions")), estimated_bytes(frame) >> 22)
+    return frame.repartition(max(wanted, spark.sparkContext.defaultParallelism), *keys)
+
+
 def collect_small(frame: DataFrame, limit: int, what: str) -> list[Row]:
     """Collect every row of a table that is small by nature, and fail rather than truncate if it is not."""
     rows = frame.take(limit + 1)

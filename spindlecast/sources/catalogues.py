@@ -4,6 +4,7 @@ Machines grow with the fleet and stay a DataFrame. Tags are the columns of the w
 dates, so both are small by nature; they are collected, behind a size check, and become constants of the plan.
 """
 
+import logging
 import uuid
 from typing import NamedTuple
 
@@ -13,7 +14,10 @@ from spindlecast.functions.calendar import Calendar
 from spindlecast.runtime import collect_small
 from spindlecast.schemas import SCHEMAS, ddl
 from spindlecast.signals import RUSSIAN_NAMES
-from spindlecast.sources.tables import read_table, require_columns
+from spindlecast.sources.files import Files
+from spindlecast.sources.tables import read_table, require_columns, table_path
+
+log = logging.getLogger(__name__)
 
 MAX_TAGS = 100_000
 MAX_CALENDAR_DAYS = 400_000
@@ -51,7 +55,11 @@ def collect_calendar(holidays: DataFrame) -> Calendar:
 
 
 def read_calendar(spark: SparkSession, data_dir: str) -> Calendar:
-    """The calendar of a data folder's `holidays` table."""
+    """The calendar of a data folder's `holidays` table, or the fixed public holidays if it has no such table."""
+    path = table_path(data_dir, "holidays")
+    if not Files(spark, path).exists(path):
+        log.warning("%s does not exist; using the fixed public holidays", path)
+        return Calendar()
     return collect_calendar(read_table(spark, data_dir, "holidays"))
 
 

@@ -9,17 +9,19 @@ class Files:
     """The file system that holds `location`."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._jvm = spark.sparkContext._jvm
-        self._configuration = spark.sparkContext._jsc.hadoopConfiguration()
-        self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
-        self._system = self._path(location).getFileSystem(self._configuration)
+        context = spark.sparkContext
+        self._path = context._jvm.org.apache.hadoop.fs.Path
+        self._system = self._path(location).getFileSystem(context._jsc.hadoopConfiguration())
+
+    def exists(self, path: str) -> bool:
+        """Whether there is a file or folder at `path`."""
+        return self._system.exists(self._path(path))
 
     def names(self, folder: str) -> list[str]:
         """The entries of a folder in order, without hidden and marker files. An absent folder has none."""
-        path = self._path(folder)
-        if not self._system.exists(path):
+        if not self.exists(folder):
             return []
-        names = (status.getPath().getName() for status in self._system.listStatus(path))
+        names = (status.getPath().getName() for status in self._system.listStatus(self._path(folder)))
         return sorted(name for name in names if not name.startswith((".", "_")))
 
     def read_text(self, file: str) -> str:

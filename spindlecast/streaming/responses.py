@@ -14,19 +14,23 @@ from spindlecast.operators.readings import CELL
 from spindlecast.runtime import in_parallel, materialize
 from spindlecast.sources.store import Draft, Table
 
-_MACHINE_BUCKET = "pmod(hash(machine_id), 8)"
-ANSWERS = Table("answers", partition_by=_MACHINE_BUCKET)
-DAILY_HOURS = Table("daily_hours", partition_by=_MACHINE_BUCKET)
-REJECTS = Table("rejects", partition_by=_MACHINE_BUCKET)
+ANSWERS = Table("answers")
+DAILY_HOURS = Table("daily_hours")
+REJECTS = Table("rejects")
 
 
 @dataclass(frozen=True)
 class ResponseFeed:
-    """The batch step of the reply log, under one pair of catalogues and one period."""
+    """The batch step of the reply log, under one pair of catalogues and one period.
+
+    The tables are split into `buckets` by machine, and a batch rewrites only the buckets of its machines. A store keeps
+    the number of buckets that it started with.
+    """
 
     machines: DataFrame
     tags: DataFrame
     period: Period
+    buckets: int = 8
 
     def update_daily_hours(self, draft: Draft, batch: DataFrame) -> None:
         """Restate the hours and the rejects of every machine that the batch has a reply for.
@@ -34,8 +38,9 @@ class ResponseFeed:
         A machine is restated whole from its stored answers: an earlier attempt that lands late withdraws another
         reply's items, which can bring back items of a second tag that they had overwritten.
         """
+        bucket = f"pmod(hash(machine_id), {draft.notes.setdefault('buckets', self.buckets)})"
         had_answers, answers = draft.has(ANSWERS), first_replies(batch)
-        buckets = draft.append(ANSWERS, answers)
+        buckets = draft.append(Table(ANSWERS.name, bucket), answers)
         touched = answers.select("machine_id").distinct().join(self.machines, "machine_id", "semi")
         candidates = lookup_join(draft.read(ANSWERS, buckets), touched, ["machine_id"], ["response_id"], "semi")
         replies = lookup_join(first_replies(candidates), self.tags, ["tag_id"], spread=["machine_id"])
@@ -45,7 +50,7 @@ class ResponseFeed:
             if had_answers:
                 rows = replace_groups(draft.read(table, buckets), rows, "machine_id", rows.columns, touched)
             draft.drop_partitions(table, buckets)
-            draft.append(table, rows)
+            draft.append(Table(table.name, bucket), rows)
 
         in_parallel(
             batch.sparkSession,
