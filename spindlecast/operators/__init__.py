@@ -1 +1 @@
-"""Transformations from DataFrames to DataFrames, and the fits whose parameters they apply. None of them names a path."""
+"""Transformations from DataFrames to DataFrames, and the fits whose parameters they apply. None takes a path."""

@@ -21,7 +21,14 @@ from spindlecast.operators.selection import (
     sparsity_measures,
     value_histogram,
 )
-from spindlecast.operators.series import LAGS, ROLLING_STATISTICS, TRAIN_SHARE, WINDOWS, split_by_time, with_rolling_vectors
+from spindlecast.operators.series import (
+    LAGS,
+    ROLLING_STATISTICS,
+    TRAIN_SHARE,
+    WINDOWS,
+    split_by_time,
+    with_rolling_vectors,
+)
 from spindlecast.operators.wide import signal_names
 from spindlecast.runtime import materialize, spread_series
 from spindlecast.signals import PLANT, Keys
@@ -98,7 +105,7 @@ class FeatureRecipe:
     @classmethod
     def from_json(cls, saved: dict) -> "FeatureRecipe":
         """The inverse of `to_json`."""
-        settings = {name: tuple(value) if isinstance(value, list) else value for name, value in saved["settings"].items()}
+        settings = saved["settings"] | {name: tuple(saved["settings"][name]) for name in ("keys", "lags", "windows")}
         return cls(
             FeatureSettings(**settings),
             {signal: PowerTransform(**transform) for signal, transform in saved["transforms"].items()},
@@ -112,7 +119,9 @@ def through(day: date | None) -> str:
     return f"day <= DATE '{day}'" if day else "false"
 
 
-def fit_signals(daily: DataFrame, signals: Sequence[str], sparse_share: float = SPARSE_SHARE) -> dict[str, PowerTransform]:
+def fit_signals(
+    daily: DataFrame, signals: Sequence[str], sparse_share: float = SPARSE_SHARE
+) -> dict[str, PowerTransform]:
     """Drop the sparse signals and fit a power transform to each of the others, all series pooled."""
     histogram = materialize(value_histogram(daily, signals))
     fitted = fit_power_transforms(histogram, having=sparsity_measures("n", sparse_share)["kept"])
@@ -126,11 +135,12 @@ def fit_recipe(daily: DataFrame, settings: FeatureSettings, last_training_day: d
     transformed = apply_power_transforms(seen, transforms)
     judged = correlate_with_target(transformed, list(transforms), settings.target, settings.min_correlation)
     selected = {row.signal_name for row in judged.collect() if row.selected}
-    return FeatureRecipe(settings, transforms, tuple(name for name in transforms if name in selected), last_training_day)
+    in_order = tuple(signal for signal in transforms if signal in selected)
+    return FeatureRecipe(settings, transforms, in_order, last_training_day)
 
 
 def to_series(daily: DataFrame, recipe: FeatureRecipe) -> DataFrame:
-    """Per series and day, the arrays `signals` (all kept z-scores) and `expanded` (the target and selected z-scores)."""
+    """Per series and day, the arrays `signals` (all kept z-scores) and `expanded` (target and selected z-scores)."""
     settings = recipe.settings
     return apply_power_transforms(daily, recipe.transforms).selectExpr(
         *settings.keys,

@@ -12,7 +12,7 @@ from spindlecast.schemas import LEGACY_SIGNALS
 
 
 def parse_sheet_lines(lines: DataFrame, signals: Sequence[str] = LEGACY_SIGNALS) -> DataFrame:
-    """Every line with typed cells, the untouched line as `source_line`, and a `reject_reason` that is null if it parsed.
+    """Every line with typed cells, the untouched line as `source_line`, and a `reject_reason` unless it parsed.
 
     Blank cells and 'NaN' are missing values. Any other text that is not a number rejects the line.
     """

@@ -55,7 +55,9 @@ def with_oee(hours: DataFrame, quality: float = QUALITY) -> DataFrame:
     return hours.selectExpr("*", f"{AVAILABILITY} * {PERFORMANCE} * {number(quality)} AS oee")
 
 
-def oee_per_day(wide: DataFrame, keys: Keys = PLANT, also: Sequence[Column] = (), quality: float = QUALITY) -> DataFrame:
+def oee_per_day(
+    wide: DataFrame, keys: Keys = PLANT, also: Sequence[Column] = (), quality: float = QUALITY
+) -> DataFrame:
     """For each series and observed day: the aggregates `also`, the three time totals and OEE."""
     require_columns(wide.columns, STATES, "the wide signal table")
     return with_oee(wide.groupBy(*keys, F.expr(DAY)).agg(*also, *bucket_totals()), quality)

@@ -52,7 +52,9 @@ def fit_series_recipes(daily: DataFrame, settings: FeatureSettings) -> DataFrame
     return days.selectExpr("*", f"{_z_score('value', 'fitted')} AS z").groupBy(*signal, "kept", "fitted").agg(*measures)
 
 
-def build_series_features(daily: DataFrame, recipes: DataFrame, settings: FeatureSettings, calendar: Calendar) -> DataFrame:
+def build_series_features(
+    daily: DataFrame, recipes: DataFrame, settings: FeatureSettings, calendar: Calendar
+) -> DataFrame:
     """The feature matrix under materialized `fit_series_recipes`. Each series has a vector length of its own."""
     keys = list(settings.keys)
     kept = F.expr("sort_array(collect_list(struct(position, fitted, selected)) FILTER (WHERE kept)) AS recipe")
@@ -84,9 +86,10 @@ def fit_series_models(features: DataFrame, settings: FeatureSettings, boosting:
         return pa.table({key: series[key][:1] for key in keys} | result)
 
     holdout_type = f"array<struct<day: date, {quoted(target)}: double, prediction: double>>"
-    schema = ddl(dict(features.select(keys).dtypes) | {"n_train": "bigint", "regressor": "string", "holdout": holdout_type})
-    trainable = features.selectExpr("*", f"bool_or(is_train) {over_series(settings.keys)} AS trainable").where("trainable")
-    return trainable.groupBy(keys).applyInArrow(fit, schema)
+    model_columns = {"n_train": "bigint", "regressor": "string", "holdout": holdout_type}
+    schema = ddl(dict(features.select(keys).dtypes) | model_columns)
+    marked = features.selectExpr("*", f"bool_or(is_train) {over_series(settings.keys)} AS is_trainable")
+    return marked.where("is_trainable").groupBy(keys).applyInArrow(fit, schema)
 
 
 def _fit_regressor(features: np.ndarray, labels: np.ndarray, boosting: BoostingSettings) -> BoostedRegressor:

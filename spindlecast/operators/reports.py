@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spindlecast.functions.calendar import Calendar, is_weekend
-from spindlecast.functions.sql import named, number
+from spindlecast.functions.sql import named, number, text
 from spindlecast.functions.times import start_of
 from spindlecast.functions.windows import rolling
 from spindlecast.operators.oee import HOURS, bucket_totals, total_of, with_oee
@@ -58,10 +58,11 @@ def compare_day_types(daily: DataFrame, calendar: Calendar, keys: Keys = PLANT)
 
 def rank_time_losses(wide: DataFrame, quality: float = QUALITY) -> DataFrame:
     """A Pareto table per plant: each non-productive state's hours, its share of lost time and the OEE it costs."""
-    totals = {state: total_of(state) for state in LOSS_STATES}
-    overall = {"all_lost_h": " + ".join(totals.values()), "planned_h": " + ".join(map(total_of, STATES))}
-    plants = wide.groupBy("plant_id").agg(*named(totals | overall))
-    losses = plants.unpivot(["plant_id", *overall], list(LOSS_STATES), "state_name", "lost_h")
+    lost = {"all_lost_h": " + ".join(LOSS_STATES), "planned_h": " + ".join(STATES)}
+    plants = wide.groupBy("plant_id").agg(*named({state: total_of(state) for state in STATES}))
+    # Unlike `unpivot`, exploding keeps the partitioning by plant for the window below.
+    by_state = ", ".join(f"{text(state)}, {state}" for state in LOSS_STATES)
+    losses = plants.select("plant_id", *named(lost), F.expr(f"explode(map({by_state})) AS (state_name, lost_h)"))
     order = "PARTITION BY plant_id ORDER BY round(lost_h, 6) DESC, state_name"
     return losses.selectExpr(
         "plant_id",

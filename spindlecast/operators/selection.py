@@ -34,7 +34,9 @@ def sparsity_measures(weight: str = "1", share: float = SPARSE_SHARE) -> dict[st
     return counts | {"kept": "greatest({n_null}, {n_zero}) <= {n_rows} * ".format(**counts) + number(share)}
 
 
-def sparsity_profile(daily: DataFrame, signals: Sequence[str], target: str = "oee", share: float = SPARSE_SHARE) -> DataFrame:
+def sparsity_profile(
+    daily: DataFrame, signals: Sequence[str], target: str = "oee", share: float = SPARSE_SHARE
+) -> DataFrame:
     """The sparsity measures of each signal and of the target, which is always kept."""
     profile = to_long(daily, [*signals, target]).groupBy("signal_name").agg(*named(sparsity_measures(share=share)))
     return profile.withColumn("kept", F.col("kept") | (F.col("signal_name") == target))

@@ -29,7 +29,7 @@ def with_lags(daily: DataFrame, keys: Keys, columns: Sequence[str] = ("oee",), l
 def with_rolling(
     daily: DataFrame, keys: Keys, columns: Sequence[str] = ("oee",), windows: Sequence[int] = WINDOWS, back: int = 0
 ) -> DataFrame:
-    """Add `<column>_mean_<n>` and `<column>_std_<n>` over the n rows that end `back` rows earlier, if all have values."""
+    """Add `<column>_mean_<n>` and `<column>_std_<n>` over the n rows ending `back` rows earlier, if none is null."""
     features = {
         f"{name}_{statistic}_{rows}": rolling(function, quoted(name), rows, keys, back)
         for rows in windows
@@ -80,7 +80,8 @@ def with_calendar(daily: DataFrame, calendar: Calendar) -> DataFrame:
 
 def observed_days(daily: DataFrame) -> list[date]:
     """The distinct days of all series in order. The calendar bounds them, however many series there are."""
-    return sorted(row.day for row in collect_small(daily.select("day").distinct(), MAX_CALENDAR_DAYS, "the list of days"))
+    days = collect_small(daily.select("day").distinct(), MAX_CALENDAR_DAYS, "the list of days")
+    return sorted(row.day for row in days)
 
 
 def last_training_day(days: Sequence[date], share: float = TRAIN_SHARE) -> date | None:

@@ -22,7 +22,9 @@ from spindlecast.sources.tables import read_signals, read_table, read_tables
 from spindlecast.sources.telemetry import ReplySource, recorded_replies
 
 
-def _recorded_night(spark: SparkSession, data_dir: str, run_date: date) -> tuple[DataFrame, list[Tag], ReplySource, Period]:
+def _recorded_night(
+    spark: SparkSession, data_dir: str, run_date: date
+) -> tuple[DataFrame, list[Tag], ReplySource, Period]:
     machines, responses = read_tables(spark, data_dir, "machines", "responses")
     return machines, read_tags(spark, data_dir), recorded_replies(responses), Period.before(run_date)
 
@@ -47,7 +49,8 @@ def load_catalogues(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def request_plan(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """The requests of a nightly extraction: every machine with every tag, with signal key and time range."""
-    requests = plan_requests(read_table(spark, data_dir, "machines"), read_tags(spark, data_dir), Period.before(run_date))
+    machines, tags = read_table(spark, data_dir, "machines"), read_tags(spark, data_dir)
+    requests = plan_requests(machines, tags, Period.before(run_date))
     return requests.select(
         "machine_id", "tag_id", "plant_id", "machine_name", "tag_name", "signal_key", "range_start", "range_end"
     )

@@ -73,7 +73,8 @@ EXTRACTION_REJECTS = f"""
 SELECT machine_id, tag_id, response_id, http_status, item_no, reject_reason AS reason, item_text
 FROM ({_ITEMS}) WHERE reject_reason IS NOT NULL
 UNION ALL
-SELECT machine_id, tag_id, response_id, http_status, NULL, outcome, NULL FROM ({_SETTLED_REQUESTS}) WHERE outcome <> 'ok'
+SELECT machine_id, tag_id, response_id, http_status, NULL, outcome, NULL
+FROM ({_SETTLED_REQUESTS}) WHERE outcome <> 'ok'
 """
 
 WINNING_ITEMS = f"""
@@ -96,7 +97,8 @@ events AS (
     SELECT plant_id, 'plant' AS kind FROM machines
     UNION ALL SELECT plant_id, unnest(['request', outcome, if(attempts > 1, 'retried', NULL),
                                        if(outcome = 'ok' AND NOT has_items, 'empty', NULL)]) FROM requests
-    UNION ALL SELECT plant_id, unnest(['item', coalesce(reject_reason, if({IN_PERIOD}, 'good', 'out_of_period'))]) FROM items
+    UNION ALL SELECT plant_id, unnest(['item', coalesce(reject_reason, if({IN_PERIOD}, 'good', 'out_of_period'))])
+              FROM items
     UNION ALL SELECT plant_id, 'stored' FROM ({WINNING_ITEMS}))
 SELECT plant_id,
        count(*) FILTER (kind = 'request') AS n_requests, count(*) FILTER (kind = 'retried') AS n_retried,

@@ -45,7 +45,7 @@ def fit_power_transform(spark: SparkSession, data_dir: str) -> DataFrame:
     transforms = fit_signals(daily, SAME_DAY.signals_of(daily))
     with TableStore.scratch(spark, "power-transform").update() as draft:
         draft.notes["transforms"] = {signal: fitted._asdict() for signal, fitted in transforms.items()}
-    rows = [(signal, fitted.exponent, fitted.log_likelihood, *fitted.moments()) for signal, fitted in transforms.items()]
+    rows = [(signal, fit.exponent, fit.log_likelihood, *fit.moments()) for signal, fit in transforms.items()]
     measures = dict.fromkeys(("lambda_value", "log_likelihood", "t_mean", "t_std"), "double")
     return small_frame(spark, rows, {"signal_name": "string"} | measures)
 
@@ -54,7 +54,8 @@ def apply_power_transform(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every kept signal's daily total beside its transformed and standardised value."""
     daily, transforms = _fitted_totals(spark, data_dir)
     parameters = nested([fitted[:4] for fitted in transforms.values()], "array<array<double>>")
-    long = selection.to_long(daily, list(transforms), ["plant_id", "day"]).withColumn("p", F.get(parameters, "position"))
+    long = selection.to_long(daily, list(transforms), keep=["plant_id", "day"])
+    long = long.withColumn("p", F.get(parameters, "position"))
     z = standardised("value", *(f"p[{index}]" for index in range(4)))
     return long.selectExpr("plant_id", "day", "signal_name", "value AS hours", f"{z} AS z")
 

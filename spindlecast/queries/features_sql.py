@@ -47,7 +47,8 @@ def _fit(scope: str = "0", seen: str = "true") -> str:
                        + (L - 1) * sum(sign(x) * ln(1 + abs(x))) AS log_likelihood
             FROM (SELECT *, least(greatest({_TRANSFORMED}, -1e140), 1e140) AS t
                   FROM (SELECT *, step / 100e0 AS L, if(low < 0, 1, 1 + if(step < 0, low, high)) AS base
-                        FROM (SELECT scope, signal_name, low, high, step + unnest(range(-4, 5)) * {4 ** (9 - level)} AS step
+                        FROM (SELECT scope, signal_name, low, high,
+                                     step + unnest(range(-4, 5)) * {4 ** (9 - level)} AS step
                               FROM grid_{level - 1}))
                   JOIN seen USING (scope, signal_name))
             GROUP BY scope, signal_name, step, low, high, L, base HAVING max(abs(t)) < 1e140
@@ -62,7 +63,8 @@ def _fit(scope: str = "0", seen: str = "true") -> str:
     fitted AS MATERIALIZED (
         SELECT scope, signal_name, L, base, centre, spread, log_likelihood FROM grid_9
         UNION ALL SELECT scope, signal_name, 1, 1, low, 1, NULL FROM kept WHERE low = high),
-    scored AS MATERIALIZED (SELECT *, ({_TRANSFORMED} - centre) / spread AS z FROM long JOIN fitted USING (scope, signal_name)),
+    scored AS MATERIALIZED (
+        SELECT *, ({_TRANSFORMED} - centre) / spread AS z FROM long JOIN fitted USING (scope, signal_name)),
     judged AS (
         SELECT scope, signal_name, count(oee) AS n_pairs, {_pearson("z", "oee")} AS r,
                coalesce(abs(r) > 0.2e0, false) AS selected
@@ -92,7 +94,8 @@ def _feature_matrix(seen: str, back: int, is_train: str) -> str:
          FROM scored WINDOW w AS (PARTITION BY {series} ORDER BY day))
         UNION ALL
         SELECT plant_id, day, signal_no, generate_subscripts(blocks, 1), unnest(blocks)
-        FROM (SELECT *, [{", ".join(blocks)}] AS blocks FROM expanded WINDOW w AS (PARTITION BY {series} ORDER BY day))),
+        FROM (SELECT *, [{", ".join(blocks)}] AS blocks
+              FROM expanded WINDOW w AS (PARTITION BY {series} ORDER BY day))),
     vectors AS (SELECT plant_id, day, flatten(list(piece ORDER BY block, signal_no)) AS v FROM pieces GROUP BY 1, 2)
     SELECT plant_id, day, oee, {is_train} AS is_train,
            v || [{", ".join(f"({value})::DOUBLE" for value in _CALENDAR.values())}] AS features
@@ -127,7 +130,7 @@ SELECTED_SIGNALS = f"WITH {_fit()} SELECT signal_name, n_pairs, r, selected FROM
 
 SELECTED_SIGNALS_PER_PLANT = f"""
 WITH {_fit(scope="plant_id")}
-SELECT scope AS plant_id, signal_name, L IS NOT NULL AS kept, L AS lambda_value, r, coalesce(selected, false) AS selected
+SELECT scope AS plant_id, signal_name, L IS NOT NULL AS kept, L AS lambda_value, r, selected IS TRUE AS selected
 FROM (SELECT DISTINCT scope, signal_name FROM long)
 LEFT JOIN fitted USING (scope, signal_name) LEFT JOIN judged USING (scope, signal_name)
 """
@@ -148,14 +151,16 @@ CALENDAR_FEATURES = f"""
 SELECT plant_id, day, {", ".join(f'({value})::INT AS "{name}"' for name, value in _CALENDAR.items())} FROM ({DAILY_OEE})
 """
 
-_EARLIER_ROWS = "row_number() OVER (PARTITION BY plant_id ORDER BY day) * 5 <= count(*) OVER (PARTITION BY plant_id) * 4"
+_EARLIER_ROWS = """row_number() OVER (PARTITION BY plant_id ORDER BY day) * 5
+                   <= count(*) OVER (PARTITION BY plant_id) * 4"""
 CHRONOLOGICAL_SPLIT = f"""
 SELECT plant_id, day, oee, row_number() OVER (PARTITION BY plant_id ORDER BY day) AS row_no, {_EARLIER_ROWS} AS is_train
 FROM (SELECT * FROM ({DAILY_OEE}) QUALIFY count(oee) OVER (PARTITION BY plant_id ORDER BY day ROWS 60 PRECEDING) = 61)
 """
 
 _SCALED = """({0} - avg({0}) FILTER (is_train) OVER ())
-             / if(count(DISTINCT {0}) FILTER (is_train) OVER () = 1, 1, stddev_pop({0}) FILTER (is_train) OVER ()) AS {0}"""
+             / if(count(DISTINCT {0}) FILTER (is_train) OVER () = 1, 1, stddev_pop({0}) FILTER (is_train) OVER ())
+             AS {0}"""
 SCALED_FEATURES = f"""
 SELECT plant_id, day, is_train, {", ".join(map(_SCALED.format, SUMMED_SIGNALS))}
 FROM ({CHRONOLOGICAL_SPLIT}) JOIN ({DAILY_SIGNAL_TOTALS}) USING (plant_id, day) QUALIFY bool_or(is_train) OVER ()

@@ -29,8 +29,9 @@ def _daily(condition: str = "true") -> str:
     """
 
 
-def _newest(function: str, rows: int) -> str:
-    return f"CASE WHEN list_count(newest[:{rows}]) = {rows} THEN list_{function}(newest[:{rows}]) END"
+def _newest_statistics(rows: int) -> str:
+    full = f"if(list_count(newest[:{rows}]) = {rows}, newest[:{rows}], NULL)"
+    return f"list_avg({full}) AS oee_mean_{rows}, list_stddev_samp({full}) AS oee_std_{rows}"
 
 
 LATEST_READINGS = f"""
@@ -50,7 +51,7 @@ MERGED_SIGNALS = f"""
 SELECT machine_id, if(s.plant_id IS NULL, i.machine_name, s.machine_name) AS machine_name,
        coalesce(s.plant_id, i.plant_id) AS plant_id, event_time,
        {", ".join(f"coalesce(i.{name}, if(isnan(s.{name}), NULL, s.{name})) AS {name}" for name in SIGNALS)},
-       CASE WHEN s.plant_id IS NULL THEN 'inserted' WHEN i.plant_id IS NULL THEN 'kept' ELSE 'updated' END AS change_kind
+       if(s.plant_id IS NULL, 'inserted', if(i.plant_id IS NULL, 'kept', 'updated')) AS change_kind
 FROM signals_wide s FULL JOIN ({PIVOTED_READINGS}) i USING (machine_id, event_time)
 """
 
@@ -66,7 +67,7 @@ WHERE o.planned_h IS NULL
 
 NEWEST_ROLLING_OEE = f"""
 SELECT plant_id, last_day, len(newest) AS n_days, newest[1] AS oee,
-       {", ".join(f"{_newest('avg', n)} AS oee_mean_{n}, {_newest('stddev_samp', n)} AS oee_std_{n}" for n in (7, 14, 30, 60))}
+       {", ".join(map(_newest_statistics, (7, 14, 30, 60)))}
 FROM (SELECT plant_id, max(day) AS last_day, list(oee ORDER BY day DESC) AS newest FROM ({_daily()}) GROUP BY 1)
 """
 

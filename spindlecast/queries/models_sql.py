@@ -23,7 +23,8 @@ GROUP BY 1, 2
 
 _KNOWN_SERIES = f"""
 SELECT plant_id, start_day, list(oee ORDER BY day) AS s
-FROM ({DAILY_OEE}) JOIN (SELECT plant_id, max(day) AS start_day FROM ({CHRONOLOGICAL_SPLIT}) GROUP BY 1) USING (plant_id)
+FROM ({DAILY_OEE})
+JOIN (SELECT plant_id, max(day) AS start_day FROM ({CHRONOLOGICAL_SPLIT}) GROUP BY 1) USING (plant_id)
 WHERE day <= start_day GROUP BY 1, 2
 """
 

@@ -21,7 +21,8 @@ from spindlecast.sources.tables import read_signals, read_table, read_tables
 
 
 def _with_actuals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return history.match_actuals(read_table(spark, data_dir, "forecast_history"), oee_per_day(read_signals(spark, data_dir)))
+    daily = oee_per_day(read_signals(spark, data_dir))
+    return history.match_actuals(read_table(spark, data_dir, "forecast_history"), daily)
 
 
 def init_result_store(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,13 +33,14 @@ def init_result_store(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def describe(table: Table) -> DataFrame:
         rows = snapshot.read(table)
-        return rows.agg(F.lit(table.name), F.lit(rows.columns), F.count("*")).toDF("table_name", "column_names", "n_rows")
+        described = rows.agg(F.lit(table.name), F.lit(rows.columns), F.count("*"))
+        return described.toDF("table_name", "column_names", "n_rows")
 
     return reduce(DataFrame.union, map(describe, RESULT_TABLES))
 
 
 def validate_forecast_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows of a delivered forecast that break the result tables' constraints, counted by plant, date and problem."""
+    """The rows of a delivered forecast that break the result tables' constraints, by plant, date and problem."""
     return batch_problems(read_table(spark, data_dir, "forecast_batch"))
 
 
@@ -114,4 +116,5 @@ def forecast_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_as_of_request(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each request, the run that was the plant's newest at the time and what it said for that day."""
-    return history.as_of_requests(*read_tables(spark, data_dir, "forecast_requests", "forecast_runs", "forecast_history"))
+    tables = read_tables(spark, data_dir, "forecast_requests", "forecast_runs", "forecast_history")
+    return history.as_of_requests(*tables)

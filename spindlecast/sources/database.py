@@ -64,7 +64,8 @@ class Database:
         if split_by:
             low, high = self.read(f"(SELECT MIN({split_by}) AS lo, MAX({split_by}) AS hi FROM {table}) b").first()
             if low is not None:
-                reader.options(partitionColumn=split_by, lowerBound=low, upperBound=high, numPartitions=self.connections)
+                ranges = {"lowerBound": low, "upperBound": high, "numPartitions": self.connections}
+                reader = reader.options(partitionColumn=split_by, **ranges)
         rows = reader.load(dbtable=table)
         return rows.toDF(*(name.lower() for name in rows.columns))
 

@@ -65,7 +65,14 @@ ITEM_FORMS = [
     '<group><item event_time="{time}"value="{value}" value="1"></group>',
 ]
 NOT_ITEMS = ['<items value="1">', '<item_info value="1"/>', "<item-x/>", "</item>", '<!-- <item value="1"/>\n -->']
-DAMAGED_NAMES = [b"\xff\xfeA", b"A\xe2\x82", b"\xed\xa0\x80", b"a\xef\xbf\xbd\xc0\xafb?", b"\xf6 \xe5", b"\xf4\x90\x80\x80"]
+DAMAGED_NAMES = [
+    b"\xff\xfeA",
+    b"A\xe2\x82",
+    b"\xed\xa0\x80",
+    b"a\xef\xbf\xbd\xc0\xafb?",
+    b"\xf6 \xe5",
+    b"\xf4\x90\x80\x80",
+]
 
 
 def _moment(rng: random.Random) -> datetime:
@@ -114,8 +121,9 @@ def signals_wide(rng: random.Random) -> list[dict]:
             cells["serial_production"] = rng.randrange(20, 40) / 64 - 0.25 * (time.weekday() > 4)
             cells["powered_on"] = 40 + rng.randrange(4) / 64 if machine == "m7" else rng.randrange(1, 20) / 64
             cells["warm_up"] = rng.choice([None, NAN, INF, -INF, 0.0, 0.125, -1 / 64, 0.5])
-        cells |= {"repair": rng.choice([0.5] + [None] * 9), "clock_drift": rng.randrange(-9, 5) / 512, "performance": 9.0}
-        return {"machine_id": machine, "machine_name": rng.choice(["A", None]), "plant_id": plant, "event_time": time} | cells
+        cells |= {"repair": rng.choice([0.5] + [None] * 9), "clock_drift": rng.randrange(-9, 5) / 512}
+        labels = {"machine_id": machine, "machine_name": rng.choice(["A", None]), "plant_id": plant, "event_time": time}
+        return labels | cells | {"performance": 9.0}
 
     # Machine, plant, first day, number of days, and the days with nothing but downtime. One machine has two plants.
     spans = [("m1", 1, 0, 200, ()), ("m2", 1, 0, 200, ()), ("M1", 1, 190, 5, ()), ("m9", 1, 190, 5, ())]
@@ -171,7 +179,8 @@ def forecast_history(rng: random.Random) -> list[tuple]:
 
 
 def current_forecast(rng: random.Random) -> list[tuple]:
-    rows = [row for plant, days in ((1, 70), (3, 5), (88, 60)) for row in _forecast(rng, plant, date(2022, 11, 5), days)]
+    lengths = {1: 70, 3: 5, 88: 60}
+    rows = [row for plant, days in lengths.items() for row in _forecast(rng, plant, date(2022, 11, 5), days)]
     return [(row_id, *row) for row_id, row in zip(rng.sample(range(10**6), len(rows)), rows, strict=True)]
 
 
@@ -183,7 +192,8 @@ def forecast_batch(rng: random.Random) -> list[tuple]:
 
 
 def forecast_requests(rng: random.Random) -> list[tuple]:
-    params = [None, "1", "60", " 14 ", "0" * 30 + "7", "0", "61", "", " ", "-5", "+5", "7.0", "3０", "9" * 30, "5\n", "\t5"]
+    params = [None, "1", "60", " 14 ", "0" * 30 + "7"]
+    params += ["0", "61", "", " ", "-5", "+5", "7.0", "3０", "9" * 30, "5\n", "\t5"]
     times = [time + timedelta(microseconds=shift) for _, time in RUNS if time for shift in (-1, 0)]
     times += [datetime(2022, 10, 25) + timedelta(hours=37 * step) for step in range(60)] + [datetime(2036, 1, 1)]
     return [(n, rng.choice([0, 1, 1, 3, 2**40, 77, 99]), rng.choice(times), rng.choice(params)) for n in range(600)]
@@ -192,6 +202,6 @@ def forecast_requests(rng: random.Random) -> list[tuple]:
 def all_tables() -> dict[str, list]:
     """The rows of every input table."""
     generated = (responses, readings, signals_wide, legacy_sheets, forecast_history, current_forecast)
-    holidays = [(date(2022, 11, 4), "public"), (date(2022, 11, 4), None), (date(2022, 6, 12), None), (date(2023, 1, 2), "")]
+    holidays = [(date(2022, 11, 4), "public"), (date(2022, 11, 4),), (date(2022, 6, 12),), (date(2023, 1, 2), "")]
     fixed = {"machines": MACHINES, "signal_tags": TAGS, "holidays": holidays, "forecast_runs": RUNS}
     return fixed | {make.__name__: make(random.Random(7)) for make in (*generated, forecast_batch, forecast_requests)}

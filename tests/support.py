@@ -3,6 +3,7 @@
 import uuid
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from datetime import date, datetime, time, timedelta
 from pathlib import Path
 
 import duckdb
@@ -10,9 +11,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from spindlecast.schemas import SCHEMAS, ddl
+from spindlecast.sources.files import Files
+from spindlecast.sources.store import TableStore
 
 _ARROW_TYPES = {
     "string": pa.string(),
@@ -38,6 +42,22 @@ def frame(spark: SparkSession, schema: str | Mapping[str, str], rows: Iterable[S
     return spark.createDataFrame(arrow_table(schema, rows), ddl(SCHEMAS[schema] if isinstance(schema, str) else schema))
 
 
+def plant_days(plant: int, values: Sequence[float | None], first: date = date(2022, 1, 1)) -> list[dict]:
+    """Wide rows that give a plant the listed OEE on consecutive days. None is a day of nothing but downtime."""
+    rows = []
+    for offset, oee in enumerate(values):
+        cells = {"repair": 1.0} if oee is None else {"serial_production": oee / 0.95, "powered_on": 1 - oee / 0.95}
+        moment = datetime.combine(first + timedelta(days=offset), time(8))
+        rows.append({"machine_id": f"m{plant}", "plant_id": plant, "event_time": moment} | cells)
+    return rows
+
+
+def weekly_pattern(days: int, seed: int, level: float = 0.6) -> list[float]:
+    """Noisy OEE values that dip on two days of every seven."""
+    noise = np.random.default_rng(seed).normal(0, 0.02, days)
+    return (level - 0.2 * (np.arange(days) % 7 < 2) + noise).tolist()
+
+
 def add_file(folder: Path, name: str, rows: Iterable[Sequence | Mapping]) -> None:
     """Add one file of rows to a table of a data folder."""
     (folder / f"{name}.parquet").mkdir(parents=True, exist_ok=True)
@@ -61,7 +81,8 @@ def tuples(result: DataFrame) -> list[tuple]:
 
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table, tolerance: float = 1e-9) -> None:
     """Equal names, types and rows in any order. Doubles may differ by `tolerance`, but null is not NaN."""
-    actual, expected = (_in_order(side.toArrow() if isinstance(side, DataFrame) else side) for side in (actual, expected))
+    tables = (side.toArrow() if isinstance(side, DataFrame) else side for side in (actual, expected))
+    actual, expected = map(_in_order, tables)
     assert actual.column_names == expected.column_names
     assert actual.num_rows == expected.num_rows
     for name in actual.column_names:
@@ -110,3 +131,20 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
 def without_broadcasts(spark: SparkSession):
     """Make every join take the path that it takes when no side is small."""
     return session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
+
+
+@contextmanager
+def stopped_at_commit(store: TableStore, just_after: bool = False) -> Iterator[None]:
+    """Stop the block at its first commit to `store`, when all the data has been written."""
+    create_text = Files.create_text
+
+    def stop(files: Files, folder: str, name: str, content: str) -> bool:
+        if not folder.startswith(store.folder):
+            return create_text(files, folder, name, content)
+        if just_after:
+            create_text(files, folder, name, content)
+        raise RuntimeError("stopped by the test")
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+        patch.setattr(Files, "create_text", stop)
+        yield

@@ -1,7 +1,11 @@
 """Every query whose result can be stated exactly, against an independent statement of it in DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import nullcontext
+
 import pytest
 
+from spindlecast.errors import EmptyExtractError
 from spindlecast.queries import (
     effectiveness,
     effectiveness_sql,
@@ -81,23 +85,26 @@ STATEMENTS = {
 }
 
 
-def each_of(queries):
-    return pytest.mark.parametrize("query", queries, ids=lambda query: query.__name__)
-
-
-@each_of(list(STATEMENTS))
-def test_on_sample_tables(spark, small_data, query):
-    assert_same_rows(query(spark, small_data), run_sql(small_data, STATEMENTS[query]))
-
+@pytest.fixture(scope="module", params=["small_data", "odd_data", "empty_data"])
+def outcomes(request, spark):
+    """A data folder and the pending result of each selected query on it. Tiny jobs mostly wait, so they overlap.
 
-@each_of(list(STATEMENTS))
-def test_on_odd_tables_without_broadcasts(spark, odd_data, query):
-    expected = run_sql(odd_data, STATEMENTS[query])
-    assert expected.num_rows
-    with without_broadcasts(spark):
-        assert_same_rows(query(spark, odd_data), expected)
+    The odd tables are joined without broadcasts, as tables too large for one would be.
+    """
+    folder = request.getfixturevalue(request.param)
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    queries = [case["query"] for case in cases if case["outcomes"] == request.param]
+    with without_broadcasts(spark) if request.param == "odd_data" else nullcontext(), ThreadPoolExecutor(4) as pool:
+        yield folder, {query: pool.submit(lambda run: run(spark, folder).toArrow(), query) for query in queries}
+        pool.shutdown(cancel_futures=True)
 
 
-@each_of([query for query in STATEMENTS if query is not extraction.extract_signals_job])
-def test_on_empty_tables(spark, empty_data, query):
-    assert_same_rows(query(spark, empty_data), run_sql(empty_data, STATEMENTS[query]))
+@pytest.mark.parametrize("query", list(STATEMENTS), ids=lambda query: query.__name__)
+def test_result_equals_its_statement(outcomes, query):
+    folder, pending = outcomes
+    expected = run_sql(folder, STATEMENTS[query])
+    if query is extraction.extract_signals_job and not expected.num_rows:
+        with pytest.raises(EmptyExtractError):
+            pending[query].result()
+    else:
+        assert_same_rows(pending[query].result(), expected)
