@@ -15,7 +15,7 @@ from spindlecast.functions.times import HISTORY_START, Period
 from spindlecast.operators.features import CAUSAL, SAME_DAY
 from spindlecast.operators.recursion import HORIZON
 from spindlecast.operators.serving import MAX_DAYS, json_documents
-from spindlecast.plans.extract import extract_signals, stored_signals
+from spindlecast.plans.extract import extract_signals, import_signals, stored_signals
 from spindlecast.plans.features import prepare_features
 from spindlecast.plans.forecast import train_and_publish
 from spindlecast.plans.nightly import Workspace, run_nightly
@@ -23,10 +23,11 @@ from spindlecast.plans.publish import publish_batch, purge_runs, restore_current
 from spindlecast.plans.sync import deliver_results
 from spindlecast.queries import effectiveness, extraction, features, feed, models, results
 from spindlecast.runtime import build_session
-from spindlecast.sources.catalogues import read_calendar, read_catalogue_csv, read_tags, translate_tag_names
+from spindlecast.sources.catalogues import read_calendar, read_tags, translate_tag_names
 from spindlecast.sources.database import Database
 from spindlecast.sources.exports import export_forecast
-from spindlecast.sources.results import CURRENT, RESULT_TABLES, ensure_result_tables, import_results, read_result_tables
+from spindlecast.sources.results import CURRENT, RESULT_TABLES, ensure_result_tables, import_results
+from spindlecast.sources.sheets import read_catalogue_csv, read_signals_csv
 from spindlecast.sources.store import TableStore
 from spindlecast.sources.tables import read_signals, read_table, read_tables, stream_table, table_path
 from spindlecast.sources.telemetry import ReplySource, TelemetryServer, live_replies, recorded_replies
@@ -82,7 +83,8 @@ _OPTIONS = {
     "connections": {"type": int, "default": 8, "help": "most connections to hold open at once"},
     "machines": {"required": True, "help": "CSV file with machine_id, machine_name and plant_id"},
     "tags": {"required": True, "help": "CSV file with tag_id, tag_name and tag_order"},
-    "crlf": {"action": "store_true", "help": "the files have Windows line ends"},
+    "file": {"required": True, "help": "CSV file with a machine name, a time and a column of hours per signal"},
+    "crlf": {"dest": "line_end", "action": "store_const", "const": "\r\n", "default": "\n", "help": "Windows files"},
     "load-from": {"help": "folder of tables whose run log, history and current forecast replace the store's"},
     "before": {"type": datetime.fromisoformat, "required": True, "help": "runs created before this time go"},
     "url": {"required": True, "help": "JDBC URL, used as SPINDLECAST_DB_USER with SPINDLECAST_DB_PASSWORD"},
@@ -140,13 +142,18 @@ def _nightly(spark, args):
 @_command("catalogues", "machines", "tags", "crlf", "data")
 def _catalogues(spark, args):
     """Add the machine and tag catalogues to a data folder from CSV, translating Russian state names."""
-    line_end = "\r\n" if args.crlf else "\n"
-    machines = read_catalogue_csv(spark, args.machines, "machines", line_end)
-    tags = translate_tag_names(read_catalogue_csv(spark, args.tags, "signal_tags", line_end))
+    machines = read_catalogue_csv(spark, args.machines, "machines", args.line_end)
+    tags = translate_tag_names(read_catalogue_csv(spark, args.tags, "signal_tags", args.line_end))
     machines.write.parquet(table_path(args.data, "machines"))
     tags.write.parquet(table_path(args.data, "signal_tags"))
 
 
+@_command("sheet", "file", "plant", "crlf", "store")
+def _sheet(spark, args):
+    """Replace the wide signal table with one plant's signal workbook, saved as CSV."""
+    import_signals(read_signals_csv(spark, args.file, args.plant, args.line_end), TableStore(spark, args.store))
+
+
 @_command("extract", "data", "store", "run-date", "start", *_SERVER)
 def _extract(spark, args):
     """Replace the wide signal table from a live server or from the recorded responses."""
@@ -174,7 +181,7 @@ def _init(spark, args):
     """Create the result store where it is absent, and optionally load it with existing tables."""
     store = _result_store(spark, args)
     if args.load_from:
-        import_results(store, *read_result_tables(spark, args.load_from))
+        import_results(store, args.load_from)
 
 
 @_command("publish", "data", "results", "run-key")

@@ -49,6 +49,11 @@ def duration_distribution(readings: DataFrame) -> DataFrame:
     return valued.groupBy("tag_id").agg(*named(exact | percentiles("value_ms", (50, 90, 99), "p{}_ms")))
 
 
+def _estimate(sketch: str) -> str:
+    # A sketch that was never merged estimates from the order of its updates. Merging it with itself rules that out.
+    return f"hll_sketch_estimate(hll_union({sketch}, {sketch}))"
+
+
 def active_machines(wide: DataFrame, days: int = 30) -> DataFrame:
     """Per observed day, the approximate number of machines that reported on it and in the `days` days ending on it.
 
@@ -60,8 +65,8 @@ def active_machines(wide: DataFrame, days: int = 30) -> DataFrame:
     lent = sketches.selectExpr("n", "sketch", f"posexplode(sequence(day, date_add(day, {days - 1}))) AS (age, day)")
     estimates = {
         "n_rows": "sum(n) FILTER (WHERE age = 0)",
-        "machines_day": "max(hll_sketch_estimate(sketch)) FILTER (WHERE age = 0)",
-        f"machines_{days}d": "hll_sketch_estimate(hll_union_agg(sketch))",
+        "machines_day": f"max({_estimate('sketch')}) FILTER (WHERE age = 0)",
+        f"machines_{days}d": _estimate("hll_union_agg(sketch)"),
     }
     return lent.groupBy("day").agg(*named(estimates)).where("n_rows IS NOT NULL")
 

@@ -16,7 +16,8 @@ from spindlecast.plans.extract import REPLIES, WIDE, extract_signals, fetch_repl
 from spindlecast.queries import RUN_DATE
 from spindlecast.runtime import in_parallel, scratch_folder
 from spindlecast.schemas import LEGACY_SIGNALS
-from spindlecast.sources.catalogues import Tag, read_catalogue_csv, read_tags, write_catalogue_csv
+from spindlecast.sources.catalogues import Tag, read_tags
+from spindlecast.sources.sheets import read_catalogue_csv, write_catalogue_csv
 from spindlecast.sources.store import TableStore
 from spindlecast.sources.tables import read_signals, read_table, read_tables
 from spindlecast.sources.telemetry import ReplySource, recorded_replies

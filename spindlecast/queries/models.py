@@ -61,7 +61,8 @@ def _by_step(published: DataFrame) -> DataFrame:
 def _published_forecast(spark: SparkSession, data_dir: str, settings: FeatureSettings, run_date: date) -> DataFrame:
     wide, calendar = read_signals(spark, data_dir), read_calendar(spark, data_dir)
     models, results = TableStore.scratch(spark, "model"), working_copy(spark, data_dir)
-    run_id = train_and_publish(wide, calendar, models, results, datetime.combine(run_date, PUBLICATION_TIME), settings)
+    created_at = datetime.combine(run_date, PUBLICATION_TIME)
+    run_id = train_and_publish(wide, calendar, models, results, created_at, settings, run_key=f"training of {run_date}")
     return _by_step(results.read(HISTORY, [run_id]))
 
 

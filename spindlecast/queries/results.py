@@ -15,7 +15,14 @@ from spindlecast.plans.sync import deliver_results, read_delivered
 from spindlecast.queries import RUN_DATE
 from spindlecast.sources.database import Database, session_database
 from spindlecast.sources.exports import export_forecast, read_export
-from spindlecast.sources.results import RESULT_TABLES, ensure_result_tables, read_result_tables, working_copy
+from spindlecast.sources.results import (
+    HISTORY,
+    RESULT_TABLES,
+    RUNS,
+    ensure_result_tables,
+    read_result_tables,
+    working_copy,
+)
 from spindlecast.sources.store import Table, TableStore
 from spindlecast.sources.tables import read_signals, read_table, read_tables
 
@@ -47,7 +54,8 @@ def validate_forecast_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_forecast_job(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """The current forecast after the delivered batch was published, with the new run's id on its rows."""
     store, batch = working_copy(spark, data_dir), read_table(spark, data_dir, "forecast_batch")
-    return current_with_run(store, publish_batch(batch, store, datetime.combine(run_date, PUBLICATION_TIME)))
+    run_id = publish_batch(batch, store, datetime.combine(run_date, PUBLICATION_TIME), run_key=f"batch of {run_date}")
+    return current_with_run(store, run_id)
 
 
 def recover_current_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +65,7 @@ def recover_current_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def purge_old_runs(spark: SparkSession, data_dir: str, before: datetime = datetime(2022, 11, 1)) -> DataFrame:
     """Per run, the history rows that a purge of old runs and orphans removed and kept."""
-    return purge_runs(working_copy(spark, data_dir), before)
+    return purge_runs(working_copy(spark, data_dir, [RUNS, HISTORY]), before)
 
 
 def next_days_forecast(spark: SparkSession, data_dir: str, days: int = 30) -> DataFrame:

@@ -1,5 +1,6 @@
 """Sessions, shared scratch space and the few ways in which jobs leave the lazy DataFrame world."""
 
+import atexit
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
@@ -23,6 +24,7 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -39,10 +41,16 @@ def shared_folder(spark: SparkSession) -> str:
     if context.getCheckpointDir() is None:
         if not configured and not context.master.startswith("local"):
             raise SpindlecastError("set spark.checkpoint.dir to a folder that every executor can reach")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="spindlecast-"))
+        context.setCheckpointDir(configured or _folder_until_exit())
     return configured or context.getCheckpointDir()
 
 
+def _folder_until_exit() -> str:
+    folder = tempfile.TemporaryDirectory(prefix="spindlecast-", ignore_cleanup_errors=True)
+    atexit.register(folder.cleanup)
+    return folder.name
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh path under the shared folder."""
     return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"

@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 
+from spindlecast.functions.sql import quoted
 from spindlecast.signals import SIGNALS
 
 WIDE_IDENTITY = {"machine_id": "string", "machine_name": "string", "plant_id": "bigint", "event_time": "timestamp_ntz"}
@@ -57,4 +58,4 @@ SCHEMAS: dict[str, dict[str, str]] = {
 
 def ddl(columns: Mapping[str, str]) -> str:
     """Column names and types in the form that Spark's readers accept."""
-    return ", ".join(f"`{name}` {kind}" for name, kind in columns.items())
+    return ", ".join(f"{quoted(name)} {kind}" for name, kind in columns.items())

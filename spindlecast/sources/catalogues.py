@@ -5,25 +5,21 @@ dates, so both are small by nature; they are collected, behind a size check, and
 """
 
 import logging
-import uuid
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from spindlecast.functions.calendar import Calendar
 from spindlecast.runtime import collect_small
-from spindlecast.schemas import SCHEMAS, ddl
 from spindlecast.signals import RUSSIAN_NAMES
 from spindlecast.sources.files import Files
-from spindlecast.sources.tables import read_table, require_columns, table_path
+from spindlecast.sources.tables import read_table, table_path
 
 log = logging.getLogger(__name__)
 
 MAX_TAGS = 100_000
 MAX_CALENDAR_DAYS = 400_000
 
-_CSV = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-
 
 class Tag(NamedTuple):
     """A catalogue entry. Tags sort in catalogue order."""
@@ -61,23 +57,3 @@ def read_calendar(spark: SparkSession, data_dir: str) -> Calendar:
         log.warning("%s does not exist; using the fixed public holidays", path)
         return Calendar()
     return collect_calendar(read_table(spark, data_dir, "holidays"))
-
-
-def write_catalogue_csv(catalogue: DataFrame, path: str) -> None:
-    """Write a catalogue to a new folder for editing in a spreadsheet. Null is an empty field and empty text is `""`."""
-    catalogue.write.options(**_CSV, lineSep="\n").csv(path)
-
-
-def read_catalogue_csv(spark: SparkSession, path: str, name: str, line_end: str = "\n") -> DataFrame:
-    """Read the 'machines' or 'signal_tags' catalogue from CSV with a header, keeping every value as written.
-
-    Columns may come in any order and further columns are ignored. The line end is stated rather than detected, since
-    detection would also rewrite line breaks inside names.
-    """
-    # With a null mark that no name can equal, only a field with nothing in it, not even quotes, reads as null.
-    options = {**_CSV, "lineSep": line_end, "multiLine": True, "nullValue": uuid.uuid4().hex}
-    declared = SCHEMAS[name]
-    header = spark.read.options(**options).csv(path).columns
-    require_columns(header, declared, path)
-    schema = ddl({column: declared.get(column, "string") for column in header})
-    return spark.read.options(**options, mode="FAILFAST", enforceSchema=False).csv(path, schema).select(*declared)

@@ -45,12 +45,23 @@ class TableStore:
         self.spark = spark
         self.folder = str(folder).rstrip("/")
         self.files = Files(spark, self.folder)
+        self._seen_version = 0
 
     @classmethod
     def scratch(cls, spark: SparkSession, purpose: str) -> "TableStore":
         """A new, empty store in the session's shared folder."""
         return cls(spark, scratch_folder(spark, purpose))
 
+    def newest_commit(self) -> tuple[int, dict]:
+        """The number and the content of the newest commit. Commits are listed once, and from then on probed for."""
+        commits, version = f"{self.folder}/commits", self._seen_version
+        if not version:
+            version = max((int(name.removesuffix(".json")) for name in self.files.names(commits)), default=0)
+        while self.files.exists(f"{commits}/{_commit_name(version + 1)}"):
+            version += 1
+        self._seen_version = version
+        return version, json.loads(self.files.read_text(f"{commits}/{_commit_name(version)}")) if version else {}
+
     def snapshot(self) -> "Snapshot":
         """The tables as of the newest commit. Later commits do not disturb it."""
         return Snapshot(self)
@@ -66,7 +77,7 @@ class TableStore:
         before = draft.to_json()
         yield draft
         after = draft.to_json()
-        name = f"{draft.version + 1:012d}.json"
+        name = _commit_name(draft.version + 1)
         if after != before and not self.files.create_text(f"{self.folder}/commits", name, after):
             raise ConcurrentUpdateError(f"{self.folder} was updated by another writer; run the job again")
 
@@ -88,9 +99,7 @@ class Snapshot:
 
     def __init__(self, store: TableStore):
         self.store = store
-        commits = store.files.names(f"{store.folder}/commits")
-        state = json.loads(store.files.read_text(f"{store.folder}/commits/{commits[-1]}")) if commits else {}
-        self.version = int(commits[-1].removesuffix(".json")) if commits else 0
+        self.version, state = store.newest_commit()
         self.notes: dict = state.get("notes", {})
         self._schemas: dict[str, dict] = state.get("schemas", {})
         self._folders: dict[str, dict[str, list[str]]] = state.get("folders", {})
@@ -181,5 +190,9 @@ class Draft(Snapshot):
         return {name.partition("=")[2]: [f"{folder}/{name}"] for name in self.store.files.names(path)}
 
 
+def _commit_name(version: int) -> str:
+    return f"{version:012d}.json"
+
+
 def _fresh_folder(table: Table) -> str:
     return f"data/{table.name}-{uuid.uuid4().hex}"

@@ -6,6 +6,8 @@ from pathlib import Path
 import pytest
 
 from spindlecast import cli
+from spindlecast.operators.oee import totals_per_day
+from spindlecast.plans.extract import stored_signals
 from spindlecast.plans.features import FEATURES
 from spindlecast.sources.catalogues import Tag, read_tags
 from spindlecast.sources.database import session_database
@@ -66,3 +68,11 @@ def test_catalogues_and_a_query_on_them(run, spark, tmp_path):
     assert read_tags(spark, str(tmp_path)) == [Tag(1, "t", "breakdown")]
     run("query", name="request_plan", data=tmp_path, out=tmp_path / "plan")
     assert spark.read.parquet(str(tmp_path / "plan")).count() == 1
+
+
+def test_a_signal_workbook_with_russian_headers(run, store, tmp_path):
+    sheet = "Объект,Дата,Серийное производство,Наладка,Дверь.1\nСтанок,2022-05-01 08:00:00,0.5,0.5,\n"
+    (tmp_path / "sheet.csv").write_text(sheet, encoding="utf-8")
+    run("sheet", file=tmp_path / "sheet.csv", plant=7, store=store.folder)
+    (day,) = totals_per_day(stored_signals(store)).collect()
+    assert (day.plant_id, day.oee, day["Дверь.1"]) == (7, 0.475, 0)

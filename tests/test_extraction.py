@@ -8,7 +8,8 @@ from spindlecast.errors import EmptyExtractError, MissingColumnsError
 from spindlecast.functions.times import Period
 from spindlecast.operators.wide import column_names
 from spindlecast.plans import extract
-from spindlecast.sources.catalogues import Tag, read_catalogue_csv, translate_tag_names
+from spindlecast.sources.catalogues import Tag, translate_tag_names
+from spindlecast.sources.sheets import read_catalogue_csv
 from spindlecast.sources.telemetry import recorded_replies
 from tests.support import frame, stopped_at_commit, tuples
 

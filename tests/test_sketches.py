@@ -4,9 +4,10 @@ from bisect import bisect_left, bisect_right
 
 import pytest
 
+from spindlecast.operators.monitoring import active_machines
 from spindlecast.queries import effectiveness, feed, results
 from spindlecast.queries.results_sql import SCORED_FORECASTS
-from tests.support import run_sql
+from tests.support import run_sql, tuples
 
 
 @pytest.fixture(params=["medium_data", "odd_data"])
@@ -65,3 +66,11 @@ def test_active_machines(spark, data):
         assert found.n_rows == exact["n_rows"]
         for count in ("machines_day", "machines_30d"):
             assert found[count] == pytest.approx(exact[count], rel=0.03)
+
+
+def test_estimates_for_a_large_fleet_ignore_repeats_and_order(spark):
+    morning = "TIMESTAMP_NTZ '2022-01-01 08:00:00' + make_dt_interval(int(id % 2)) AS event_time"
+    wide = spark.range(60_000, numPartitions=1).selectExpr("string(id) AS machine_id", morning)
+    once, twice = (tuples(active_machines(rows).drop("n_rows")) for rows in (wide, wide.union(wide).repartition(5)))
+    assert once == twice
+    assert once[1][1:] == pytest.approx((30_000, 60_000), rel=0.03)
