@@ -5,7 +5,7 @@ import inspect
 import logging
 import os
 from collections.abc import Callable, Sequence
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
@@ -31,7 +31,7 @@ from spindlecast.sources.sheets import read_catalogue_csv, read_signals_csv
 from spindlecast.sources.store import TableStore
 from spindlecast.sources.tables import read_signals, read_table, read_tables, stream_table, table_path
 from spindlecast.sources.telemetry import ReplySource, TelemetryServer, live_replies, recorded_replies
-from spindlecast.streaming.feed import follow
+from spindlecast.streaming.feed import BatchStep, follow
 from spindlecast.streaming.forecasts import HistoryFeed
 from spindlecast.streaming.readings import ReadingFeed
 from spindlecast.streaming.responses import ResponseFeed
@@ -54,6 +54,13 @@ def _field(text: str) -> tuple[str, str]:
     return name, value
 
 
+_FOLLOWED_SOURCES = {
+    "latest": "readings",
+    "daily": "readings",
+    "rolling": "readings",
+    "hours": "responses",
+    "forecast": "forecast_history",
+}
 _REPEATED_FIELD = {"type": _field, "action": "append", "default": [], "metavar": "NAME=VALUE"}
 _OPTIONS = {
     "data": {"required": True, "help": "folder of input tables, each named <table>.parquet"},
@@ -90,7 +97,8 @@ _OPTIONS = {
     "url": {"required": True, "help": "JDBC URL, used as SPINDLECAST_DB_USER with SPINDLECAST_DB_PASSWORD"},
     "plant": {"type": int, "required": True, "help": "id of the plant"},
     "days": {"type": int, "default": MAX_DAYS, "help": f"number of days, from 1 to {MAX_DAYS}"},
-    "table": {"required": True, "choices": ["latest", "daily", "rolling", "hours", "forecast"]},
+    "table": {"required": True, "choices": list(_FOLLOWED_SOURCES), "help": "the table to keep up to date"},
+    "through": {"type": date.fromisoformat, "help": "last day of history; later readings count as clock faults"},
     "interval": {"help": "keep running and look for new files this often, such as '10 minutes'"},
     "files-per-batch": {"type": int, "help": "most input files to apply in one commit"},
     "name": {"required": True, "choices": sorted(QUERIES), "metavar": "QUERY", "help": "one of: %(choices)s"},
@@ -123,12 +131,6 @@ def _training_inputs(spark: SparkSession, args: argparse.Namespace) -> tuple:
     return wide, read_calendar(spark, args.data)
 
 
-def _result_store(spark: SparkSession, args: argparse.Namespace) -> TableStore:
-    store = TableStore(spark, args.results)
-    ensure_result_tables(store)
-    return store
-
-
 @_command("nightly", "data", "workspace", "run-date", "start", "run-key", "horizon", "same-day", *_SERVER)
 def _nightly(spark, args):
     """Extract, train, forecast and publish. Exits with 3 if extraction failed and older signals were used."""
@@ -171,7 +173,7 @@ def _features(spark, args):
 @_command("forecast", "data", "signals", "model", "results", "run-key", "horizon", "same-day")
 def _forecast(spark, args):
     """Train and save the model, and publish its forecast as a new run."""
-    stores = TableStore(spark, args.model), _result_store(spark, args)
+    stores = TableStore(spark, args.model), TableStore(spark, args.results)
     options = {name: getattr(args, name) for name in ("settings", "horizon", "run_key")}
     print(train_and_publish(*_training_inputs(spark, args), *stores, datetime.now(), **options))
 
@@ -179,7 +181,8 @@ def _forecast(spark, args):
 @_command("init", "results", "load-from")
 def _init(spark, args):
     """Create the result store where it is absent, and optionally load it with existing tables."""
-    store = _result_store(spark, args)
+    store = TableStore(spark, args.results)
+    ensure_result_tables(store)
     if args.load_from:
         import_results(store, args.load_from)
 
@@ -188,7 +191,7 @@ def _init(spark, args):
 def _publish(spark, args):
     """Validate the data folder's forecast_batch and publish its sound plants as a new run."""
     batch = read_table(spark, args.data, "forecast_batch")
-    print(publish_batch(batch, _result_store(spark, args), datetime.now(), args.run_key))
+    print(publish_batch(batch, TableStore(spark, args.results), datetime.now(), args.run_key))
 
 
 @_command("show", "results", "plant", "days")
@@ -226,22 +229,24 @@ def _sync(spark, args):
     deliver_results(*map(snapshot.read, RESULT_TABLES), database, TableStore(spark, args.store))
 
 
-@_command("follow", "table", "data", "store", "start", "interval", "files-per-batch")
-def _follow(spark, args):
-    """Bring a table up to date with the files that have arrived since the last time."""
-    # A stream sees each reading once, so its period must not end before readings that a later night would want.
-    period = Period.before(date.max, args.start)
+def _batch_step(spark: SparkSession, args: argparse.Namespace) -> BatchStep:
     if args.table == "forecast":
-        source, step = "forecast_history", HistoryFeed(read_table(spark, args.data, "forecast_runs")).update_current
-    elif args.table == "hours":
-        replies = ResponseFeed(*read_tables(spark, args.data, "machines", "signal_tags"), period)
-        source, step = "responses", replies.update_daily_hours
-    else:
-        readings = ReadingFeed(*read_tables(spark, args.data, "machines", "signal_tags"), period)
-        steps = {"latest": readings.update_latest, "daily": readings.update_daily, "rolling": readings.update_rolling}
-        source, step = "readings", steps[args.table]
-    stream = stream_table(spark, args.data, source, args.files_per_batch)
-    follow(stream, step, TableStore(spark, args.store), args.interval).awaitTermination()
+        return HistoryFeed(read_table(spark, args.data, "forecast_runs")).update_current
+    # A stream sees each reading once, so by default the period takes in whatever is today in any time zone.
+    period = Period(args.start, args.through or date.today() + timedelta(days=1))
+    catalogues = read_tables(spark, args.data, "machines", "signal_tags")
+    if args.table == "hours":
+        return ResponseFeed(*catalogues, period).update_daily_hours
+    steps = ReadingFeed(*catalogues, period)
+    return {"latest": steps.update_latest, "daily": steps.update_daily, "rolling": steps.update_rolling}[args.table]
+
+
+@_command("follow", "table", "data", "store", "start", "through", "interval", "files-per-batch")
+def _follow(spark, args):
+    """Bring a table up to date with the files that have arrived, reading the catalogues afresh for each batch."""
+    stream = stream_table(spark, args.data, _FOLLOWED_SOURCES[args.table], args.files_per_batch)
+    store = TableStore(spark, args.store)
+    follow(stream, lambda draft, batch: _batch_step(spark, args)(draft, batch), store, args.interval).awaitTermination()
 
 
 @_command("unused", "store")

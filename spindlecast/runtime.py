@@ -62,6 +62,13 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def materialize_as_table(frame: DataFrame) -> DataFrame:
+    """`materialize` as Parquet, for results the size of the raw data whose readers each need only a part."""
+    folder = scratch_folder(frame.sparkSession, "table")
+    frame.write.parquet(folder)
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
+
+
 def estimated_bytes(frame: DataFrame) -> int:
     """The optimizer's size estimate, which starts from the sizes of the input files and ignores filters."""
     return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

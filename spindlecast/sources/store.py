@@ -81,6 +81,10 @@ class TableStore:
         if after != before and not self.files.create_text(f"{self.folder}/commits", name, after):
             raise ConcurrentUpdateError(f"{self.folder} was updated by another writer; run the job again")
 
+    def holds_other_files(self) -> bool:
+        """Whether the folder holds anything besides data folders and commits."""
+        return not set(self.files.names(self.folder)) <= {"commits", "data"}
+
     def unused_folders(self) -> list[str]:
         """Data folders that the newest commit does not list: replaced data and the leavings of stopped jobs."""
         snapshot = self.snapshot()

@@ -4,7 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from spindlecast.operators.history import last_written, logged_rows, newest_complete, newest_runs
+from spindlecast.operators.history import last_written, newest_complete, newest_runs
 from spindlecast.sources.store import Draft, Table
 
 ARRIVED = Table("arrived_history", partition_by="run_id")
@@ -18,9 +18,14 @@ class HistoryFeed:
     runs: DataFrame
 
     def update_current(self, draft: Draft, batch: DataFrame) -> None:
-        """Switch each plant to its newest forecast that has arrived in full. Only the batch's runs are read again."""
-        touched_runs = draft.append(ARRIVED, logged_rows(batch, self.runs))
-        newest = newest_complete(draft.read(ARRIVED, touched_runs))
+        """Switch each plant to its newest forecast that has arrived in full.
+
+        Only the batch's runs are read again. Rows of a run that is not logged wait for a batch that finds it logged.
+        """
+        logged = set(ARRIVED.partitions_of(self.runs))
+        unsettled = {*draft.notes.get("unlogged_runs", []), *draft.append(ARRIVED, batch)}
+        draft.notes["unlogged_runs"] = sorted(unsettled - logged)
+        newest = newest_complete(draft.read(ARRIVED, sorted(unsettled & logged)))
         if draft.has(SERVED):
             # Where both come from the same run, the row just read again counts as written later.
             contenders = draft.read(SERVED).selectExpr("*", "0 AS row_id").union(newest.selectExpr("*", "1"))

@@ -11,7 +11,7 @@ from spindlecast.operators.extraction import first_replies, ledger_rejects, pars
 from spindlecast.operators.joins import lookup_join, replace_groups
 from spindlecast.operators.oee import DAY
 from spindlecast.operators.readings import CELL
-from spindlecast.runtime import in_parallel, materialize
+from spindlecast.runtime import in_parallel, materialize_as_table
 from spindlecast.sources.store import Draft, Table
 
 ANSWERS = Table("answers")
@@ -21,7 +21,7 @@ REJECTS = Table("rejects")
 
 @dataclass(frozen=True)
 class ResponseFeed:
-    """The batch step of the reply log, under one pair of catalogues and one period.
+    """The batch step of one night's reply log, under one pair of catalogues and one period.
 
     The tables are split into `buckets` by machine, and a batch rewrites only the buckets of its machines. A store keeps
     the number of buckets that it started with.
@@ -44,7 +44,7 @@ class ResponseFeed:
         touched = answers.select("machine_id").distinct().join(self.machines, "machine_id", "semi")
         candidates = lookup_join(draft.read(ANSWERS, buckets), touched, ["machine_id"], ["response_id"], "semi")
         replies = lookup_join(first_replies(candidates), self.tags, ["tag_id"], spread=["machine_id"])
-        ledger = materialize(parse_replies(with_outcome(replies)))
+        ledger = materialize_as_table(parse_replies(with_outcome(replies)))
 
         def restate(table: Table, rows: DataFrame) -> None:
             if had_answers:

@@ -199,9 +199,10 @@ def forecast_requests(rng: random.Random) -> list[tuple]:
     return [(n, rng.choice([0, 1, 1, 3, 2**40, 77, 99]), rng.choice(times), rng.choice(params)) for n in range(600)]
 
 
-def all_tables() -> dict[str, list]:
+def all_tables(seed: int = 7) -> dict[str, list]:
     """The rows of every input table."""
-    generated = (responses, readings, signals_wide, legacy_sheets, forecast_history, current_forecast)
+    generated = [responses, readings, signals_wide, legacy_sheets]
+    generated += [forecast_history, current_forecast, forecast_batch, forecast_requests]
     holidays = [(date(2022, 11, 4), "public"), (date(2022, 11, 4),), (date(2022, 6, 12),), (date(2023, 1, 2), "")]
     fixed = {"machines": MACHINES, "signal_tags": TAGS, "holidays": holidays, "forecast_runs": RUNS}
-    return fixed | {make.__name__: make(random.Random(7)) for make in (*generated, forecast_batch, forecast_requests)}
+    return fixed | {make.__name__: make(random.Random(seed)) for make in generated}

@@ -3,15 +3,17 @@
 from datetime import date, datetime
 
 import pytest
+from hypothesis import Phase, given, settings
+from hypothesis import strategies as st
 
 from spindlecast.errors import EmptyExtractError, MissingColumnsError
 from spindlecast.functions.times import Period
 from spindlecast.operators.wide import column_names
 from spindlecast.plans import extract
 from spindlecast.sources.catalogues import Tag, translate_tag_names
-from spindlecast.sources.sheets import read_catalogue_csv
+from spindlecast.sources.sheets import read_catalogue_csv, write_catalogue_csv
 from spindlecast.sources.telemetry import recorded_replies
-from tests.support import frame, stopped_at_commit, tuples
+from tests.support import assert_same_rows, frame, stopped_at_commit, tuples
 
 PERIOD = Period.before(date(2023, 1, 1))
 TAGS = [Tag(1, "a", "setup"), Tag(2, "b", "door.open"), Tag(3, "c", "repair"), Tag(4, "d", "setup")]
@@ -94,3 +96,12 @@ def test_a_catalogue_file_is_read_by_its_header(spark, tmp_path):
     assert tuples(translate_tag_names(tags)) == [("a", "setup", 2), ("b", "oil", 1)]
     with pytest.raises(MissingColumnsError, match="machine_id"):
         read_catalogue_csv(spark, str(file), "machines", line_end="\r\n")
+
+
+@settings(max_examples=4, deadline=None, derandomize=True, database=None, phases=[Phase.generate])
+@given(names=st.lists(st.none() | st.text(' ,"\\\r\n\t#\0\ufeff\u2028aя😀', max_size=5), min_size=150, max_size=150))
+def test_any_name_survives_a_catalogue_file(spark, tmp_path_factory, names):
+    machines = frame(spark, "machines", [(name or "", name, no) for no, name in enumerate([*names, "long " * 50_000])])
+    path = str(tmp_path_factory.mktemp("catalogue") / "machines")
+    write_catalogue_csv(machines, path)
+    assert_same_rows(read_catalogue_csv(spark, path, "machines"), machines)

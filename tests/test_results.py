@@ -7,6 +7,7 @@ from pathlib import Path
 
 import pytest
 
+from spindlecast.operators.history import as_of_requests
 from spindlecast.operators.serving import first_days
 from spindlecast.plans import publish, sync
 from spindlecast.queries import results, results_sql
@@ -114,3 +115,10 @@ def test_a_delivery_survives_a_failed_transaction_and_retried_tasks(spark, odd_d
     unsent = dict(store.read(sync.UNSENT).groupBy("reason").count().collect())
     assert unsent.keys() == {"unlogged_run", "bad_oee"}
     assert sum(unsent.values()) + expected.num_rows == tables[1].count() + tables[2].count()
+
+
+def test_a_run_with_an_absurd_time_costs_the_look_back_nothing(spark):
+    runs = frame(spark, "forecast_runs", [(1, datetime(1601, 1, 1)), (2, NOW), (3, datetime(9999, 12, 31))])
+    history = frame(spark, "forecast_history", [(run, run, 7, NOW.date(), run / 10) for run in (1, 2, 3)])
+    requests = frame(spark, "forecast_requests", [(1, 7, NOW.replace(hour=3)), (2, 7, NOW)])
+    assert tuples(as_of_requests(requests, runs, history).select("request_id", "oee")) == [(1, 0.1), (2, 0.2)]

@@ -83,17 +83,17 @@ def test_an_earlier_attempt_that_lands_late_withdraws_only_its_own_machines_hour
     assert land((3, "m1", "t1", 1, now, 503, "busy")) == [("m2", 1.0)]
 
 
-def test_a_plant_switches_to_a_new_run_with_its_sixtieth_date(spark, store):
-    feed = forecasts.HistoryFeed(frame(spark, "forecast_runs", [(1, None), (2, None)]))
-
-    def land(run, steps):
+def test_a_plant_switches_to_a_run_once_it_is_logged_and_has_sixty_dates(spark, store):
+    def land(run, steps, logged=(1, 2)):
+        feed = forecasts.HistoryFeed(frame(spark, "forecast_runs", zip(logged)))
         rows = [(run * 100 + step, run, 1, date(2023, 1, run) + timedelta(days=step), 0.5) for step in steps]
         with store.update() as draft:
             feed.update_current(draft, frame(spark, "forecast_history", rows))
         return tuples(store.read(forecasts.SERVED).groupBy("run_id").count())
 
     assert land(1, range(60)) == land(2, range(59)) == [(1, 60)]
-    assert land(2, [59]) == [(2, 60)]
+    assert land(2, [59]) == land(3, range(60)) == [(2, 60)]
+    assert land(4, [0], logged=(1, 2, 3)) == [(3, 60)]
 
 
 def test_an_increment_restates_only_its_weeks_and_only_once(spark, store, catalogues):
