@@ -1,9 +1,10 @@
 """Safe ways to put names and values into expressions."""
 
 import json
+import math
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -17,9 +18,9 @@ def text(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def number(value: float | None) -> str:
+def number(value: float) -> str:
     """A double constant. A bare `0.7` would be a decimal, which compares differently at the boundary."""
-    return "double(NULL)" if value is None else f"double('{float(value)!r}')"
+    return f"({float(value)!r}D)" if math.isfinite(value) else f"double('{value}')"
 
 
 def vector(values: Iterable[str]) -> str:
@@ -35,3 +36,8 @@ def nested(value: list | dict, data_type: str) -> Column:
 def named(expressions: Mapping[str, str]) -> list[Column]:
     """Expressions as columns, each called by its key."""
     return [F.expr(f"{expression} AS {quoted(name)}") for name, expression in expressions.items()]
+
+
+def replace_columns(frame: DataFrame, expressions: Mapping[str, str]) -> DataFrame:
+    """`frame` with expressions in place of the columns that their keys name."""
+    return frame.selectExpr(*(f"{expressions.get(name, quoted(name))} AS {quoted(name)}" for name in frame.columns))

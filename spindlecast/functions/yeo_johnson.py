@@ -19,7 +19,7 @@ def _power(u: str, exponent: str) -> str:
 
 
 def _grown(power: str, distance: str) -> str:
-    return f"coalesce(try_divide(expm1({power} * ({distance})), {power}), {distance})"
+    return f"if({power} = 0D, {distance}, expm1({power} * ({distance})) / {power})"
 
 
 def anchored(u: str, exponent: str, anchor: str) -> str:
@@ -30,10 +30,10 @@ def anchored(u: str, exponent: str, anchor: str) -> str:
     return f"if(({u} < 0D) = ({anchor} < 0D), {same_branch}, {across_zero})"
 
 
-def standardised(value: str, exponent: str, anchor: str, centre: str, spread: str) -> str:
-    """The transformed value as a z-score, given the mean and deviation of w."""
+def standardised(value: str, exponent: str, anchor: str, centre: str, spread: str, u: str | None = None) -> str:
+    """The transformed value as a z-score, given the mean and deviation of w. Pass `u` if it is already at hand."""
     # Exponent 1 anchored at 0 is the identity. Taking it literally lets a constant signal come out as exactly 0.
-    w = f"if({exponent} = 1D AND {anchor} = 0D, {value}, {anchored(signed_log(value), exponent, anchor)})"
+    w = f"if({exponent} = 1D AND {anchor} = 0D, {value}, {anchored(u or signed_log(value), exponent, anchor)})"
     return f"({w} - {centre}) / {spread}"
 
 

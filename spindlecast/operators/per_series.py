@@ -4,12 +4,12 @@ Parameters stay in DataFrames, because there are as many sets of them as there a
 hold one row per day of one series, so the calendar bounds them.
 """
 
-import json
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from spindlecast.functions.calendar import Calendar
 from spindlecast.functions.sql import named, quoted, vector
@@ -19,7 +19,7 @@ from spindlecast.functions.windows import over_series
 from spindlecast.functions.yeo_johnson import standardised
 from spindlecast.operators.features import FeatureSettings, assemble_features
 from spindlecast.operators.power_transform import PowerTransform, fit_one_series
-from spindlecast.operators.regressors import BoostedRegressor
+from spindlecast.operators.regressors import REGRESSOR_TYPE, BoostedRegressor
 from spindlecast.operators.scaling import Scaler
 from spindlecast.operators.selection import selection_measures, sparsity_measures, to_long
 from spindlecast.operators.series import split_by_time
@@ -68,9 +68,11 @@ def build_series_features(
 
 
 def fit_series_models(features: DataFrame, settings: FeatureSettings, boosting: BoostingSettings) -> DataFrame:
-    """Per series with a training row: `n_train`, its `regressor` as JSON and its scored `holdout` days."""
+    """Per series with a training row: `n_train`, its `regressor` and its scored `holdout` days."""
     keys, target = list(settings.keys), settings.target
-    scored_day = pa.struct({"day": pa.date32(), target: pa.float64(), "prediction": pa.float64()})
+    holdout_type = f"array<struct<day date, {quoted(target)} double, prediction double>>"
+    model_columns = {"n_train": "bigint", "regressor": REGRESSOR_TYPE, "holdout": holdout_type}
+    schema = StructType.fromDDL(ddl(dict(features.select(keys).dtypes) | model_columns))
 
     def fit(series: pa.Table) -> pa.Table:
         series = series.sort_by("day")
@@ -78,16 +80,9 @@ def fit_series_models(features: DataFrame, settings: FeatureSettings, boosting:
         regressor = _fit_regressor(matrix[is_train], series[target].to_numpy()[is_train], boosting)
         holdout = series.filter(~is_train).select(["day", target])
         scored = holdout.append_column("prediction", pa.array(regressor.predict(matrix[~is_train])))
-        result = {
-            "n_train": [regressor.scaler.n_rows],
-            "regressor": [json.dumps(regressor.to_json())],
-            "holdout": pa.array([scored.to_pylist()], pa.list_(scored_day)),
-        }
-        return pa.table({key: series[key][:1] for key in keys} | result)
-
-    holdout_type = f"array<struct<day: date, {quoted(target)}: double, prediction: double>>"
-    model_columns = {"n_train": "bigint", "regressor": "string", "holdout": holdout_type}
-    schema = ddl(dict(features.select(keys).dtypes) | model_columns)
+        model = {"n_train": regressor.scaler.n_rows, "regressor": regressor.to_json(), "holdout": scored.to_pylist()}
+        return pa.Table.from_pylist([{key: series[key][0].as_py() for key in keys} | model], to_arrow_schema(schema))
+
     marked = features.selectExpr("*", f"bool_or(is_train) {over_series(settings.keys)} AS is_trainable")
     return marked.where("is_trainable").groupBy(keys).applyInArrow(fit, schema)
 

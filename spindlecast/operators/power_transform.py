@@ -14,13 +14,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spindlecast.functions import yeo_johnson
-from spindlecast.functions.sql import named, nested, number, quoted
+from spindlecast.functions.sql import named, nested, number, quoted, replace_columns, vector
 
 STEPS_PER_UNIT = 100
 # First guesses, as distances from exponent 1 in units of one over the deviation of u.
 _OPENING = (-4.0, -2.0, -1.4, -1.0, -0.7, -0.45, -0.2, 0.0, 0.3, 1.0)
 # Later guesses, as steps to either side of the estimated maximum.
-_CLOSING = (0, 1, 4, 16, 64)
+_CLOSING = (0, 1, 2, 8, 32)
 
 
 class PowerTransform(NamedTuple):
@@ -32,10 +32,6 @@ class PowerTransform(NamedTuple):
     spread: float
     log_likelihood: float | None
 
-    def z_score(self, value: str) -> str:
-        """The expression that transforms and standardises `value`."""
-        return yeo_johnson.standardised(value, *map(number, (self.exponent, self.anchor, self.centre, self.spread)))
-
     def moments(self) -> tuple[float, float]:
         """Mean and population deviation of the transform itself on the fitted data."""
         power = yeo_johnson.power_at(self.anchor, self.exponent)
@@ -139,8 +135,12 @@ def fit_one_series(values: np.ndarray) -> PowerTransform:
 
 def apply_power_transforms(daily: DataFrame, transforms: Mapping[str, PowerTransform]) -> DataFrame:
     """Replace each fitted signal by its z-score."""
-    scores = {signal: transform.z_score(quoted(signal)) for signal, transform in transforms.items()}
-    return daily.selectExpr(*(f"{scores.get(name, quoted(name))} AS {quoted(name)}" for name in daily.columns))
+    signed_logs = vector(yeo_johnson.signed_log(quoted(signal)) for signal in transforms)
+    scores = {
+        signal: yeo_johnson.standardised(quoted(signal), *map(number, transform[:4]), u=f"signed_logs[{index}]")
+        for index, (signal, transform) in enumerate(transforms.items())
+    }
+    return replace_columns(daily.selectExpr("*", f"{signed_logs} AS signed_logs"), scores).drop("signed_logs")
 
 
 def _mean(value: str) -> str:

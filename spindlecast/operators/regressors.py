@@ -12,12 +12,15 @@ from pyspark.sql import functions as F
 from spindlecast.errors import UnusableModelError
 from spindlecast.functions.sql import named, number, quoted
 from spindlecast.functions.statistics import error_measures
-from spindlecast.functions.trees import Trees
+from spindlecast.functions.trees import TREE_COLUMNS, Trees
 from spindlecast.functions.vectors import to_matrix
 from spindlecast.operators.scaling import Scaler
 from spindlecast.operators.series import complete_rows, split_by_time, with_lags, with_rolling
 from spindlecast.signals import PLANT, Keys
 
+REGRESSOR_TYPE = f"""struct<scaler struct<n_rows bigint, means array<double>, scales array<double>>,
+                            label_mean double, trees array<struct<{TREE_COLUMNS}>>>"""
+
 
 class Regressor(Protocol):
     """Anything that can be pickled and scores a matrix with one row per example."""
@@ -60,15 +63,13 @@ class BoostedRegressor:
         return gains / (gains.sum() or 1.0)
 
     def to_json(self) -> dict:
-        """The regressor as plain values."""
-        trees = {name: values.tolist() for name, values in self.trees._asdict().items()}
-        return {"scaler": self.scaler._asdict(), "label_mean": self.label_mean, "trees": trees}
+        """The regressor as plain values, which also fit a column of `REGRESSOR_TYPE`."""
+        return {"scaler": self.scaler._asdict(), "label_mean": self.label_mean, "trees": self.trees.to_rows()}
 
     @classmethod
     def from_json(cls, saved: dict) -> "BoostedRegressor":
         """The inverse of `to_json`."""
-        trees = Trees(**{name: np.array(values) for name, values in saved["trees"].items()})
-        return cls(Scaler(**saved["scaler"]), saved["label_mean"], trees)
+        return cls(Scaler(**saved["scaler"]), saved["label_mean"], Trees.from_rows(saved["trees"]))
 
 
 def require_regressor(model: object) -> None:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spindlecast.functions.numbers import nan_to_null
-from spindlecast.functions.sql import named, nested, quoted
+from spindlecast.functions.sql import named, nested, quoted, replace_columns
 from spindlecast.operators.joins import lookup_join
 from spindlecast.schemas import WIDE_IDENTITY
 from spindlecast.signals import SIGNALS
@@ -69,8 +69,7 @@ def conform_signals(wide: DataFrame, signals: Sequence[str] = SIGNALS, also: Seq
 
 def without_nan(wide: DataFrame) -> DataFrame:
     """The table with null in place of NaN."""
-    cells = {name: nan_to_null(quoted(name)) for name in signal_names(wide)}
-    return wide.selectExpr(*(f"{cells.get(name, quoted(name))} AS {quoted(name)}" for name in wide.columns))
+    return replace_columns(wide, {name: nan_to_null(quoted(name)) for name in signal_names(wide)})
 
 
 def union_signals(**extracts: DataFrame) -> DataFrame:
