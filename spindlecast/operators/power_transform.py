@@ -43,28 +43,36 @@ class PowerTransform(NamedTuple):
 class ExponentSearch:
     """Chooses which exponents to try for one signal. Whoever holds the data measures them."""
 
-    def __init__(self, n: int, least: float, greatest: float, deviation: float):
-        """`least` and `greatest` are the signal's extremes, and `deviation` is roughly that of u."""
-        self._n, self._least = n, least
-        self._low, self._high = (math.copysign(math.log1p(abs(value)), value) for value in (least, greatest))
-        self._scale = max(deviation, (self._high - self._low) / math.sqrt(2 * n))
+    def __init__(self, n: int, least: float, low: float, high: float, deviation: float):
+        """`least` is the signal's least value; the others are the extremes and roughly the deviation of u."""
+        self._n, self._least, self._low, self._high = n, least, low, high
+        self._scale = max(deviation, (high - low) / math.sqrt(2 * n))
         self._tried: dict[int, PowerTransform] = {}
 
     def trials(self) -> list[dict]:
-        """The `step`, `exponent` and `anchor` of each trial to make next. None are left once the maximum is known."""
+        """The `step`, `exponent` and `anchor` of each trial to make next. None are left once the maximum is known.
+
+        A step counts hundredths. It travels as text because it has no bound.
+        """
         steps = sorted(self._next_steps() - self._tried.keys())
         return [{"step": str(step), "exponent": step / STEPS_PER_UNIT, "anchor": self._anchor(step)} for step in steps]
 
     def record(self, step: str, mean_w: float, variance_w: float, mean_distance: float) -> None:
         """Take in one trial's measurements. `mean_distance` is the mean of u minus the anchor."""
         exponent, anchor = int(step) / STEPS_PER_UNIT, self._anchor(int(step))
-        per_row = -0.5 * math.log(variance_w) + (exponent - 1) * mean_distance - abs(anchor)
-        self._tried[int(step)] = PowerTransform(exponent, anchor, mean_w, math.sqrt(variance_w), self._n * per_row)
+        # w is 0 within the data's range, which bounds its variance from below however the sums were rounded.
+        spread = math.sqrt(max(variance_w, mean_w**2 / self._n))
+        per_row = -math.log(spread) + (exponent - 1) * mean_distance - abs(anchor)
+        self._tried[int(step)] = PowerTransform(exponent, anchor, mean_w, spread, self._n * per_row)
 
     def result(self) -> PowerTransform:
         """The best transform, or the identity for a constant signal."""
         return self._tried[self._best_step()] if self._tried else PowerTransform(1.0, 0.0, self._least, 1.0, None)
 
+    def _is_constant(self) -> bool:
+        """Also true of totals that differ only by the order of summation, or by too little to be squared."""
+        return math.isclose(self._low, self._high, rel_tol=1e-14, abs_tol=1e-100)
+
     def _anchor(self, step: int) -> float:
         corners = (self._low, self._high, min(max(0.0, self._low), self._high))
         return max(corners, key=lambda u: yeo_johnson.power_at(u, step / STEPS_PER_UNIT) * u)
@@ -73,7 +81,7 @@ class ExponentSearch:
         return max(self._tried, key=lambda step: (self._tried[step].log_likelihood, -step))
 
     def _next_steps(self) -> set[int]:
-        if self._high - self._low < 1e-100:
+        if self._is_constant():
             return set()
         if not self._tried:
             opening = {round(STEPS_PER_UNIT * (1 + distance / self._scale)) for distance in _OPENING}
@@ -104,7 +112,8 @@ def fit_power_transforms(histogram: DataFrame, having: str = "true") -> dict[str
     extent = {
         "n_values": "sum(n) FILTER (WHERE value IS NOT NULL)",
         "least": "min(value)",
-        "greatest": "max(value)",
+        "low": "min(u)",
+        "high": "max(u)",
         "deviation": f"sqrt(greatest({_variance('u')}, 0D))",
         "wanted": f"({having}) AND count(value) > 0",
     }
@@ -125,7 +134,7 @@ def fit_power_transforms(histogram: DataFrame, having: str = "true") -> dict[str
 def fit_one_series(values: np.ndarray) -> PowerTransform:
     """Fit the daily values of one signal in one series, inside a task."""
     u = np.sign(values) * np.log1p(np.abs(values))
-    search = ExponentSearch(len(u), float(values.min()), float(values.max()), float(u.std()))
+    search = ExponentSearch(len(u), *map(float, (values.min(), u.min(), u.max(), u.std())))
     while trials := search.trials():
         for trial in trials:
             w = yeo_johnson.anchored_values(u, trial["exponent"], trial["anchor"])

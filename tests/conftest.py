@@ -13,7 +13,8 @@ from tests.support import add_file
 def spark(tmp_path_factory):
     scratch = tmp_path_factory.mktemp("spark")
     settings = {
-        "spark.master": "local[*]",
+        # A task gets a second attempt, as on a cluster.
+        "spark.master": "local[*, 2]",
         "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(scratch / "shared"),

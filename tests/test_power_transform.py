@@ -87,6 +87,10 @@ def test_short_series_are_fitted_exactly(values):
     assert_is_maximum(values, fit_one_series(np.array(values)))
 
 
-@pytest.mark.parametrize("values", [[0.3, 0.1 + 0.2, 0.3], [1e-300, 0.0], [1e-20, 0.0, 0.0], [1e300, -1e300, 0.0]])
+def test_totals_that_differ_only_by_summation_order_are_constant():
+    assert fit_one_series(np.array([0.1 + 0.2 + 0.3, 0.3 + 0.2 + 0.1])).log_likelihood is None
+
+
+@pytest.mark.parametrize("values", [[0.3, 0.3 + 1e-13, 0.3], [1e-300, 0.0], [1e-20, 0.0, 0.0], [1e300, -1e300, 0.0]])
 def test_the_search_ends_on_values_at_the_limits_of_doubles(values):
     assert fit_one_series(np.array(values)).spread > 0

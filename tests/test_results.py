@@ -6,6 +6,7 @@ from datetime import date, datetime
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 
 from spindlecast.operators.history import as_of_requests
 from spindlecast.operators.serving import first_days
@@ -122,3 +123,17 @@ def test_a_run_with_an_absurd_time_costs_the_look_back_nothing(spark):
     history = frame(spark, "forecast_history", [(run, run, 7, NOW.date(), run / 10) for run in (1, 2, 3)])
     requests = frame(spark, "forecast_requests", [(1, 7, NOW.replace(hour=3)), (2, 7, NOW)])
     assert tuples(as_of_requests(requests, runs, history).select("request_id", "oee")) == [(1, 0.1), (2, 0.2)]
+
+
+def test_tasks_that_die_halfway_through_a_publication_double_nothing(spark, store):
+    def die_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError("executor lost")
+
+    dates = "date_add(DATE '2023-01-01', int(id % 60)) AS forecast_date"
+    forecast = spark.range(240, numPartitions=4).selectExpr("id DIV 60 AS plant_id", dates, "id / 240 AS oee")
+    publish.publish_run(forecast.mapInArrow(die_once, forecast.schema), store, NOW)
+    for table in (HISTORY, CURRENT):
+        assert_same_rows(store.read(table).select(forecast.columns), forecast)
+        assert store.read(table).select("row_id").distinct().count() == 240
