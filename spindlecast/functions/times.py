@@ -6,6 +6,7 @@ from datetime import date, datetime, timedelta
 from spindlecast.functions.sql import text
 
 HISTORY_START = date(2021, 1, 1)
+EVENT_DAY = "CAST(event_time AS date) AS day"
 
 _DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _CLOCK = r" (?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"

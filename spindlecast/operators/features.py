@@ -133,8 +133,8 @@ def fit_recipe(daily: DataFrame, settings: FeatureSettings, last_training_day: d
     seen = daily.where(through(last_training_day)) if settings.causal else daily
     transforms = fit_signals(seen, settings.signals_of(daily), settings.sparse_share)
     transformed = apply_power_transforms(seen, transforms)
-    judged = correlate_with_target(transformed, list(transforms), settings.target, settings.min_correlation)
-    selected = {row.signal_name for row in judged.collect() if row.selected}
+    correlations = correlate_with_target(transformed, list(transforms), settings.target, settings.min_correlation)
+    selected = {row.signal_name for row in correlations.collect() if row.selected}
     in_order = tuple(signal for signal in transforms if signal in selected)
     return FeatureRecipe(settings, transforms, in_order, last_training_day)
 

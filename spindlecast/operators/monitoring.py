@@ -5,16 +5,28 @@ from pyspark.sql import functions as F
 
 from spindlecast.functions.sql import named
 from spindlecast.functions.statistics import percentiles
-from spindlecast.functions.times import midnight
+from spindlecast.functions.times import EVENT_DAY, midnight
 from spindlecast.functions.windows import lagged, over_days
 from spindlecast.operators.joins import lookup_join
-from spindlecast.operators.oee import DAY
 from spindlecast.signals import PLANT, Keys
 
 # 2^14 buckets give a standard error below 1% in at most 8 KB per sketch.
 _SKETCH_BITS = 14
 
 
+def catalogue_entries(machines: DataFrame, tags: DataFrame) -> DataFrame:
+    """Both catalogues as one list, with `name_uses`: how many tags, or machines of the same plant, share the name."""
+    entries = machines.selectExpr("'machines'", "machine_id", "machine_name", "plant_id", "int(NULL)").union(
+        tags.selectExpr("'signal_tags'", "tag_id", "tag_name", "NULL", "tag_order")
+    )
+    entries = entries.toDF("catalogue", "entry_id", "entry_name", "plant_id", "tag_order")
+    # A window by name would put all machines that kept a default name into one task.
+    scoped, name = entries.selectExpr("*", "coalesce(plant_id, 0) AS scope"), ["catalogue", "scope", "entry_name"]
+    shared = scoped.groupBy(name).agg(F.expr("count(*) AS n")).where("n > 1")
+    name_uses = "if(entry_name IS NULL, NULL, coalesce(n, 1)) AS name_uses"
+    return lookup_join(scoped, shared, name, ["entry_id"], "left").selectExpr(*entries.columns, name_uses)
+
+
 def unusable_stretches(daily: DataFrame, keys: Keys = PLANT) -> DataFrame:
     """Maximal stretches of days that are absent from a series or have no OEE.
 
@@ -61,7 +73,7 @@ def active_machines(wide: DataFrame, days: int = 30) -> DataFrame:
     """
     # Sketches skip empty strings, hence the hash.
     per_day = {"n": "count(*)", "sketch": f"hll_sketch_agg(xxhash64(machine_id), {_SKETCH_BITS})"}
-    sketches = wide.groupBy(F.expr(DAY)).agg(*named(per_day))
+    sketches = wide.groupBy(F.expr(EVENT_DAY)).agg(*named(per_day))
     lent = sketches.selectExpr("n", "sketch", f"posexplode(sequence(day, date_add(day, {days - 1}))) AS (age, day)")
     estimates = {
         "n_rows": "sum(n) FILTER (WHERE age = 0)",

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from spindlecast.functions.numbers import finite_or_zero, ms_to_hours
 from spindlecast.functions.sql import named, number, quoted, text
-from spindlecast.functions.times import to_day
+from spindlecast.functions.times import EVENT_DAY
 from spindlecast.operators.joins import lookup_join
 from spindlecast.operators.wide import signal_names
 from spindlecast.signals import (
@@ -31,7 +31,6 @@ HOURS = [f"{bucket}_h" for bucket in TIME_BUCKETS]
 MILLISECONDS = [f"{bucket}_ms" for bucket in TIME_BUCKETS]
 AVAILABILITY = "try_divide(operating_h, planned_h)"
 PERFORMANCE = "try_divide(productive_h, operating_h)"
-DAY = f"{to_day('event_time')} AS day"
 
 
 def candidate_signals(wide: DataFrame) -> list[str]:
@@ -60,7 +59,7 @@ def oee_per_day(
 ) -> DataFrame:
     """For each series and observed day: the aggregates `also`, the three time totals and OEE."""
     require_columns(wide.columns, STATES, "the wide signal table")
-    return with_oee(wide.groupBy(*keys, F.expr(DAY)).agg(*also, *bucket_totals()), quality)
+    return with_oee(wide.groupBy(*keys, F.expr(EVENT_DAY)).agg(*also, *bucket_totals()), quality)
 
 
 def totals_per_day(wide: DataFrame, keys: Keys = PLANT, quality: float = QUALITY) -> DataFrame:
@@ -75,7 +74,7 @@ def oee_from_winners(winners: DataFrame, machines: DataFrame, quality: float = Q
         f"{bucket}_ms": f"sum(CAST(if(tag_name IN ({', '.join(map(text, states))}), value_ms, 0) AS decimal(19, 0)))"
         for bucket, states in TIME_BUCKETS.items()
     }
-    machine_days = winners.groupBy("machine_id", F.expr(DAY)).agg(*named(totals))
+    machine_days = winners.groupBy("machine_id", F.expr(EVENT_DAY)).agg(*named(totals))
     placed = lookup_join(machine_days, machines.select("machine_id", "plant_id"), ["machine_id"], spread=["day"])
     plant_days = placed.groupBy("plant_id", "day").agg(*named({total: f"sum({total})" for total in MILLISECONDS}))
     hours = {f"{bucket}_h": ms_to_hours(f"{bucket}_ms") for bucket in TIME_BUCKETS}

@@ -16,9 +16,8 @@ from spindlecast.functions.sql import named, quoted, vector
 from spindlecast.functions.trees import BoostingSettings, grow_trees
 from spindlecast.functions.vectors import to_matrix
 from spindlecast.functions.windows import over_series
-from spindlecast.functions.yeo_johnson import standardised
 from spindlecast.operators.features import FeatureSettings, assemble_features
-from spindlecast.operators.power_transform import PowerTransform, fit_one_series
+from spindlecast.operators.power_transform import TRANSFORM_TYPE, PowerTransform, fit_one_series, z_score_under
 from spindlecast.operators.regressors import REGRESSOR_TYPE, BoostedRegressor
 from spindlecast.operators.scaling import Scaler
 from spindlecast.operators.selection import selection_measures, sparsity_measures, to_long
@@ -27,15 +26,11 @@ from spindlecast.runtime import spread_series
 from spindlecast.schemas import ddl
 
 
-def _z_score(value: str, transform: str) -> str:
-    return standardised(value, *(f"{transform}.{name}" for name in ("exponent", "anchor", "centre", "spread")))
-
-
 def fit_series_recipes(daily: DataFrame, settings: FeatureSettings) -> DataFrame:
     """Per series and signal, from all its days: `position`, `kept`, the `fitted` transform, `r` and `selected`."""
     signal = [*settings.keys, "position", "signal_name"]
 
-    @F.arrow_udf(ddl(dict.fromkeys(PowerTransform._fields, "double")))
+    @F.arrow_udf(TRANSFORM_TYPE)
     def fit(series: pa.Array) -> pa.Array:
         fits = [fit_one_series(values.values.to_numpy())._asdict() if values.is_valid else None for values in series]
         return pa.array(fits, pa.struct(dict.fromkeys(PowerTransform._fields, pa.float64())))
@@ -49,7 +44,8 @@ def fit_series_recipes(daily: DataFrame, settings: FeatureSettings) -> DataFrame
     fitted = long.groupBy(signal).agg(*named(gathered)).withColumn("fitted", fit(F.expr("if(kept, days.value, NULL)")))
     days = fitted.selectExpr(*signal, "kept", "fitted", "inline_outer(if(kept, days, NULL))")
     measures = named(selection_measures("z", "target", settings.min_correlation))
-    return days.selectExpr("*", f"{_z_score('value', 'fitted')} AS z").groupBy(*signal, "kept", "fitted").agg(*measures)
+    scored = days.selectExpr("*", f"{z_score_under('fitted', 'value')} AS z")
+    return scored.groupBy(*signal, "kept", "fitted").agg(*measures)
 
 
 def build_series_features(
@@ -61,7 +57,8 @@ def build_series_features(
     totals = f"{vector(map(quoted, settings.signals_of(daily)))} AS totals"
     days = spread_series(daily.selectExpr(*keys, "day", f"{quoted(settings.target)} AS target", totals), keys)
     days = days.join(recipes.groupBy(keys).agg(kept), keys)
-    scored = days.selectExpr("*", f"transform(recipe, s -> {_z_score('totals[s.position]', 's.fitted')}) AS signals")
+    z_score = z_score_under("signal.fitted", "totals[signal.position]")
+    scored = days.selectExpr("*", f"transform(recipe, signal -> {z_score}) AS signals")
     expanded = "concat(array(target), filter(signals, (z, index) -> recipe[index].selected)) AS expanded"
     rows = assemble_features(scored.selectExpr(*keys, "day", "signals", expanded), settings, calendar)
     return split_by_time(rows, settings.keys, settings.train_share).drop("row_no")

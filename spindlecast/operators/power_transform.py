@@ -6,7 +6,7 @@ usually close all brackets. `functions.yeo_johnson` explains u, w and the anchor
 """
 
 import math
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from spindlecast.functions import yeo_johnson
 from spindlecast.functions.sql import named, nested, number, quoted, replace_columns, vector
+from spindlecast.operators.selection import to_long
+from spindlecast.schemas import ddl
 
 STEPS_PER_UNIT = 100
 # First guesses, as distances from exponent 1 in units of one over the deviation of u.
@@ -40,6 +42,10 @@ class PowerTransform(NamedTuple):
             return float(yeo_johnson.grown(power, self.anchor) + slope * self.centre), float(slope * self.spread)
 
 
+TRANSFORM_TYPE = f"struct<{ddl(dict.fromkeys(PowerTransform._fields, 'double'))}>"
+_APPLIED_FIELDS = ("exponent", "anchor", "centre", "spread")
+
+
 class ExponentSearch:
     """Chooses which exponents to try for one signal. Whoever holds the data measures them."""
 
@@ -145,13 +151,25 @@ def fit_one_series(values: np.ndarray) -> PowerTransform:
 def apply_power_transforms(daily: DataFrame, transforms: Mapping[str, PowerTransform]) -> DataFrame:
     """Replace each fitted signal by its z-score."""
     signed_logs = vector(yeo_johnson.signed_log(quoted(signal)) for signal in transforms)
-    scores = {
-        signal: yeo_johnson.standardised(quoted(signal), *map(number, transform[:4]), u=f"signed_logs[{index}]")
-        for index, (signal, transform) in enumerate(transforms.items())
-    }
+    scores = {}
+    for index, (signal, transform) in enumerate(transforms.items()):
+        constants = (number(getattr(transform, name)) for name in _APPLIED_FIELDS)
+        scores[signal] = yeo_johnson.standardised(quoted(signal), *constants, u=f"signed_logs[{index}]")
     return replace_columns(daily.selectExpr("*", f"{signed_logs} AS signed_logs"), scores).drop("signed_logs")
 
 
+def z_score_under(transform: str, value: str) -> str:
+    """The z-score of `value` under a `TRANSFORM_TYPE` expression, which may differ from row to row."""
+    return yeo_johnson.standardised(value, *(f"{transform}.{name}" for name in _APPLIED_FIELDS))
+
+
+def transform_to_long(daily: DataFrame, transforms: Mapping[str, PowerTransform], keep: Sequence[str]) -> DataFrame:
+    """A row of `keep`, `signal_name`, `value` and `z` for each fitted signal."""
+    fitted = nested([transform._asdict() for transform in transforms.values()], f"array<{TRANSFORM_TYPE}>")
+    long = to_long(daily, list(transforms), keep).withColumn("fitted", F.get(fitted, "position"))
+    return long.selectExpr(*keep, "signal_name", "value", f"{z_score_under('fitted', 'value')} AS z")
+
+
 def _mean(value: str) -> str:
     return f"(sum(n * ({value})) / sum(n))"
 

@@ -77,12 +77,12 @@ def rank_time_losses(wide: DataFrame, quality: float = QUALITY) -> DataFrame:
 
 def drop_alerts(daily: DataFrame, keys: Keys = PLANT, baseline_rows: int = 30, deviations: float = 2.0) -> DataFrame:
     """Days whose OEE lies more than `deviations` standard deviations below that of the rows before them."""
-    judged = daily.selectExpr(
+    compared = daily.selectExpr(
         *keys,
         "day",
         "oee",
         f"{rolling('avg', 'oee', baseline_rows, keys, back=1)} AS baseline_mean",
         f"{rolling('stddev_samp', 'oee', baseline_rows, keys, back=1)} AS baseline_std",
     ).where("baseline_std > 1e-9")
-    scored = judged.selectExpr("*", "try_divide(oee - baseline_mean, baseline_std) AS z_score")
+    scored = compared.selectExpr("*", "try_divide(oee - baseline_mean, baseline_std) AS z_score")
     return scored.where(f"z_score < {number(-deviations)}")

@@ -4,13 +4,12 @@ from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from spindlecast.functions.strings import clean_text, is_damaged
 from spindlecast.functions.times import Period
 from spindlecast.operators.extraction import account_for_extraction, ledger_rejects, parse_replies, plan_requests
-from spindlecast.operators.joins import lookup_join
 from spindlecast.operators.legacy import accepted_lines, parse_sheet_lines
+from spindlecast.operators.monitoring import catalogue_entries
 from spindlecast.operators.wide import conform_signals, union_signals
 from spindlecast.plans.extract import REPLIES, WIDE, extract_signals, fetch_replies, import_sheets, request_signals
 from spindlecast.queries import RUN_DATE
@@ -36,16 +35,9 @@ def load_catalogues(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def through_csv(name: str) -> DataFrame:
         write_catalogue_csv(read_table(spark, data_dir, name), f"{folder}/{name}")
-        return read_catalogue_csv(spark, f"{folder}/{name}", name).select(F.lit(name).alias("catalogue"), "*")
+        return read_catalogue_csv(spark, f"{folder}/{name}", name)
 
-    machines, tags = in_parallel(spark, partial(through_csv, "machines"), partial(through_csv, "signal_tags"))
-    entries = machines.toDF("catalogue", "entry_id", "entry_name", "plant_id").unionByName(
-        tags.toDF("catalogue", "entry_id", "entry_name", "tag_order"), allowMissingColumns=True
-    )
-    scoped, name = entries.selectExpr("*", "coalesce(plant_id, 0) AS scope"), ["catalogue", "scope", "entry_name"]
-    shared = scoped.groupBy(name).agg(F.expr("count(*) AS n")).where("n > 1")
-    name_uses = "if(entry_name IS NULL, NULL, coalesce(n, 1)) AS name_uses"
-    return lookup_join(scoped, shared, name, ["entry_id"], "left").selectExpr(*entries.columns, name_uses)
+    return catalogue_entries(*in_parallel(spark, partial(through_csv, "machines"), partial(through_csv, "signal_tags")))
 
 
 def request_plan(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:

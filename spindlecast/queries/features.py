@@ -1,15 +1,14 @@
 """Each step of feature engineering on its own, and the two whole feature jobs."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from spindlecast.functions.sql import nested, quoted, vector
-from spindlecast.functions.yeo_johnson import standardised
+from spindlecast.functions.sql import quoted, vector
+from spindlecast.functions.times import EVENT_DAY
 from spindlecast.operators import selection, series
 from spindlecast.operators.features import CAUSAL, SAME_DAY, FeatureSettings, fit_signals
-from spindlecast.operators.oee import DAY, oee_per_day, totals_per_day
+from spindlecast.operators.oee import oee_per_day, totals_per_day
 from spindlecast.operators.per_series import fit_series_recipes
-from spindlecast.operators.power_transform import PowerTransform, apply_power_transforms
+from spindlecast.operators.power_transform import PowerTransform, apply_power_transforms, transform_to_long
 from spindlecast.operators.scaling import fit_scaler, scale_columns
 from spindlecast.plans.features import prepare_features, report_uncovered_years
 from spindlecast.runtime import materialize, small_frame, spread_series
@@ -52,12 +51,8 @@ def fit_power_transform(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def apply_power_transform(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every kept signal's daily total beside its transformed and standardised value."""
-    daily, transforms = _fitted_totals(spark, data_dir)
-    parameters = nested([fitted[:4] for fitted in transforms.values()], "array<array<double>>")
-    long = selection.to_long(daily, list(transforms), keep=["plant_id", "day"])
-    long = long.withColumn("p", F.get(parameters, "position"))
-    z = standardised("value", *(f"p[{index}]" for index in range(4)))
-    return long.selectExpr("plant_id", "day", "signal_name", "value AS hours", f"{z} AS z")
+    scored = transform_to_long(*_fitted_totals(spark, data_dir), keep=["plant_id", "day"])
+    return scored.withColumnRenamed("value", "hours")
 
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,7 +85,7 @@ def rolling_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calendar and holiday features of each plant's observed days. Years that the calendar lacks are logged."""
-    days = materialize(read_signals(spark, data_dir).selectExpr("plant_id", DAY).distinct())
+    days = materialize(read_signals(spark, data_dir).selectExpr("plant_id", EVENT_DAY).distinct())
     calendar = read_calendar(spark, data_dir)
     report_uncovered_years(series.observed_days(days), calendar)
     return series.with_calendar(days, calendar)

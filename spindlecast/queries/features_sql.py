@@ -65,7 +65,7 @@ def _fit(scope: str = "0", seen: str = "true") -> str:
         UNION ALL SELECT scope, signal_name, 1, 1, low, 1, NULL FROM kept WHERE low = high),
     scored AS MATERIALIZED (
         SELECT *, ({_TRANSFORMED} - centre) / spread AS z FROM long JOIN fitted USING (scope, signal_name)),
-    judged AS (
+    chosen AS (
         SELECT scope, signal_name, count(oee) AS n_pairs, {_pearson("z", "oee")} AS r,
                coalesce(abs(r) > 0.2e0, false) AS selected
         FROM scored WHERE {seen} GROUP BY 1, 2)
@@ -87,7 +87,7 @@ def _feature_matrix(seen: str, back: int, is_train: str) -> str:
     WITH {_fit(seen=seen)},
     daily AS ({DAILY_OEE}),
     expanded AS (
-        SELECT plant_id, day, signal_no, z FROM scored JOIN judged USING (signal_name) WHERE selected
+        SELECT plant_id, day, signal_no, z FROM scored JOIN chosen USING (signal_name) WHERE selected
         UNION ALL SELECT plant_id, day, 0, oee FROM daily),
     pieces AS (
         (SELECT plant_id, day, signal_no, 0 AS block, [lag(z, {back}) OVER w] AS piece
@@ -126,13 +126,13 @@ SELECT a.signal_name AS name_a, b.signal_name AS name_b, count(a.z + b.z) AS n_p
 FROM variables a JOIN variables b USING (plant_id, day) GROUP BY 1, 2
 """
 
-SELECTED_SIGNALS = f"WITH {_fit()} SELECT signal_name, n_pairs, r, selected FROM judged"
+SELECTED_SIGNALS = f"WITH {_fit()} SELECT signal_name, n_pairs, r, selected FROM chosen"
 
 SELECTED_SIGNALS_PER_PLANT = f"""
 WITH {_fit(scope="plant_id")}
 SELECT scope AS plant_id, signal_name, L IS NOT NULL AS kept, L AS lambda_value, r, selected IS TRUE AS selected
 FROM (SELECT DISTINCT scope, signal_name FROM long)
-LEFT JOIN fitted USING (scope, signal_name) LEFT JOIN judged USING (scope, signal_name)
+LEFT JOIN fitted USING (scope, signal_name) LEFT JOIN chosen USING (scope, signal_name)
 """
 
 LAG_FEATURES = f"""

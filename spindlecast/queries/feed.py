@@ -114,7 +114,7 @@ def stream_rolling_oee(spark: SparkSession, data_dir: str, run_date: date = RUN_
 def stream_response_ingest(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Daily hours per machine and signal after the server's replies have been streamed."""
     feed = ResponseFeed(*read_tables(spark, data_dir, "machines", "signal_tags"), Period.before(run_date))
-    return _streamed(spark, data_dir, "responses", feed.update_daily_hours, DAILY_HOURS)
+    return _streamed(spark, data_dir, "responses", feed.update_daily_hours, DAILY_HOURS).drop("batch_no")
 
 
 def stream_current_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Publishing, serving, maintaining and judging stored forecasts."""
+"""Publishing, serving, maintaining and scoring stored forecasts."""
 
 from datetime import date, datetime
 from functools import reduce

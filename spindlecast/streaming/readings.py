@@ -1,17 +1,15 @@
 """Tables that follow the feed of single readings: latest values, daily OEE and rolling statistics."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spindlecast.functions.sql import named
 from spindlecast.functions.times import Period, start_of
 from spindlecast.operators.joins import replace_groups
 from spindlecast.operators.oee import changed_days, oee_from_winners
 from spindlecast.operators.readings import as_versions, cell_versions, screen_readings, winning_versions
-from spindlecast.operators.series import ROLLING_STATISTICS, WINDOWS
+from spindlecast.operators.series import newest_statistics
 from spindlecast.runtime import in_parallel
 from spindlecast.sources.store import Draft, Table, TableStore
 
@@ -79,14 +77,3 @@ class ReadingFeed:
             draft.notes["applied_through"] = max(arrived, draft.notes.get("applied_through", ""))
         restated = draft.read(DAILY, weeks)
         return changed_days(old.read(DAILY, weeks) if old.has(DAILY) else restated.limit(0), restated)
-
-
-def newest_statistics(daily: DataFrame, windows: Sequence[int] = WINDOWS) -> DataFrame:
-    """Per plant, its last day's OEE and the rolling statistics of the rows that end on that day."""
-    measures = {"last_day": "max(day)", "n_days": "count(*)", "oee": "max_by(oee, day)"}
-    for rows in windows:
-        recent = f"(oee) FILTER (WHERE age <= {rows})"
-        for statistic, function in ROLLING_STATISTICS.items():
-            measures[f"oee_{statistic}_{rows}"] = f"if(count{recent} = {rows}, {function}{recent}, NULL)"
-    aged = daily.selectExpr("*", "row_number() OVER (PARTITION BY plant_id ORDER BY day DESC) AS age")
-    return aged.groupBy("plant_id").agg(*named(measures))

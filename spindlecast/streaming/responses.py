@@ -1,36 +1,39 @@
-"""Daily hours per machine and signal, kept up to date as server replies land."""
+"""Daily hours per machine and signal, kept up to date as server replies land.
+
+The tables are partitioned by the batch that wrote a row. A machine's replies land close together, so a batch adds its
+own partition and rewrites only the few recent ones that already held some of its machines.
+"""
 
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spindlecast.functions.sql import named
 from spindlecast.functions.times import Period
-from spindlecast.operators.extraction import first_replies, ledger_rejects, parse_replies, storable_items, with_outcome
+from spindlecast.operators.extraction import (
+    daily_item_hours,
+    first_replies,
+    ledger_rejects,
+    parse_replies,
+    storable_items,
+    with_outcome,
+)
 from spindlecast.operators.joins import lookup_join, replace_groups
-from spindlecast.operators.oee import DAY
-from spindlecast.operators.readings import CELL
 from spindlecast.runtime import in_parallel, materialize_as_table
 from spindlecast.sources.store import Draft, Table
 
-ANSWERS = Table("answers")
-DAILY_HOURS = Table("daily_hours")
-REJECTS = Table("rejects")
+ANSWERS = Table("answers", partition_by="batch_no")
+DAILY_HOURS = Table("daily_hours", partition_by="batch_no")
+REJECTS = Table("rejects", partition_by="batch_no")
 
 
 @dataclass(frozen=True)
 class ResponseFeed:
-    """The batch step of one night's reply log, under one pair of catalogues and one period.
-
-    The tables are split into `buckets` by machine, and a batch rewrites only the buckets of its machines. A store keeps
-    the number of buckets that it started with.
-    """
+    """The batch step of one night's reply log, under one pair of catalogues and one period."""
 
     machines: DataFrame
     tags: DataFrame
     period: Period
-    buckets: int = 8
 
     def update_daily_hours(self, draft: Draft, batch: DataFrame) -> None:
         """Restate the hours and the rejects of every machine that the batch has a reply for.
@@ -38,29 +41,27 @@ class ResponseFeed:
         A machine is restated whole from its stored answers: an earlier attempt that lands late withdraws another
         reply's items, which can bring back items of a second tag that they had overwritten.
         """
-        bucket = f"pmod(hash(machine_id), {draft.notes.setdefault('buckets', self.buckets)})"
-        had_answers, answers = draft.has(ANSWERS), first_replies(batch)
-        buckets = draft.append(Table(ANSWERS.name, bucket), answers)
-        touched = answers.select("machine_id").distinct().join(self.machines, "machine_id", "semi")
-        candidates = lookup_join(draft.read(ANSWERS, buckets), touched, ["machine_id"], ["response_id"], "semi")
-        replies = lookup_join(first_replies(candidates), self.tags, ["tag_id"], spread=["machine_id"])
-        ledger = materialize_as_table(parse_replies(with_outcome(replies)))
+        batch_no = F.lit(draft.version).alias("batch_no")
+        landed = draft.read(ANSWERS, draft.append(ANSWERS, first_replies(batch).select("*", batch_no)))
+        touched = landed.select("machine_id").distinct().join(self.machines, "machine_id", "semi")
+
+        def of_touched_machines(answers: DataFrame) -> DataFrame:
+            return lookup_join(answers, touched, ["machine_id"], ["tag_id"], "semi")
+
+        batches = ANSWERS.partitions_of(of_touched_machines(draft.read(ANSWERS)))
+        replies = first_replies(of_touched_machines(draft.read(ANSWERS, batches)))
+        tagged = lookup_join(replies, self.tags, ["tag_id"], spread=["machine_id"])
+        ledger = materialize_as_table(parse_replies(with_outcome(tagged)))
 
         def restate(table: Table, rows: DataFrame) -> None:
-            if had_answers:
-                rows = replace_groups(draft.read(table, buckets), rows, "machine_id", rows.columns, touched)
-            draft.drop_partitions(table, buckets)
-            draft.append(Table(table.name, bucket), rows)
+            rows = rows.select("*", batch_no)
+            if draft.has(table):
+                rows = replace_groups(draft.read(table, batches), rows, "machine_id", rows.columns, touched)
+            draft.drop_partitions(table, batches)
+            draft.append(table, rows)
 
         in_parallel(
             batch.sparkSession,
             lambda: restate(DAILY_HOURS, daily_item_hours(storable_items(ledger, self.period))),
             lambda: restate(REJECTS, ledger_rejects(ledger)),
         )
-
-
-def daily_item_hours(items: DataFrame) -> DataFrame:
-    """Per machine, day and signal, the number and the hours of the items that win their second."""
-    winners = items.groupBy(CELL).agg(F.expr("max_by(hours, struct(tag_order, tag_id, item_no)) AS hours"))
-    totals = named({"n_readings": "count(*)", "hours": "sum(hours)"})
-    return winners.groupBy("machine_id", F.expr(DAY), "tag_name").agg(*totals)

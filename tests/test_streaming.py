@@ -61,9 +61,10 @@ def test_daily_and_rolling_oee(deliver, store, catalogues, odd_data, odd_rows):
 
 def test_replies(deliver, store, catalogues, odd_data, odd_rows):
     deliver("responses", odd_rows["responses"], responses.ResponseFeed(*catalogues, PERIOD).update_daily_hours)
-    assert_same_rows(store.read(responses.DAILY_HOURS), run_sql(odd_data, feed_sql.DAILY_ITEM_HOURS))
+    hours = run_sql(odd_data, feed_sql.DAILY_ITEM_HOURS)
+    assert_same_rows(store.read(responses.DAILY_HOURS).drop("batch_no"), hours)
     rejects = run_sql(odd_data, f"FROM ({extraction_sql.EXTRACTION_REJECTS}) WHERE reason <> 'failed'")
-    assert_same_rows(store.read(responses.REJECTS), rejects)
+    assert_same_rows(store.read(responses.REJECTS).drop("batch_no"), rejects)
 
 
 def test_current_forecast(spark, deliver, store, odd_data, odd_rows):
@@ -75,12 +76,15 @@ def test_current_forecast(spark, deliver, store, odd_data, odd_rows):
 def test_an_earlier_attempt_that_lands_late_withdraws_only_its_own_machines_hours(spark, store, catalogues):
     def land(*replies):
         with store.update() as draft:
-            responses.ResponseFeed(*catalogues, PERIOD, 1).update_daily_hours(draft, frame(spark, "responses", replies))
+            responses.ResponseFeed(*catalogues, PERIOD).update_daily_hours(draft, frame(spark, "responses", replies))
         return tuples(store.read(responses.DAILY_HOURS).select("machine_id", "hours"))
 
     now, item = datetime(2023, 1, 1), '<item event_time="2022-05-01 08:00:00.0" value="3600000"/>'
     assert land((1, "m1", "t1", 2, now, 200, item), (2, "m2", "t1", 1, now, 200, item)) == [("m1", 1.0), ("m2", 1.0)]
-    assert land((3, "m1", "t1", 1, now, 503, "busy")) == [("m2", 1.0)]
+    land((3, "m3", "t1", 1, now, 200, item))
+    untouched = store.snapshot().paths(responses.DAILY_HOURS, [1])
+    assert land((4, "m1", "t1", 1, now, 503, "busy")) == [("m2", 1.0), ("m3", 1.0)]
+    assert untouched and store.snapshot().paths(responses.DAILY_HOURS, [1]) == untouched
 
 
 def test_a_plant_switches_to_a_run_once_it_is_logged_and_has_sixty_dates(spark, store):
