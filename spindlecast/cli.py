@@ -246,6 +246,9 @@ def _follow(spark, args):
     """Bring a table up to date with the files that have arrived, reading the catalogues afresh for each batch."""
     stream = stream_table(spark, args.data, _FOLLOWED_SOURCES[args.table], args.files_per_batch)
     store = TableStore(spark, args.store)
+    with store.update() as draft:
+        if (followed := draft.notes.setdefault("followed", args.table)) != args.table:
+            raise SpindlecastError(f"{store.folder} already follows '{followed}'; each table needs a store of its own")
     follow(stream, lambda draft, batch: _batch_step(spark, args)(draft, batch), store, args.interval).awaitTermination()
 
 

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from spindlecast.functions.numbers import finite_or_zero, ms_to_hours
 from spindlecast.functions.sql import named, number, quoted, text
 from spindlecast.functions.times import EVENT_DAY
-from spindlecast.operators.joins import lookup_join
 from spindlecast.operators.wide import signal_names
 from spindlecast.signals import (
     DOWNTIME_STATES,
@@ -68,15 +67,21 @@ def totals_per_day(wide: DataFrame, keys: Keys = PLANT, quality: float = QUALITY
     return oee_per_day(wide, keys, totals, quality).drop(*HOURS)
 
 
-def oee_from_winners(winners: DataFrame, machines: DataFrame, quality: float = QUALITY) -> DataFrame:
-    """Each plant's daily OEE from the feed's winning readings, with time totals in exact milliseconds and in hours."""
-    totals = {
-        f"{bucket}_ms": f"sum(CAST(if(tag_name IN ({', '.join(map(text, states))}), value_ms, 0) AS decimal(19, 0)))"
+def oee_after_takeovers(takeovers: DataFrame, before: DataFrame | None = None, quality: float = QUALITY) -> DataFrame:
+    """Each plant's daily OEE once the readings that took over a cell are added to the days `before`.
+
+    Totals are kept in whole milliseconds beside the hours, so adding and withdrawing values never drifts.
+    """
+    gained = "CAST(value_ms AS decimal(19, 0)) - coalesce(replaced_ms, 0)"
+    gains = {
+        f"{bucket}_ms": f"if(tag_name IN ({', '.join(map(text, states))}), {gained}, 0)"
         for bucket, states in TIME_BUCKETS.items()
     }
-    machine_days = winners.groupBy("machine_id", F.expr(EVENT_DAY)).agg(*named(totals))
-    placed = lookup_join(machine_days, machines.select("machine_id", "plant_id"), ["machine_id"], spread=["day"])
-    plant_days = placed.groupBy("plant_id", "day").agg(*named({total: f"sum({total})" for total in MILLISECONDS}))
+    changes = takeovers.select("plant_id", F.expr(EVENT_DAY), *named(gains))
+    if before is not None:
+        changes = changes.union(before.select(changes.columns))
+    totals = {total: f"CAST(sum({total}) AS decimal(38, 0))" for total in MILLISECONDS}
+    plant_days = changes.groupBy("plant_id", "day").agg(*named(totals))
     hours = {f"{bucket}_h": ms_to_hours(f"{bucket}_ms") for bucket in TIME_BUCKETS}
     return with_oee(plant_days.select("*", *named(hours)), quality)
 

@@ -36,10 +36,7 @@ def cell_versions(readings: DataFrame, tags: DataFrame, period: Period) -> DataF
 
 
 def winning_versions(versions: DataFrame, *also: Column) -> DataFrame:
-    """Per cell, the version of the later tag in the catalogue and then of the newer reading, and the aggregates `also`.
-
-    Winners have the columns of versions, so stored winners can compete again with new arrivals.
-    """
+    """Per cell, the version of the later tag in the catalogue and then of the newer reading, and aggregates `also`."""
     winners = versions.groupBy(CELL).agg(F.expr(f"max(struct({', '.join(VERSION)})) AS winner"), *also)
     return winners.select("*", "winner.*").drop("winner")
 
@@ -49,6 +46,21 @@ def with_machines(cells: DataFrame, machines: DataFrame) -> DataFrame:
     return lookup_join(cells, machines, ["machine_id"], spread=["event_time"])
 
 
+def takeovers(arrivals: DataFrame, machines: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+    """The arriving versions that win their cell against the `earlier` takeovers, with `plant_id` and `replaced_ms`.
+
+    A cell stays with the plant that it was first counted for, even if its machine has moved since.
+    """
+    contest = arrivals.selectExpr("*", "bigint(NULL) AS counted_for")
+    if earlier is not None:
+        contest = contest.union(earlier.select(*arrivals.columns, "plant_id"))
+    holder = F.expr(f"max(struct({', '.join(VERSION)}, counted_for)) FILTER (WHERE counted_for IS NOT NULL) AS holder")
+    winners = winning_versions(contest, holder).where("reading_id IS DISTINCT FROM holder.reading_id")
+    return with_machines(winners, machines.select("machine_id", "plant_id")).selectExpr(
+        *arrivals.columns, "coalesce(holder.counted_for, plant_id) AS plant_id", "holder.value_ms AS replaced_ms"
+    )
+
+
 def screen_readings(readings: DataFrame, machines: DataFrame, tags: DataFrame, period: Period) -> DataFrame:
     """Every reading with its tag's columns and a `reject_reason`, which is null if the reading is usable."""
     tagged = lookup_join(readings, tags, ["tag_id"], ["reading_id"], "left")

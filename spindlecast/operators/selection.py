@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from spindlecast.functions.sql import named, nested, number, quoted, vector
 from spindlecast.functions.statistics import correlation
+from spindlecast.runtime import small_frame
 
 SPARSE_SHARE = 0.7
 MIN_CORRELATION = 0.2
@@ -38,7 +39,11 @@ def sparsity_profile(
     daily: DataFrame, signals: Sequence[str], target: str = "oee", share: float = SPARSE_SHARE
 ) -> DataFrame:
     """The sparsity measures of each signal and of the target, which is always kept."""
-    profile = to_long(daily, [*signals, target]).groupBy("signal_name").agg(*named(sparsity_measures(share=share)))
+    columns = [*signals, target]
+    cells = to_long(daily, columns).selectExpr("signal_name", "value", "1 AS n")
+    # A weightless row per column keeps every column in the profile of an empty table.
+    names = small_frame(daily.sparkSession, [(name, None, 0) for name in columns], dict(cells.dtypes))
+    profile = cells.union(names).groupBy("signal_name").agg(*named(sparsity_measures("n", share)))
     return profile.withColumn("kept", F.col("kept") | (F.col("signal_name") == target))
 
 

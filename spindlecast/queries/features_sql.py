@@ -104,9 +104,11 @@ def _feature_matrix(seen: str, back: int, is_train: str) -> str:
 
 
 SPARSITY_PROFILE = f"""
-SELECT signal_name, count(*) AS n_rows, count(*) FILTER (x IS NULL) AS n_null, count(*) FILTER (x = 0) AS n_zero,
-       {_IS_KEPT} OR signal_name = 'oee' AS kept
-FROM (SELECT signal_name, x FROM ({_DAILY_VALUES}) UNION ALL SELECT 'oee', oee FROM ({DAILY_OEE})) GROUP BY 1
+SELECT signal_name, count(day) AS n_rows, count(day) - count(x) AS n_null, count(*) FILTER (x = 0) AS n_zero,
+       greatest(n_null, n_zero) <= n_rows * 0.7e0 OR signal_name = 'oee' AS kept
+FROM (SELECT unnest({[*SUMMED_SIGNALS, "oee"]}) AS signal_name)
+LEFT JOIN (SELECT signal_name, day, x FROM ({_DAILY_VALUES}) UNION ALL SELECT 'oee', day, oee FROM ({DAILY_OEE}))
+USING (signal_name) GROUP BY 1
 """
 
 POWER_TRANSFORM_PARAMETERS = f"""

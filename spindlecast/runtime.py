@@ -17,6 +17,8 @@ from spindlecast.schemas import ddl
 
 T = TypeVar("T")
 
+_BUSY_PARTITION_BYTES = 4 * 1024**2
+
 # Results never depend on these settings; they only make jobs faster or quieter.
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -74,17 +76,20 @@ def estimated_bytes(frame: DataFrame) -> int:
     return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def spread_series(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Partition daily rows by series ahead of a step that does much work per byte.
+def busy_partitions(frame: DataFrame) -> int:
+    """A partition count for a step that does much work per byte: at least one per core, at most as configured.
 
     Adaptive execution merges partitions by their size alone, which would leave cores idle in such a step.
     """
-    if not keys:
-        return frame
     spark = frame.sparkSession
     configured = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    wanted = min(int(configured or spark.conf.get("spark.sql.shuffle.partitions")), estimated_bytes(frame) >> 22)
-    return frame.repartition(max(wanted, spark.sparkContext.defaultParallelism), *keys)
+    most = int(configured or spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(min(most, estimated_bytes(frame) // _BUSY_PARTITION_BYTES), spark.sparkContext.defaultParallelism)
+
+
+def spread_series(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Daily rows in `busy_partitions`, each series within one."""
+    return frame.repartition(busy_partitions(frame), *keys) if keys else frame
 
 
 def collect_small(frame: DataFrame, limit: int, what: str) -> list[Row]:

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spindlecast.runtime import busy_partitions
 from spindlecast.sources.store import Table, TableStore
 
 EXPORT = Table("forecast_csv")
@@ -19,7 +20,7 @@ def export_forecast(current: DataFrame, store: TableStore) -> str:
         if draft.notes.get("export_fingerprint") != fingerprint:
             # Ranges keep a plant's files in date order while letting a large plant span several tasks.
             order = ["plant_id", "forecast_date", "row_id"]
-            ordered = current.repartitionByRange(*order).sortWithinPartitions(*order)
+            ordered = current.repartitionByRange(busy_partitions(current), *order).sortWithinPartitions(*order)
             rows = ordered.selectExpr("plant_id", "forecast_date AS date", "oee")
             rows.write.partitionBy("plant_id").options(**_CSV).csv(draft.reserve(EXPORT, rows.schema))
             draft.notes["export_fingerprint"] = fingerprint

@@ -1,5 +1,5 @@
 """Structured Streaming jobs that keep stored tables up to date.
 
 Readings arrive weeks late and corrections replace earlier values, so no watermark can be used and state could never
-be evicted. The state therefore lives in partitioned tables, and each micro-batch rewrites the partitions it touches.
+be evicted. The state therefore lives in partitioned tables, and a micro-batch visits only the partitions it touches.
 """

@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from spindlecast.errors import SpindlecastError
 from spindlecast.sources.store import Draft, TableStore
 
 # Writes the effect of one batch of rows into the store's next commit.
@@ -14,7 +15,10 @@ BatchStep = Callable[[Draft, DataFrame], object]
 def apply_batch(step: BatchStep, store: TableStore, batch: DataFrame, batch_id: int) -> None:
     """Commit a batch's effect together with its id. A batch that Spark replays after a stop is then skipped."""
     with store.update() as draft:
-        if batch_id > draft.notes.get("batch_id", -1):
+        applied = draft.notes.get("batch_id", -1)
+        if batch_id < applied:
+            raise SpindlecastError(f"{store.folder} is ahead of its stream's checkpoint, so new rows would be skipped")
+        if batch_id > applied:
             step(draft, batch)
             draft.notes["batch_id"] = batch_id
 

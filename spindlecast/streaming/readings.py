@@ -6,9 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spindlecast.functions.times import Period, start_of
-from spindlecast.operators.joins import replace_groups
-from spindlecast.operators.oee import changed_days, oee_from_winners
-from spindlecast.operators.readings import as_versions, cell_versions, screen_readings, winning_versions
+from spindlecast.operators.joins import fits_broadcast, replace_groups
+from spindlecast.operators.oee import changed_days, oee_after_takeovers
+from spindlecast.operators.readings import (
+    CELL,
+    as_versions,
+    cell_versions,
+    screen_readings,
+    takeovers,
+    winning_versions,
+)
 from spindlecast.operators.series import newest_statistics
 from spindlecast.runtime import in_parallel
 from spindlecast.sources.store import Draft, Table, TableStore
@@ -42,16 +49,26 @@ class ReadingFeed:
             lambda: draft.append(ACCEPTED, as_versions(screened.where("reject_reason IS NULL"))),
             lambda: draft.append(QUARANTINE, unusable),
         )
-        n_versions = F.expr("count(DISTINCT reading_id) AS n_versions")
-        draft.replace_partitions(LATEST, winning_versions(draft.read(ACCEPTED, weeks), n_versions))
+        versions = draft.read(ACCEPTED, weeks).distinct()
+        draft.replace_partitions(LATEST, winning_versions(versions, F.expr("count(*) AS n_versions")))
 
     def update_daily(self, draft: Draft, batch: DataFrame) -> list[str]:
-        """Let the batch compete with the stored winners of its weeks and restate those weeks, which are returned."""
-        versions = cell_versions(batch, self.tags, self.period)
-        if draft.has(WINNERS):
-            versions = versions.unionByName(draft.read(WINNERS, WINNERS.partitions_of(versions)))
-        weeks = draft.replace_partitions(WINNERS, winning_versions(versions))
-        return draft.replace_partitions(DAILY, oee_from_winners(draft.read(WINNERS, weeks), self.machines))
+        """Log the readings that take over a cell, and add what they change to their days. Returns the changed weeks.
+
+        A few late readings touch every recent week. So stored winners are only searched, never rewritten, and the
+        newest entry of a cell in the log is its winner.
+        """
+        arrivals, is_first = cell_versions(batch, self.tags, self.period), not draft.has(WINNERS)
+        earlier = None if is_first else draft.read(WINNERS, WINNERS.partitions_of(arrivals))
+        if not is_first and fits_broadcast(batch):
+            # Only winners that may be contested then need to be shuffled.
+            cell = F.xxhash64(*CELL).alias("cell")
+            earlier = earlier.select("*", cell).join(F.broadcast(arrivals.select(cell)), "cell", "semi")
+        batch_no = F.lit(draft.version).alias("batch_no")
+        weeks = draft.append(WINNERS, takeovers(arrivals, self.machines, earlier).select("*", batch_no))
+        taken = draft.read(WINNERS, weeks).where(f"batch_no = {draft.version}")
+        before = None if is_first else draft.read(DAILY, weeks)
+        return draft.replace_partitions(DAILY, oee_after_takeovers(taken, before))
 
     def update_rolling(self, draft: Draft, batch: DataFrame) -> None:
         """Update daily OEE, and then the newest statistics of the plants with a restated week."""

@@ -59,6 +59,7 @@ def test_following_the_feed(run, odd_data, store):
     run("follow", table="daily", data=odd_data, store=store.folder, files_per_batch=1)
     assert store.snapshot().notes["batch_id"] == 1
     assert not store.read(DAILY).where("day = DATE '2023-01-01'").isEmpty()
+    run("follow", cli.FAILED, table="latest", data=odd_data, store=store.folder)
 
 
 def test_catalogues_and_a_query_on_them(run, spark, tmp_path):

@@ -5,11 +5,12 @@ from datetime import date, datetime, timedelta
 
 import pytest
 
+from spindlecast.errors import SpindlecastError
 from spindlecast.functions.times import Period
 from spindlecast.queries import extraction_sql, feed_sql
 from spindlecast.sources.tables import read_table, read_tables, stream_table
 from spindlecast.streaming import forecasts, readings, responses
-from spindlecast.streaming.feed import catch_up
+from spindlecast.streaming.feed import apply_batch, catch_up
 from tests.support import add_file, assert_same_rows, frame, run_sql, stopped_at_commit, tuples
 
 PERIOD = Period.before(date(2023, 1, 1))
@@ -73,6 +74,15 @@ def test_current_forecast(spark, deliver, store, odd_data, odd_rows):
     assert_same_rows(store.read(forecasts.SERVED), run_sql(odd_data, feed_sql.NEWEST_COMPLETE_FORECASTS))
 
 
+def test_a_stream_that_lost_its_checkpoint_fails_instead_of_skipping_rows(spark, store):
+    applied = []
+    for batch_id in (0, 1, 1):
+        apply_batch(lambda _, batch: applied.append(batch), store, spark.range(1), batch_id)
+    assert len(applied) == 2
+    with pytest.raises(SpindlecastError, match="checkpoint"):
+        apply_batch(lambda _, batch: applied.append(batch), store, spark.range(1), 0)
+
+
 def test_an_earlier_attempt_that_lands_late_withdraws_only_its_own_machines_hours(spark, store, catalogues):
     def land(*replies):
         with store.update() as draft:
@@ -100,16 +110,21 @@ def test_a_plant_switches_to_a_run_once_it_is_logged_and_has_sixty_dates(spark,
     assert land(4, [0], logged=(1, 2, 3)) == [(3, 60)]
 
 
-def test_an_increment_restates_only_its_weeks_and_only_once(spark, store, catalogues):
-    def apply(*rows):
-        changed = readings.ReadingFeed(*catalogues, PERIOD).apply_increment(frame(spark, "readings", rows), store)
-        return tuples(changed.select("day", "change_kind", "old_planned_h", "new_planned_h"))
+def test_an_increment_writes_only_what_it_changes(spark, store, catalogues):
+    def apply(*rows, machines=catalogues[0]):
+        feed = readings.ReadingFeed(machines, catalogues[1], PERIOD)
+        changed = feed.apply_increment(frame(spark, "readings", rows), store)
+        return tuples(changed.select("plant_id", "day", "change_kind", "old_planned_h", "new_planned_h"))
 
     may, june, july = (datetime(2022, month, 2, 8) for month in (5, 6, 7))
-    assert len(apply((1, "m1", "t1", may, 3_600_000, may), (2, "m1", "t1", june, 3_600_000, june))) == 2
-    may_folders = store.snapshot().paths(readings.WINNERS, ["2022-05-02"])
-    correction = (3, "m1", "t1", june, 1_800_000, july)
-    assert apply(correction) == [(june.date(), "updated", 1.0, 0.5)]
-    assert apply(correction) == []
+    assert len(apply((1, "m1", "t1", may, 3_600_000, may), (3, "m1", "t1", june, 3_600_000, june))) == 2
+    may_folders = store.snapshot().paths(readings.DAILY, ["2022-05-02"])
+
+    correction, outdated = (4, "m1", "t1", june, 1_800_000, july), (2, "m1", "t1", june, 1, july)
+    moved = frame(spark, "machines", [("m1", "Lathe", 9)])
+    assert apply(correction, machines=moved) == [(1, june.date(), "updated", 1.0, 0.5)]
+    assert apply(correction, outdated) == []
+
+    assert tuples(store.read(readings.WINNERS).select("reading_id")) == [(1,), (3,), (4,)]
     assert store.snapshot().notes["applied_through"] == str(july)
-    assert may_folders and store.snapshot().paths(readings.WINNERS, ["2022-05-02"]) == may_folders
+    assert may_folders and store.snapshot().paths(readings.DAILY, ["2022-05-02"]) == may_folders
