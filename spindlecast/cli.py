@@ -7,10 +7,11 @@ import os
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, timedelta
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spindlecast.errors import SpindlecastError
+from spindlecast.functions.calendar import Calendar
 from spindlecast.functions.times import HISTORY_START, Period
 from spindlecast.operators.features import CAUSAL, SAME_DAY
 from spindlecast.operators.recursion import HORIZON
@@ -126,13 +127,13 @@ def _live_source(args: argparse.Namespace) -> ReplySource | None:
     return live_replies(server.connect, args.connections)
 
 
-def _training_inputs(spark: SparkSession, args: argparse.Namespace) -> tuple:
+def _training_inputs(spark: SparkSession, args: argparse.Namespace) -> tuple[DataFrame, Calendar]:
     wide = stored_signals(TableStore(spark, args.signals)) if args.signals else read_signals(spark, args.data)
     return wide, read_calendar(spark, args.data)
 
 
 @_command("nightly", "data", "workspace", "run-date", "start", "run-key", "horizon", "same-day", *_SERVER)
-def _nightly(spark, args):
+def _nightly(spark: SparkSession, args: argparse.Namespace) -> int | None:
     """Extract, train, forecast and publish. Exits with 3 if extraction failed and older signals were used."""
     workspace, source = Workspace.at(spark, args.workspace), _live_source(args)
     options = {name: getattr(args, name) for name in ("start", "settings", "horizon", "run_key")}
@@ -142,7 +143,7 @@ def _nightly(spark, args):
 
 
 @_command("catalogues", "machines", "tags", "crlf", "data")
-def _catalogues(spark, args):
+def _catalogues(spark: SparkSession, args: argparse.Namespace) -> None:
     """Add the machine and tag catalogues to a data folder from CSV, translating Russian state names."""
     machines = read_catalogue_csv(spark, args.machines, "machines", args.line_end)
     tags = translate_tag_names(read_catalogue_csv(spark, args.tags, "signal_tags", args.line_end))
@@ -151,13 +152,13 @@ def _catalogues(spark, args):
 
 
 @_command("sheet", "file", "plant", "crlf", "store")
-def _sheet(spark, args):
+def _sheet(spark: SparkSession, args: argparse.Namespace) -> None:
     """Replace the wide signal table with one plant's signal workbook, saved as CSV."""
     import_signals(read_signals_csv(spark, args.file, args.plant, args.line_end), TableStore(spark, args.store))
 
 
 @_command("extract", "data", "store", "run-date", "start", *_SERVER)
-def _extract(spark, args):
+def _extract(spark: SparkSession, args: argparse.Namespace) -> None:
     """Replace the wide signal table from a live server or from the recorded responses."""
     source = _live_source(args) or recorded_replies(read_table(spark, args.data, "responses"))
     machines, tags = read_table(spark, args.data, "machines"), read_tags(spark, args.data)
@@ -165,13 +166,13 @@ def _extract(spark, args):
 
 
 @_command("features", "data", "signals", "store", "same-day")
-def _features(spark, args):
+def _features(spark: SparkSession, args: argparse.Namespace) -> None:
     """Store the split feature matrix with its recipe."""
     prepare_features(*_training_inputs(spark, args), args.settings, TableStore(spark, args.store))
 
 
 @_command("forecast", "data", "signals", "model", "results", "run-key", "horizon", "same-day")
-def _forecast(spark, args):
+def _forecast(spark: SparkSession, args: argparse.Namespace) -> None:
     """Train and save the model, and publish its forecast as a new run."""
     stores = TableStore(spark, args.model), TableStore(spark, args.results)
     options = {name: getattr(args, name) for name in ("settings", "horizon", "run_key")}
@@ -179,7 +180,7 @@ def _forecast(spark, args):
 
 
 @_command("init", "results", "load-from")
-def _init(spark, args):
+def _init(spark: SparkSession, args: argparse.Namespace) -> None:
     """Create the result store where it is absent, and optionally load it with existing tables."""
     store = TableStore(spark, args.results)
     ensure_result_tables(store)
@@ -188,14 +189,14 @@ def _init(spark, args):
 
 
 @_command("publish", "data", "results", "run-key")
-def _publish(spark, args):
+def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
     """Validate the data folder's forecast_batch and publish its sound plants as a new run."""
     batch = read_table(spark, args.data, "forecast_batch")
     print(publish_batch(batch, TableStore(spark, args.results), datetime.now(), args.run_key))
 
 
 @_command("show", "results", "plant", "days")
-def _show(spark, args):
+def _show(spark: SparkSession, args: argparse.Namespace) -> None:
     """Print one plant's current forecast as JSON."""
     current = TableStore(spark, args.results).read(CURRENT).where(F.col("plant_id") == args.plant)
     found = json_documents(current, args.days).first()
@@ -203,25 +204,25 @@ def _show(spark, args):
 
 
 @_command("recover", "results")
-def _recover(spark, args):
+def _recover(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rebuild the current forecast from each plant's newest complete run."""
     restore_current(TableStore(spark, args.results))
 
 
 @_command("purge", "results", "before")
-def _purge(spark, args):
+def _purge(spark: SparkSession, args: argparse.Namespace) -> None:
     """Take old runs and their history out of the result store."""
     purge_runs(TableStore(spark, args.results), args.before)
 
 
 @_command("export", "results", "store")
-def _export(spark, args):
+def _export(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write the current forecast as CSV files per plant and print their folder."""
     print(export_forecast(TableStore(spark, args.results).read(CURRENT), TableStore(spark, args.store)))
 
 
 @_command("sync", "results", "store", "url", "connections")
-def _sync(spark, args):
+def _sync(spark: SparkSession, args: argparse.Namespace) -> None:
     """Deliver the result tables to a relational database."""
     login = {part: os.environ.get(f"SPINDLECAST_DB_{part.upper()}") for part in ("user", "password")}
     database = Database(spark, args.url, {part: value for part, value in login.items() if value}, args.connections)
@@ -242,7 +243,7 @@ def _batch_step(spark: SparkSession, args: argparse.Namespace) -> BatchStep:
 
 
 @_command("follow", "table", "data", "store", "start", "through", "interval", "files-per-batch")
-def _follow(spark, args):
+def _follow(spark: SparkSession, args: argparse.Namespace) -> None:
     """Bring a table up to date with the files that have arrived, reading the catalogues afresh for each batch."""
     stream = stream_table(spark, args.data, _FOLLOWED_SOURCES[args.table], args.files_per_batch)
     store = TableStore(spark, args.store)
@@ -253,14 +254,14 @@ def _follow(spark, args):
 
 
 @_command("unused", "store")
-def _unused(spark, args):
+def _unused(spark: SparkSession, args: argparse.Namespace) -> None:
     """List a store's replaced and abandoned folders, which can be removed while no job reads or writes the store."""
     for folder in TableStore(spark, args.store).unused_folders():
         print(folder)
 
 
 @_command("query", "name", "data", "out")
-def _query(spark, args):
+def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a report, or try a job on scratch copies."""
     result = QUERIES[args.name](spark, args.data)
     if args.out:
