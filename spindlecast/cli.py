@@ -74,6 +74,7 @@ _OPTIONS = {
     "start": {"type": date.fromisoformat, "default": HISTORY_START, "help": "first day of history"},
     "run-key": {"help": "name of this run, such as the scheduler's; a name is never published twice"},
     "horizon": {"type": int, "default": HORIZON, "help": "days to forecast"},
+    "reuse-model": {"action": "store_true", "help": "train only if no model is saved yet"},
     "same-day": {
         "dest": "settings",
         "action": "store_const",
@@ -171,11 +172,11 @@ def _features(spark: SparkSession, args: argparse.Namespace) -> None:
     prepare_features(*_training_inputs(spark, args), args.settings, TableStore(spark, args.store))
 
 
-@_command("forecast", "data", "signals", "model", "results", "run-key", "horizon", "same-day")
+@_command("forecast", "data", "signals", "model", "results", "run-key", "horizon", "same-day", "reuse-model")
 def _forecast(spark: SparkSession, args: argparse.Namespace) -> None:
     """Train and save the model, and publish its forecast as a new run."""
     stores = TableStore(spark, args.model), TableStore(spark, args.results)
-    options = {name: getattr(args, name) for name in ("settings", "horizon", "run_key")}
+    options = {name: getattr(args, name) for name in ("settings", "horizon", "run_key", "reuse_model")}
     print(train_and_publish(*_training_inputs(spark, args), *stores, datetime.now(), **options))
 
 

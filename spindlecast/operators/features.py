@@ -56,6 +56,11 @@ class FeatureSettings:
         if any(lag < 1 for lag in self.lags) or any(rows < 2 for rows in self.windows):
             raise ValueError("a lag must be at least one row and a window at least two")
 
+    @classmethod
+    def from_json(cls, saved: dict) -> "FeatureSettings":
+        """Settings whose fields went through JSON, which turns tuples into lists."""
+        return cls(**saved | {name: tuple(saved[name]) for name in ("keys", "lags", "windows")})
+
     @property
     def history_rows(self) -> int:
         """How far back the features reach."""
@@ -105,9 +110,8 @@ class FeatureRecipe:
     @classmethod
     def from_json(cls, saved: dict) -> "FeatureRecipe":
         """The inverse of `to_json`."""
-        settings = saved["settings"] | {name: tuple(saved["settings"][name]) for name in ("keys", "lags", "windows")}
         return cls(
-            FeatureSettings(**settings),
+            FeatureSettings.from_json(saved["settings"]),
             {signal: PowerTransform(**transform) for signal, transform in saved["transforms"].items()},
             tuple(saved["selected"]),
             saved["last_training_day"] and date.fromisoformat(saved["last_training_day"]),

@@ -12,7 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from spindlecast.functions.calendar import Calendar
-from spindlecast.functions.sql import named, quoted, vector
+from spindlecast.functions.sql import named, quoted, text
 from spindlecast.functions.trees import BoostingSettings, grow_trees
 from spindlecast.functions.vectors import to_matrix
 from spindlecast.functions.windows import over_series
@@ -24,6 +24,7 @@ from spindlecast.operators.selection import selection_measures, sparsity_measure
 from spindlecast.operators.series import split_by_time
 from spindlecast.runtime import spread_series
 from spindlecast.schemas import ddl
+from spindlecast.signals import Keys
 
 
 def fit_series_recipes(daily: DataFrame, settings: FeatureSettings) -> DataFrame:
@@ -53,11 +54,11 @@ def build_series_features(
 ) -> DataFrame:
     """The feature matrix under materialized `fit_series_recipes`. Each series has a vector length of its own."""
     keys = list(settings.keys)
-    kept = F.expr("sort_array(collect_list(struct(position, fitted, selected)) FILTER (WHERE kept)) AS recipe")
-    totals = f"{vector(map(quoted, settings.signals_of(daily)))} AS totals"
+    kept = "collect_list(struct(position, signal_name, fitted, selected)) FILTER (WHERE kept)"
+    totals = f"map({', '.join(f'{text(name)}, {quoted(name)}' for name in settings.signals_of(daily))}) AS totals"
     days = spread_series(daily.selectExpr(*keys, "day", f"{quoted(settings.target)} AS target", totals), keys)
-    days = days.join(recipes.groupBy(keys).agg(kept), keys)
-    z_score = z_score_under("signal.fitted", "totals[signal.position]")
+    days = days.join(recipes.groupBy(keys).agg(F.expr(f"sort_array({kept}) AS recipe")), keys)
+    z_score = z_score_under("signal.fitted", "totals[signal.signal_name]")
     scored = days.selectExpr("*", f"transform(recipe, signal -> {z_score}) AS signals")
     expanded = "concat(array(target), filter(signals, (z, index) -> recipe[index].selected)) AS expanded"
     rows = assemble_features(scored.selectExpr(*keys, "day", "signals", expanded), settings, calendar)
@@ -84,6 +85,21 @@ def fit_series_models(features: DataFrame, settings: FeatureSettings, boosting:
     return marked.where("is_trainable").groupBy(keys).applyInArrow(fit, schema)
 
 
+def with_series_predictions(features: DataFrame, models: DataFrame, keys: Keys) -> DataFrame:
+    """Exchange `features` for the `prediction` of the series' own model. A series without one has no rows."""
+
+    def predict(series: pa.Table, own: pa.Table) -> pa.Table:
+        if not (len(series) and len(own)):
+            return to_arrow_schema(schema).empty_table()
+        scores = BoostedRegressor.from_json(own["regressor"][0].as_py()).predict(to_matrix(series["features"]))
+        return series.drop_columns("features").append_column("prediction", pa.array(scores))
+
+    schema = features.selectExpr("* EXCEPT (features)", "double(NULL) AS prediction").schema
+    # Pairing groups sends a model to its series once, where a join would repeat it on every day.
+    paired = features.groupBy(*keys).cogroup(models.select(*keys, "regressor").groupBy(*keys))
+    return paired.applyInArrow(predict, schema)
+
+
 def _fit_regressor(features: np.ndarray, labels: np.ndarray, boosting: BoostingSettings) -> BoostedRegressor:
     means, scales = features.mean(axis=0), np.where(np.ptp(features, axis=0) > 0, features.std(axis=0), 1.0)
     trees = grow_trees(((features - means) / scales).T, labels - labels.mean(), boosting)
