@@ -13,7 +13,11 @@ from spindlecast.sources.catalogues import Tag, read_tags
 from spindlecast.sources.database import session_database
 from spindlecast.sources.results import RUNS
 from spindlecast.sources.store import TableStore
-from spindlecast.streaming.readings import DAILY
+from spindlecast.sources.tables import read_table
+from spindlecast.sources.telemetry import TelemetryServer
+from spindlecast.streaming.forecasts import SERVED
+from spindlecast.streaming.readings import DAILY, LATEST
+from spindlecast.streaming.responses import DAILY_HOURS
 
 
 @pytest.fixture
@@ -62,6 +66,29 @@ def test_following_the_feed(run, odd_data, store):
     run("follow", cli.FAILED, table="latest", data=odd_data, store=store.folder)
 
 
+@pytest.mark.parametrize(("table", "stored"), [("latest", LATEST), ("hours", DAILY_HOURS), ("forecast", SERVED)])
+def test_each_followed_table_reads_its_own_source(run, empty_data, store, table, stored):
+    run("follow", table=table, data=empty_data, store=store.folder)
+    assert store.snapshot().has(stored)
+
+
+def test_a_live_server_is_set_up_from_the_environment(spark, empty_data, store, monkeypatch):
+    def silent_server(connect, _connections):
+        servers.append(connect.__self__)
+        return lambda _requests: read_table(spark, empty_data, "responses")
+
+    # The address and the credentials are made up for the test.
+    servers, url = [], "https://telemetry.invalid"
+    command = ["extract", f"--data={empty_data}", f"--store={store.folder}", "--run-date=2023-01-01"]
+    command += ["--server", f"{url}/login", f"{url}/data", "--query-field=rpc=a=b"]
+    monkeypatch.setattr(cli, "live_replies", silent_server)
+    monkeypatch.setenv("SPINDLECAST_SERVER_USER", "nobody")
+    for password in ("", "made-up"):
+        monkeypatch.setenv("SPINDLECAST_SERVER_PASSWORD", password)
+        assert cli.main(command) == cli.FAILED
+    assert servers == [TelemetryServer(f"{url}/login", f"{url}/data", "nobody", "made-up", query_fields={"rpc": "a=b"})]
+
+
 def test_catalogues_and_a_query_on_them(run, spark, tmp_path):
     (tmp_path / "machines.csv").write_text("machine_id,machine_name,plant_id\nm,Lathe,1\n")
     (tmp_path / "tags.csv").write_text("tag_id,tag_name,tag_order\nt,Авария,1\n", encoding="utf-8")

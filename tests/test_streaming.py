@@ -1,6 +1,7 @@
 """Streams must end where the batch statement does, whatever the order, the batches and the stops."""
 
 import random
+import time
 from datetime import date, datetime, timedelta
 
 import pytest
@@ -10,7 +11,7 @@ from spindlecast.functions.times import Period
 from spindlecast.queries import extraction_sql, feed_sql
 from spindlecast.sources.tables import read_table, read_tables, stream_table
 from spindlecast.streaming import forecasts, readings, responses
-from spindlecast.streaming.feed import apply_batch, catch_up
+from spindlecast.streaming.feed import apply_batch, catch_up, follow
 from tests.support import add_file, assert_same_rows, frame, run_sql, stopped_at_commit, tuples
 
 PERIOD = Period.before(date(2023, 1, 1))
@@ -74,6 +75,25 @@ def test_current_forecast(spark, deliver, store, odd_data, odd_rows):
     assert_same_rows(store.read(forecasts.SERVED), run_sql(odd_data, feed_sql.NEWEST_COMPLETE_FORECASTS))
 
 
+def test_a_stream_with_an_interval_keeps_picking_up_files(spark, tmp_path, store):
+    def count_rows(draft, batch):
+        draft.notes["rows"] = draft.notes.get("rows", 0) + batch.count()
+
+    add_file(tmp_path, "readings", [(1,)])
+    query = follow(stream_table(spark, str(tmp_path), "readings"), count_rows, store, interval="1 second")
+    try:
+        query.processAllAvailable()
+        add_file(tmp_path / "outbox", "readings", [(2,), (3,)])
+        for file in (tmp_path / "outbox" / "readings.parquet").iterdir():
+            (tmp_path / "readings.parquet" / file.name).hardlink_to(file)
+        deadline = time.monotonic() + 120
+        while store.snapshot().notes != {"rows": 3, "batch_id": 1}:
+            assert time.monotonic() < deadline
+            query.processAllAvailable()
+    finally:
+        query.stop()
+
+
 def test_a_stream_that_lost_its_checkpoint_fails_instead_of_skipping_rows(spark, store):
     applied = []
     for batch_id in (0, 1, 1):
