@@ -5,6 +5,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import AbstractContextManager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from spindlecast.errors import SpindlecastError, TooManyRowsError
 from spindlecast.functions.sql import nested
 from spindlecast.schemas import ddl
+from spindlecast.sources.files import Files
 
 T = TypeVar("T")
 
@@ -58,6 +60,12 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
+def temporary_folder(spark: SparkSession, purpose: str) -> AbstractContextManager[str]:
+    """A fresh folder under the shared folder, for results that nothing reads once the `with` block has ended."""
+    parent = shared_folder(spark)
+    return Files(spark, parent).temporary_folder(parent, purpose)
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute `frame` once into the shared folder, where the result outlives any executor."""
     shared_folder(frame.sparkSession)

@@ -1,6 +1,8 @@
 """Small-file access through Hadoop's file system API, so that any path Spark can write to works here too."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -41,3 +43,13 @@ class Files:
         finally:
             stream.close()
         return not self._system.exists(final) and self._system.rename(pending, final)
+
+    @contextmanager
+    def temporary_folder(self, parent: str, purpose: str) -> Iterator[str]:
+        """A new folder inside `parent`, which is removed with its content when the block ends."""
+        folder = f"{parent.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+        self._system.mkdirs(self._path(folder))
+        try:
+            yield folder
+        finally:
+            self._system.delete(self._path(folder), True)
