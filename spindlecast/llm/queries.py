@@ -3,8 +3,13 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spindlecast.llm.decontamination import flag_contaminated
 from spindlecast.llm.interpolation import score_documents
+from spindlecast.llm.jaccard_join import similarity_classes
+from spindlecast.llm.language_id import fit_language_model, predict_languages
+from spindlecast.llm.packing import cut_into_pieces, default_tokenizer_file, pack_pieces
 from spindlecast.llm.quality_rules import judge_quality
+from spindlecast.llm.repeated_passages import with_repeats_cut
 from spindlecast.llm.sharding import even_tree, locate, place_documents
 from spindlecast.llm.tables import read_corpus_table
 
@@ -37,6 +42,39 @@ def shard_placement(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def benchmark_overlaps(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Which documents contain text of a benchmark item, word for word or with a few words replaced."""
+    return flag_contaminated(read_corpus_table(spark, sf_dir, "documents"), read_corpus_table(spark, sf_dir, "benchmark"))
+
+
+def language_predictions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's language, by a classifier that learns from three quarters of the corpus."""
+    docs = read_corpus_table(spark, sf_dir, "documents")
+    predicted = predict_languages(docs, fit_language_model(docs.where(~_held_out(4))))
+    return predicted.select("doc_id", _held_out(4).alias("held_out"), "lang_pred", "score")
+
+
+def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where each piece of each tokenised document lies in sequences of 1,024 tokens, with a checksum of its ids."""
+    pieces = cut_into_pieces(read_corpus_table(spark, sf_dir, "documents"), default_tokenizer_file())
+    return pack_pieces(pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"))
+
+
+def near_duplicate_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's class when documents link at a Jaccard similarity of 85% of their four-word shingles."""
+    return similarity_classes(read_corpus_table(spark, sf_dir, "documents"), shingle_words=4, percent=85)
+
+
+def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many of each document's words lie in repeated passages of 50 words or more, and its text without later copies."""
+    counts = (
+        f"aggregate({name}, 0L, (total, span) -> total + span.end - span.start) AS {name}_words"
+        for name in ("repeated", "removed")
+    )
+    cut = with_repeats_cut(read_corpus_table(spark, sf_dir, "documents"))
+    return cut.selectExpr("row.doc_id", "size(repeated) > 0 AS has_repeat", *counts, "text")
+
+
 def _held_out(folds: int) -> Column:
     """Whether a document lies in the one of `folds` folds that nothing is learned from."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(2)
