@@ -11,7 +11,10 @@ from spindlecast.llm.packing import cut_into_pieces, default_tokenizer_file, pac
 from spindlecast.llm.quality_rules import judge_quality
 from spindlecast.llm.repeated_passages import with_repeats_cut
 from spindlecast.llm.sharding import even_tree, locate, place_documents
+from spindlecast.llm.style_tree import extract_main_text
 from spindlecast.llm.tables import read_corpus_table
+from spindlecast.llm.warc import archive_pages, index_pages, read_archives
+from spindlecast.runtime import temporary_folder
 
 SHARDS = 8
 
@@ -42,6 +45,18 @@ def shard_placement(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def archive_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Archive all pages, storing each distinct payload once, and index the records as they are read back."""
+    with temporary_folder(spark, "archives") as folder:
+        archives = archive_pages(read_corpus_table(spark, sf_dir, "pages"), f"{folder}/pages")
+        return index_pages(read_archives(archives))
+
+
+def main_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every page's article without its site's template."""
+    return extract_main_text(read_corpus_table(spark, sf_dir, "pages"))
+
+
 def benchmark_overlaps(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Which documents contain text of a benchmark item, word for word or with a few words replaced."""
     return flag_contaminated(read_corpus_table(spark, sf_dir, "documents"), read_corpus_table(spark, sf_dir, "benchmark"))
