@@ -24,8 +24,10 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table with its declared schema."""
-    return spark.read.schema(ddl(SCHEMAS[name])).parquet(table_path(data_dir, name))
+    """Read a table with its declared schema. Fails if the files lack a column, which Spark would read as nulls."""
+    path = table_path(data_dir, name)
+    require_columns(spark.read.parquet(path).columns, SCHEMAS[name], path)
+    return spark.read.schema(ddl(SCHEMAS[name])).parquet(path)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -36,8 +38,7 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 def read_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the wide signal table with its declared schema, followed by any further signals that it stores.
 
-    A declared column that the files lack reads as nulls, and a null duration counts as zero. For a state that would
-    quietly change every OEE value, so the stored columns are checked first.
+    The states are required. Any other declared signal that the files lack reads as nulls.
     """
     path = table_path(data_dir, "signals_wide")
     stored = dict(spark.read.parquet(path).dtypes)
