@@ -11,6 +11,7 @@ from spindlecast.operators.per_series import fit_series_recipes
 from spindlecast.operators.power_transform import PowerTransform, apply_power_transforms, transform_to_long
 from spindlecast.operators.scaling import fit_scaler, scale_columns
 from spindlecast.plans.features import prepare_features, report_uncovered_years
+from spindlecast.plans.parameters import load_power_transforms, load_scaler, save_power_transforms, save_scaler
 from spindlecast.runtime import materialize, small_frame, spread_series
 from spindlecast.signals import MACHINE, PLANT
 from spindlecast.sources.catalogues import read_calendar
@@ -38,12 +39,11 @@ def prune_sparse_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     return selection.sparsity_profile(daily, SAME_DAY.signals_of(daily))
 
 
-def fit_power_transform(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit and save the Yeo-Johnson exponent and the standardising moments of each kept signal."""
-    daily = totals_per_day(read_signals(spark, data_dir))
-    transforms = fit_signals(daily, SAME_DAY.signals_of(daily))
-    with TableStore.scratch(spark, "power-transform").update() as draft:
-        draft.notes["transforms"] = {signal: fitted._asdict() for signal, fitted in transforms.items()}
+def fit_power_transform(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
+    """The Yeo-Johnson exponent and the standardising moments of each kept signal, as fitted and saved in `store`."""
+    daily, store = totals_per_day(read_signals(spark, data_dir)), store or TableStore.scratch(spark, "power-transform")
+    save_power_transforms(fit_signals(daily, SAME_DAY.signals_of(daily)), store)
+    transforms = load_power_transforms(store)
     rows = [(signal, fit.exponent, fit.log_likelihood, *fit.moments()) for signal, fit in transforms.items()]
     measures = dict.fromkeys(("lambda_value", "log_likelihood", "t_mean", "t_std"), "double")
     return small_frame(spark, rows, {"signal_name": "string"} | measures)
@@ -97,16 +97,15 @@ def chronological_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.split_by_time(series.complete_rows(daily, PLANT), PLANT)
 
 
-def scale_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily signal totals standardised by moments that are fitted on the training days alone, and saved."""
+def scale_features(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Daily signal totals standardised by moments that are fitted on the training days alone and saved in `store`."""
     daily = totals_per_day(read_signals(spark, data_dir))
     signals = SAME_DAY.signals_of(daily)
     split = series.split_by_time(series.complete_rows(daily, PLANT), PLANT)
     rows = materialize(split.selectExpr("plant_id", "day", "is_train", *map(quoted, signals)))
-    scaler = fit_scaler(rows.where("is_train"), vector(map(quoted, signals)))
-    with TableStore.scratch(spark, "scaler").update() as draft:
-        draft.notes["scaler"] = {"signals": signals, **scaler._asdict()}
-    return scale_columns(rows, signals, scaler)
+    store = store or TableStore.scratch(spark, "scaler")
+    save_scaler(signals, fit_scaler(rows.where("is_train"), vector(map(quoted, signals))), store)
+    return scale_columns(rows, *load_scaler(store))
 
 
 def feature_job_compat(spark: SparkSession, data_dir: str) -> DataFrame:
