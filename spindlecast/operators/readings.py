@@ -46,6 +46,11 @@ def with_machines(cells: DataFrame, machines: DataFrame) -> DataFrame:
     return lookup_join(cells, machines, ["machine_id"], spread=["event_time"])
 
 
+def unseen_versions(arrivals: DataFrame, seen: DataFrame) -> DataFrame:
+    """The distinct arriving versions that are not among those `seen` before."""
+    return arrivals.distinct().join(seen, [*CELL, "reading_id"], "anti").select(arrivals.columns)
+
+
 def takeovers(arrivals: DataFrame, machines: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
     """The arriving versions that win their cell against the `earlier` takeovers, with `plant_id` and `replaced_ms`.
 
@@ -88,7 +93,7 @@ def overwritten_time(versions: DataFrame, machines: DataFrame) -> DataFrame:
 
     Counting by value first tells how many losers agree with the winner without joining the winner back to its cell.
     """
-    per_value = {"n": "count(DISTINCT reading_id)", "newest": "max(struct(tag_order, reading_id))"}
+    per_value = {"n": "count(*)", "newest": "max(struct(tag_order, reading_id))"}
     per_cell = {
         "n_readings": "sum(n)",
         "n_different": "sum(n) - max_by(n, newest)",
@@ -100,7 +105,7 @@ def overwritten_time(versions: DataFrame, machines: DataFrame) -> DataFrame:
         "n_different": "sum(n_different)",
         "overwritten_h": ms_to_hours("sum(lost_ms)"),
     }
-    values = versions.groupBy(*CELL, "value_ms").agg(*named(per_value))
+    values = versions.distinct().repartition(*CELL).groupBy(*CELL, "value_ms").agg(*named(per_value))
     cells = values.groupBy(CELL).agg(*named(per_cell))
     signals = cells.groupBy("machine_id", "tag_name").agg(*named(per_signal))
     return signals.where("n_overwritten > 0").join(machines.select("machine_id"), "machine_id")

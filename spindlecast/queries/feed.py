@@ -21,11 +21,11 @@ from spindlecast.operators.wide import conform_signals, without_nan
 from spindlecast.plans.extract import import_signals, merge_into_signals
 from spindlecast.queries import RUN_DATE
 from spindlecast.sources.catalogues import read_tags
-from spindlecast.sources.store import Table, TableStore
+from spindlecast.sources.store import Snapshot, TableStore
 from spindlecast.sources.tables import read_signals, read_table, read_tables, stream_table
 from spindlecast.streaming.feed import BatchStep, catch_up
 from spindlecast.streaming.forecasts import SERVED, HistoryFeed
-from spindlecast.streaming.readings import DAILY, LATEST, ROLLING, ReadingFeed
+from spindlecast.streaming.readings import DAILY, ROLLING, ReadingFeed, latest_values
 from spindlecast.streaming.responses import DAILY_HOURS, ResponseFeed
 
 _HOURS_OF_READING = f"{ms_to_hours('value_ms')} AS hours"
@@ -35,10 +35,10 @@ def _reading_feed(spark: SparkSession, data_dir: str, run_date: date) -> Reading
     return ReadingFeed(*read_tables(spark, data_dir, "machines", "signal_tags"), Period.before(run_date))
 
 
-def _streamed(spark: SparkSession, data_dir: str, source: str, step: BatchStep, result: Table) -> DataFrame:
-    store = TableStore.scratch(spark, result.name)
+def _streamed(spark: SparkSession, data_dir: str, source: str, step: BatchStep) -> Snapshot:
+    store = TableStore.scratch(spark, source)
     catch_up(stream_table(spark, data_dir, source), step, store)
-    return store.read(result)
+    return store.snapshot()
 
 
 def latest_readings(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
@@ -96,28 +96,28 @@ def approx_arrival_delay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_latest_readings(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """The table of latest values after the feed has been streamed into it."""
-    latest = _streamed(spark, data_dir, "readings", _reading_feed(spark, data_dir, run_date).update_latest, LATEST)
-    return latest.selectExpr(*CELL, "reading_id", _HOURS_OF_READING, "n_versions")
+    streamed = _streamed(spark, data_dir, "readings", _reading_feed(spark, data_dir, run_date).update_latest)
+    return latest_values(streamed).selectExpr(*CELL, "reading_id", _HOURS_OF_READING, "n_versions")
 
 
 def stream_daily_oee(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Each plant's daily OEE after the feed has been streamed, late and corrected readings included."""
-    daily = _streamed(spark, data_dir, "readings", _reading_feed(spark, data_dir, run_date).update_daily, DAILY)
+    daily = _streamed(spark, data_dir, "readings", _reading_feed(spark, data_dir, run_date).update_daily).read(DAILY)
     return daily.select("plant_id", "day", *HOURS, "oee")
 
 
 def stream_rolling_oee(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Each plant's newest OEE and rolling statistics after the feed has been streamed."""
-    return _streamed(spark, data_dir, "readings", _reading_feed(spark, data_dir, run_date).update_rolling, ROLLING)
+    return _streamed(spark, data_dir, "readings", _reading_feed(spark, data_dir, run_date).update_rolling).read(ROLLING)
 
 
 def stream_response_ingest(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Daily hours per machine and signal after the server's replies have been streamed."""
     feed = ResponseFeed(*read_tables(spark, data_dir, "machines", "signal_tags"), Period.before(run_date))
-    return _streamed(spark, data_dir, "responses", feed.update_daily_hours, DAILY_HOURS).drop("batch_no")
+    return _streamed(spark, data_dir, "responses", feed.update_daily_hours).read(DAILY_HOURS).drop("batch_no")
 
 
 def stream_current_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each plant's newest complete forecast after the history has been streamed."""
     feed = HistoryFeed(read_table(spark, data_dir, "forecast_runs"))
-    return _streamed(spark, data_dir, "forecast_history", feed.update_current, SERVED)
+    return _streamed(spark, data_dir, "forecast_history", feed.update_current).read(SERVED)

@@ -14,11 +14,12 @@ from spindlecast.operators.readings import (
     cell_versions,
     screen_readings,
     takeovers,
+    unseen_versions,
     winning_versions,
 )
 from spindlecast.operators.series import newest_statistics
 from spindlecast.runtime import in_parallel
-from spindlecast.sources.store import Draft, Table, TableStore
+from spindlecast.sources.store import Draft, Snapshot, Table, TableStore
 
 _WEEK = start_of("week", "event_time")
 ACCEPTED = Table("accepted_readings", partition_by=_WEEK)
@@ -29,6 +30,19 @@ DAILY = Table("daily_oee", partition_by=start_of("week", "day"))
 ROLLING = Table("rolling_oee")
 
 
+def latest_values(snapshot: Snapshot) -> DataFrame:
+    """The winning version and `n_versions` of every cell that `ReadingFeed.update_latest` has seen."""
+    return winning_versions(snapshot.read(LATEST), F.expr("max(n_versions) AS n_versions"))
+
+
+def _maybe_contested(stored: DataFrame, arrivals: DataFrame, batch: DataFrame) -> DataFrame:
+    """At least the stored rows of the arrivals' cells. For a batch small enough to broadcast, no others are shuffled."""
+    if not fits_broadcast(batch):
+        return stored
+    cell = F.xxhash64(*CELL).alias("cell")
+    return stored.select("*", cell).join(F.broadcast(arrivals.select(cell)), "cell", "semi").drop("cell")
+
+
 @dataclass(frozen=True)
 class ReadingFeed:
     """The batch steps of the feed, under one pair of catalogues and one period."""
@@ -38,19 +52,24 @@ class ReadingFeed:
     period: Period
 
     def update_latest(self, draft: Draft, batch: DataFrame) -> None:
-        """Keep the winner and the number of versions of every cell, and quarantine unusable readings.
+        """Log the winner and the number of versions of each cell that gains one, and quarantine unusable readings.
 
-        Telling a new version from a redelivered one takes the earlier ids, so usable readings are kept as a log.
+        Nothing stored is rewritten: a batch appends its new versions and a row for each of their cells, and
+        `latest_values` reads a cell's newest row. A redelivered reading therefore writes nothing.
         """
         screened = screen_readings(batch, self.machines, self.tags, self.period)
         unusable = screened.where("reject_reason IS NOT NULL").select(*batch.columns, "reject_reason")
+        arrivals = as_versions(screened.where("reject_reason IS NULL"))
+        seen = draft.read(ACCEPTED, ACCEPTED.partitions_of(arrivals)) if draft.has(ACCEPTED) else arrivals.limit(0)
+        unseen = unseen_versions(arrivals, _maybe_contested(seen, arrivals, batch))
         weeks, _ = in_parallel(
             batch.sparkSession,
-            lambda: draft.append(ACCEPTED, as_versions(screened.where("reject_reason IS NULL"))),
+            lambda: draft.append(ACCEPTED, unseen.withColumn("batch_no", F.lit(draft.version))),
             lambda: draft.append(QUARANTINE, unusable),
         )
-        versions = draft.read(ACCEPTED, weeks).distinct()
-        draft.replace_partitions(LATEST, winning_versions(versions, F.expr("count(*) AS n_versions")))
+        tallies = F.expr("count(*) AS n_versions"), F.expr("max(batch_no) AS batch_no")
+        cells = winning_versions(_maybe_contested(draft.read(ACCEPTED, weeks), arrivals, batch), *tallies)
+        draft.append(LATEST, cells.where(f"batch_no = {draft.version}"))
 
     def update_daily(self, draft: Draft, batch: DataFrame) -> list[str]:
         """Log the readings that take over a cell, and add what they change to their days. Returns the changed weeks.
@@ -59,11 +78,9 @@ class ReadingFeed:
         newest entry of a cell in the log is its winner.
         """
         arrivals, is_first = cell_versions(batch, self.tags, self.period), not draft.has(WINNERS)
-        earlier = None if is_first else draft.read(WINNERS, WINNERS.partitions_of(arrivals))
-        if not is_first and fits_broadcast(batch):
-            # Only winners that may be contested then need to be shuffled.
-            cell = F.xxhash64(*CELL).alias("cell")
-            earlier = earlier.select("*", cell).join(F.broadcast(arrivals.select(cell)), "cell", "semi")
+        earlier = None
+        if not is_first:
+            earlier = _maybe_contested(draft.read(WINNERS, WINNERS.partitions_of(arrivals)), arrivals, batch)
         batch_no = F.lit(draft.version).alias("batch_no")
         weeks = draft.append(WINNERS, takeovers(arrivals, self.machines, earlier).select("*", batch_no))
         taken = draft.read(WINNERS, weeks).where(f"batch_no = {draft.version}")

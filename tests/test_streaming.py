@@ -48,10 +48,27 @@ def deliver(spark, tmp_path, store):
 def test_latest_readings(deliver, store, catalogues, odd_data, odd_rows):
     deliver("readings", odd_rows["readings"], readings.ReadingFeed(*catalogues, PERIOD).update_latest)
     expected = run_sql(odd_data, feed_sql.LATEST_READINGS_WITH_VERSIONS).drop_columns("hours")
-    assert_same_rows(store.read(readings.LATEST).select(expected.column_names), expected)
+    assert_same_rows(readings.latest_values(store.snapshot()).select(expected.column_names), expected)
     reasons = dict(store.read(readings.QUARANTINE).groupBy("reject_reason").count().collect())
     assert reasons.keys() == {"no_value", "no_time", "out_of_period", "unknown_machine", "unknown_tag"}
-    assert sum(reasons.values()) + store.read(readings.ACCEPTED).count() == len(odd_rows["readings"])
+    accepted, quarantined = (store.read(table).select("reading_id") for table in (readings.ACCEPTED, readings.QUARANTINE))
+    assert_same_rows(accepted.union(quarantined.distinct()), run_sql(odd_data, "SELECT DISTINCT reading_id FROM readings"))
+
+
+def test_a_late_reading_writes_only_its_own_cell(spark, store, catalogues):
+    def rows_written(*rows):
+        known = store.snapshot().paths(readings.LATEST) if store.snapshot().version else []
+        with store.update() as draft:
+            readings.ReadingFeed(*catalogues, PERIOD).update_latest(draft, frame(spark, "readings", rows))
+        assert set(known) <= set(draft.paths(readings.LATEST))
+        return sum(spark.read.parquet(path).count() for path in set(draft.paths(readings.LATEST)) - set(known))
+
+    times = [datetime(2022, 5, 2, 8) + timedelta(hours=hour) for hour in range(50)]
+    assert rows_written(*((100 + no, "m1", "t1", time, 1000, time) for no, time in enumerate(times))) == 50
+    correction, outdated = ((reading_id, "m1", "t1", times[0], 5, times[-1]) for reading_id in (200, 1))
+    assert [rows_written(correction), rows_written(outdated), rows_written(correction)] == [1, 1, 0]
+    latest = readings.latest_values(store.snapshot())
+    assert latest.count() == 50 and tuples(latest.where("n_versions > 1").select("reading_id", "n_versions")) == [(200, 3)]
 
 
 def test_daily_and_rolling_oee(deliver, store, catalogues, odd_data, odd_rows):
