@@ -2,27 +2,21 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spindlecast.runtime import estimated_bytes
+from spindlecast.runtime import estimated_bytes, parse_bytes
 
 SALTS = 16
 
 
 def fits_broadcast(frame: DataFrame) -> bool:
     """Whether Spark's size estimate for `frame` is within the session's broadcast threshold."""
-    threshold = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(frame) <= threshold
+    return estimated_bytes(frame) <= parse_bytes(frame.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold"))
 
 
 def lookup_join(
-    facts: DataFrame,
-    lookup: DataFrame,
-    keys: Sequence[str],
-    spread: Sequence[str],
-    how: str = "inner",
-    condition: Column | None = None,
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], spread: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """Join `facts`, whose keys may be hot, to a table with one or a few rows per key.
 
@@ -37,12 +31,7 @@ def lookup_join(
         facts = facts.withColumn("join_salt", F.expr(f"pmod(hash({', '.join(spread)}), {SALTS})"))
         lookup = lookup.withColumn("join_salt", F.expr(f"explode(sequence(0, {SALTS - 1}))"))
         keys.append("join_salt")
-    if condition is None:
-        return facts.join(lookup, keys, how).drop("join_salt")
-    renamed = {key: f"lookup_{key}" for key in keys}
-    same_keys = F.expr(" AND ".join(f"{key} = {other}" for key, other in renamed.items()))
-    joined = facts.join(lookup.withColumnsRenamed(renamed), same_keys & condition, how)
-    return joined.drop("join_salt", *renamed.values())
+    return facts.join(lookup, keys, how).drop("join_salt")
 
 
 def replace_groups(

@@ -1,6 +1,8 @@
 """Sessions, shared scratch space and the few ways in which jobs leave the lazy DataFrame world."""
 
 import atexit
+import math
+import re
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
@@ -72,16 +74,24 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def materialize_as_table(frame: DataFrame) -> DataFrame:
+def materialize_as_table(frame: DataFrame, folder: str | None = None) -> DataFrame:
     """`materialize` as Parquet, for results the size of the raw data whose readers each need only a part."""
-    folder = scratch_folder(frame.sparkSession, "table")
+    folder = folder or scratch_folder(frame.sparkSession, "table")
     frame.write.parquet(folder)
     return frame.sparkSession.read.schema(frame.schema).parquet(folder)
 
 
-def estimated_bytes(frame: DataFrame) -> int:
+def parse_bytes(size: str) -> float:
+    """A size as Spark writes it in settings and plans, such as '10485760b', '256k', '1.5 MiB' or '1.2E+22 B'."""
+    amount, prefix = re.fullmatch(r"(.*?\d) ?([kmgtpe]?)i?b?", size.strip().lower()).groups()
+    return float(amount) * 1024 ** " kmgtpe".index(prefix or " ")
+
+
+def estimated_bytes(frame: DataFrame) -> float:
     """The optimizer's size estimate, which starts from the sizes of the input files and ignores filters."""
-    return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    plan = frame.sparkSession.sql("EXPLAIN COST SELECT * FROM {frame}", frame=frame).collect()[0][0]
+    estimate = re.search(r"Statistics\(sizeInBytes=([^,)]+)", plan)
+    return parse_bytes(estimate[1]) if estimate else math.inf
 
 
 def busy_partitions(frame: DataFrame) -> int:
@@ -92,7 +102,7 @@ def busy_partitions(frame: DataFrame) -> int:
     spark = frame.sparkSession
     configured = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
     most = int(configured or spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(min(most, estimated_bytes(frame) // _BUSY_PARTITION_BYTES), spark.sparkContext.defaultParallelism)
+    return max(int(min(most, estimated_bytes(frame) / _BUSY_PARTITION_BYTES)), spark.sparkContext.defaultParallelism)
 
 
 def spread_series(frame: DataFrame, keys: Sequence[str]) -> DataFrame:

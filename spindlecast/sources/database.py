@@ -24,12 +24,12 @@ class Database:
 
     @contextmanager
     def _connection(self) -> Iterator[JavaObject]:
-        """Connect the way Spark's JDBC source does, so that its options and any added jars apply."""
-        jvm = self.spark.sparkContext._jvm
-        settings = jvm.PythonUtils.toScalaMap({**self.options, "url": self.url, "dbtable": "unused"})
-        options = jvm.org.apache.spark.sql.execution.datasources.jdbc.JDBCOptions(settings)
-        dialect = jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
-        with closing(dialect.createConnectionFactory(options).apply(-1)) as connection:
+        """A plain JDBC connection. The database's jar must be given with `--driver-class-path` as well as `--jars`."""
+        java = self.spark.sparkContext._jvm.java
+        properties = java.util.Properties()
+        for name, value in self.options.items():
+            properties.setProperty(name, value)
+        with closing(java.sql.DriverManager.getConnection(self.url, properties)) as connection:
             yield connection
 
     def table_names(self) -> set[str]:
