@@ -48,7 +48,7 @@ class LinearRegressor:
 
 @dataclass(frozen=True)
 class BoostedRegressor:
-    """Trees on standardised features, added to the training mean of the label."""
+    """One series' symmetric trees on standardised features, added to the training mean of the label."""
 
     scaler: Scaler
     label_mean: float
@@ -57,11 +57,6 @@ class BoostedRegressor:
     def predict(self, features: np.ndarray) -> np.ndarray:
         return self.label_mean + self.trees.predict(((features - self.scaler.means) / self.scaler.scales).T)
 
-    def importances(self) -> np.ndarray:
-        """Each feature's share of the training error that the trees' cuts removed."""
-        gains = np.bincount(self.trees.features.ravel(), self.trees.gains.ravel(), len(self.scaler.means))
-        return gains / (gains.sum() or 1.0)
-
     def to_json(self) -> dict:
         """The regressor as plain values, which also fit a column of `REGRESSOR_TYPE`."""
         return {"scaler": self.scaler._asdict(), "label_mean": self.label_mean, "trees": self.trees.to_rows()}

@@ -1,11 +1,14 @@
 """Training, evaluation and forecasting."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from spindlecast.functions.sql import vector
+from spindlecast.functions.trees import BoostingSettings
 from spindlecast.operators.features import CAUSAL, SAME_DAY, FeatureRecipe, FeatureSettings
 from spindlecast.operators.oee import oee_per_day
 from spindlecast.operators.recursion import HORIZON, causal_forecast, shift_forecast
@@ -16,6 +19,7 @@ from spindlecast.plans.forecast import backtest, forecast_series, train_and_publ
 from spindlecast.plans.nightly import PUBLICATION_TIME, Workspace, run_nightly
 from spindlecast.plans.publish import current_with_run
 from spindlecast.plans.training import (
+    BOOSTING,
     METRICS,
     compare_settings,
     score_holdout,
@@ -58,52 +62,55 @@ def _by_step(published: DataFrame) -> DataFrame:
     return published.selectExpr("plant_id", step, "run_id", "forecast_date", "oee")
 
 
-def _published_forecast(spark: SparkSession, data_dir: str, settings: FeatureSettings, run_date: date) -> DataFrame:
+def _with_errors(forecast: DataFrame, models: TableStore) -> DataFrame:
+    """A single series' forecast with the hold-out RMSE of the saved model and that of predicting the training mean."""
+    errors = models.read(METRICS).selectExpr("rmse AS holdout_rmse", "baseline_rmse").first()
+    return forecast.withColumns({name: F.lit(value).cast("double") for name, value in errors.asDict().items()})
+
+
+def _published_forecast(
+    spark: SparkSession, data_dir: str, settings: FeatureSettings, run_date: date, boosting: BoostingSettings
+) -> DataFrame:
     wide, calendar = read_signals(spark, data_dir), read_calendar(spark, data_dir)
     models, results = TableStore.scratch(spark, "model"), working_copy(spark, data_dir)
-    created_at = datetime.combine(run_date, PUBLICATION_TIME)
-    run_id = train_and_publish(wide, calendar, models, results, created_at, settings, run_key=f"training of {run_date}")
+    created_at, run_key = datetime.combine(run_date, PUBLICATION_TIME), f"training of {run_date}"
+    run_id = train_and_publish(wide, calendar, models, results, created_at, settings, boosting, run_key=run_key)
     return _by_step(results.read(HISTORY, [run_id]))
 
 
-def _unpublished_forecast(spark: SparkSession, data_dir: str, settings: FeatureSettings) -> DataFrame:
-    features = _features(spark, data_dir, settings)
-    return forecast_series(train_and_save(features, TableStore.scratch(spark, "model")), features)
-
-
-def train_oee_regressor(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_oee_regressor(spark: SparkSession, data_dir: str, boosting: BoostingSettings = BOOSTING) -> DataFrame:
     """Train and save one boosted-tree model over all plants, and score the hold-out days."""
     features = _features(spark, data_dir)
-    return train_and_save(features, TableStore.scratch(spark, "model")).score(features.holdout_rows)
+    return train_and_save(features, TableStore.scratch(spark, "model"), boosting).score(features.holdout_rows)
 
 
-def holdout_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def holdout_metrics(spark: SparkSession, data_dir: str, boosting: BoostingSettings = BOOSTING) -> DataFrame:
     """The hold-out errors that are stored with a trained model, per plant and overall."""
     store = TableStore.scratch(spark, "model")
-    train_and_save(_features(spark, data_dir), store)
+    train_and_save(_features(spark, data_dir), store, boosting)
     return store.read(METRICS)
 
 
-def load_or_train_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_or_train_scoring(spark: SparkSession, data_dir: str, boosting: BoostingSettings = BOOSTING) -> DataFrame:
     """Score the hold-out days twice against one model folder: the first call trains and the second only loads."""
     wide, calendar = read_signals(spark, data_dir), read_calendar(spark, data_dir)
     store = TableStore.scratch(spark, "model")
     columns = ["plant_id", "day", "model_source", "prediction"]
-    first, second = (score_holdout(wide, calendar, store).selectExpr(f"{no} AS call_no", *columns) for no in (1, 2))
-    return first.union(second)
+    first, second = (score_holdout(wide, calendar, store, boosting=boosting) for _ in range(2))
+    return first.selectExpr("1 AS call_no", *columns).union(second.selectExpr("2", *columns))
 
 
-def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each feature's share of the training error that the model removes."""
-    model = train_model(_features(spark, data_dir))
-    shares = zip(model.recipe.feature_names, model.regressor.importances().tolist(), strict=True)
+def feature_importance(spark: SparkSession, data_dir: str, boosting: BoostingSettings = BOOSTING) -> DataFrame:
+    """Each feature's share of the gains of the model's splits."""
+    model = train_model(_features(spark, data_dir), boosting)
+    shares = zip(model.recipe.feature_names, model.regressor.importances, strict=True)
     rows = [(no, name, share) for no, (name, share) in enumerate(shares, start=1)]
     return small_frame(spark, rows, {"feature_no": "int", "feature_name": "string", "importance": "double"})
 
 
-def tune_regressor(spark: SparkSession, data_dir: str) -> DataFrame:
+def tune_regressor(spark: SparkSession, data_dir: str, boosting: BoostingSettings = BOOSTING) -> DataFrame:
     """The model's depth and learning rate against alternatives, on the latest of the training days."""
-    return compare_settings(_features(spark, data_dir))
+    return compare_settings(_features(spark, data_dir), boosting=boosting)
 
 
 def per_plant_models(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,32 +142,55 @@ def recursive_forecast_causal(
     return causal_forecast(daily, FeatureRecipe(), read_calendar(spark, data_dir), model, horizon)
 
 
-def forecast_job_compat(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+def forecast_job_compat(
+    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, boosting: BoostingSettings = BOOSTING
+) -> DataFrame:
     """The run that the training job publishes with same-day features and the shift-and-append recursion."""
-    return _published_forecast(spark, data_dir, SAME_DAY, run_date)
+    return _published_forecast(spark, data_dir, SAME_DAY, run_date, boosting)
 
 
-def forecast_job_causal(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+def forecast_job_causal(
+    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, boosting: BoostingSettings = BOOSTING
+) -> DataFrame:
     """The run that the training job publishes without look-ahead."""
-    return _published_forecast(spark, data_dir, CAUSAL, run_date)
+    return _published_forecast(spark, data_dir, CAUSAL, run_date, boosting)
 
 
-def machine_oee_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def machine_oee_forecast(spark: SparkSession, data_dir: str, boosting: BoostingSettings = BOOSTING) -> DataFrame:
     """Sixty days of OEE for every machine, from one model trained on all machines' series."""
-    return _unpublished_forecast(spark, data_dir, FeatureSettings(keys=MACHINE))
+    features, store = _features(spark, data_dir, FeatureSettings(keys=MACHINE)), TableStore.scratch(spark, "model")
+    return forecast_series(train_and_save(features, store, boosting), features)
 
 
-def fleet_oee_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sixty days of OEE for all machines taken as one series, which is all that a single site needs."""
-    return _unpublished_forecast(spark, data_dir, FeatureSettings(keys=FLEET))
+def fleet_oee_forecast(spark: SparkSession, data_dir: str, boosting: BoostingSettings = BOOSTING) -> DataFrame:
+    """Sixty days of OEE for all machines taken as one series, without look-ahead, beside the model's errors."""
+    features, store = _features(spark, data_dir, FeatureSettings(keys=FLEET)), TableStore.scratch(spark, "model")
+    return _with_errors(forecast_series(train_and_save(features, store, boosting), features), store)
 
 
-def rolling_backtest(spark: SparkSession, data_dir: str, origins: Sequence[date] = BACKTEST_ORIGINS) -> DataFrame:
+def rolling_backtest(
+    spark: SparkSession,
+    data_dir: str,
+    origins: Sequence[date] = BACKTEST_ORIGINS,
+    boosting: BoostingSettings = BOOSTING,
+) -> DataFrame:
     """Forecasts made with only what was known at past dates, beside the OEE that followed."""
-    return backtest(read_signals(spark, data_dir), read_calendar(spark, data_dir), origins)
+    return backtest(read_signals(spark, data_dir), read_calendar(spark, data_dir), origins, boosting=boosting)
 
 
-def nightly_run_job(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+def nightly_run_job(
+    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, boosting: BoostingSettings = BOOSTING
+) -> DataFrame:
     """The current forecast after a first whole nightly run in an empty workspace."""
     workspace = Workspace.at(spark, scratch_folder(spark, "nightly"))
-    return _by_step(current_with_run(workspace.results, run_nightly(spark, data_dir, workspace, run_date).run_id))
+    outcome = run_nightly(spark, data_dir, workspace, run_date, boosting=boosting)
+    return _by_step(current_with_run(workspace.results, outcome.run_id))
+
+
+def single_site_run_job(
+    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, boosting: BoostingSettings = BOOSTING
+) -> DataFrame:
+    """The forecast that a first nightly run publishes for all machines as one series, beside its model's errors."""
+    workspace, site_wide = Workspace.at(spark, scratch_folder(spark, "site")), replace(SAME_DAY, keys=FLEET)
+    outcome = run_nightly(spark, data_dir, workspace, run_date, settings=site_wide, boosting=boosting)
+    return _with_errors(_by_step(current_with_run(workspace.results, outcome.run_id)).drop("plant_id"), workspace.model)
