@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spindlecast.functions.numbers import finite_or_zero, is_finite
 from spindlecast.functions.sql import named
 from spindlecast.functions.statistics import percentiles
 from spindlecast.functions.times import EVENT_DAY, midnight
 from spindlecast.functions.windows import lagged, over_days
 from spindlecast.operators.joins import lookup_join
-from spindlecast.signals import PLANT, Keys
+from spindlecast.signals import PLANT, STATES, Keys
 
 # 2^14 buckets give a standard error below 1% in at most 8 KB per sketch.
 _SKETCH_BITS = 14
@@ -27,6 +28,40 @@ def catalogue_entries(machines: DataFrame, tags: DataFrame) -> DataFrame:
     return lookup_join(scoped, shared, name, ["entry_id"], "left").selectExpr(*entries.columns, name_uses)
 
 
+def catalogue_layout(machines: DataFrame, tags: DataFrame) -> DataFrame:
+    """Both catalogues as one list, with each tag's `column_no`: the place of its name among the wide table's signals."""
+    first_use = tags.selectExpr("*", "min(tag_order) OVER (PARTITION BY tag_name) AS first_use")
+    column_no = "dense_rank() OVER (ORDER BY first_use, tag_name)"
+    entries = machines.selectExpr("'machines'", "machine_id", "machine_name", "plant_id", "int(NULL)", "int(NULL)").union(
+        first_use.selectExpr("'signal_tags'", "tag_id", "tag_name", "NULL", "tag_order", column_no)
+    )
+    return entries.toDF("catalogue", "entry_id", "entry_name", "plant_id", "tag_order", "column_no")
+
+
+def suspect_machine_days(wide: DataFrame) -> DataFrame:
+    """The machine days with repeated rows, different rows for one second, or states that are not finite or negative.
+
+    Rows are copies if their time and states agree, missing time counting as zero. `repeated_h` is the part of the day's
+    planned hours that comes from all but one of each set of copies.
+    """
+    cleaned = {f"clean_{state}": finite_or_zero(state) for state in STATES}
+    nonfinite = " + ".join(f"int({state} IS NOT NULL AND NOT {is_finite(state)})" for state in STATES)
+    per_row = {"copies": "count(*)", "nonfinite": f"sum({nonfinite})"}
+    planned = f"({' + '.join(cleaned)})"
+    per_day = {
+        "n_rows": "sum(copies)",
+        "n_repeats": "sum(copies - 1)",
+        "n_conflicts": "count(*) - count(DISTINCT event_time)",
+        "n_nonfinite": "sum(nonfinite)",
+        "n_negative": f"sum(copies * ({' + '.join(f'int({state} < 0)' for state in cleaned)}))",
+        "planned_h": f"sum(copies * {planned})",
+        "repeated_h": f"sum(if(copies > 1, (copies - 1) * {planned}, 0D))",
+    }
+    distinct = wide.groupBy("plant_id", "machine_id", "event_time", *named(cleaned)).agg(*named(per_row))
+    days = distinct.groupBy("plant_id", "machine_id", F.expr(EVENT_DAY)).agg(*named(per_day))
+    return days.where("n_repeats + n_conflicts + n_nonfinite + n_negative > 0")
+
+
 def unusable_stretches(daily: DataFrame, keys: Keys = PLANT) -> DataFrame:
     """Maximal stretches of days that are absent from a series or have no OEE.
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spindlecast.functions.numbers import nan_to_null
-from spindlecast.functions.sql import named, nested, quoted, replace_columns
+from spindlecast.functions.sql import named, nested, quoted, replace_columns, vector
 from spindlecast.operators.joins import lookup_join
 from spindlecast.schemas import WIDE_IDENTITY
 from spindlecast.signals import SIGNALS
@@ -95,3 +95,16 @@ def merge_signals(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     )
     inserted = incoming.join(stored.select(ROW_KEY).distinct(), ROW_KEY, "anti")
     return existing.unionByName(inserted.withColumn("change_kind", F.lit("inserted")))
+
+
+def changed_cells(before: DataFrame, after: DataFrame, tags: Sequence[Tag]) -> DataFrame:
+    """A row per machine, second and tag name that `after` has filled or changed, with `old_hours` and `new_hours`."""
+    columns = column_names(tags)
+    hours, signals = vector(map(quoted, columns.values())), list(columns.values())
+    old = conform_signals(before, signals).selectExpr(*ROW_KEY, f"{hours} AS old_hours")
+    new = conform_signals(after, signals).selectExpr(*ROW_KEY, "plant_id", f"{hours} AS new_hours")
+    rows = new.join(old, ROW_KEY, "left").where("old_hours IS DISTINCT FROM new_hours")
+    names = nested(list(columns), "array<string>").alias("tag_name")
+    cells = F.arrays_zip(names, F.expr("coalesce(old_hours, array()) AS old_hours"), "new_hours")
+    changed = rows.select(*ROW_KEY, "plant_id", F.inline(cells)).where("old_hours IS DISTINCT FROM new_hours")
+    return changed.select(*ROW_KEY, "tag_name", "plant_id", "old_hours", "new_hours")

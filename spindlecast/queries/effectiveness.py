@@ -65,3 +65,8 @@ def reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_active_machines(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many machines report each day and each trailing 30 days, to tell shifts in OEE from shifts in coverage."""
     return monitoring.active_machines(read_signals(spark, data_dir))
+
+
+def wide_table_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The machine days whose repeated, conflicting or impossible values silently enter OEE and training."""
+    return monitoring.suspect_machine_days(read_signals(spark, data_dir))

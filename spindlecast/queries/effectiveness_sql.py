@@ -98,3 +98,15 @@ SELECT plant_id, min(day) AS gap_start, max(day) AS gap_end, count(*) - count(pl
        count(planned_h) AS n_undefined
 FROM unusable GROUP BY plant_id, stretch
 """
+
+SUSPECT_MACHINE_DAYS = f"""
+WITH listed AS (SELECT plant_id, machine_id, event_time, [{", ".join(STATES)}] AS cells FROM signals_wide),
+cleaned AS (SELECT *, list_transform(cells, lambda x: if(isfinite(x), x + 0e0, 0e0)) AS clean FROM listed),
+numbered AS (SELECT *, row_number() OVER (PARTITION BY plant_id, machine_id, event_time, clean) AS copy_no FROM cleaned)
+SELECT plant_id, machine_id, event_time::DATE AS day, count(*) AS n_rows, count(*) FILTER (copy_no > 1) AS n_repeats,
+       n_rows - n_repeats - count(DISTINCT event_time) AS n_conflicts,
+       sum(len(list_filter(cells, lambda x: NOT isfinite(x))))::BIGINT AS n_nonfinite,
+       sum(len(list_filter(clean, lambda x: x < 0)))::BIGINT AS n_negative,
+       sum(list_sum(clean)) AS planned_h, coalesce(sum(list_sum(clean)) FILTER (copy_no > 1), 0) AS repeated_h
+FROM numbered GROUP BY 1, 2, 3 HAVING n_repeats + n_conflicts + n_nonfinite + n_negative > 0
+"""

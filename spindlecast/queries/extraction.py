@@ -11,6 +11,7 @@ from spindlecast.operators.extraction import account_for_extraction, ledger_reje
 from spindlecast.operators.legacy import accepted_lines, parse_sheet_lines
 from spindlecast.operators.monitoring import catalogue_entries
 from spindlecast.operators.wide import conform_signals, union_signals
+from spindlecast.plans.backfill import backfill_signals
 from spindlecast.plans.extract import REPLIES, WIDE, extract_signals, fetch_replies, import_sheets, request_signals
 from spindlecast.queries import RUN_DATE
 from spindlecast.runtime import in_parallel, scratch_folder
@@ -82,6 +83,13 @@ def extract_signals_job(spark: SparkSession, data_dir: str, run_date: date = RUN
     return conform_signals(store.read(WIDE))
 
 
+def backfill_failed_requests(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+    """The cells of the extracted table that are filled or changed by later replies to its failed requests."""
+    night, store = _recorded_night(spark, data_dir, run_date), TableStore.scratch(spark, "backfill")
+    extract_signals(*night, store)
+    return backfill_signals(*night, store)
+
+
 def import_legacy_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every workbook line as typed values, with the reason if it was quarantined."""
     parsed = import_sheets(read_table(spark, data_dir, "legacy_sheets"), TableStore.scratch(spark, "legacy"))

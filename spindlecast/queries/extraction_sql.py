@@ -48,11 +48,13 @@ FETCH_OUTCOMES = f"""
 SELECT machine_id, tag_id, outcome, attempts, response_id, length(payload) AS payload_chars FROM ({_SETTLED_REQUESTS})
 """
 
-_ITEMS = rf"""
+
+def _items_of(replies: str) -> str:
+    return rf"""
 WITH documents AS (
     SELECT *, regexp_extract_all(regexp_replace(payload, '(?s)<!--.*?(-->|$)', '<!>', 'g'),
                                  '(?i)<item(?:[\s/](?:[^<>"'']|=\s*"[^"]*"|=\s*''[^'']*'')*)?>') AS found
-    FROM ({_SETTLED_REQUESTS}) WHERE outcome = 'ok'),
+    FROM ({replies})),
 tags AS (SELECT * EXCLUDE (payload, found), generate_subscripts(found, 1)::INT AS item_no, unnest(found) AS item_text
          FROM documents),
 split AS (SELECT *, regexp_extract_all(item_text, '[^\s="'']+\s*=\s*(?:"[^"]*"|''[^'']*'')') AS attributes FROM tags),
@@ -67,6 +69,9 @@ SELECT *, CASE WHEN event_time IS NULL THEN 'bad_time' WHEN hours IS NULL THEN '
 FROM typed
 """
 
+
+_ITEMS = _items_of(f"FROM ({_SETTLED_REQUESTS}) WHERE outcome = 'ok'")
+
 RESPONSE_ITEMS = f"SELECT machine_id, tag_id, item_no, event_time, hours, reject_reason FROM ({_ITEMS})"
 
 EXTRACTION_REJECTS = f"""
@@ -77,14 +82,36 @@ SELECT machine_id, tag_id, response_id, http_status, NULL, outcome, NULL
 FROM ({_SETTLED_REQUESTS}) WHERE outcome <> 'ok'
 """
 
-WINNING_ITEMS = f"""
+
+def _winners_of(items: str) -> str:
+    return f"""
 SELECT machine_id, plant_id, event_time, tag_name, hours
-FROM ({_ITEMS}) JOIN signal_tags USING (tag_id)
+FROM ({items}) JOIN signal_tags USING (tag_id)
 WHERE reject_reason IS NULL AND {IN_PERIOD}
 QUALIFY row_number() OVER (PARTITION BY machine_id, event_time, tag_name
                            ORDER BY tag_order DESC, tag_id DESC, item_no DESC) = 1
 """
 
+
+WINNING_ITEMS = _winners_of(_ITEMS)
+
+_REPLIES_AFTER_BACKFILL = f"""
+SELECT machine_id, tag_id, plant_id, payload FROM ({_SETTLED_REQUESTS}) WHERE outcome = 'ok'
+UNION ALL
+SELECT machine_id, tag_id, plant_id, responses.payload
+FROM ({_SETTLED_REQUESTS}) JOIN responses USING (machine_id, tag_id)
+WHERE outcome <> 'ok' AND attempt > attempts AND responses.payload IS NOT NULL
+  AND (responses.http_status IS NULL OR responses.http_status < 400)
+QUALIFY row_number() OVER (PARTITION BY machine_id, tag_id ORDER BY attempt, responses.response_id) = 1
+"""
+
+BACKFILLED_CELLS = f"""
+SELECT machine_id, event_time, tag_name, later.plant_id, earlier.hours AS old_hours, later.hours AS new_hours
+FROM ({_winners_of(_items_of(_REPLIES_AFTER_BACKFILL))}) later
+LEFT JOIN ({WINNING_ITEMS}) earlier USING (machine_id, event_time, tag_name)
+WHERE earlier.hours IS DISTINCT FROM later.hours
+"""
+
 EXTRACTED_SIGNALS = f"""
 SELECT machine_id, machine_name, plant_id, event_time, {SIGNAL_CELLS}
 FROM ({WINNING_ITEMS}) JOIN machines USING (machine_id, plant_id) GROUP BY 1, 2, 3, 4

@@ -61,3 +61,5 @@ Keys = tuple[str, ...]
 PLANT: Keys = ("plant_id",)
 MACHINE: Keys = ("machine_id",)
 FLEET: Keys = ()
+# The plant id under which a single site keeps its machines and publishes the forecast of them all.
+SITE_ID = 1

@@ -2,6 +2,7 @@
 
 from datetime import date, datetime
 
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import Phase, given, settings
 from hypothesis import strategies as st
@@ -10,8 +11,10 @@ from spindlecast.errors import EmptyExtractError, MissingColumnsError
 from spindlecast.functions.times import Period
 from spindlecast.operators.wide import column_names
 from spindlecast.plans import extract
-from spindlecast.sources.catalogues import Tag, translate_tag_names
-from spindlecast.sources.sheets import read_catalogue_csv, write_catalogue_csv
+from spindlecast.plans.backfill import backfill_signals
+from spindlecast.queries import extraction
+from spindlecast.sources.catalogues import Tag, collect_tags, translate_tag_names
+from spindlecast.sources.sheets import SiteCatalogues, read_catalogue_csv, write_catalogue_csv
 from spindlecast.sources.telemetry import recorded_replies
 from tests.support import assert_same_rows, frame, stopped_at_commit, tuples
 
@@ -50,6 +53,41 @@ def test_extraction_survives_bad_replies_a_stop_and_an_empty_night(spark, store)
     assert store.read(extract.REJECTS).where("reason = 'failed'").count() == 3
 
 
+def test_a_backfill_respects_tag_order_and_survives_a_stop(spark, store):
+    noon, tags = "2022-05-01 12:00:00.0", [Tag(no, tag, "setup") for no, tag in enumerate("abc")] + [Tag(9, "d", "repair")]
+    replies = [("a", 1, 200, item(1) + item(1, noon)), ("c", 1, 200, item(3)), ("b", 1, 503, "busy"), ("d", 7, 500, "")]
+    replies += [("b", 6, 200, item(2) + item(2, noon) + item(2, "soon")), ("b", 7, 200, item(9, noon))]
+    log = frame(spark, "responses", [(no, "m", tag, attempt, MORNING, *reply) for no, (tag, attempt, *reply) in enumerate(replies)])
+    inputs = frame(spark, "machines", [("m", "Lathe", 1)]), tags, recorded_replies(log), PERIOD, store
+    extract.extract_signals(*inputs)
+    with stopped_at_commit(store):
+        backfill_signals(*inputs)
+    assert tuples(backfill_signals(*inputs)) == [("m", MORNING.replace(hour=12), "setup", 1, 1.0, 2.0)]
+    assert backfill_signals(*inputs).isEmpty()
+    assert tuples(store.read(extract.WIDE).select("setup")) == [(2.0,), (3.0,)]
+    assert tuples(store.read(extract.REJECTS).select("tag_id", "reason")) == [("b", "bad_time"), ("d", "failed")]
+
+
+@pytest.mark.parametrize("query", [extraction.load_catalogues, extraction.extract_signals_job])
+def test_a_table_that_lacks_a_column_is_refused(spark, small_data, tmp_path, query):
+    for name in ("machines", "signal_tags", "responses"):
+        table = pq.read_table(f"{small_data}/{name}.parquet")
+        pq.write_table(table.drop_columns({"plant_id"} & set(table.column_names)), tmp_path / f"{name}.parquet")
+    with pytest.raises(MissingColumnsError, match="plant_id"):
+        query(spark, str(tmp_path))
+
+
+def test_a_sites_catalogues_are_read_by_its_own_headers(spark, tmp_path):
+    (tmp_path / "machines.csv").write_text('Hall,No.,Name\nA,007," Lathe, ""old"" "\nB,8,\n')
+    (tmp_path / "tags.csv").write_text("tag_order,tag_id,Name\nx,z,setup\ny,a,repair\n")
+    paths, headers = (str(tmp_path / "machines.csv"), str(tmp_path / "tags.csv")), {"machine_name": "Name", "tag_name": "Name"}
+    machines, tags = SiteCatalogues(*paths, headers | {"machine_id": "No."}, plant_id=3).read(spark)
+    assert tuples(machines) == [("007", ' Lathe, "old" ', 3), ("8", None, 3)]
+    assert collect_tags(tags) == [Tag(1, "z", "setup"), Tag(2, "a", "repair")]
+    with pytest.raises(MissingColumnsError, match="Number"):
+        SiteCatalogues(*paths, headers | {"machine_id": "Number"}).read(spark)
+
+
 def test_a_fetch_keeps_error_pages_as_rejects(spark, store):
     extract.fetch_replies(*night(spark, ("a", 200, ""), ("b", 401, "Log in"), ("c", None, "")), store)
     rejects = store.read(extract.REJECTS).select("tag_id", "outcome", "payload")
