@@ -5,6 +5,7 @@ import inspect
 import logging
 import os
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +14,8 @@ from pyspark.sql import functions as F
 from spindlecast.errors import SpindlecastError
 from spindlecast.functions.calendar import Calendar
 from spindlecast.functions.times import HISTORY_START, Period
-from spindlecast.operators.features import CAUSAL, SAME_DAY
+from spindlecast.functions.trees import BoostingSettings
+from spindlecast.operators.features import CAUSAL, SAME_DAY, FeatureSettings
 from spindlecast.operators.recursion import HORIZON
 from spindlecast.operators.serving import MAX_DAYS, json_documents
 from spindlecast.plans.extract import extract_signals, import_signals, stored_signals
@@ -21,14 +23,16 @@ from spindlecast.plans.features import prepare_features
 from spindlecast.plans.forecast import train_and_publish
 from spindlecast.plans.nightly import Workspace, run_nightly
 from spindlecast.plans.publish import publish_batch, purge_runs, restore_current
-from spindlecast.plans.sync import deliver_results
+from spindlecast.plans.sync import deliver_store, served_forecast
+from spindlecast.plans.training import BOOSTING
 from spindlecast.queries import effectiveness, extraction, features, feed, models, results
 from spindlecast.runtime import build_session
+from spindlecast.signals import FLEET, SITE_ID
 from spindlecast.sources.catalogues import read_calendar, read_tags, translate_tag_names
 from spindlecast.sources.database import Database
 from spindlecast.sources.exports import export_forecast
-from spindlecast.sources.results import CURRENT, RESULT_TABLES, ensure_result_tables, import_results
-from spindlecast.sources.sheets import read_catalogue_csv, read_signals_csv
+from spindlecast.sources.results import CURRENT, ensure_result_tables, import_results
+from spindlecast.sources.sheets import SiteCatalogues, read_catalogue_csv, read_signals_csv
 from spindlecast.sources.store import TableStore
 from spindlecast.sources.tables import read_signals, read_table, read_tables, stream_table, table_path
 from spindlecast.sources.telemetry import ReplySource, TelemetryServer, live_replies, recorded_replies
@@ -70,10 +74,11 @@ _OPTIONS = {
     "model": {"required": True, "help": "folder of the model store"},
     "workspace": {"required": True, "help": "folder of the signal, model and result stores"},
     "signals": {"help": "store written by 'extract', to be read in place of the data folder's signals_wide"},
-    "run-date": {"type": date.fromisoformat, "required": True, "help": "history ends on the day before this date"},
+    "run-date": {"type": date.fromisoformat, "help": "history ends on the day before this date, by default today"},
     "start": {"type": date.fromisoformat, "default": HISTORY_START, "help": "first day of history"},
-    "run-key": {"help": "name of this run, such as the scheduler's; a name is never published twice"},
+    "run-key": {"required": True, "help": "name of this run, such as the scheduler's; a name is never published twice"},
     "horizon": {"type": int, "default": HORIZON, "help": "days to forecast"},
+    "trees": {"type": int, "default": BOOSTING.trees, "help": "rounds of boosting"},
     "reuse-model": {"action": "store_true", "help": "train only if no model is saved yet"},
     "same-day": {
         "dest": "settings",
@@ -90,10 +95,14 @@ _OPTIONS = {
     "login-field": _REPEATED_FIELD | {"help": "further field of the server's login form"},
     "query-field": _REPEATED_FIELD | {"help": "further parameter of each request to the server"},
     "connections": {"type": int, "default": 8, "help": "most connections to hold open at once"},
-    "machines": {"required": True, "help": "CSV file with machine_id, machine_name and plant_id"},
-    "tags": {"required": True, "help": "CSV file with tag_id, tag_name and tag_order"},
+    "machines": {"required": True, "help": "CSV file of the machine catalogue"},
+    "tags": {"required": True, "help": "CSV file of the tag catalogue"},
+    "header": _REPEATED_FIELD | {"help": "the site's header for machine_id, machine_name, tag_id or tag_name"},
+    "site-id": {"type": int, "help": f"plant of all the site's machines, by default {SITE_ID}"},
+    "database": {"dest": "url", "help": "JDBC URL to end the run at, with the login of 'sync'"},
     "file": {"required": True, "help": "CSV file with a machine name, a time and a column of hours per signal"},
     "crlf": {"dest": "line_end", "action": "store_const", "const": "\r\n", "default": "\n", "help": "Windows files"},
+    "target": {"required": True, "help": "folder whose subfolder forecast_csv receives the export"},
     "load-from": {"help": "folder of tables whose run log, history and current forecast replace the store's"},
     "before": {"type": datetime.fromisoformat, "required": True, "help": "runs created before this time go"},
     "url": {"required": True, "help": "JDBC URL, used as SPINDLECAST_DB_USER with SPINDLECAST_DB_PASSWORD"},
@@ -107,6 +116,8 @@ _OPTIONS = {
     "out": {"help": "new folder for the whole result as Parquet; without it the first rows are shown"},
 }
 _SERVER = ("server", "login-field", "query-field", "connections")
+_TRAINING = ("run-key", "horizon", "same-day", "trees")
+_NIGHT = ("data", "workspace", "run-date", "start", "database", *_TRAINING, *_SERVER)
 
 Command = Callable[[SparkSession, argparse.Namespace], int | None]
 _COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {}
@@ -133,23 +144,53 @@ def _training_inputs(spark: SparkSession, args: argparse.Namespace) -> tuple[Dat
     return wide, read_calendar(spark, args.data)
 
 
-@_command("nightly", "data", "workspace", "run-date", "start", "run-key", "horizon", "same-day", *_SERVER)
-def _nightly(spark: SparkSession, args: argparse.Namespace) -> int | None:
-    """Extract, train, forecast and publish. Exits with 3 if extraction failed and older signals were used."""
+def _boosting(args: argparse.Namespace) -> BoostingSettings:
+    return replace(BOOSTING, trees=args.trees)
+
+
+def _database(spark: SparkSession, args: argparse.Namespace) -> Database:
+    login = {part: os.environ.get(f"SPINDLECAST_DB_{part.upper()}") for part in ("user", "password")}
+    return Database(spark, args.url, {part: value for part, value in login.items() if value}, args.connections)
+
+
+def _site_catalogues(args: argparse.Namespace) -> SiteCatalogues:
+    plant_id = SITE_ID if args.site_id is None else args.site_id
+    return SiteCatalogues(args.machines, args.tags, dict(args.header), plant_id, args.line_end)
+
+
+def _run_night(
+    spark: SparkSession, args: argparse.Namespace, settings: FeatureSettings, site: SiteCatalogues | None = None
+) -> int | None:
     workspace, source = Workspace.at(spark, args.workspace), _live_source(args)
-    options = {name: getattr(args, name) for name in ("start", "settings", "horizon", "run_key")}
-    outcome = run_nightly(spark, args.data, workspace, args.run_date, source, **options)
+    options = {name: getattr(args, name) for name in ("start", "horizon", "run_key")}
+    options |= {"settings": settings, "site": site, "database": _database(spark, args) if args.url else None}
+    outcome = run_nightly(spark, args.data, workspace, args.run_date, source, boosting=_boosting(args), **options)
     print(outcome.run_id)
     return PUBLISHED_FROM_OLD_SIGNALS if outcome.extraction_error else None
 
 
-@_command("catalogues", "machines", "tags", "crlf", "data")
+@_command("nightly", *_NIGHT)
+def _nightly(spark: SparkSession, args: argparse.Namespace) -> int | None:
+    """Extract, train, forecast and publish. Exits with 3 if extraction failed and older signals were used."""
+    return _run_night(spark, args, args.settings)
+
+
+@_command("site", "machines", "tags", "header", "site-id", "crlf", *_NIGHT)
+def _site(spark: SparkSession, args: argparse.Namespace) -> int | None:
+    """The nightly run of one site, from its own catalogue files, with all its machines as one series."""
+    return _run_night(spark, args, replace(args.settings, keys=FLEET), _site_catalogues(args))
+
+
+@_command("catalogues", "machines", "tags", "header", "site-id", "crlf", "data")
 def _catalogues(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Add the machine and tag catalogues to a data folder from CSV, translating Russian state names."""
-    machines = read_catalogue_csv(spark, args.machines, "machines", args.line_end)
-    tags = translate_tag_names(read_catalogue_csv(spark, args.tags, "signal_tags", args.line_end))
+    """Add the catalogues to a data folder from CSV. With --header or --site-id they need no plant or order column."""
+    if args.header or args.site_id is not None:
+        machines, tags = _site_catalogues(args).read(spark)
+    else:
+        machines = read_catalogue_csv(spark, args.machines, "machines", args.line_end)
+        tags = read_catalogue_csv(spark, args.tags, "signal_tags", args.line_end)
     machines.write.parquet(table_path(args.data, "machines"))
-    tags.write.parquet(table_path(args.data, "signal_tags"))
+    translate_tag_names(tags).write.parquet(table_path(args.data, "signal_tags"))
 
 
 @_command("sheet", "file", "plant", "crlf", "store")
@@ -163,7 +204,8 @@ def _extract(spark: SparkSession, args: argparse.Namespace) -> None:
     """Replace the wide signal table from a live server or from the recorded responses."""
     source = _live_source(args) or recorded_replies(read_table(spark, args.data, "responses"))
     machines, tags = read_table(spark, args.data, "machines"), read_tags(spark, args.data)
-    extract_signals(machines, tags, source, Period.before(args.run_date, args.start), TableStore(spark, args.store))
+    period = Period.before(args.run_date or date.today(), args.start)
+    extract_signals(machines, tags, source, period, TableStore(spark, args.store))
 
 
 @_command("features", "data", "signals", "store", "same-day")
@@ -172,11 +214,12 @@ def _features(spark: SparkSession, args: argparse.Namespace) -> None:
     prepare_features(*_training_inputs(spark, args), args.settings, TableStore(spark, args.store))
 
 
-@_command("forecast", "data", "signals", "model", "results", "run-key", "horizon", "same-day", "reuse-model")
+@_command("forecast", "data", "signals", "model", "results", *_TRAINING, "reuse-model")
 def _forecast(spark: SparkSession, args: argparse.Namespace) -> None:
     """Train and save the model, and publish its forecast as a new run."""
     stores = TableStore(spark, args.model), TableStore(spark, args.results)
     options = {name: getattr(args, name) for name in ("settings", "horizon", "run_key", "reuse_model")}
+    options["boosting"] = _boosting(args)
     print(train_and_publish(*_training_inputs(spark, args), *stores, datetime.now(), **options))
 
 
@@ -196,12 +239,21 @@ def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
     print(publish_batch(batch, TableStore(spark, args.results), datetime.now(), args.run_key))
 
 
+def _print_forecast(current: DataFrame, args: argparse.Namespace) -> None:
+    found = json_documents(current.where(F.col("plant_id") == args.plant), args.days).first()
+    print(found.document if found else '{"forecast":[]}')
+
+
 @_command("show", "results", "plant", "days")
 def _show(spark: SparkSession, args: argparse.Namespace) -> None:
     """Print one plant's current forecast as JSON."""
-    current = TableStore(spark, args.results).read(CURRENT).where(F.col("plant_id") == args.plant)
-    found = json_documents(current, args.days).first()
-    print(found.document if found else '{"forecast":[]}')
+    _print_forecast(TableStore(spark, args.results).read(CURRENT), args)
+
+
+@_command("serve", "url", "plant", "days", "connections")
+def _serve(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Print one plant's current forecast as JSON, from the database alone."""
+    _print_forecast(served_forecast(_database(spark, args)), args)
 
 
 @_command("recover", "results")
@@ -216,19 +268,16 @@ def _purge(spark: SparkSession, args: argparse.Namespace) -> None:
     purge_runs(TableStore(spark, args.results), args.before)
 
 
-@_command("export", "results", "store")
+@_command("export", "results", "target")
 def _export(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write the current forecast as CSV files per plant and print their folder."""
-    print(export_forecast(TableStore(spark, args.results).read(CURRENT), TableStore(spark, args.store)))
+    print(export_forecast(TableStore(spark, args.results).read(CURRENT), args.target))
 
 
 @_command("sync", "results", "store", "url", "connections")
 def _sync(spark: SparkSession, args: argparse.Namespace) -> None:
     """Deliver the result tables to a relational database."""
-    login = {part: os.environ.get(f"SPINDLECAST_DB_{part.upper()}") for part in ("user", "password")}
-    database = Database(spark, args.url, {part: value for part, value in login.items() if value}, args.connections)
-    snapshot = TableStore(spark, args.results).snapshot()
-    deliver_results(*map(snapshot.read, RESULT_TABLES), database, TableStore(spark, args.store))
+    deliver_store(TableStore(spark, args.results), _database(spark, args), TableStore(spark, args.store))
 
 
 def _batch_step(spark: SparkSession, args: argparse.Namespace) -> BatchStep:

@@ -11,8 +11,9 @@ from spindlecast.operators.oee import oee_per_day
 from spindlecast.operators.validation import batch_problems
 from spindlecast.plans.nightly import PUBLICATION_TIME
 from spindlecast.plans.publish import current_with_run, publish_batch, purge_runs, restore_current
-from spindlecast.plans.sync import deliver_results, read_delivered
+from spindlecast.plans.sync import deliver_results, deliver_store, read_delivered, served_forecast
 from spindlecast.queries import RUN_DATE
+from spindlecast.runtime import scratch_folder
 from spindlecast.sources.database import Database, session_database
 from spindlecast.sources.exports import export_forecast, read_export
 from spindlecast.sources.results import (
@@ -32,6 +33,11 @@ def _with_actuals(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.match_actuals(read_table(spark, data_dir, "forecast_history"), daily)
 
 
+def _publish_delivered_batch(store: TableStore, data_dir: str, run_date: date) -> int:
+    batch = read_table(store.spark, data_dir, "forecast_batch")
+    return publish_batch(batch, store, datetime.combine(run_date, PUBLICATION_TIME), run_key=f"batch of {run_date}")
+
+
 def init_result_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns and row counts of a result store that was created, loaded, and initialised again as on a restart."""
     store = working_copy(spark, data_dir)
@@ -53,9 +59,8 @@ def validate_forecast_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_forecast_job(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """The current forecast after the delivered batch was published, with the new run's id on its rows."""
-    store, batch = working_copy(spark, data_dir), read_table(spark, data_dir, "forecast_batch")
-    run_id = publish_batch(batch, store, datetime.combine(run_date, PUBLICATION_TIME), run_key=f"batch of {run_date}")
-    return current_with_run(store, run_id)
+    store = working_copy(spark, data_dir)
+    return current_with_run(store, _publish_delivered_batch(store, data_dir, run_date))
 
 
 def recover_current_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +70,10 @@ def recover_current_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def purge_old_runs(spark: SparkSession, data_dir: str, before: datetime = datetime(2022, 11, 1)) -> DataFrame:
     """Per run, the history rows that a purge of old runs and orphans removed and kept."""
-    return purge_runs(working_copy(spark, data_dir, [RUNS, HISTORY]), before)
+    store = working_copy(spark, data_dir, [RUNS, HISTORY])
+    counts = purge_runs(store, before)
+    store.release_own_folders()
+    return counts
 
 
 def next_days_forecast(spark: SparkSession, data_dir: str, days: int = 30) -> DataFrame:
@@ -86,7 +94,7 @@ def serve_forecast_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_forecast_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the per-plant CSV files of the current forecast hold."""
     current = read_table(spark, data_dir, "current_forecast")
-    return read_export(spark, export_forecast(current, TableStore.scratch(spark, "export")))
+    return read_export(spark, export_forecast(current, scratch_folder(spark, "export")))
 
 
 def sync_results_to_database(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
@@ -97,6 +105,18 @@ def sync_results_to_database(spark: SparkSession, data_dir: str, database: Datab
     return read_delivered(database)
 
 
+def database_serving_job(
+    spark: SparkSession, data_dir: str, database: Database | None = None, days: int = 30, run_date: date = RUN_DATE
+) -> DataFrame:
+    """Each plant's earliest `days` rows as the database serves them, once a night's publication has been delivered."""
+    database, deliveries = database or session_database(spark), TableStore.scratch(spark, "sync")
+    store = working_copy(spark, data_dir)
+    deliver_store(store, database, deliveries)
+    _publish_delivered_batch(store, data_dir, run_date)
+    deliver_store(store, database, deliveries)
+    return serving.first_days(served_forecast(database), days)
+
+
 def run_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the history and the run log agree: orphaned, empty, half-written and complete runs."""
     return history.audit_runs(*read_tables(spark, data_dir, "forecast_runs", "forecast_history"))

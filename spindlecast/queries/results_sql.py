@@ -35,11 +35,23 @@ FROM (SELECT *, CASE WHEN plant_id IS NULL THEN 'null_plant' WHEN forecast_date
 WHERE problem IS NOT NULL GROUP BY 1, 2, 3
 """
 
-CURRENT_AFTER_PUBLICATION = _current_after("""
+_ACCEPTED_BATCH = """
 SELECT *, (SELECT coalesce(max(run_id), 0) + 1 FROM forecast_runs) AS run_id FROM forecast_batch
 WHERE plant_id IN (SELECT plant_id FROM forecast_batch
                    GROUP BY 1 HAVING count(*) = count(DISTINCT forecast_date) FILTER (isfinite(oee)))
-""")
+"""
+
+CURRENT_AFTER_PUBLICATION = _current_after(_ACCEPTED_BATCH)
+
+SERVED_AFTER_PUBLICATION = f"""
+WITH accepted AS ({_ACCEPTED_BATCH}),
+served AS (SELECT plant_id, forecast_date, oee, 0 AS row_id FROM accepted
+           UNION ALL
+           SELECT plant_id, forecast_date, oee, row_id FROM current_forecast ANTI JOIN accepted USING (plant_id))
+SELECT plant_id, row_number() OVER (PARTITION BY plant_id ORDER BY forecast_date, row_id)::INT AS row_no,
+       forecast_date, oee
+FROM served WHERE isfinite(oee) QUALIFY row_no <= 30
+"""
 
 CURRENT_AFTER_RECOVERY = _current_after(NEWEST_COMPLETE_FORECASTS)
 

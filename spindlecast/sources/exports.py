@@ -1,30 +1,42 @@
 """The current forecast as CSV files that a spreadsheet can open."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
+from spindlecast.errors import SpindlecastError
 from spindlecast.runtime import busy_partitions
-from spindlecast.sources.store import Table, TableStore
+from spindlecast.sources.files import Files, own_name
+
+log = logging.getLogger(__name__)
 
-EXPORT = Table("forecast_csv")
 _CSV = {"header": True, "dateFormat": "yyyy-MM-dd"}
+_CURRENT, _ASIDE, _ORIGIN = "forecast_csv", "_exports", "_origin"
 
 
-def export_forecast(current: DataFrame, store: TableStore) -> str:
-    """Write a `plant_id=<id>` folder of 'date,oee' files for each plant and return the folder that holds them.
+def export_forecast(current: DataFrame, target: str) -> str:
+    """Write a `plant_id=<id>` folder of 'date,oee' files for each plant, and return the folder that holds them.
 
-    The export takes the place of the earlier one once it is complete. An unchanged forecast is not written again.
+    That is always the same subfolder of `target`. The export is written aside and swapped in once it is complete. The
+    one it replaces is removed if this process wrote it, and is otherwise left under `_exports` for a retention rule.
     """
-    checksum = "sum(CAST(xxhash64(plant_id, forecast_date, oee) AS decimal(28, 0)))"
-    fingerprint = current.selectExpr(f"concat_ws(':', count(*), {checksum})").first()[0]
-    with store.update() as draft:
-        if draft.notes.get("export_fingerprint") != fingerprint:
-            # Ranges keep a plant's files in date order while letting a large plant span several tasks.
-            order = ["plant_id", "forecast_date", "row_id"]
-            ordered = current.repartitionByRange(busy_partitions(current), *order).sortWithinPartitions(*order)
-            rows = ordered.selectExpr("plant_id", "forecast_date AS date", "oee")
-            rows.write.partitionBy("plant_id").options(**_CSV).csv(draft.reserve(EXPORT, rows.schema))
-            draft.notes["export_fingerprint"] = fingerprint
-    return draft.paths(EXPORT)[0]
+    files, name, folder = Files(current.sparkSession, target), own_name("export"), f"{target}/{_CURRENT}"
+    if files.exists(folder) and not files.exists(f"{folder}/{_ORIGIN}"):
+        raise SpindlecastError(f"{folder} exists and is not an export")
+    # Ranges keep a plant's files in date order while letting a large plant span several tasks.
+    order, staged = ["plant_id", "forecast_date", "row_id"], f"{target}/{_ASIDE}/{name}"
+    ordered = current.repartitionByRange(busy_partitions(current), *order).sortWithinPartitions(*order)
+    rows = ordered.selectExpr("plant_id", "forecast_date AS date", "oee")
+    rows.write.partitionBy("plant_id").options(**_CSV).csv(staged)
+    files.create_text(staged, _ORIGIN, name)
+
+    earlier = files.exists(folder) and f"{target}/{_ASIDE}/{files.read_text(f'{folder}/{_ORIGIN}').rpartition('/')[2]}"
+    if earlier:
+        files.rename(folder, earlier)
+    files.rename(staged, folder)
+    if earlier and not files.remove_if_own(earlier):
+        log.info("the earlier export is now in %s", earlier)
+    return folder
 
 
 def read_export(spark: SparkSession, folder: str) -> DataFrame:

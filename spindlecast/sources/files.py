@@ -6,6 +6,16 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+from spindlecast.errors import SpindlecastError
+
+# Part of the name of every folder that this process makes up, and of no folder that existed before it started.
+_OWN_MARK = uuid.uuid4().hex[:16]
+
+
+def own_name(purpose: str) -> str:
+    """A name for a new folder, by which this process can later tell that the folder is its own."""
+    return f"{purpose}-{uuid.uuid4().hex[:16]}-{_OWN_MARK}"
+
 
 class Files:
     """The file system that holds `location`."""
@@ -44,12 +54,21 @@ class Files:
             stream.close()
         return not self._system.exists(final) and self._system.rename(pending, final)
 
+    def rename(self, source: str, target: str) -> None:
+        """Give a file or folder a path that is not taken yet."""
+        if self.exists(target) or not self._system.rename(self._path(source), self._path(target)):
+            raise SpindlecastError(f"{source} could not be renamed to {target}")
+
+    def remove_if_own(self, folder: str, part: str = "") -> bool:
+        """Remove a folder, or its entry `part`, only if this process named it by `own_name`. Returns whether it did."""
+        return folder.endswith(_OWN_MARK) and self._system.delete(self._path(f"{folder}/{part}"), True)
+
     @contextmanager
     def temporary_folder(self, parent: str, purpose: str) -> Iterator[str]:
         """A new folder inside `parent`, which is removed with its content when the block ends."""
-        folder = f"{parent.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+        folder = f"{parent.rstrip('/')}/{own_name(purpose)}"
         self._system.mkdirs(self._path(folder))
         try:
             yield folder
         finally:
-            self._system.delete(self._path(folder), True)
+            self.remove_if_own(folder)

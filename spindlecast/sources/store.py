@@ -2,12 +2,11 @@
 
 Spark's overwrite deletes first and writes second. Here every write goes to a fresh folder, and a job ends by adding
 one small JSON file that lists the folders which make up each table. Readers follow the newest list, so they see all of
-a job's tables or none. Nothing is deleted: `TableStore.unused_folders` tells a retention job what may go.
-A store has one writer at a time.
+a job's tables or none. A process can release the replaced data that it wrote itself; what earlier ones wrote is never
+deleted, and `TableStore.unused_folders` tells a retention job what of it may go. A store has one writer at a time.
 """
 
 import json
-import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -18,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from spindlecast.errors import ConcurrentUpdateError, SpindlecastError
 from spindlecast.runtime import collect_small, scratch_folder
-from spindlecast.sources.files import Files
+from spindlecast.sources.files import Files, own_name
 
 MAX_PARTITIONS = 100_000
 _PARTITION_COLUMN = "store_partition"
@@ -97,6 +96,13 @@ class TableStore:
             unused += [part for part in parts if part not in live]
         return unused
 
+    def release_own_folders(self) -> None:
+        """Remove the unused folders that this process wrote. No update or older snapshot may be in use meanwhile."""
+        data = f"{self.folder}/data/"
+        for folder in self.unused_folders():
+            write, _, partition = folder.removeprefix(data).partition("/")
+            self.files.remove_if_own(data + write, partition)
+
 
 class Snapshot:
     """The tables of one commit, and its `notes`: small JSON values such as fitted parameters or a feed's position."""
@@ -172,18 +178,12 @@ class Draft(Snapshot):
         for partition in partitions:
             self._folders.get(table.name, {}).pop(str(partition), None)
 
-    def reserve(self, table: Table, schema: StructType) -> str:
-        """Make a fresh folder the whole table, for a caller that writes it in a format of its own."""
-        folder = _fresh_folder(table)
-        self._point(table, schema, {_WHOLE_TABLE: [folder]})
-        return f"{self.store.folder}/{folder}"
-
     def _point(self, table: Table, schema: StructType, folders: dict[str, list[str]]) -> None:
         self._schemas[table.name] = schema.jsonValue()
         self._folders[table.name] = folders
 
     def _write(self, table: Table, rows: DataFrame) -> dict[str, list[str]]:
-        folder = _fresh_folder(table)
+        folder = f"data/{own_name(table.name)}"
         path = f"{self.store.folder}/{folder}"
         if table.partition_by is None:
             rows.write.parquet(path)
@@ -196,7 +196,3 @@ class Draft(Snapshot):
 
 def _commit_name(version: int) -> str:
     return f"{version:012d}.json"
-
-
-def _fresh_folder(table: Table) -> str:
-    return f"data/{table.name}-{uuid.uuid4().hex}"

@@ -3,6 +3,7 @@
 import json
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from spindlecast import cli
@@ -11,7 +12,7 @@ from spindlecast.plans.extract import stored_signals
 from spindlecast.plans.features import FEATURES
 from spindlecast.sources.catalogues import Tag, read_tags
 from spindlecast.sources.database import session_database
-from spindlecast.sources.results import RUNS
+from spindlecast.sources.results import RESULT_TABLES, RUNS
 from spindlecast.sources.store import TableStore
 from spindlecast.sources.tables import read_table
 from spindlecast.sources.telemetry import TelemetryServer
@@ -33,20 +34,38 @@ def run(spark, capsys):
 def test_from_replies_to_a_published_forecast(run, spark, small_data, tmp_path):
     signals, results = tmp_path / "signals", tmp_path / "results"
     run("extract", cli.FAILED, data=small_data, store=signals, run_date="2020-01-01")
-    run("extract", data=small_data, store=signals, run_date="2023-01-01")
+    run("extract", data=small_data, store=signals)
     run("features", data=small_data, signals=signals, store=tmp_path / "features")
     assert not TableStore(spark, tmp_path / "features").read(FEATURES).isEmpty()
-    options = {"data": small_data, "run_key": "tonight", "horizon": 3}
+    options = {"data": small_data, "run_key": "tonight", "horizon": 3, "trees": 5}
     assert run("forecast", signals=signals, model=tmp_path / "model", results=results, **options) == "1"
     assert run("nightly", workspace=tmp_path, run_date="2023-01-01", **options) == "1"
     assert len(json.loads(run("show", results=results, plant=5_000_000_000))["forecast"]) == 3
 
 
+def test_a_site_runs_from_its_own_files_to_the_database(run, spark, small_data, tmp_path):
+    machines, tags = (pq.read_table(f"{small_data}/{name}.parquet").to_pandas() for name in ("machines", "signal_tags"))
+    machines[["machine_id"]].assign(Name="Lathe").to_csv(tmp_path / "machines.csv")
+    tags.sort_values("tag_order")[["tag_name", "tag_id"]].to_csv(tmp_path / "tags.csv", index=False)
+    database = session_database(spark)
+    options = {"machines": tmp_path / "machines.csv", "tags": tmp_path / "tags.csv", "header": "machine_name=Name"}
+    options |= {"data": small_data, "workspace": tmp_path / "site", "trees": 3, "database": database.url}
+
+    assert run("site", run_key="monday", site_id=4, **options) == run("site", run_key="monday", **options) == "1"
+    assert run("site", run_key="tuesday", site_id=5, **options) == "2"
+    assert [database.read(table.name).count() for table in RESULT_TABLES] == [2, 120, 60]
+    assert len(json.loads(run("serve", url=database.url, plant=5, days=7))["forecast"]) == 7
+    assert len(json.loads(run("serve", url=database.url, plant=5))["forecast"]) == 60
+    run("serve", cli.FAILED, url=database.url, plant=5, days=0)
+
+
 def test_upkeep_of_a_result_store(run, spark, odd_data, store, tmp_path):
     results, database = store.folder, session_database(spark)
     run("init", results=results, load_from=odd_data)
     run("recover", results=results)
-    assert run("publish", data=odd_data, results=results) == "10"
+    assert run("publish", data=odd_data, results=results, run_key="delivery") == "10"
+    with pytest.raises(SystemExit):
+        run("publish", data=odd_data, results=results)
     shown = json.loads(run("show", results=results, plant=1, days=2))
     assert [entry["date"] for entry in shown["forecast"]] == ["2023-01-01", "2023-01-02"]
     assert json.loads(run("show", results=results, plant=404)) == {"forecast": []}
@@ -55,7 +74,7 @@ def test_upkeep_of_a_result_store(run, spark, odd_data, store, tmp_path):
     run("purge", results=results, before="2022-12-01")
     run("sync", results=results, store=tmp_path / "sync", url=database.url)
     assert store.read(RUNS).count() == database.read("forecast_runs").count() == 2
-    assert (Path(run("export", results=results, store=tmp_path / "export")) / "plant_id=1").is_dir()
+    assert (Path(run("export", results=results, target=tmp_path / "export")) / "plant_id=1").is_dir()
     assert run("unused", store=results).splitlines() == store.unused_folders() != []
 
 

@@ -33,6 +33,7 @@ STATEMENTS = {
     effectiveness.time_loss_ranking: effectiveness_sql.TIME_LOSS_RANKING,
     effectiveness.oee_drop_alerts: effectiveness_sql.OEE_DROP_ALERTS,
     effectiveness.reporting_gaps: effectiveness_sql.REPORTING_GAPS,
+    effectiveness.wide_table_audit: effectiveness_sql.SUSPECT_MACHINE_DAYS,
     extraction.load_catalogues: extraction_sql.CATALOGUE_ENTRIES,
     extraction.request_plan: extraction_sql.REQUEST_PLAN,
     extraction.fetch_with_retries: extraction_sql.FETCH_OUTCOMES,
@@ -40,6 +41,7 @@ STATEMENTS = {
     extraction.extraction_rejects: extraction_sql.EXTRACTION_REJECTS,
     extraction.extraction_quality_report: extraction_sql.EXTRACTION_QUALITY,
     extraction.extract_signals_job: extraction_sql.EXTRACTED_SIGNALS,
+    extraction.backfill_failed_requests: extraction_sql.BACKFILLED_CELLS,
     extraction.import_legacy_sheets: extraction_sql.LEGACY_LINES,
     feed.latest_readings: feed_sql.LATEST_READINGS,
     feed.pivot_readings: feed_sql.PIVOTED_READINGS,
@@ -77,6 +79,7 @@ STATEMENTS = {
     results.serve_forecast_requests: results_sql.ANSWERED_REQUESTS,
     results.export_forecast_files: results_sql.EXPORTED_FORECAST,
     results.sync_results_to_database: results_sql.DELIVERED_ROWS,
+    results.database_serving_job: results_sql.SERVED_AFTER_PUBLICATION,
     results.run_integrity_audit: results_sql.RUN_INTEGRITY,
     results.forecast_accuracy_by_run: results_sql.ERRORS_BY_RUN,
     results.forecast_accuracy_by_step: results_sql.ERRORS_BY_STEP,
@@ -103,7 +106,8 @@ def outcomes(request, spark):
 def test_result_equals_its_statement(outcomes, query):
     folder, pending = outcomes
     expected = run_sql(folder, STATEMENTS[query])
-    if query is extraction.extract_signals_job and not expected.num_rows:
+    extracts = query in (extraction.extract_signals_job, extraction.backfill_failed_requests)
+    if extracts and not run_sql(folder, extraction_sql.EXTRACTED_SIGNALS).num_rows:
         with pytest.raises(EmptyExtractError):
             pending[query].result()
     else:

@@ -2,16 +2,18 @@
 
 import json
 import math
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import pytest
 from pyspark import TaskContext
 
-from spindlecast.operators.history import as_of_requests
+from spindlecast.errors import SpindlecastError
+from spindlecast.operators.history import as_of_requests, runs_in_force
 from spindlecast.operators.serving import first_days
 from spindlecast.plans import publish, sync
 from spindlecast.queries import results, results_sql
+from spindlecast.sources import files
 from spindlecast.sources.database import Database, session_database
 from spindlecast.sources.exports import export_forecast, read_export
 from spindlecast.sources.results import CURRENT, HISTORY, RUNS, ensure_result_tables, read_result_tables, working_copy
@@ -44,6 +46,7 @@ def test_a_batch_is_published_once_however_the_job_is_stopped(spark, odd_data):
     assert tuples(store.read(RUNS).where("run_id > 9")) == [(10, NOW)]
     assert_same_rows(history.where("run_id < 10"), before.read(HISTORY).where("run_id < 10"))
     assert_same_rows(history.where("run_id = 10").drop("run_id"), current.where("plant_id IN (0, 1)"))
+    assert_same_rows(store.read(publish.DISPLACED), before.read(HISTORY).where("run_id = 10"))
     new_ids, old_ids = (tuples(history.where(runs).select("row_id")) for runs in ("run_id = 10", "run_id < 10"))
     assert new_ids[0] > old_ids[-1]
     reasons = dict(store.read(publish.QUARANTINE).groupBy("reject_reason").count().collect())
@@ -83,18 +86,47 @@ def test_documents_read_back_as_the_stored_forecast(spark, odd_data, odd_rows):
         assert (row.n_entries, row.first_date, row.last_date) == (len(stored), stored[0][0], stored[-1][0])
 
 
-def test_an_export_is_ordered_and_written_once_until_the_forecast_changes(spark, store):
+def test_an_export_is_ordered_and_takes_the_place_of_the_one_before(spark, tmp_path):
     rows = [(1, 7, date(2023, 1, 2), 0.1 + 0.2), (2, 7, date(2023, 1, 1), 0.5), (3, 8, date(2023, 1, 1), 1.0)]
     current = frame(spark, "current_forecast", rows)
-    folder = export_forecast(current, store)
-    assert export_forecast(current, store) == folder
-    files = [file.read_text().splitlines() for file in sorted(Path(store.folder).glob("**/plant_id=7/*.csv"))]
-    assert {lines[0] for lines in files} == {"date,oee"}
-    assert [line for lines in files for line in lines[1:]] == ["2023-01-01,0.5", "2023-01-02,0.30000000000000004"]
+    (tmp_path / "notes.txt").write_text("mine")
+    folder = export_forecast(current, str(tmp_path))
+    written = [file.read_text().splitlines() for file in sorted(tmp_path.glob("**/plant_id=7/*.csv"))]
+    assert {lines[0] for lines in written} == {"date,oee"}
+    assert [line for lines in written for line in lines[1:]] == ["2023-01-01,0.5", "2023-01-02,0.30000000000000004"]
 
-    replacement = export_forecast(current.where("plant_id = 8"), store)
-    assert tuples(read_export(spark, replacement)) == [rows[2][1:]]
-    assert store.unused_folders() == [folder]
+    assert export_forecast(current.where("plant_id = 8"), str(tmp_path)) == folder
+    assert tuples(read_export(spark, folder)) == [rows[2][1:]]
+    assert len(list(tmp_path.glob("**/*.csv"))) == 1 and (tmp_path / "notes.txt").read_text() == "mine"
+
+
+def test_an_export_deletes_neither_an_earlier_runs_files_nor_a_folder_in_its_way(spark, tmp_path, monkeypatch):
+    current = frame(spark, "current_forecast", [(1, 7, date(2023, 1, 1), 0.5)])
+    export_forecast(current, str(tmp_path))
+    monkeypatch.setattr(files, "_OWN_MARK", "a-later-process")
+    assert read_export(spark, export_forecast(current, str(tmp_path))).count() == 1
+    assert len(list(tmp_path.glob("_exports/**/*.csv"))) == 1
+
+    (tmp_path / "other" / "forecast_csv").mkdir(parents=True)
+    with pytest.raises(SpindlecastError, match="not an export"):
+        export_forecast(current, str(tmp_path / "other"))
+
+
+def test_purged_rows_leave_the_disk_only_if_this_process_wrote_them(spark, odd_data, monkeypatch):
+    def rows_on_disk():
+        return spark.read.parquet(*map(str, Path(store.folder).glob("data/forecast_history-*/*/*.parquet"))).count()
+
+    store = working_copy(spark, odd_data)
+    foreign, at_first = Path(store.folder, "data", "notes.txt"), rows_on_disk()
+    foreign.write_text("mine")
+    publish.purge_runs(store, datetime(2022, 11, 1))
+    with monkeypatch.context() as patch:
+        patch.setattr(files, "_OWN_MARK", "a-later-process")
+        store.release_own_folders()
+    assert rows_on_disk() == at_first
+    store.release_own_folders()
+    assert rows_on_disk() == store.read(HISTORY).count() < at_first
+    assert store.unused_folders() == [str(foreign)]
 
 
 def test_a_delivery_survives_a_failed_transaction_and_retried_tasks(spark, odd_data, store, monkeypatch):
@@ -118,7 +150,15 @@ def test_a_delivery_survives_a_failed_transaction_and_retried_tasks(spark, odd_d
     assert sum(unsent.values()) + expected.num_rows == tables[1].count() + tables[2].count()
 
 
-def test_a_run_with_an_absurd_time_costs_the_look_back_nothing(spark):
+def test_a_request_meets_only_the_runs_of_its_day_however_old_the_first_run_is(spark):
+    times = [datetime(1970, 1, 1), *(NOW + timedelta(days=day) for day in range(40))]
+    runs = frame(spark, "forecast_runs", enumerate(times))
+    history = frame(spark, "forecast_history", [(run, run, 7, NOW.date(), 0.5) for run in range(41)])
+    asked = frame(spark, {"plant_id": "bigint", "day": "date"}, [(7, time.date()) for time in times[1:]] * 5)
+    assert asked.join(runs_in_force(asked, runs, history), ["plant_id", "day"]).count() == 2 * 200
+
+
+def test_runs_with_absurd_times_do_not_disturb_the_look_back(spark):
     runs = frame(spark, "forecast_runs", [(1, datetime(1601, 1, 1)), (2, NOW), (3, datetime(9999, 12, 31))])
     history = frame(spark, "forecast_history", [(run, run, 7, NOW.date(), run / 10) for run in (1, 2, 3)])
     requests = frame(spark, "forecast_requests", [(1, 7, NOW.replace(hour=3)), (2, 7, NOW)])
