@@ -23,19 +23,14 @@ class Recipe(NamedTuple):
 def plan_sequences(histogram: np.ndarray) -> list[Recipe]:
     """Recipes that use every piece exactly once. `histogram[n]` pieces have length n, and the last n is the window.
 
-    Least squares gives a repeat count to each combination that fills the window. The counts are rounded, and lowered
-    where a length would run out. What is left is packed greedily, at any depth.
+    Least squares gives a repeat count to each combination that fills the window. The counts are rounded, and what is
+    left is packed greedily, at any depth. Rounding to the nearest suits large counts and rounding down small ones, so
+    the better of the two plans is taken.
     """
     combinations = full_combinations(len(histogram) - 1)
-    left, recipes = histogram.astype(np.int64), []
     repeats = solve_repeats(combinations, histogram)
-    for index in sorted(np.flatnonzero(repeats >= 0.5), key=lambda index: -repeats[index]):
-        lengths = tuple(int(length) for length in combinations[index] if length)
-        possible = min(int(left[length]) // lengths.count(length) for length in lengths)
-        if taken := min(int(repeats[index] + 0.5), possible):
-            recipes.append(Recipe(lengths, taken))
-            np.subtract.at(left, list(lengths), taken)
-    return recipes + pack_greedily(left)
+    plans = (_complete_plan(combinations, rounding(repeats), histogram) for rounding in (np.rint, np.floor))
+    return min(plans, key=lambda plan: sum(recipe.repeats for recipe in plan))
 
 
 def full_combinations(window: int) -> np.ndarray:
@@ -93,6 +88,17 @@ def pack_greedily(histogram: np.ndarray) -> list[Recipe]:
     return [Recipe(lengths, repeats) for _, lengths, repeats in groups if lengths]
 
 
+def _complete_plan(combinations: np.ndarray, repeats: np.ndarray, histogram: np.ndarray) -> list[Recipe]:
+    """Take each combination as often as it should be and its lengths last, then pack the rest."""
+    left, recipes = histogram.astype(np.int64), []
+    for index in sorted(np.flatnonzero(repeats), key=lambda index: -repeats[index]):
+        lengths = tuple(int(length) for length in combinations[index] if length)
+        if taken := int(min(repeats[index], *(left[length] // lengths.count(length) for length in lengths))):
+            recipes.append(Recipe(lengths, taken))
+            np.subtract.at(left, list(lengths), taken)
+    return recipes + pack_greedily(left)
+
+
 def _settle(
     active: np.ndarray, weights: np.ndarray, inverse: np.ndarray, combinations: np.ndarray, target: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:

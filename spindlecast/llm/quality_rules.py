@@ -38,10 +38,14 @@ class Rule(NamedTuple):
 
 RULES = (
     Rule("symbols", "n_symbols <= 0.02 * n_words", "n_symbols > 0.1 * n_words"),
-    Rule("letters", "n_non_letters <= 0.1 * word_chars", "n_non_letters > 0.25 * word_chars"),
+    Rule(
+        "letters",
+        "n_non_letters <= 0.1 * word_chars",
+        "n_non_letters > 0.25 * word_chars OR n_letterless_words > 0.2 * n_words",
+    ),
     Rule("capitals", "n_capitals <= 0.1 * word_chars", "n_capitals > 0.4 * word_chars"),
     Rule("shouting", "n_shouts = 0", "n_shouts > 0.1 * n_words"),
-    Rule("word_length", "word_chars BETWEEN 4 * n_words AND 8 * n_words", "word_chars NOT BETWEEN 3 * n_words AND 12 * n_words"),
+    Rule("word_length", "word_chars / n_words BETWEEN 4 AND 8", "word_chars / n_words NOT BETWEEN 3 AND 12"),
     Rule("variety", "n_distinct_words >= pow(n_words, 0.9)", "n_distinct_words < pow(n_words, 0.7)"),
     Rule("stutter", "n_stutters <= 0.03 * n_words", "n_stutters > 0.2 * n_words"),
     Rule("repeated_passages", "n_repeat_words <= 0.05 * n_words", "n_repeat_words > 0.3 * n_words"),
