@@ -1,7 +1,7 @@
 """Finding benchmark text in a corpus, even where some of its words were replaced, by spaced seeds.
 
-A document overlaps a test item where, in `window` aligned words, all but `substitutions` are equal. A seed is the hash of
-the words under the ones of a mask; words under its zeros are ignored. The masks are lossless (Kucherov, Noé and
+A document overlaps a test item where, in `window` aligned words, all but `substitutions` are equal. A seed is the hash
+of the words under the ones of a mask; words under its zeros are ignored. The masks are lossless (Kucherov, Noé and
 Roytberg, 2005): wherever the substitutions fall, some mask fits between them. Seeds of both sides are joined, and the
 words around each hit are compared.
 
@@ -31,8 +31,8 @@ _SEED_SCHEMA = "id long, seed long, position long, n_words long, around array<lo
 class OverlapRule:
     """What counts as an overlap. By default: 13 equal words out of 16, which includes every shared 13-gram.
 
-    Places beyond the end of a text count as substitutions. An item too short for that must occur whole, and one of under
-    `min_item_words` words is too commonplace to count.
+    Places beyond the end of a text count as substitutions. An item too short for that must occur whole, and one of
+    under `min_item_words` words is too commonplace to count.
     """
 
     window: int = 16
@@ -66,8 +66,8 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = DEF
     """A row per document, item and alignment: `doc_id`, `item_id`, `start`, `end`, `item_start` and `equal_words`.
 
     Words are runs of letters and digits in lower case. `start` and `end` bound the document's words that match, and
-    `equal_words` is the most found in one window. Null and empty texts overlap nothing, a null id is an id like any other,
-    and repeated rows add no rows. Other columns are ignored. If either table is empty, so is the result.
+    `equal_words` is the most found in one window. Null and empty texts overlap nothing, a null id is an id like any
+    other, and repeated rows add no rows. Other columns are ignored. If either table is empty, so is the result.
     """
     with temporary_stages(docs.sparkSession) as scratch:
         tests = _seeds(benchmark, "item_id", rule).where(F.col("n_words") >= rule.min_item_words)
@@ -76,17 +76,21 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = DEF
         overlaps = _verify(hits, rule).groupBy("doc_id", "item_id", "shift").agg(
             F.min("start").alias("start"), F.max("end").alias("end"), F.max("equal_words").alias("equal_words")
         )
-        return stage(overlaps.selectExpr("doc_id", "item_id", "start", "end", "start - shift AS item_start", "equal_words"))
+        return stage(
+            overlaps.selectExpr("doc_id", "item_id", "start", "end", "start - shift AS item_start", "equal_words")
+        )
 
 
 def flag_contaminated(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = DEFAULT_RULE) -> DataFrame:
-    """Per row of `docs`: `doc_id`, `contaminated`, `n_items`, `first_item_id` and `overlap_words` (the longest overlap)."""
+    """Per row: `doc_id`, `contaminated`, `n_items`, `first_item_id` and `overlap_words` (the longest overlap)."""
     found = find_overlaps(docs, benchmark, rule).groupBy("doc_id").agg(
         F.count_distinct("item_id").alias("n_items"),
         F.min("item_id").alias("first_item_id"),
         F.max(F.col("end") - F.col("start")).alias("overlap_words"),
     )
-    joined = docs.select("doc_id").alias("doc").join(found.alias("found"), F.expr("doc.doc_id <=> found.doc_id"), "left")
+    joined = docs.select("doc_id").alias("doc").join(
+        found.alias("found"), F.expr("doc.doc_id <=> found.doc_id"), "left"
+    )
     return joined.selectExpr(
         "doc.doc_id",
         "overlap_words IS NOT NULL AS contaminated",
@@ -142,8 +146,9 @@ def _bitmap(tests: DataFrame) -> Broadcast:
 
 
 def _verify(hits: DataFrame, rule: OverlapRule) -> DataFrame:
-    """A row per window around a hit that has enough equal words. Bit k of `equal` stands for the k-th word around it."""
-    equal = "aggregate(reverse(zip_with(around, item_around, (a, b) -> if(a = b, 1, 0))), 0L, (bits, bit) -> 2 * bits + bit)"
+    """A row per window around a hit that has enough equal words. Bit k of `equal` is the k-th word around it."""
+    agree = "zip_with(around, item_around, (a, b) -> if(a = b, 1, 0))"
+    equal = f"aggregate(reverse({agree}), 0L, (bits, bit) -> 2 * bits + bit)"
     windows = ", ".join(f"equal & {((1 << rule.window) - 1) << at}L" for at in range(rule.lead + 1))
     return (
         hits.selectExpr("doc_id", "item_id", "position", "item_position", "item_words", f"{equal} AS equal")

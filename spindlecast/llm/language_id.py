@@ -1,13 +1,14 @@
 """Language identification by kernel ridge regression on a string kernel (Ionescu, Popescu and Cahill, 2014).
 
 The blended-spectrum presence kernel of two texts is the number of distinct character n-grams, of any length up to a
-limit, that both contain, divided by the geometric mean of their own numbers. Each language is regressed against the rest
-on the kernel values to a few landmark texts (Nyström's method):
+limit, that both contain, divided by the geometric mean of their own numbers. Each language is regressed against the
+rest on the kernel values to a few landmark texts (Nyström's method):
 
     α = (KᵀK + λ · K_landmarks)⁻¹ KᵀY
 
 Tasks compute their rows of K and return only the two small products. Since the kernel is an inner product of presence
-vectors, the landmarks and α multiply out to one matrix, and a batch is scored by a single sparse matrix product with it.
+vectors, the landmarks and α multiply out to one matrix, and a batch is scored by a single sparse matrix product with
+it.
 """
 
 import sys
@@ -27,7 +28,7 @@ from spindlecast.runtime import collect_small
 UNDETERMINED = "und"
 MAX_LANGUAGES = 256
 
-# N-grams are hashed to 22 bits, which bounds the model and leaves 10 bits of a sort key for a text's place in its batch.
+# N-grams are hashed to 22 bits, which bounds the model and leaves 10 bits of a sort key for the text's row.
 _GRAM_BITS = 22
 _BATCH = {"most_bytes": 256 * 1024, "most_rows": 1 << (32 - _GRAM_BITS)}
 _MULTIPLIER = np.uint32(0x9E3779B1)
@@ -73,7 +74,9 @@ def fit_language_model(labelled: DataFrame, settings: KernelSettings | None = No
         best_first = Window.partitionBy("label").orderBy(F.abs(F.log(F.col("chars") / _LANDMARK_CHARS)), "draw")
         ranked = sample.withColumn("rank", F.row_number().over(best_first))
         chosen = ranked.where(F.col("rank") <= max(settings.landmarks // len(sizes), 1)).toArrow()
-        grams, offsets = from_binary(chosen.sort_by([("label", "ascending"), ("rank", "ascending")])["grams"], np.uint32)
+        grams, offsets = from_binary(
+            chosen.sort_by([("label", "ascending"), ("rank", "ascending")])["grams"], np.uint32
+        )
         landmarks = _Landmarks(grams, offsets)
         gram, moments = _normal_equations(sample, landmarks, len(sizes))
     alpha = np.linalg.lstsq(gram + settings.ridge * landmarks.kernel(grams, offsets), moments, rcond=1e-12)[0]
@@ -162,7 +165,9 @@ def _sample(usable: DataFrame, sizes: dict[str, int], settings: KernelSettings)
     """The n-grams of each language's quota of texts. A hash threshold leaves about twice as many to be ranked."""
     quota, longest_gram = max(settings.training_rows // len(sizes), 1), settings.longest_gram
     label = (F.array_position(F.lit(list(sizes)), F.col("lang")) - 1).cast("int")
-    drawn = usable.select("text", label.alias("label"), (F.shiftrightunsigned(F.xxhash64("text"), 11) / 2.0**53).alias("draw"))
+    drawn = usable.select(
+        "text", label.alias("label"), (F.shiftrightunsigned(F.xxhash64("text"), 11) / 2.0**53).alias("draw")
+    )
     likely = drawn.where(F.col("draw") < F.lit([(2 * quota + 30) / size for size in sizes.values()])[F.col("label")])
     ranked = likely.distinct().withColumn("rank", F.row_number().over(Window.partitionBy("label").orderBy("draw")))
 
@@ -186,7 +191,8 @@ def _normal_equations(sample: DataFrame, landmarks: _Landmarks, n_languages: int
         cells = np.flatnonzero(total)
         yield pa.record_batch({"cell": cells, "value": total.ravel()[cells]})
 
-    sums = sample.mapInArrow(multiply, "cell long, value double").groupBy("cell").agg(F.sum("value").alias("value")).toArrow()
+    products = sample.mapInArrow(multiply, "cell long, value double")
+    sums = products.groupBy("cell").agg(F.sum("value").alias("value")).toArrow()
     total = np.zeros((count, count + n_languages))
     total.flat[sums["cell"].to_numpy()] = sums["value"].to_numpy()
     return total[:, :count], total[:, count:]

@@ -34,8 +34,9 @@ def default_tokenizer_file() -> str:
 def cut_into_pieces(docs: DataFrame, tokenizer_file: str, window: int = WINDOW, end_id: int = 0) -> DataFrame:
     """Tokenise each text, append `end_id`, and cut after every `window` ids.
 
-    Returns `doc_id`, `start`, `length`, `doc_tokens` and `ids` (little-endian unsigned 32-bit integers). A null or empty
-    text is the end id alone. Repeated rows and rows without an id each give their own pieces; other columns are ignored.
+    Returns `doc_id`, `start`, `length`, `doc_tokens` and `ids` (little-endian unsigned 32-bit integers). A null or
+    empty text is the end id alone. Repeated rows and rows without an id each give their own pieces; other columns are
+    ignored.
     """
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
 
@@ -61,8 +62,8 @@ def cut_into_pieces(docs: DataFrame, tokenizer_file: str, window: int = WINDOW,
 def pack_pieces(pieces: DataFrame, window: int = WINDOW) -> DataFrame:
     """`pieces` (`doc_id`, `start`, `length` and anything else) with the `sequence_id` and `offset` of each.
 
-    Sequences are numbered from 0 and filled without gaps. Pieces of equal length are dealt out in the order of a hash of
-    id and start. Existing columns of the two new names are replaced, and no rows give no rows.
+    Sequences are numbered from 0 and filled without gaps. Pieces of equal length are dealt out in the order of a hash
+    of id and start. Existing columns of the two new names are replaced, and no rows give no rows.
     """
     pieces = stage(pieces.drop("sequence_id", "offset"))
     histogram = np.zeros(window + 1, np.int64)
@@ -80,7 +81,7 @@ def pack_pieces(pieces: DataFrame, window: int = WINDOW) -> DataFrame:
 
 
 def assemble_sequences(packed: DataFrame, window: int = WINDOW, pad_id: int = 0) -> DataFrame:
-    """`sequence_id`, `n_tokens`, `offsets` (of its pieces) and `ids`, padded to the window unless a power of two long."""
+    """`sequence_id`, `n_tokens`, piece `offsets` and `ids`, padded to the window unless a power of two long."""
     sequences = packed.groupBy("sequence_id").agg(
         F.sum("length").alias("n_tokens"), F.sort_array(F.collect_list(F.struct("offset", "ids"))).alias("pieces")
     )
@@ -91,7 +92,7 @@ def assemble_sequences(packed: DataFrame, window: int = WINDOW, pad_id: int = 0)
 
 
 def _slots(spark: SparkSession, recipes: list[Recipe]) -> DataFrame:
-    """A row per position in each recipe. Its size is bounded by the window: each length starts at most three recipes."""
+    """A row per position in each recipe. The window bounds both the number of recipes and their length."""
     rows, dealt, sequence = [], Counter(), 0
     for lengths, repeats in recipes:
         offset = 0

@@ -7,18 +7,26 @@ from typing import NamedTuple
 
 # Elements that start a new block, that have no end tag, and that an element of the same group closes without one.
 _BLOCK_TAGS = frozenset(
-    """address article aside blockquote br caption center dd details dialog div dl dt fieldset figcaption figure footer form
-    h1 h2 h3 h4 h5 h6 header hgroup hr li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul""".split()
+    """
+    address article aside blockquote br caption center dd details dialog div dl dt fieldset figcaption figure footer
+    form h1 h2 h3 h4 h5 h6 header hgroup hr li main menu nav ol p pre section summary table tbody td tfoot th thead
+    tr ul
+    """.split()
 )
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
-_SIBLING_TAGS = {"li": ("li",), "dd": ("dd", "dt"), "dt": ("dd", "dt"), "td": ("td", "th"), "th": ("td", "th"), "tr": ("td", "th", "tr")}
+_SIBLING_TAGS = {tag: group for group in (("li",), ("dd", "dt"), ("td", "th")) for tag in group}
+_SIBLING_TAGS["tr"] = ("td", "th", "tr")
 # Elements, and words in classes, ids and roles, by which authors mark what surrounds the content.
 _CHROME_TAGS = frozenset("aside audio button dialog footer form menu nav object select svg video".split())
 _CHROME_WORDS = frozenset(
-    """ad ads advert advertisement banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie
-    cookies footer menu modal nav navbar navigation newsletter notice pagination popup promo related share sidebar social
-    sponsor sponsored subscribe widget""".split()
+    """
+    ad ads advert advertisement advertising adverts aside banner breadcrumb breadcrumbs comment comments complementary
+    consent contentinfo cookie cookies copyright foot footer masthead menu modal nav navbar navigation newsletter
+    notice pagination popup promo related replies reply share side sidebar social sponsor sponsored subscribe topbar
+    widget
+    """.split()
 )
+_ARTICLE_WORDS = frozenset(("article", "entry", "post", "story"))
 # Deeper elements still separate blocks, but are not nodes of their own.
 _MAX_DEPTH = 64
 
@@ -79,9 +87,9 @@ def parse_page(markup: str) -> Element:
         else:
             in_link |= tag == "a" and "href" in attributes.lower()
             element = _element(tag, attributes, path[-1].zone)
-            if tag in _BLOCK_TAGS or element.zone != path[-1].zone and tag not in _VOID_TAGS:
+            if tag in _BLOCK_TAGS or (element.zone != path[-1].zone and tag not in _VOID_TAGS):
                 end_block()
-                while path[-1].tag == "p" and tag in _BLOCK_TAGS and tag != "br" or path[-1].tag in _SIBLING_TAGS.get(tag, ()):
+                while _is_closed_by(path[-1].tag, tag):
                     path.pop()
                 if tag not in _VOID_TAGS and not attributes.endswith("/") and len(path) < _MAX_DEPTH:
                     path[-1].children.append(element)
@@ -90,20 +98,27 @@ def parse_page(markup: str) -> Element:
     return path[0]
 
 
+def _is_closed_by(open_tag: str, tag: str) -> bool:
+    return tag in _BLOCK_TAGS and tag != "br" if open_tag == "p" else open_tag in _SIBLING_TAGS.get(tag, ())
+
+
 def _element(tag: str, attributes: str, outer_zone: str) -> Element:
-    words, hidden = [], False
+    words, role, hidden = [], None, False
     if attributes and tag != "a":
         values = {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes.lower())}
         names = " ".join(values.get(name, "") for name in ("class", "id", "role"))
         words = re.findall("[a-z]+", _STATE_CLASS.sub("", names))
+        role = values.get("role")
         hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
     if hidden:
         zone = "chrome"
-    elif tag == "main":
+    elif tag == "main" or role == "main":
         zone = "main"
     elif tag == "article" and outer_zone != "chrome" and "comment" not in words:
         zone = "article"
-    elif tag in _CHROME_TAGS or not _CHROME_WORDS.isdisjoint(words) or outer_zone == "page" and "header" in (tag, *words[:2]):
+    elif tag in _CHROME_TAGS or not _CHROME_WORDS.isdisjoint(words):
+        zone = "chrome"
+    elif outer_zone == "page" and "header" in (tag, *words) and _ARTICLE_WORDS.isdisjoint(words):
         zone = "chrome"
     else:
         zone = outer_zone

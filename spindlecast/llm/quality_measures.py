@@ -33,9 +33,9 @@ _SENTENCE_END = r"[.!?…。:\"”»)]\s*$"
 def measure_texts(docs: DataFrame) -> DataFrame:
     """`doc_id` and the counts that quality rules look at, all of type long and all zero for a null or empty text.
 
-    `n_lines`, `n_dup_lines` (equal to an earlier line) and `n_ended_lines` (closed by punctuation) count only lines with
-    a word. `n_stutters` are words equal to the next one, and `n_repeat_words` lie in an eight-word window that occurs
-    twice or more in the text. `n_stop_words` and `n_insults` count distinct words of their lists.
+    `n_lines`, `n_dup_lines` (equal to an earlier line) and `n_ended_lines` (closed by punctuation) count only lines
+    with a word. `n_stutters` are words equal to the next one, and `n_repeat_words` lie in an eight-word window that
+    occurs twice or more in the text. `n_stop_words` and `n_insults` count distinct words of their lists.
     """
     # An array gets its own projection before a lambda refers to it, so that it is built once and not once per element.
     split = docs.selectExpr("doc_id", "coalesce(text, '') AS text").selectExpr(

@@ -136,7 +136,9 @@ def _improve(model: LabelModel, patterns: Mapping[tuple[int, ...], int]) -> Labe
     good_votes, bad_votes = ([dict.fromkeys(weights, 0.0) for weights in evidence] for _ in range(2))
     good_total = 0.0
     for votes, count in patterns.items():
-        good = count / (1 + math.exp(-prior - sum(weights[vote] for weights, vote in zip(evidence, votes, strict=True))))
+        good = count / (
+            1 + math.exp(-prior - sum(weights[vote] for weights, vote in zip(evidence, votes, strict=True)))
+        )
         good_total += good
         for index, vote in enumerate(votes):
             good_votes[index][vote] += good

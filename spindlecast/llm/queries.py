@@ -23,7 +23,9 @@ def quality_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Which documents are worth training on, how probable that is, and which rules object."""
     judged = judge_quality(read_corpus_table(spark, sf_dir, "documents"))
     measures = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-    return judged.select("doc_id", *measures, "base_failed", "kept", "quality", F.array_join("objections", ",").alias("objections"))
+    return judged.select(
+        "doc_id", *measures, "base_failed", "kept", "quality", F.array_join("objections", ",").alias("objections")
+    )
 
 
 def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -59,7 +61,9 @@ def main_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def benchmark_overlaps(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Which documents contain text of a benchmark item, word for word or with a few words replaced."""
-    return flag_contaminated(read_corpus_table(spark, sf_dir, "documents"), read_corpus_table(spark, sf_dir, "benchmark"))
+    return flag_contaminated(
+        read_corpus_table(spark, sf_dir, "documents"), read_corpus_table(spark, sf_dir, "benchmark")
+    )
 
 
 def language_predictions(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -81,7 +85,7 @@ def near_duplicate_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """How many of each document's words lie in repeated passages of 50 words or more, and its text without later copies."""
+    """Each document's words in repeated passages of 50 words or more, and its text without the later copies."""
     counts = (
         f"aggregate({name}, 0L, (total, span) -> total + span.end - span.start) AS {name}_words"
         for name in ("repeated", "removed")

@@ -16,7 +16,10 @@ def with_gapless_rank(frame: DataFrame, group: str, identity: Sequence[str], nam
     width = (1 << 62) // max(math.isqrt(frame.count()), 1)
     draw = F.shiftrightunsigned(F.xxhash64(*identity), 2)
     rows = frame.select(
-        F.struct("*").alias("row"), F.col(group).alias("group"), F.struct(*identity).alias("identity"), draw.alias("draw")
+        F.struct("*").alias("row"),
+        F.col(group).alias("group"),
+        F.struct(*identity).alias("identity"),
+        draw.alias("draw"),
     ).withColumn("part", F.expr(f"draw DIV {width}"))
     so_far = F.sum("count").over(Window.partitionBy("group").orderBy("part"))
     shifts = rows.groupBy("group", "part").count().select("group", "part", (so_far - F.col("count")).alias("shift"))

@@ -41,7 +41,9 @@ def even_tree(shards: int, shards_per_rack: int = 2, racks_per_region: int = 2)
 
 def locate(key: Column, tree: Sequence[Shard]) -> Column:
     """The `region`, `rack` and `shard` of a key, as a struct. A null key has a place like any other."""
-    if not tree or len({leaf.shard for leaf in tree}) < len(tree) or not all(0 < leaf.weight < math.inf for leaf in tree):
+    if not tree or len({leaf.shard for leaf in tree}) < len(tree) or not all(
+        0 < leaf.weight < math.inf for leaf in tree
+    ):
         raise ValueError("a tree needs at least one shard, distinct shard numbers and positive weights")
     paths, node = [()], F.lit(0)
     for depth in (1, 2, 3):

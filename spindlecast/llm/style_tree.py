@@ -1,15 +1,15 @@
 """Main-text extraction with a site style tree (Yi, Liu and Li, "Eliminating noisy information in Web pages", 2003).
 
-The block trees of all pages of a host are merged into one, kept as a table with a row per node. What varies from page to
-page is important, and what is the same everywhere is template:
+The block trees of all pages of a host are merged into one, kept as a table with a row per node. What varies from page
+to page is important, and what is the same everywhere is template:
 
-- a content node (the text directly in an element) has importance 1 − H, where H is the entropy of its blocks' spread over
-  the pages, times a prior from the markup, which is all there is to go by on a site of one or two pages;
-- a presentation node (an element) has the entropy of its styles, the sequences of children that it has on the pages. Its
-  composite importance is (1 − γˡ) times that plus γˡ times its children's, by share of text, for l styles.
+- a content node (the text directly in an element) has importance 1 − H, where H is the entropy of its blocks' spread
+  over the pages, times a prior from the markup, which is all there is to go by on a site of one or two pages;
+- a presentation node (an element) has the entropy of its styles, the sequences of children that it has on the pages.
+  Its composite importance is (1 − γˡ) times that plus γˡ times its children's, by share of text, for l styles.
 
-Branches of low composite importance are removed from every page. All statistics are partial aggregates by node, so a host
-may have any share of the pages.
+Branches of low composite importance are removed from every page. All statistics are partial aggregates by node, so a
+host may have any share of the pages.
 """
 
 from collections import Counter
@@ -32,7 +32,7 @@ ATTENUATION = 0.9
 
 # The prior of text that is marked as surroundings, or that lies outside the page's article or main element.
 _OUTSIDE_PRIOR = 0.1
-# A node is measured against at least this share of its site's pages, so that a few copies of an article are no template.
+# A node is measured against at least this share of its site's pages, so a few copies of an article are no template.
 _TEMPLATE_SHARE = 0.1
 # A branch that holds this share of a page's important text stays, however much template it also holds.
 _PROTECTED_SHARE = 0.2
@@ -43,7 +43,7 @@ _HOST = r"^(?:[a-z][a-z0-9+.-]*:)?(?://)?(?:[^/?#@]*@)?([^/?#:]*)"
 
 @dataclass
 class _Page:
-    """A page's place in its site's tree: each node's path from the root, each element's style, and the blocks in order."""
+    """A page in its site's tree: each node's path from the root, each element's style, and the blocks in order."""
 
     paths: dict[int, tuple[int, ...]] = field(default_factory=dict)
     styles: dict[int, int] = field(default_factory=dict)
@@ -61,7 +61,9 @@ class _Page:
     def priors(self) -> list[float]:
         zones = {block.zone for _, block in self.blocks}
         main = next((zone for zone in ("article", "main") if zone in zones), "page")
-        return [_OUTSIDE_PRIOR if block.zone != main else 1 - block.link_share * (main != "article") for _, block in self.blocks]
+        links_count = main != "article"
+        blocks = (block for _, block in self.blocks)
+        return [1 - block.link_share * links_count if block.zone == main else _OUTSIDE_PRIOR for block in blocks]
 
     def _add(self, element: Element, path: tuple[int, ...]) -> None:
         self.paths[path[-1]], children, seen = path, [], {}
@@ -108,9 +110,12 @@ def extract_main_text(pages: DataFrame, threshold: float = THRESHOLD, trust_mark
                 }
             )
 
-    blocks = pages.mapInArrow(split, "page_id long, url string, layout long, blocks array<struct<node long, text string>>")
+    blocks = pages.mapInArrow(
+        split, "page_id long, url string, layout long, blocks array<struct<node long, text string>>"
+    )
     text = "array_join(filter(blocks, block -> NOT array_contains(nvl(noise, array()), block.node)).text, '\\n')"
-    cleaned = lookup_join(blocks, noise, ["layout"], ["page_id", "url"], "left").selectExpr("page_id", "url", f"{text} AS text")
+    cleaned = lookup_join(blocks, noise, ["layout"], ["page_id", "url"], "left")
+    cleaned = cleaned.selectExpr("page_id", "url", f"{text} AS text")
     return cleaned.withColumn("n_chars", F.length("text").cast("long"))
 
 
@@ -167,22 +172,27 @@ def _node_importance(observed: DataFrame, scratch: Stage) -> DataFrame:
         F.expr("try_divide(sum(credit), sum(chars)) AS prior"),
         F.expr("sum(if(chars > 0, chars, pages) * ln(pages)) / sum(if(chars > 0, chars, pages)) AS log_copies"),
     )
-    nodes = scratch(observed.where("kind = 'node'").groupBy("node", "path").agg(F.sum("pages").alias("pages")).join(spread, "node"))
+    nodes = scratch(
+        observed.where("kind = 'node'").groupBy("node", "path").agg(F.sum("pages").alias("pages")).join(spread, "node")
+    )
     sites = nodes.where("size(path) = 1").selectExpr("node AS site", "pages AS site_pages")
     # Entropies are to the base of one more than the pages seen, which leaves room for doubt when those are few.
     base = f"ln(greatest(pages, {_TEMPLATE_SHARE} * site_pages) + 1)"
     passed = f"if(is_content, 0, pow({ATTENUATION}, variants))"
     own = f"if(is_content, prior * (1 - log_copies / {base}), (1 - {passed}) * (ln(pages) - log_copies) / {base})"
-    return scratch(nodes.selectExpr("*", "path[0] AS site").join(sites, "site").selectExpr("*", f"{passed} AS passed", f"{own} AS own"))
+    sited = nodes.selectExpr("*", "path[0] AS site").join(sites, "site")
+    return scratch(sited.selectExpr("*", f"{passed} AS passed", f"{own} AS own"))
 
 
 def _noisy_content(tree: DataFrame, threshold: float, scratch: Stage) -> DataFrame:
     """The content nodes that lie in a branch of low composite importance.
 
-    The recursion is unrolled: a node adds its `own` to each ancestor, by its share of that ancestor's text and damped by
-    what the nodes between them pass on. The work therefore does not depend on the depth of the tree.
+    The recursion is unrolled: a node adds its `own` to each ancestor, by its share of that ancestor's text and damped
+    by what the nodes between them pass on. The work therefore does not depend on the depth of the tree.
     """
-    links = tree.selectExpr("node AS below", "chars AS below_chars", "own AS below_own", "posexplode(path) AS (depth, node)")
+    links = tree.selectExpr(
+        "node AS below", "chars AS below_chars", "own AS below_own", "posexplode(path) AS (depth, node)"
+    )
     texts = links.groupBy("node").agg(
         F.sum("below_chars").alias("text"), F.expr(f"sum(if(below_own >= {threshold}, below_chars, 0)) AS important")
     )

@@ -58,7 +58,8 @@ class BatchEncoder:
         """Segments that start with a blank and end without one cannot affect each other, so they are encoded as one."""
         data, offsets = from_binary(segments, np.uint8)
         sizes = np.diff(offsets)
-        joins = _is_blank(data[offsets[:-1]]) & _follows_non_space(data, offsets[1:]) & (sizes <= _LONGEST_JOINED_SEGMENT)
+        joins = _is_blank(data[offsets[:-1]]) & _follows_non_space(data, offsets[1:])
+        joins &= sizes <= _LONGEST_JOINED_SEGMENT
         joined = data[ranges(offsets[:-1][joins], sizes[joins])].tobytes().decode()
         ids = self._encoding.encode_to_numpy(joined, allowed_special="all") if joined else np.zeros(0, np.uint32)
         id_offsets = np.searchsorted(offsets_of(self._token_bytes[ids]), offsets_of(sizes[joins]))
@@ -85,7 +86,9 @@ def _is_plain_byte_level(spec: dict) -> bool:
     extras = [splitter["add_prefix_space"], not splitter.get("use_regex", True)]
     extras += [model.get(option) for option in ("dropout", "continuing_subword_prefix", "end_of_word_suffix")]
     for added in spec["added_tokens"]:
-        extras += [added["single_word"], added["lstrip"], added["rstrip"], added["content"].split() != [added["content"]]]
+        extras += [
+            added["single_word"], added["lstrip"], added["rstrip"], added["content"].split() != [added["content"]]
+        ]
     merged = [model["vocab"]["".join(merge).replace(" ", "")] for merge in model["merges"]]
     return not any(extras) and merged == list(range(256, 256 + len(merged)))
 

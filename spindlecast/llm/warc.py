@@ -1,8 +1,8 @@
 """Web archives as a chunked record table: a row per record identifier and chunk number (see `warc_format.Chunk`).
 
 Payloads stream between files and rows a chunk at a time, so no task holds a whole record, however large, and a payload
-may exceed the 2 GB that one Spark value can. Tasks reach the files through Arrow's file systems, so a location is a path
-that all executors share or a URI such as `hdfs://…` or `s3://…`.
+may exceed the 2 GB that one Spark value can. Tasks reach the files through Arrow's file systems, so a location is a
+path that all executors share or a URI such as `hdfs://…` or `s3://…`.
 """
 
 import gzip
@@ -36,6 +36,7 @@ _CHUNK_TYPES = {
     "digest": (pa.string(), "string"),
     "last": (pa.bool_(), "boolean"),
 }
+_CHUNK_KEY = ["record_id", "chunk_number"]
 _WRITTEN_COLUMNS = Chunk._fields[:-2]
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
@@ -67,8 +68,9 @@ def read_archives(archives: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFr
 def write_archives(chunks: DataFrame, folder: str, file_bytes: int = FILE_BYTES, in_order: bool = False) -> DataFrame:
     """Write a chunk table to `.warc.gz` files in a new folder, and return each one's `path` and number of `records`.
 
-    Chunks are first brought together by record, unless `in_order` says that each partition already holds whole records.
-    A file gets its name only when it is complete, so a task that is run again replaces its own files.
+    Chunks are first brought together by record, and repeated ones dropped, unless `in_order` says that each partition
+    already holds whole records. A file gets its name only when it is complete, so a task that is run again replaces its
+    own files.
     """
     if Files(chunks.sparkSession, folder).exists(folder):
         raise FileExistsError(folder)
@@ -92,7 +94,7 @@ def write_archives(chunks: DataFrame, folder: str, file_bytes: int = FILE_BYTES,
 
     chunks = chunks.select(*_WRITTEN_COLUMNS)
     if not in_order:
-        chunks = chunks.repartition("record_id").sortWithinPartitions("record_id", "chunk_number")
+        chunks = chunks.repartition("record_id").dropDuplicates(_CHUNK_KEY).sortWithinPartitions(*_CHUNK_KEY)
     return stage(chunks.mapInArrow(write, "path string, records long"))
 
 
@@ -100,12 +102,15 @@ def archive_pages(pages: DataFrame, folder: str, revisit_bytes: int = 0, chunk_b
     """Write a record per row of (`page_id`, `url`, `html`), dated now, and return the files as `write_archives` does.
 
     Of pages with the same payload of at least `revisit_bytes`, the least `page_id` is a response and the others revisit
-    it. A null `html` is an empty payload, a null `url` is `about:blank`, and a null id sorts last. Rows equal in all three
-    columns are the same record, written once for each. Other columns are ignored, and no rows give no files.
+    it. A null `html` is an empty payload, a missing `url` is `about:blank`, and a null id sorts last. Rows equal in all
+    three columns are the same record, written once for each. Other columns are ignored, and no rows give no files.
     """
     payload = F.coalesce("html", F.lit("")).cast("binary")
-    records = pages.select("page_id", F.coalesce("url", F.lit("about:blank")).alias("url"), payload.alias("payload"))
-    records = records.select("*", F.sha2("payload", 256).alias("content"), F.length("payload").cast("long").alias("size"))
+    url = F.coalesce(F.nullif("url", F.lit("")), F.lit("about:blank"))
+    records = pages.select("page_id", url.alias("url"), payload.alias("payload"))
+    records = records.select(
+        "*", F.sha2("payload", 256).alias("content"), F.length("payload").cast("long").alias("size")
+    )
     records = records.withColumn("record_id", _name_based_urn(F.to_json(F.struct("page_id", "url", "content"))))
     candidates = stage(records.where(F.col("size") >= revisit_bytes).select("content", "page_id", "record_id", "url"))
     least = F.min(F.struct(F.isnull("page_id").alias("unnamed"), "page_id", "record_id", "url")).alias("original")
@@ -164,13 +169,17 @@ def _page_chunks(records: DataFrame, chunk_bytes: int) -> DataFrame:
         "Content-Type": F.lit("application/http; msgtype=response"),
     }
     stored = records.withColumn("payload_bytes", F.when(is_revisit, 0).otherwise(F.col("size")))
-    numbered = stored.selectExpr("*", f"explode(sequence(0L, greatest(payload_bytes - 1, 0) DIV {chunk_bytes})) AS chunk_number")
+    numbered = stored.selectExpr(
+        "*", f"explode(sequence(0L, greatest(payload_bytes - 1, 0) DIV {chunk_bytes})) AS chunk_number"
+    )
     is_first = F.col("chunk_number") == 0
     return numbered.withColumns(
         {
             "headers": F.when(is_first, F.map_from_arrays(F.lit(list(headers)), F.array(*headers.values()))),
             "http_head": F.when(is_first, F.format_string(_HTTP_HEAD, "size").cast("binary")),
-            "data": F.expr(f"substring(payload, int(chunk_number) * {chunk_bytes} + 1, int(least(payload_bytes, {chunk_bytes})))"),
+            "data": F.expr(
+                f"substring(payload, int(chunk_number) * {chunk_bytes} + 1, int(least(payload_bytes, {chunk_bytes})))"
+            ),
         }
     )
 

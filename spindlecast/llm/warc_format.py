@@ -2,6 +2,7 @@
 
 import base64
 import hashlib
+import re
 import zlib
 from collections.abc import Iterator
 from itertools import count
@@ -19,7 +20,7 @@ class MalformedArchiveError(SpindlecastError):
 
 
 class Chunk(NamedTuple):
-    """A row of the chunk table. Only chunk 0 of a record has `headers` and, if its block is an HTTP message, `http_head`.
+    """A row of the chunk table. Only chunk 0 of a record has `headers` and, for an HTTP message, `http_head`.
 
     `payload_bytes` is the size of the whole payload. `digest` is the base32 SHA-1 of the payload up to the end of this
     chunk, so on the `last` one it is the payload's digest. Writing needs neither of those two.
@@ -55,7 +56,9 @@ def read_chunks(stream: BinaryIO, chunk_bytes: int) -> Iterator[Chunk]:
                 raise MalformedArchiveError(f"record {record_id} is cut off")
             left -= len(data)
             digest.update(data)
-            yield Chunk(record_id, number, headers, http_head, size, data, base64.b32encode(digest.digest()).decode(), not left)
+            yield Chunk(
+                record_id, number, headers, http_head, size, data, base64.b32encode(digest.digest()).decode(), not left
+            )
             headers = http_head = None
 
 
@@ -63,7 +66,7 @@ def write_record(first: Chunk, following: Iterator[Chunk], stream: BinaryIO) ->
     """Write the record that starts with `first` as one gzip member, taking its other chunks from `following`."""
     head, chunk, left = first.http_head or b"", first, first.payload_bytes
     fields = {"WARC-Record-ID": first.record_id, **dict(first.headers or {}), "Content-Length": str(len(head) + left)}
-    lines = {name.lower(): f"{name}: {value.translate(_LINE_BREAKS)}\r\n" for name, value in fields.items() if value is not None}
+    lines = {name.lower(): f"{name}: {value.translate(_LINE_BREAKS)}\r\n" for name, value in fields.items() if value}
     packer = zlib.compressobj(_GZIP_LEVEL, wbits=_GZIP_FRAMING)
     stream.write(packer.compress(f"WARC/1.1\r\n{''.join(lines.values())}\r\n".encode() + head))
     for number in count():
@@ -92,7 +95,7 @@ def _read_head(stream: BinaryIO, limit: int) -> bytes:
 def _parse_fields(head: bytes) -> dict[str, str]:
     """Folded lines are unfolded, and the values of a repeated field are joined by commas."""
     fields = {}
-    for line in head.decode(errors="replace").replace("\r\n", "\n").replace("\n ", " ").replace("\n\t", " ").split("\n"):
+    for line in re.sub(r"\r?\n[ \t]+", " ", head.decode(errors="replace")).split("\n"):
         name, colon, value = line.partition(":")
         if colon:
             fields[name] = f"{fields[name]}, {value.strip()}" if name in fields else value.strip()

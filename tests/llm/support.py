@@ -6,7 +6,9 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-ODD_TEXTS = [None, "", " \t\n\r\x0b\x0c ", "one", "Ünï cödé 😀 a\x00b İ ß", "x" * 70_000, "la " * 3000, "A b\r\nA b\r\na B\n\n \n"]
+ODD_TEXTS = [
+    None, "", " \t\n\r\x0b\x0c ", "one", "Ünï cödé 😀 a\x00b İ ß", "x" * 70_000, "la " * 3000, "A b\r\nA b\r\na B\n\n \n"
+]
 
 
 def words_of(text: str | None, lower: bool = False) -> list[str]:

@@ -73,7 +73,9 @@ def test_weights_match_unrounded_expectation_maximisation(texts, fitted):
     for text in training:
         own_grams, own_contexts = tally([text])
         for event in events(text):
-            held_out.append([(grams[gram] - own_grams[gram], contexts[gram[0]] - own_contexts[gram[0]]) for gram in event])
+            held_out.append(
+                [(grams[gram] - own_grams[gram], contexts[gram[0]] - own_contexts[gram[0]]) for gram in event]
+            )
     lower = np.full(len(held_out), 1 / (mixture.n_types + 1))
     for learned, (count, seen) in zip(mixture.weights, np.transpose(held_out, (1, 2, 0)), strict=True):
         bucket, estimate = np.frexp(seen)[1], count / np.maximum(seen, 1)

@@ -12,7 +12,8 @@ ALPHABETS = {"aa": "abcdeé", "bb": "cdefgh", "cc": "абвгде"}
 
 
 def invent(rng, lang):
-    return " ".join("".join(rng.choices(ALPHABETS[lang], k=rng.randint(2, 6))) for _ in range(rng.randint(3, 12))).title() + "."
+    words = ("".join(rng.choices(ALPHABETS[lang], k=rng.randint(2, 6))) for _ in range(rng.randint(3, 12)))
+    return " ".join(words).title() + "."
 
 
 def labelled(spark, rows):
@@ -52,9 +53,12 @@ def test_odd_rows(spark):
     model = fit_language_model(with_clashing_columns(labelled(spark, rows), "label", "draw"))
     assert model.languages == tuple(ALPHABETS)
     late_clue = "1234 " * 50_000 + invent(rng, "cc")
-    docs = documents(spark, [*ODD_TEXTS, "12 + 3 😀", *[late_clue] * 3, *[""] * 2500], [*range(9), 9, 9, None, *[10] * 2500])
+    docs = documents(
+        spark, [*ODD_TEXTS, "12 + 3 😀", *[late_clue] * 3, *[""] * 2500], [*range(9), 9, 9, None, *[10] * 2500]
+    )
     found = predict_languages(with_clashing_columns(docs, "score"), model).collect()
-    assert Counter(row.doc_id for row in found if (row.lang_pred, row.score) == ("und", 0)) == {0: 1, 1: 1, 2: 1, 8: 1, 10: 2500}
+    undetermined = Counter(row.doc_id for row in found if (row.lang_pred, row.score) == ("und", 0))
+    assert undetermined == {0: 1, 1: 1, 2: 1, 8: 1, 10: 2500}
     assert [row.lang_pred for row in found if row.doc_id in (9, None)] == ["cc"] * 3
     assert all(0 <= row.score <= 1 for row in found)
     assert predict_languages(documents(spark, []), model).count() == 0

@@ -33,7 +33,9 @@ def test_every_stage_takes_effect_and_clean_documents_arrive_whole(spark, tmp_pa
     ids = [*range(len(texts) - 2), 2, None]
     docs = with_clashing_columns(documents(spark, texts, ids).withColumn("n_chars", F.length("text")), "kept", "start")
     write_tables(docs, documents(spark, [item]), tmp_path)
-    monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, watched(function)) for name, function in corpus_pipeline.STAGES])
+    monkeypatch.setattr(
+        corpus_pipeline, "STAGES", [(name, watched(function)) for name, function in corpus_pipeline.STAGES]
+    )
 
     packed = defaultdict(dict)
     for piece in corpus_pipeline.run(spark, str(tmp_path)).orderBy("start").collect():

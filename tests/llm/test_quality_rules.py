@@ -20,7 +20,9 @@ def base_measures(text):
 
 def test_measures_match_brute_force(spark):
     rng = random.Random(1)
-    texts = ODD_TEXTS + ["".join(rng.choices(["a ", "b\n", "#<é "], [9, 3, 1], k=rng.randint(5, 90))) for _ in range(150)]
+    texts = ODD_TEXTS + [
+        "".join(rng.choices(["a ", "b\n", "#<é "], [9, 3, 1], k=rng.randint(5, 90))) for _ in range(150)
+    ]
     for doc_id, row in by_id(judge_quality(documents(spark, texts))).items():
         expected = base_measures(texts[doc_id])
         assert (row.n_words, row.word_chars, row.n_symbols, row.n_dup_lines, row.n_repeat_words) == expected

@@ -9,10 +9,12 @@ SINGLE_PAGES = {
     None: "",
     "": "",
     "plain  1 < 2 &amp;amp; &#x1F600;\ttext": "plain 1 < 2 &amp; 😀 text",
-    '<title>T</title><script>a="</p>"</script><!-- <p>x --><P title="a>b">One <b>bo</b>ld<br>two<p>three': "One bold\ntwo\nthree",
+    '<title>T</title><script>a="</p>"</script><!-- <p>x -->'
+    '<P title="a>b">One <b>bo</b>ld<br>two<p>three': "One bold\ntwo\nthree",
     "<ul><li>a<li>b</ul><table><tr><td>c<td>d</table><style>p{}": "a\nb\nc\nd",
     "<header>Site</header><nav>Home</nav><article><header><h1>Title</h1></header><p>Body <a href=x>link</a></p>"
-    "<div class='share-bar'>Share</div><form>Mail</form></article><div class=x>Tip</div><footer>End</footer>": "Title\nBody link",
+    "<div class='share-bar'>Share</div><form>Mail</form></article>"
+    "<div class=x>Tip</div><footer>End</footer>": "Title\nBody link",
     "<div class='wrap has-sidebar'><p>Kept</p><div id=comments><article>Nice</article></div><p hidden>No</p>"
     "<ul><li><a href=/>Home</a></ul><div class='cookie notice'>OK?</div></div>": "Kept",
     "<div>" * 5000 + "deep": "deep",
@@ -27,7 +29,8 @@ def site(rng, host, n_pages):
         lines = [" ".join(prose(rng, rng.randint(3, 30))) for _ in range(rng.randint(2, 5))]
         body = f"<h1>{lines[0]}</h1><p>{'<p>'.join(lines[1:])}</p><div>Seen {number} times</div>"
         side = f"<p>{tip}</p><h4>{' '.join(prose(rng, 2))}</h4>"
-        yield f"https://{host}/{number}", f"<div><div>{menu}</div><div>{body}</div><div>{side}</div><div>{legal}</div></div>", "\n".join(lines)
+        page = f"<div><div>{menu}</div><div>{body}</div><div>{side}</div><div>{legal}</div></div>"
+        yield f"https://{host}/{number}", page, "\n".join(lines)
 
 
 def test_entropy_alone_removes_each_sites_template(spark):

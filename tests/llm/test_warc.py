@@ -15,7 +15,8 @@ from tests.llm.support import prose, with_clashing_columns
 PAGE_SCHEMA = "page_id long, url string, html string"
 # An uncompressed archive as another program might write it, made up for the test.
 FOREIGN = (
-    b"WARC/1.0\r\nwarc-record-id: <urn:a>\r\nWARC-Type: warcinfo\r\nNote: one\r\n two\r\ncontent-length: 6\r\n\r\na\r\n\r\nb\r\n\r\n"
+    b"WARC/1.0\r\nwarc-record-id: <urn:a>\r\nWARC-Type: warcinfo\r\nNote: one\r\n two\r\n"
+    b"content-length: 6\r\n\r\na\r\n\r\nb\r\n\r\n"
     b"WARC/1.0\r\nWARC-Record-ID: <urn:b>\r\nContent-Type: application/http\r\nContent-Length: 24\r\n\r\n"
     b"HTTP/1.0 200 OK\r\n\r\nhello\r\n\r\n"
 )
@@ -56,9 +57,12 @@ def test_small_payloads_are_never_revisits(spark, tmp_path):
 def test_a_foreign_archive_survives_being_shuffled_and_rewritten(spark, tmp_path):
     (tmp_path / "odd name 100%.warc").write_bytes(FOREIGN)
     chunks = read_archives(list_archives(spark, str(tmp_path)), chunk_bytes=2)
-    assert write_archives(chunks.repartition(5), f"file://{tmp_path}/copy", file_bytes=1).count() == 2
+    shuffled = chunks.union(chunks).repartition(5)
+    assert write_archives(shuffled, f"file://{tmp_path}/copy", file_bytes=1).count() == 2
     rows = read_archives(list_archives(spark, str(tmp_path / "copy"))).orderBy("record_id").collect()
-    assert [(row.http_head, row.data) for row in rows] == [(None, b"a\r\n\r\nb"), (b"HTTP/1.0 200 OK\r\n\r\n", b"hello")]
+    assert [(row.http_head, row.data) for row in rows] == [
+        (None, b"a\r\n\r\nb"), (b"HTTP/1.0 200 OK\r\n\r\n", b"hello")
+    ]
     assert rows[0].headers["Note"] == "one two"
     with pytest.raises(FileExistsError):
         write_archives(chunks, str(tmp_path))
