@@ -18,6 +18,7 @@ from spindlecast.functions.trees import BoostingSettings
 from spindlecast.operators.features import CAUSAL, SAME_DAY, FeatureSettings
 from spindlecast.operators.recursion import HORIZON
 from spindlecast.operators.serving import MAX_DAYS, json_documents
+from spindlecast.plans.backfill import backfill_signals
 from spindlecast.plans.extract import extract_signals, import_signals, stored_signals
 from spindlecast.plans.features import prepare_features
 from spindlecast.plans.forecast import train_and_publish
@@ -199,13 +200,23 @@ def _sheet(spark: SparkSession, args: argparse.Namespace) -> None:
     import_signals(read_signals_csv(spark, args.file, args.plant, args.line_end), TableStore(spark, args.store))
 
 
-@_command("extract", "data", "store", "run-date", "start", *_SERVER)
-def _extract(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Replace the wide signal table from a live server or from the recorded responses."""
+def _extraction_inputs(spark: SparkSession, args: argparse.Namespace) -> tuple:
     source = _live_source(args) or recorded_replies(read_table(spark, args.data, "responses"))
     machines, tags = read_table(spark, args.data, "machines"), read_tags(spark, args.data)
     period = Period.before(args.run_date or date.today(), args.start)
-    extract_signals(machines, tags, source, period, TableStore(spark, args.store))
+    return machines, tags, source, period, TableStore(spark, args.store)
+
+
+@_command("extract", "data", "store", "run-date", "start", *_SERVER)
+def _extract(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Replace the wide signal table from a live server or from the recorded responses."""
+    extract_signals(*_extraction_inputs(spark, args))
+
+
+@_command("backfill", "data", "store", "run-date", "start", *_SERVER)
+def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Repeat the requests that an extraction of the same dates failed on, and print how many cells that changed."""
+    print(backfill_signals(*_extraction_inputs(spark, args)).count())
 
 
 @_command("features", "data", "signals", "store", "same-day")

@@ -29,10 +29,10 @@ def catalogue_entries(machines: DataFrame, tags: DataFrame) -> DataFrame:
 
 
 def catalogue_layout(machines: DataFrame, tags: DataFrame) -> DataFrame:
-    """Both catalogues as one list, with each tag's `column_no`: the place of its name among the wide table's signals."""
+    """Both catalogues as one list, with each tag's `column_no`: its place among the wide table's signals."""
     first_use = tags.selectExpr("*", "min(tag_order) OVER (PARTITION BY tag_name) AS first_use")
     column_no = "dense_rank() OVER (ORDER BY first_use, tag_name)"
-    entries = machines.selectExpr("'machines'", "machine_id", "machine_name", "plant_id", "int(NULL)", "int(NULL)").union(
+    entries = machines.selectExpr("'machines'", "machine_id", "machine_name", "plant_id", "NULL", "NULL").union(
         first_use.selectExpr("'signal_tags'", "tag_id", "tag_name", "NULL", "tag_order", column_no)
     )
     return entries.toDF("catalogue", "entry_id", "entry_name", "plant_id", "tag_order", "column_no")

@@ -36,7 +36,7 @@ def latest_values(snapshot: Snapshot) -> DataFrame:
 
 
 def _maybe_contested(stored: DataFrame, arrivals: DataFrame, batch: DataFrame) -> DataFrame:
-    """At least the stored rows of the arrivals' cells. For a batch small enough to broadcast, no others are shuffled."""
+    """At least the stored rows of the arrivals' cells. If the batch can be broadcast, no others are shuffled."""
     if not fits_broadcast(batch):
         return stored
     cell = F.xxhash64(*CELL).alias("cell")

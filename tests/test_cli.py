@@ -35,6 +35,7 @@ def test_from_replies_to_a_published_forecast(run, spark, small_data, tmp_path):
     signals, results = tmp_path / "signals", tmp_path / "results"
     run("extract", cli.FAILED, data=small_data, store=signals, run_date="2020-01-01")
     run("extract", data=small_data, store=signals)
+    assert run("backfill", data=small_data, store=signals).isdigit()
     run("features", data=small_data, signals=signals, store=tmp_path / "features")
     assert not TableStore(spark, tmp_path / "features").read(FEATURES).isEmpty()
     options = {"data": small_data, "run_key": "tonight", "horizon": 3, "trees": 5}

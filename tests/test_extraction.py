@@ -54,10 +54,12 @@ def test_extraction_survives_bad_replies_a_stop_and_an_empty_night(spark, store)
 
 
 def test_a_backfill_respects_tag_order_and_survives_a_stop(spark, store):
-    noon, tags = "2022-05-01 12:00:00.0", [Tag(no, tag, "setup") for no, tag in enumerate("abc")] + [Tag(9, "d", "repair")]
+    noon = "2022-05-01 12:00:00.0"
+    tags = [Tag(no, tag, "setup") for no, tag in enumerate("abc")] + [Tag(9, "d", "repair")]
     replies = [("a", 1, 200, item(1) + item(1, noon)), ("c", 1, 200, item(3)), ("b", 1, 503, "busy"), ("d", 7, 500, "")]
     replies += [("b", 6, 200, item(2) + item(2, noon) + item(2, "soon")), ("b", 7, 200, item(9, noon))]
-    log = frame(spark, "responses", [(no, "m", tag, attempt, MORNING, *reply) for no, (tag, attempt, *reply) in enumerate(replies)])
+    attempts = [(no, "m", tag, attempt, MORNING, *reply) for no, (tag, attempt, *reply) in enumerate(replies)]
+    log = frame(spark, "responses", attempts)
     inputs = frame(spark, "machines", [("m", "Lathe", 1)]), tags, recorded_replies(log), PERIOD, store
     extract.extract_signals(*inputs)
     with stopped_at_commit(store):
@@ -80,7 +82,9 @@ def test_a_table_that_lacks_a_column_is_refused(spark, small_data, tmp_path, que
 def test_a_sites_catalogues_are_read_by_its_own_headers(spark, tmp_path):
     (tmp_path / "machines.csv").write_text('Hall,No.,Name\nA,007," Lathe, ""old"" "\nB,8,\n')
     (tmp_path / "tags.csv").write_text("tag_order,tag_id,Name\nx,z,setup\ny,a,repair\n")
-    paths, headers = (str(tmp_path / "machines.csv"), str(tmp_path / "tags.csv")), {"machine_name": "Name", "tag_name": "Name"}
+    paths, headers = (str(tmp_path / "machines.csv"), str(tmp_path / "tags.csv")), {
+        "machine_name": "Name", "tag_name": "Name"
+    }
     machines, tags = SiteCatalogues(*paths, headers | {"machine_id": "No."}, plant_id=3).read(spark)
     assert tuples(machines) == [("007", ' Lathe, "old" ', 3), ("8", None, 3)]
     assert collect_tags(tags) == [Tag(1, "z", "setup"), Tag(2, "a", "repair")]

@@ -28,7 +28,9 @@ def test_a_saved_scaler_scores_days_that_it_was_not_fitted_on(spark, small_data,
     expected = features.scale_features(spark, small_data, store).where("NOT is_train").drop("is_train")
     unseen = totals_per_day(read_signals(spark, small_data)).join(expected, ["plant_id", "day"], "semi")
     assert not expected.isEmpty()
-    assert_same_rows(scale_columns(unseen, *load_scaler(TableStore(spark, store.folder))).select(expected.columns), expected)
+    assert_same_rows(
+        scale_columns(unseen, *load_scaler(TableStore(spark, store.folder))).select(expected.columns), expected
+    )
 
 
 @pytest.mark.parametrize("load", [load_power_transforms, load_scaler])

@@ -51,8 +51,12 @@ def test_latest_readings(deliver, store, catalogues, odd_data, odd_rows):
     assert_same_rows(readings.latest_values(store.snapshot()).select(expected.column_names), expected)
     reasons = dict(store.read(readings.QUARANTINE).groupBy("reject_reason").count().collect())
     assert reasons.keys() == {"no_value", "no_time", "out_of_period", "unknown_machine", "unknown_tag"}
-    accepted, quarantined = (store.read(table).select("reading_id") for table in (readings.ACCEPTED, readings.QUARANTINE))
-    assert_same_rows(accepted.union(quarantined.distinct()), run_sql(odd_data, "SELECT DISTINCT reading_id FROM readings"))
+    accepted, quarantined = (
+        store.read(table).select("reading_id") for table in (readings.ACCEPTED, readings.QUARANTINE)
+    )
+    assert_same_rows(
+        accepted.union(quarantined.distinct()), run_sql(odd_data, "SELECT DISTINCT reading_id FROM readings")
+    )
 
 
 def test_a_late_reading_writes_only_its_own_cell(spark, store, catalogues):
@@ -68,7 +72,8 @@ def test_a_late_reading_writes_only_its_own_cell(spark, store, catalogues):
     correction, outdated = ((reading_id, "m1", "t1", times[0], 5, times[-1]) for reading_id in (200, 1))
     assert [rows_written(correction), rows_written(outdated), rows_written(correction)] == [1, 1, 0]
     latest = readings.latest_values(store.snapshot())
-    assert latest.count() == 50 and tuples(latest.where("n_versions > 1").select("reading_id", "n_versions")) == [(200, 3)]
+    assert latest.count() == 50
+    assert tuples(latest.where("n_versions > 1").select("reading_id", "n_versions")) == [(200, 3)]
 
 
 def test_daily_and_rolling_oee(deliver, store, catalogues, odd_data, odd_rows):
