@@ -7,7 +7,6 @@ weights are learned from the lowest order up, by expectation-maximisation on hel
 is deleted from the counts, and its tokens are predicted from what remains.
 """
 
-from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -16,14 +15,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spindlecast.llm.arrays import offsets_of, row_sums
-from spindlecast.llm.ngram_counts import Block, CountedCorpus, count_ngrams
-from spindlecast.llm.tables import temporary_stages
+from spindlecast.llm.ngram_counts import Block, CountedCorpus, count_ngrams, previous
 
 # Bucket 0 is for unseen contexts, and bucket k for those seen from 2 ** (k - 1) to 2 ** k - 1 times.
 BUCKETS = 65
-# Held-out tokens are tallied by their estimates rounded to this many steps per doubling. That leaves the fit of one
-# order at most BUCKETS × 256 × STEPS rows, however large the corpus. Scores use exact estimates.
-STEPS = 8
+# A held-out token matters to the fit only through its bucket and its gain: the estimate of the order being fitted over
+# the probability from the orders below. Gains are tallied in steps on a log scale, so the tally has a fixed size.
+_STEPS_PER_DOUBLING, _DOUBLINGS = 32, 32
+_GAINS = np.exp2(np.linspace(-_DOUBLINGS, _DOUBLINGS, 2 * _DOUBLINGS * _STEPS_PER_DOUBLING + 1))
 _TOLERANCE, _MAX_ITERATIONS = 1e-9, 1000
 _SCORE_SCHEMA = "doc_id long, trains boolean, n_tokens long, n_known long, base_score double, score double"
 
@@ -37,21 +36,38 @@ class Mixture:
     n_types: int
     weights: tuple[np.ndarray, ...] = ()
 
-    def probabilities(self, block: Block, counts: Sequence[np.ndarray]) -> np.ndarray:
-        """The probability of each token of a block, given those before it."""
-        mixed = np.full(len(block.tokens), 1 / (self.n_types + 1))
-        estimates = _estimates(block, counts, self.n_texts, np.full(len(mixed), self.n_tokens))
-        for weights, (bucket, estimate) in zip(self.weights, estimates, strict=True):
-            mixed += weights[bucket] * (estimate - mixed)
-        return mixed
+    def predict(self, block: Block, held_out: bool = False) -> tuple[np.ndarray, np.ndarray]:
+        """Each token's probability under the orders that have weights, and the count of its context in the next order.
+
+        A context is the shorter n-gram that ends one token earlier. Something always follows it, so their counts agree.
+        With `held_out`, the block's counts must already lack each token's own text.
+        """
+        mixed = np.full(block.sizes.sum(), 1 / (self.n_types + 1))
+        contexts = np.repeat(self.n_tokens - block.sizes * held_out, block.sizes)
+        for weights, count in zip(self.weights, block.counts, strict=False):
+            mixed += weights[_bucket(contexts)] * (count / np.maximum(contexts, 1) - mixed)
+            contexts = previous(count, block.sizes, self.n_texts - held_out)
+        return mixed, contexts
+
+    def tally_gains(self, block: Block) -> pa.RecordBatch:
+        """How many of a block's training tokens have each bucket and gain in the lowest order without weights."""
+        trains = np.repeat(block.trains, block.sizes)
+        others = replace(
+            block, sizes=block.sizes[block.trains], counts=(block.counts - block.own_counts).compress(trains, 1)
+        )
+        lower, contexts = self.predict(others, held_out=True)
+        gain = np.clip(others.counts[-1] / np.maximum(contexts, 1) / lower, _GAINS[0], _GAINS[-1])
+        step = np.rint((np.log2(gain) + _DOUBLINGS) * _STEPS_PER_DOUBLING).astype(np.int64)
+        tokens = np.bincount(_bucket(contexts) * len(_GAINS) + step)
+        return pa.record_batch({"cell": np.flatnonzero(tokens), "tokens": tokens[tokens > 0]})
 
 
 def score_documents(docs: DataFrame, trains: Column, order: int = 3) -> DataFrame:
     """Learn a model from the rows for which `trains` is true, and score every row.
 
-    Tokens are the words with A to Z in lower case, then one end token. Returns `doc_id`, `trains`, `n_tokens`, `n_known`
-    (tokens seen in training), `base_score` (log₁₀ probability under add-one unigrams), `score` (under the model) and
-    `train_tokens`.
+    Tokens are the words with A to Z in lower case, then one end token. Returns `doc_id`, `trains`, `n_tokens`,
+    `n_known` (tokens seen in training), `base_score` (log₁₀ probability under add-one unigrams), `score` (under the
+    model) and `train_tokens`.
 
     A null or empty text is one end token. Repeated rows and rows without an id are each counted and scored, and a null
     `trains` is false. With nothing to learn from, all scores are 0. Other columns are ignored; no rows give no rows.
@@ -66,85 +82,47 @@ def score_documents(docs: DataFrame, trains: Column, order: int = 3) -> DataFram
 def score_corpus(corpus: CountedCorpus, mixture: Mixture) -> DataFrame:
     """The result of `score_documents` for counts and weights that are at hand."""
 
-    def score(block: Block, counts: list[np.ndarray]) -> pa.Table:
-        offsets = offsets_of(block.sizes)
+    def score(block: Block) -> pa.RecordBatch:
+        offsets, counts = offsets_of(block.sizes), block.counts
         add_one = (counts[0] + 1) / (mixture.n_tokens + mixture.n_types + 1)
-        return pa.table(
+        return pa.record_batch(
             {
                 "doc_id": block.doc_ids,
                 "trains": block.trains,
                 "n_tokens": block.sizes,
                 "n_known": row_sums(np.sign(counts[0]), offsets),
                 "base_score": row_sums(np.log10(add_one), offsets),
-                "score": row_sums(np.log10(mixture.probabilities(block, counts)), offsets),
+                "score": row_sums(np.log10(mixture.predict(block)[0]), offsets),
             }
         )
 
-    return corpus.map_blocks(score, _SCORE_SCHEMA).withColumn("train_tokens", F.lit(mixture.n_tokens).cast("long"))
+    scored = corpus.map_blocks(score, _SCORE_SCHEMA, corpus.order)
+    return scored.withColumn("train_tokens", F.lit(mixture.n_tokens).cast("long"))
 
 
 def fit_mixture(corpus: CountedCorpus) -> Mixture:
     """Learn the weights from every training token, each predicted without its own text."""
     mixture = Mixture(corpus.n_texts, corpus.n_tokens, corpus.n_types)
-    with temporary_stages(corpus.blocks.sparkSession) as stage:
-        events = stage(_held_out_events(corpus)).withColumn("lower", F.lit(1 / (corpus.n_types + 1)))
-        for order in range(1, corpus.order + 1):
-            bucket, level, lower = F.col(f"bucket_{order}"), F.col(f"level_{order}"), F.col("lower")
-            estimate = F.when(level >= 0, F.pow(2, -level / STEPS)).otherwise(0)
-            gain = F.coalesce(F.pow(2, F.round(F.log2(estimate / lower) * STEPS) / STEPS), F.lit(0))
-            weights = _fit_weights(events.groupBy(bucket, gain).agg(F.sum("tokens")).collect())
-            mixture = replace(mixture, weights=(*mixture.weights, weights))
-            events = events.withColumn("lower", lower + F.lit(weights.tolist())[bucket] * (estimate - lower))
+    for order in range(1, corpus.order + 1):
+        tallies = corpus.map_blocks(mixture.tally_gains, "cell long, tokens long", order)
+        tally = tallies.groupBy("cell").agg(F.sum("tokens").alias("tokens")).toArrow().sort_by("cell")
+        bucket, step = np.divmod(tally["cell"].to_numpy(), len(_GAINS))
+        weights = _fit_weights(bucket, _GAINS[step], tally["tokens"].to_numpy())
+        mixture = replace(mixture, weights=(*mixture.weights, weights))
     return mixture
 
 
-def _estimates(
-    block: Block, counts: Sequence[np.ndarray], n_texts: int, n_tokens: np.ndarray
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each order, every token's context bucket and maximum-likelihood estimate.
-
-    A context is the shorter n-gram that ends one token earlier, and something always follows it, so its count is known.
-    """
-    contexts = n_tokens
-    for count in counts:
-        yield np.frexp(contexts)[1], count / np.maximum(contexts, 1)
-        contexts = block.previous(count, n_texts)
-
+def _bucket(contexts: np.ndarray) -> np.ndarray:
+    return np.frexp(contexts)[1]
 
-def _held_out_events(corpus: CountedCorpus) -> DataFrame:
-    """How many training tokens have each combination of buckets and levels: −STEPS · log₂ of an estimate, or −1 for 0."""
-    names = [f"{kind}_{order}" for order in range(1, corpus.order + 1) for kind in ("bucket", "level")]
-    n_texts, n_tokens = corpus.n_texts, corpus.n_tokens
 
-    def tally(block: Block, counts: list[np.ndarray]) -> pa.Table:
-        trains = np.repeat(block.trains, block.sizes)
-        text = np.repeat(np.arange(len(block.sizes), dtype=np.uint64), block.sizes)
-        for order, count in enumerate(counts, 1):
-            same = pa.array(block.grams(order) + text).dictionary_encode().indices.to_numpy()
-            count -= np.bincount(same)[same] * trains
-        columns = []
-        for bucket, estimate in _estimates(block, counts, n_texts - 1, n_tokens - np.repeat(block.sizes, block.sizes)):
-            log = np.log2(estimate, out=np.full(len(estimate), 1 / STEPS), where=estimate > 0)
-            columns += [bucket[trains].astype(np.int16), np.rint(-STEPS * log[trains]).astype(np.int16)]
-        tallied = pa.table(columns, names).group_by(names, use_threads=False).aggregate([([], "count_all")])
-        return tallied.rename_columns({"count_all": "tokens"})
-
-    events = corpus.map_blocks(tally, ", ".join(f"{name} short" for name in names) + ", tokens long")
-    return events.groupBy(*names).agg(F.sum("tokens").alias("tokens"))
-
-
-def _fit_weights(rows: list[tuple[int, float, int]]) -> np.ndarray:
-    """Each bucket's λ from rows of (bucket, this order's estimate over the lower orders' probability, tokens).
-
-    One imagined token for either side keeps λ strictly between 0 and 1, so that no text is impossible.
-    """
-    bucket, gain, tokens = np.array(sorted(rows), float).reshape(-1, 3).T
-    bucket = bucket.astype(int)
+def _fit_weights(bucket: np.ndarray, gain: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+    """Each bucket's λ. One imagined token for either side keeps it below 1, so that no text is impossible."""
     totals, weights = np.bincount(bucket, tokens, BUCKETS), np.full(BUCKETS, 0.5)
     for _ in range(_MAX_ITERATIONS):
         share = weights[bucket] * gain / (weights[bucket] * gain + 1 - weights[bucket])
-        previous, weights = weights, (np.bincount(bucket, tokens * share, BUCKETS) + 1) / (totals + 2)
-        if np.abs(weights - previous).max() < _TOLERANCE:
+        before, weights = weights, (np.bincount(bucket, tokens * share, BUCKETS) + 1) / (totals + 2)
+        if np.abs(weights - before).max() < _TOLERANCE:
             break
     weights[0] = 0
     return weights

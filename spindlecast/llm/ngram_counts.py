@@ -11,11 +11,12 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spindlecast.llm.arrays import bounded_batches, from_binary, run_starts, to_binary
-from spindlecast.llm.tables import stage
+from spindlecast.llm.tables import stage, temporary_stages
 from spindlecast.llm.words import GOLDEN, mix, split_words
 
 BLOCK_BYTES = 4 * 1024**2
@@ -23,66 +24,50 @@ TOKENS_PER_BUCKET = 500_000
 
 # Word hashes are scrambled, so these small numbers can stand for the markers around a text.
 _BEGIN, _END = np.uint64(1), np.uint64(2)
-_BLOCK_SCHEMA = "doc_ids array<long>, trains array<boolean>, sizes array<long>, vocabulary binary, tokens binary"
+_TEXT_COLUMNS = ("doc_ids", "trains", "sizes")
+_TEXT_SCHEMA = "doc_ids array<long>, trains array<boolean>, sizes array<long>"
+# Counts travel as one byte each. This value means that the count is in a second column of 64-bit integers.
+_LARGE = 255
 
 
 @dataclass(frozen=True)
 class Block:
-    """Texts as a ragged array of token hashes. Each text ends with an end token."""
+    """Texts of `sizes` tokens each, the last an end token, laid end to end.
+
+    Row n of `counts` says how often the (n + 1)-gram that ends at each token occurs in all training texts, and row n of
+    `own_counts` how often in the token's own text. A text is preceded by begin markers.
+    """
 
     doc_ids: pa.Array
     trains: np.ndarray
     sizes: np.ndarray
-    tokens: np.ndarray
-
-    @classmethod
-    def from_row(cls, rows: pa.Table | pa.RecordBatch, index: int = 0) -> "Block":
-        """Decode one row of a block table."""
-        vocabulary = np.frombuffer(rows["vocabulary"][index].as_buffer(), np.uint64)
-        tokens = vocabulary[np.frombuffer(rows["tokens"][index].as_buffer(), np.int32)]
-        trains, sizes = (rows[name][index].values.to_numpy(zero_copy_only=False) for name in ("trains", "sizes"))
-        return cls(rows["doc_ids"][index].values, trains, sizes, tokens)
-
-    def previous(self, values: np.ndarray, at_start: int) -> np.ndarray:
-        """For each token, the value of the token before it, or `at_start` where a text begins."""
-        shifted = np.roll(values, 1)
-        shifted[np.cumsum(self.sizes) - self.sizes] = at_start
-        return shifted
-
-    def grams(self, order: int) -> np.ndarray:
-        """The hash of the n-gram that ends at each token. A text is preceded by begin markers."""
-        grams = self.tokens
-        for _ in range(order - 1):
-            grams = mix(self.previous(grams, _BEGIN) * GOLDEN + self.tokens)
-        return grams
+    counts: np.ndarray
+    own_counts: np.ndarray
 
 
 @dataclass(frozen=True)
 class CountedCorpus:
-    """Blocks, the answers that they got, and the numbers of training texts, tokens and distinct tokens."""
+    """A table of blocks, and the numbers of training texts, tokens and distinct tokens."""
 
     blocks: DataFrame
-    answers: DataFrame
     order: int
     n_texts: int
     n_tokens: int
     n_types: int
 
-    def map_blocks(self, work: Callable[[Block, list[np.ndarray]], pa.Table], schema: str) -> DataFrame:
-        """Call `work` with each block and, for each order from 1 up, the count of the n-gram that ends at each token."""
-        orders = range(1, self.order + 1)
+    def map_blocks(self, work: Callable[[Block], pa.RecordBatch], schema: str, order: int) -> DataFrame:
+        """The rows that `work` makes of each block, given its counts up to `order`."""
 
-        def with_counts(row: pa.Table, answers: pa.Table) -> pa.Table:
-            block = Block.from_row(row)
-            remaining, _ = from_binary(answers.sort_by([("order", "ascending"), ("bucket", "ascending")])["counts"], np.int64)
-            counts = []
-            for order in orders:
-                distinct, inverse = np.unique(block.grams(order), return_inverse=True)
-                counts.append(remaining[inverse])
-                remaining = remaining[len(distinct) :]
-            return work(block, counts)
+        def each_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for row in _single_rows(batches):
+                trains, sizes = _listed(row, "trains"), _listed(row, "sizes")
+                counts, own = (
+                    np.stack([_decompress(blob, sizes.sum()) for blob in row[name][0].values[:order]])
+                    for name in ("counts", "own_counts")
+                )
+                yield work(Block(row["doc_ids"][0].values, trains, sizes, counts, own))
 
-        return self.blocks.groupBy("block").cogroup(self.answers.groupBy("block")).applyInArrow(with_counts, schema)
+        return self.blocks.mapInArrow(each_block, schema)
 
 
 def count_ngrams(
@@ -92,28 +77,46 @@ def count_ngrams(
 
     The two sizes bound the memory of a task and have no effect on any count.
     """
-    blocks = texts.mapInArrow(lambda batches: map(_encode, bounded_batches(batches, "text", block_bytes)), _BLOCK_SCHEMA)
-    blocks = stage(blocks.withColumn("block", F.monotonically_increasing_id()))
-    all_tokens, n_texts, n_tokens = (
-        blocks.select(F.inline(F.arrays_zip("trains", "sizes")))
-        .selectExpr("coalesce(sum(sizes), 0)", "count_if(trains)", "coalesce(sum(sizes) FILTER (WHERE trains), 0)")
-        .first()
-    )
-    buckets = all_tokens // tokens_per_bucket + 2
-    answers = [stage(_exchange(blocks, size, buckets)) for size in range(1, order + 1)]
-    n_types = answers[0].agg(F.sum("n_types")).first()[0] or 0
-    return CountedCorpus(blocks, reduce(DataFrame.union, answers).drop("n_types"), order, n_texts, n_tokens, n_types)
-
-
-def _encode(batch: pa.RecordBatch) -> pa.RecordBatch:
+
+    def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return map(_token_block, bounded_batches(batches, "text", block_bytes))
+
+    with temporary_stages(texts.sparkSession) as scratch:
+        blocks = texts.mapInArrow(tokenize, f"{_TEXT_SCHEMA}, vocabulary binary, tokens binary")
+        blocks = scratch(blocks.withColumn("block", F.monotonically_increasing_id()))
+        totals = "coalesce(sum(sizes), 0)", "count_if(trains)", "coalesce(sum(sizes) FILTER (WHERE trains), 0)"
+        n_all, n_texts, n_tokens = blocks.select(F.inline(F.arrays_zip("trains", "sizes"))).selectExpr(*totals).first()
+        answers = [scratch(_exchange(blocks, size, n_all // tokens_per_bucket + 2)) for size in range(1, order + 1)]
+        n_types = answers[0].agg(F.sum("n_types")).first()[0] or 0
+        answered = blocks.groupBy("block").cogroup(reduce(DataFrame.union, answers).groupBy("block"))
+        counted = answered.applyInArrow(_spread, f"{_TEXT_SCHEMA}, counts array<binary>, own_counts array<binary>")
+        return CountedCorpus(stage(counted), order, n_texts, n_tokens, n_types)
+
+
+def previous(values: np.ndarray, sizes: np.ndarray, at_start: int) -> np.ndarray:
+    """For each token, the value of the token before it, or `at_start` where a text begins."""
+    shifted = np.roll(values, 1)
+    shifted[np.cumsum(sizes) - sizes] = at_start
+    return shifted
+
+
+def _token_block(batch: pa.RecordBatch) -> pa.RecordBatch:
     words = split_words(batch["text"], lower=True)
     encoded = pa.array(np.insert(words.hashes, words.offsets[1:], _END)).dictionary_encode()
-    lists = {"doc_ids": batch["doc_id"], "trains": batch["trains"], "sizes": pa.array(np.diff(words.offsets) + 1)}
-    blobs = {"vocabulary": encoded.dictionary, "tokens": encoded.indices}
-    return pa.record_batch(
-        {name: pa.ListArray.from_arrays([0, batch.num_rows], values) for name, values in lists.items()}
-        | {name: [values.to_numpy().tobytes()] for name, values in blobs.items()}
-    )
+    per_text = batch["doc_id"], batch["trains"], pa.array(np.diff(words.offsets) + 1)
+    columns = [pa.ListArray.from_arrays([0, batch.num_rows], values) for values in per_text]
+    columns += [[encoded.dictionary.to_numpy().tobytes()], [_compress(encoded.indices.to_numpy())]]
+    return pa.record_batch(columns, [*_TEXT_COLUMNS, "vocabulary", "tokens"])
+
+
+def _grams(row: pa.Table | pa.RecordBatch, order: int) -> Iterator[np.ndarray]:
+    """For each order from 1 up, the hash of the n-gram that ends at each token of a block."""
+    sizes = _listed(row, "sizes")
+    vocabulary = np.frombuffer(row["vocabulary"][0].as_buffer(), np.uint64)
+    grams = tokens = vocabulary[_decompress(row["tokens"][0], sizes.sum())]
+    yield grams
+    for _ in range(order - 1):
+        yield (grams := mix(previous(grams, sizes, _BEGIN) * GOLDEN + tokens))
 
 
 def _exchange(blocks: DataFrame, order: int, buckets: int) -> DataFrame:
@@ -121,33 +124,75 @@ def _exchange(blocks: DataFrame, order: int, buckets: int) -> DataFrame:
     width = np.uint64((1 << 64) // buckets)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for index, number in enumerate(batch["block"].to_pylist()):
-                block = Block.from_row(batch, index)
-                grams, inverse = np.unique(block.grams(order), return_inverse=True)
-                counts = np.bincount(inverse[np.repeat(block.trains, block.sizes)], minlength=len(grams))
-                bucket = (grams // width).astype(np.int64)
-                cuts = np.append(np.flatnonzero(run_starts(bucket)), len(grams))
-                yield pa.record_batch(
-                    {
-                        "block": np.full(len(cuts) - 1, number),
-                        "bucket": bucket[cuts[:-1]],
-                        "grams": to_binary(grams, cuts),
-                        "counts": to_binary(counts.astype(np.int32), cuts),
-                    }
-                )
+        for row in _single_rows(batches):
+            *_, grams = _grams(row, order)
+            grams, inverse = np.unique(grams, return_inverse=True)
+            trains = np.repeat(_listed(row, "trains"), _listed(row, "sizes"))
+            bucket = (grams // width).astype(np.int64)
+            cuts = np.append(np.flatnonzero(run_starts(bucket)), len(grams))
+            address = {"block": pa.repeat(row["block"][0], len(cuts) - 1), "bucket": bucket[cuts[:-1]]}
+            counts = _narrow(np.bincount(inverse[trains], minlength=len(grams)), cuts)
+            yield pa.record_batch({**address, "grams": to_binary(grams, cuts), **counts})
 
-    questions = blocks.mapInArrow(ask, "block long, bucket long, grams binary, counts binary")
-    answers = questions.groupBy("bucket").applyInArrow(_answer, "block long, bucket long, counts binary, n_types long")
-    return answers.withColumn("order", F.lit(order))
+    schema = "block long, bucket long, {}, small binary, large binary"
+    questions = blocks.mapInArrow(ask, schema.format("grams binary")).groupBy("bucket")
+    return questions.applyInArrow(_answer, schema.format("n_types long")).withColumn("order", F.lit(order))
 
 
 def _answer(questions: pa.Table) -> pa.Table:
     """Add up one bucket. Its first row also reports how many distinct n-grams the training texts have there."""
     grams, offsets = from_binary(questions["grams"], np.uint64)
-    inverse = pa.array(grams).dictionary_encode().indices.to_numpy()
-    totals = np.bincount(inverse, from_binary(questions["counts"], np.int32)[0]).astype(np.int64)
+    _, inverse = np.unique(grams, return_inverse=True)
+    totals = np.bincount(inverse, _widen(questions)).astype(np.int64)
     n_types = np.zeros(questions.num_rows, np.int64)
     n_types[0] = np.count_nonzero(totals)
-    counts = to_binary(totals[inverse], offsets)
-    return pa.table({"block": questions["block"], "bucket": questions["bucket"], "counts": counts, "n_types": n_types})
+    address = {name: questions[name] for name in ("block", "bucket")}
+    return pa.table({**address, "n_types": n_types, **_narrow(totals[inverse], offsets)})
+
+
+def _spread(row: pa.Table, answers: pa.Table) -> pa.Table:
+    """Hand a block's answers to its tokens."""
+    answers = answers.sort_by([("order", "ascending"), ("bucket", "ascending")])
+    remaining, sizes, counts, own_counts = _widen(answers), _listed(row, "sizes"), [], []
+    text = np.repeat(np.arange(len(sizes), dtype=np.uint64), sizes)
+    for grams in _grams(row, answers["order"][-1].as_py()):
+        distinct, inverse = np.unique(grams, return_inverse=True)
+        counts.append(_compress(remaining[inverse]))
+        remaining = remaining[len(distinct) :]
+        _, inverse, in_text = np.unique(grams + text, return_inverse=True, return_counts=True)
+        own_counts.append(_compress(in_text[inverse]))
+    return row.select(_TEXT_COLUMNS).append_column("counts", [[counts]]).append_column("own_counts", [[own_counts]])
+
+
+def _narrow(counts: np.ndarray, offsets: np.ndarray) -> dict[str, pa.Array]:
+    large = np.flatnonzero(counts >= _LARGE)
+    small = to_binary(np.minimum(counts, _LARGE).astype(np.uint8), offsets)
+    return {"small": small, "large": to_binary(counts[large], np.searchsorted(large, offsets))}
+
+
+def _widen(rows: pa.Table) -> np.ndarray:
+    counts = from_binary(rows["small"], np.uint8)[0].astype(np.int64)
+    counts[counts == _LARGE] = from_binary(rows["large"], np.int64)[0]
+    return counts
+
+
+def _compress(values: np.ndarray) -> bytes:
+    """Non-negative integers, stored byte plane by byte plane so that their empty high bytes cost next to nothing."""
+    planes = [(values >> shift).astype(np.uint8) for shift in range(0, int(values.max()).bit_length() or 1, 8)]
+    return zstandard.compress(np.concatenate(planes), 1)
+
+
+def _decompress(blob: pa.BinaryScalar, count: int) -> np.ndarray:
+    values = np.zeros(count, np.int64)
+    for plane in np.frombuffer(zstandard.decompress(blob.as_buffer()), np.uint8).reshape(-1, count)[::-1]:
+        values <<= 8
+        values |= plane
+    return values
+
+
+def _single_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (batch.slice(index, 1) for batch in batches for index in range(batch.num_rows))
+
+
+def _listed(row: pa.Table | pa.RecordBatch, name: str) -> np.ndarray:
+    return row[name][0].values.to_numpy(zero_copy_only=False)
