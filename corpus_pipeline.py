@@ -53,7 +53,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the data folder's `documents`. Only the last stage's table outlasts the call.
+    """Apply all stages to the data folder's `documents`. The tables between stages are removed at the end.
 
     Null ids, repeated rows and ties are treated as each operator's docstring says. Further columns pass unchanged
     through every stage but the last, and an empty table gives no pieces.
