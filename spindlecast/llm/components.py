@@ -10,19 +10,27 @@ def contract_to_stars(edges: DataFrame, stage: Stage) -> DataFrame:
     """Turn edges (`high`, `low`), with `high` the greater id, into one edge from each node to its component's least.
 
     The least nodes have no row. Neighbourhoods are only ever reduced to their minimum, so a node of any degree is safe.
-    Each minimum is stored before it is joined, which lets Spark broadcast it or split a skewed join.
     """
     while not _are_stars(edges):
-        both_ways = edges.union(edges.select("low", "high")).toDF("node", "neighbour")
-        least = stage(both_ways.groupBy(F.col("node").alias("low")).agg(F.min("neighbour").alias("least")))
-        edges = stage(edges.join(least, "low").select("high", F.least("low", "least").alias("low")).distinct())
-        least = stage(edges.groupBy("high").agg(F.min("low").alias("least")))
-        lower = edges.join(least, "high").where("low > least").select("low", "least")
-        edges = stage(least.union(lower).toDF("high", "low").distinct())
+        least = _least_neighbours(edges.union(edges.select("low", "high")), "low")
+        edges = stage(edges.join(least, "low").select("high", F.least("low", "least").alias("low")))
+        least = _least_neighbours(edges, "high")
+        ends = edges.join(least, "high").selectExpr("if(low > least, low, high) AS high", "least AS low")
+        edges = stage(ends.distinct())
     return edges
 
 
+def _least_neighbours(edges: DataFrame, node: str) -> DataFrame:
+    """The `least` low end for each high end, which is renamed to `node`.
+
+    Taking the key from an aggregate makes a join shuffle this side anew. Only then can Spark split a skewed join.
+    """
+    ends = edges.toDF("key", "other").groupBy("key")
+    return ends.agg(F.min("key").alias(node), F.min("other").alias("least")).drop("key")
+
+
 def _are_stars(edges: DataFrame) -> bool:
     """Whether every node that has a lesser neighbour has no other edge."""
     ends = edges.selectExpr("stack(2, high, true, low, false) AS (node, is_high)")
-    return ends.groupBy("node").agg(F.expr("any(is_high) AND count(*) > 1 AS unsettled")).where("unsettled").count() == 0
+    nodes = ends.groupBy("node").agg(F.expr("any(is_high) AND count(*) > 1 AS unsettled"))
+    return nodes.where("unsettled").count() == 0

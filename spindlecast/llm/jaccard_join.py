@@ -1,14 +1,17 @@
-"""Exact near-duplicate classes under the Jaccard similarity of word shingles (the partition join of Deng et al., 2015).
+"""Exact near-duplicate classes by the Jaccard similarity of word shingles (the partition join of Deng et al., 2015).
 
 Two sets that link differ in at most H shingles, where H follows from their sizes. Within a size band, shingles are
-hashed into segments. A set gives each segment 0, 1 or 2 units, H + 1 in all: with one it looks up the sets that have the
-same subset there, and with two also those whose subset differs by one shingle. A set that no look-up finds differs in
-more than H shingles. The units go where the index lists are shortest, which steers around boilerplate and empty segments.
+hashed into segments. A set gives each segment 0, 1 or 2 units, H + 1 in all: with one it looks up the sets that have
+the same subset there, and with two also those whose subset differs by one shingle. A set that no look-up finds differs
+in more than H shingles. The units go where the index lists are shortest, which steers around boilerplate.
 
 1. Equal sets are represented by their least id.
 2. Segment subsets are counted. A set with H + 1 subsets that no other set has links with nothing, and leaves here.
-3. The rest are indexed by subsets and one-deletion neighbourhoods, and allocate their units by cost.
-4. Candidates are verified on their whole sets, skipping pairs that are already known to be connected.
+3. The rest shed the shingles that no other has. Each of those is a certain difference, so it comes off the set's part
+   of H, and what remains of that is its slack. A pair need only be found by the set with more slack, which takes units
+   for twice its own. Texts that merely share a template have none left, and look up nothing.
+4. The sets are indexed by subsets and one-deletion neighbourhoods, and allocate their units by cost.
+5. Candidates are verified exactly, skipping pairs that are already known to be connected.
 """
 
 from collections.abc import Iterator
@@ -19,16 +22,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spindlecast.functions.sql import nested
-from spindlecast.llm.arrays import bounded_batches, from_binary, row_sums, to_binary
-from spindlecast.llm.components import contract_to_stars
-from spindlecast.llm.shingle_sets import BAND_BITS, segment_signatures, shingle_sets
+from spindlecast.llm.arrays import bounded_batches, from_binary, row_numbers, row_sums, to_binary
+from spindlecast.llm.candidate_links import link_candidates
+from spindlecast.llm.shingle_sets import BAND_BITS, parity_sketches, segment_signatures, shingle_sets
 from spindlecast.llm.tables import Stage, stage, temporary_stages
 from spindlecast.llm.words import mix
 
 # A band's sizes span this factor, and it has this many times the segments that its largest sets need.
 _BAND_GROWTH, _SPARE_SEGMENTS = 1.5, 1.25
-# Pairs tried per probe of an index list in the first wave of verification, and their growth from wave to wave.
-_FIRST_QUOTA, _QUOTA_GROWTH = 2, 16
 _BAND = f"int(signature & {(1 << BAND_BITS) - 1}) AS band"
 _SIGNATURE_SCHEMA = "doc_id long, segment int, whole boolean, signature long"
 
@@ -54,7 +55,8 @@ def similarity_classes(docs: DataFrame, shingle_words: int = 5, percent: int = 8
         distinct = scratch(distinct.select("print", "first.*"))
         members = _band_members(distinct.drop("print"), percent)
         sets = scratch(_with_shingles(scratch(_not_isolated(members, texts, shingle_words)), texts, shingle_words))
-        stars = _link_candidates(_index_and_probes(sets, scratch), sets, percent, scratch)
+        sets = scratch(_without_unshared(sets, percent))
+        stars = link_candidates(_index_and_probes(sets, scratch), sets, percent, scratch)
         classes = distinct.join(stars, F.expr("doc_id = high"), "left").selectExpr("print", "nvl(low, doc_id) AS least")
         labels = chosen.join(classes, "print").select("doc_id", "least")
         labelled = profiles.join(labels, "doc_id", "left")
@@ -75,7 +77,9 @@ def _profile(texts: DataFrame, shingle_words: int) -> DataFrame:
             shingles, offsets = shingle_sets(batch["text"], shingle_words)
             sums = np.column_stack((row_sums(shingles, offsets), row_sums(mix(shingles), offsets)))
             prints = to_binary(sums.ravel(), 2 * np.arange(len(offsets)))
-            yield pa.record_batch([*batch.columns[:2], np.diff(offsets), prints], ["doc_id", "version", "size", "print"])
+            yield pa.record_batch(
+                [*batch.columns[:2], np.diff(offsets), prints], ["doc_id", "version", "size", "print"]
+            )
 
     return texts.mapInArrow(profile, "doc_id long, version long, size long, print binary")
 
@@ -101,7 +105,7 @@ def _band_members(distinct: DataFrame, percent: int) -> DataFrame:
 
 
 def _not_isolated(members: DataFrame, texts: DataFrame, shingle_words: int) -> DataFrame:
-    """The members that cannot spend all their units on subsets of their own, and the share of subsets that are."""
+    """The members that cannot spend all their units on subsets that no other set has."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded_batches(batches, "text"):
@@ -112,7 +116,7 @@ def _not_isolated(members: DataFrame, texts: DataFrame, shingle_words: int) -> D
     owners = signatures.groupBy("signature").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("owners"))
     own = owners.where("owners = 1").groupBy("doc_id", F.expr(_BAND)).agg(F.count("*").alias("own"))
     counted = members.join(own, ["doc_id", "band"], "left").fillna({"own": 0})
-    return counted.where("own < units").withColumn("own", F.col("own") / F.col("segments"))
+    return counted.where("own < units").drop("own", "units")
 
 
 def _with_shingles(members: DataFrame, texts: DataFrame, shingle_words: int) -> DataFrame:
@@ -125,6 +129,45 @@ def _with_shingles(members: DataFrame, texts: DataFrame, shingle_words: int) ->
     return joined.mapInArrow(attach, f"{joined.drop('text').schema.toDDL()}, shingles binary")
 
 
+def _without_unshared(sets: DataFrame, percent: int) -> DataFrame:
+    """The sets that may still link, with only their shared `shingles`, a `sketch` of those, `slack` and `units`.
+
+    Slack is scaled to be an integer: two sets link if (100 + `percent`) × the shared shingles in which they differ is
+    at most the sum of their slacks.
+    """
+
+    def within_band(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        """Every shingle's row, and the shingle marked with its band: one band may share what another does not."""
+        shingles, offsets = from_binary(batch["shingles"], np.int64)
+        return row_numbers(offsets), shingles ^ np.repeat(batch["band"].to_numpy(), np.diff(offsets))
+
+    def itemize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in bounded_batches(batches, "shingles"):
+            rows, shingles = within_band(batch)
+            yield batch.select(["doc_id", "band"]).take(rows).append_column("shingle", shingles)
+
+    def shed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in bounded_batches(batches, "shingles"):
+            shingles, offsets = from_binary(batch["shingles"], np.uint64)
+            kept = np.flatnonzero(~np.isin(within_band(batch)[1], batch["unshared"].flatten().to_numpy()))
+            shared = shingles[kept], np.searchsorted(kept, offsets)
+            others = batch.drop_columns(["shingles", "unshared"])
+            yield others.append_column("shingles", to_binary(*shared)).append_column("sketch", parity_sketches(*shared))
+
+    owners = sets.mapInArrow(itemize, "doc_id long, band int, shingle long").groupBy("band", "shingle")
+    unshared = owners.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("owners")).where("owners = 1")
+    unshared = unshared.groupBy("doc_id", "band").agg(F.collect_list("shingle").alias("unshared"))
+    n_unshared = "nvl(array_size(unshared), 0)"
+    viable = (
+        sets.join(unshared, ["doc_id", "band"], "left")
+        .where(f"100 * (size - {n_unshared}) >= {percent} * size")
+        .withColumn("slack", F.expr(f"{100 - percent} * size - {100 + percent}L * {n_unshared}"))
+        .withColumn("units", F.expr(f"if(slack < 0, 0, 2 * slack DIV {100 + percent} + 1)"))
+    )
+    carried = viable.drop("shingles", "unshared").schema.toDDL()
+    return viable.mapInArrow(shed, f"{carried}, shingles binary, sketch array<long>")
+
+
 def _index_and_probes(sets: DataFrame, scratch: Stage) -> DataFrame:
     """Rows that put a set on an index `list`, or with `probes` make it look that list up."""
 
@@ -135,7 +178,7 @@ def _index_and_probes(sets: DataFrame, scratch: Stage) -> DataFrame:
     entries = sets.mapInArrow(index, _SIGNATURE_SCHEMA)
     lengths = entries.groupBy("signature").agg(F.expr("count_if(whole) AS wholes"), F.expr("count_if(!whole) AS parts"))
     shared = scratch(entries.join(scratch(lengths.where("wholes > 0 AND wholes + parts > 1")), "signature"))
-    facts = sets.select("doc_id", "band", "size", "own", "segments", "units")
+    facts = sets.select("doc_id", "band", "slack", "segments", "units")
     shared = shared.selectExpr("*", _BAND).join(facts, ["doc_id", "band"])
     # The first unit seeks the subset among whole subsets. The second seeks it among deletions, and its own deletions
     # among whole subsets.
@@ -148,71 +191,13 @@ def _index_and_probes(sets: DataFrame, scratch: Stage) -> DataFrame:
     steps = costs.selectExpr(
         *facts.columns,
         "segment",
-        "stack(2, 1, first_cost, first_lists, 2, greatest(first_cost, second_cost), second_lists) AS (unit, cost, lists)",
+        "stack(2, 1, first_cost, first_lists, 2, greatest(first_cost, second_cost), second_lists)"
+        " AS (unit, cost, lists)",
     )
     # Both units of a segment that shares nothing are free. The remaining units go to the cheapest steps.
     member = Window.partitionBy("doc_id", "band")
     free = 2 * F.col("segments") - F.count("*").over(member)
     taken = steps.withColumn("nth", free + F.row_number().over(member.orderBy("cost", "unit", "segment")))
-    carried = ("doc_id", "band", "size", "own")
+    carried = ("doc_id", "band", "slack")
     probes = taken.where("nth <= units").selectExpr("explode(lists) AS list", *carried, "true AS probes")
     return scratch(probes.union(shared.selectExpr("xxhash64(signature, whole)", *carried, "false")))
-
-
-def _link_candidates(rows: DataFrame, sets: DataFrame, percent: int, scratch: Stage) -> DataFrame:
-    """Verify candidates in waves, and return the stars of the links found.
-
-    A wave compares a list's probes with as many of its members as keeps the pairs linear in the list's length, the most
-    typical member among them. That connects a large group of near copies, whose remaining pairs are then never formed.
-    A list is done when all its pairs between different classes have been tried, so no class misses a link.
-    """
-    stars = rows.selectExpr("doc_id AS high", "doc_id AS low").limit(0)
-    rows = rows.selectExpr("*", "doc_id AS class", "shiftrightunsigned(xxhash64(doc_id), 11) / pow(2, 53) AS draw")
-    rows = rows.withColumn("oddness", F.expr("own + draw * 1e-9"))
-    quota = _FIRST_QUOTA
-    while True:
-        sides = scratch(
-            rows.groupBy("list", "class").agg(
-                F.expr("double(count_if(probes)) AS n_probes"),
-                F.expr("double(count_if(!probes)) AS n_members"),
-                F.expr("min(oddness) FILTER (WHERE !probes) AS typical"),
-            )
-        )
-        untried = "sum(n_probes) * sum(n_members) - sum(n_probes * n_members)"
-        allowed = f"{quota} * sum(n_probes) + {quota // _QUOTA_GROWTH} * sum(n_members)"
-        share = F.expr(f"try_divide({allowed}, {untried}) AS share")
-        lists = scratch(sides.groupBy("list").agg(share, F.min("typical").alias("typical")).where("share IS NOT NULL"))
-        due = rows.join(lists, "list").where("!probes AND (draw < share OR oddness = typical)")
-        links = scratch(_verify(_pairs_between_classes(due, sides, rows.where("probes"), percent), sets, percent))
-        if not links.isEmpty():
-            stars = contract_to_stars(stars.union(links), scratch)
-        unfinished = lists.where("share < 1")
-        if unfinished.isEmpty():
-            return stars
-        relabelled = rows.join(unfinished, "list", "semi").join(stars, F.expr("doc_id = high"), "left")
-        rows = scratch(relabelled.withColumn("class", F.expr("nvl(low, doc_id)")).drop("high", "low"))
-        quota *= _QUOTA_GROWTH
-
-
-def _pairs_between_classes(members: DataFrame, sides: DataFrame, probes: DataFrame, percent: int) -> DataFrame:
-    """A member first meets the other classes that probe its list, and only then their sets."""
-    members = members.selectExpr("list", "doc_id AS other", "size AS other_size", "class AS other_class")
-    meetings = members.join(sides.where("n_probes > 0"), "list").where("class <> other_class")
-    pairs = meetings.join(probes, ["list", "class"])
-    close = pairs.where(f"100 * least(size, other_size) >= {percent} * greatest(size, other_size)")
-    return close.selectExpr("greatest(doc_id, other) AS high", "least(doc_id, other) AS low", "band").distinct()
-
-
-def _verify(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            linked = []
-            for pair in zip(batch["high_set"], batch["low_set"], strict=True):
-                one, other = (np.frombuffer(shingles.as_buffer(), np.uint64) for shingles in pair)
-                common = len(np.intersect1d(one, other, assume_unique=True))
-                linked.append(100 * common >= percent * (len(one) + len(other) - common))
-            yield batch.select(["high", "low"]).filter(pa.array(linked, pa.bool_()))
-
-    for side in ("high", "low"):
-        pairs = pairs.join(sets.selectExpr(f"doc_id AS {side}", "band", f"shingles AS {side}_set"), [side, "band"])
-    return pairs.mapInArrow(verify, "high long, low long")

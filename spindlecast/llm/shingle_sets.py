@@ -8,6 +8,7 @@ from spindlecast.llm.words import gram_hashes, mix, split_words
 
 # The low bits of a signature hold its size band.
 BAND_BITS = 6
+SKETCH_CELLS = 8
 
 
 def shingle_sets(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -24,7 +25,9 @@ def shingle_sets(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.nd
     return shingles[distinct], np.searchsorted(distinct, bounds)
 
 
-def segment_signatures(members: pa.RecordBatch, shingles: np.ndarray, offsets: np.ndarray, deletions: bool) -> pa.RecordBatch:
+def segment_signatures(
+    members: pa.RecordBatch, shingles: np.ndarray, offsets: np.ndarray, deletions: bool
+) -> pa.RecordBatch:
     """Rows of `doc_id`, `segment`, `whole` and `signature` for sets that each have a `band` with so many `segments`.
 
     A shingle's hash picks its segment. The signature of a subset is the sum of its shingles and a constant of band and
@@ -47,3 +50,10 @@ def segment_signatures(members: pa.RecordBatch, shingles: np.ndarray, offsets: n
             "signature": (sums << BAND_BITS | band[owner]).view(np.int64),
         }
     )
+
+
+def parity_sketches(shingles: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
+    """For each set, `SKETCH_CELLS` 64-bit integers in which every shingle has flipped one bit."""
+    cells = np.zeros((len(offsets) - 1, SKETCH_CELLS), np.uint64)
+    np.bitwise_xor.at(cells, (row_numbers(offsets), (shingles >> 6) % SKETCH_CELLS), 1 << (shingles & 63))
+    return pa.ListArray.from_arrays(SKETCH_CELLS * np.arange(len(offsets)), cells.ravel().view(np.int64))

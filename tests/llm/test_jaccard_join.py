@@ -4,7 +4,7 @@ from itertools import combinations
 
 import pytest
 
-from spindlecast.llm import jaccard_join
+from spindlecast.llm import candidate_links
 from spindlecast.llm.components import contract_to_stars
 from spindlecast.llm.jaccard_join import drop_near_duplicates, similarity_classes
 from spindlecast.llm.tables import stage
@@ -48,23 +48,32 @@ def test_classes_match_brute_force(spark, shingle_words, percent):
     assert sorted(similarity_classes(documents(spark, texts), shingle_words, percent).collect()) == expected
 
 
-def test_a_large_group_of_near_copies_needs_only_a_linear_number_of_pairs(spark, monkeypatch):
-    rng, verified, verify = random.Random(1), [], jaccard_join._verify
+def test_large_groups_need_only_a_linear_number_of_pairs_whether_or_not_they_link(spark, monkeypatch):
+    rng, verified, verify = random.Random(1), [], candidate_links._verify
 
     def counting(pairs, *others):
-        verified.append(pairs.count())
+        verified.append(pairs.select("doc_id", "other").distinct().count())
         return verify(pairs, *others)
 
-    monkeypatch.setattr(jaccard_join, "_verify", counting)
+    monkeypatch.setattr(candidate_links, "_verify", counting)
     base = prose(rng, 150)
     spots = [rng.randrange(150) for _ in range(1500)]
-    texts = [" ".join([*base[:at], f"new{index}", *base[at + 1 :]]) for index, at in enumerate(spots)]
-    outsider = " ".join(base[:133] + prose(rng, 17))
-    classes = similarity_classes(documents(spark, [*texts, outsider]), 4, 85).collect()
-    assert Counter(row.component_id for row in classes) == {0: 1500, 1500: 1}
+    near_copies = [" ".join([*base[:at], f"new{index}", *base[at + 1 :]]) for index, at in enumerate(spots)]
+    near_misses = [" ".join(base[:133] + prose(rng, 17)) for _ in range(500)]
+    classes = similarity_classes(documents(spark, near_copies + near_misses), 4, 85).collect()
+    assert Counter(row.component_id for row in classes) == {0: 1500} | dict.fromkeys(range(1500, 2000), 1)
     assert sum(verified) < 20 * 1500
 
 
+def test_no_link_is_lost_when_lists_take_several_waves(spark, monkeypatch):
+    monkeypatch.setattr(candidate_links, "_FIRST_QUOTA", 0.2)
+    rng = random.Random(3)
+    texts = [" ".join(map(str, rng.sample(range(26), 13))) for _ in range(400)]
+    expected = brute_force(texts, 1, 70)
+    assert 300 < len({label for *_, label in expected}) < 390
+    assert sorted(similarity_classes(documents(spark, texts), 1, 70).collect()) == expected
+
+
 def test_ties_link_and_odd_rows_keep_their_columns(spark):
     words = [f"w{index}" for index in range(24)]
     texts = [" ".join(words), " ".join(words), " ".join(words[:20]), " ".join(words[5:]), " ".join(words), None, None]
