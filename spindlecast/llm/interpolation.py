@@ -69,8 +69,9 @@ def score_documents(docs: DataFrame, trains: Column, order: int = 3) -> DataFram
     `n_known` (tokens seen in training), `base_score` (log₁₀ probability under add-one unigrams), `score` (under the
     model) and `train_tokens`.
 
-    A null or empty text is one end token. Repeated rows and rows without an id are each counted and scored, and a null
-    `trains` is false. With nothing to learn from, all scores are 0. Other columns are ignored; no rows give no rows.
+    A text of any length is scored whole, and a null or empty one is one end token. Repeated rows and rows without an id
+    are each counted and scored, and a null `trains` is false. With nothing to learn from, all scores are 0. Other
+    columns are ignored; no rows give no rows.
     """
     if order < 1:
         raise ValueError("order must be at least 1")

@@ -34,9 +34,9 @@ def default_tokenizer_file() -> str:
 def cut_into_pieces(docs: DataFrame, tokenizer_file: str, window: int = WINDOW, end_id: int = 0) -> DataFrame:
     """Tokenise each text, append `end_id`, and cut after every `window` ids.
 
-    Returns `doc_id`, `start`, `length`, `doc_tokens` and `ids` (little-endian unsigned 32-bit integers). A null or
-    empty text is the end id alone. Repeated rows and rows without an id each give their own pieces; other columns are
-    ignored.
+    Returns `doc_id`, `start`, `length`, `doc_tokens` and `ids` (little-endian unsigned 32-bit integers). A long text
+    only gives more pieces. A null or empty text is the end id alone. Repeated rows and rows without an id each give
+    their own pieces; other columns are ignored.
     """
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
 

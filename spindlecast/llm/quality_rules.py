@@ -109,8 +109,9 @@ def fit_label_model(voted: DataFrame, n_rules: int) -> LabelModel:
 def judge_quality(docs: DataFrame, rules: Sequence[Rule] = RULES, threshold: float = 0.5) -> DataFrame:
     """Per row of `docs`: its measures, `objections` (rule names), `quality` (the posterior), `base_failed` and `kept`.
 
-    Only `doc_id` and `text` are read. A null or empty text has no words and fails the base test. Repeated rows and rows
-    without an id are each judged and counted. A posterior that ties with `threshold` is kept. No rows give no rows.
+    Only `doc_id` and `text` are read. Texts of any length are measured whole. A null or empty text has no words and
+    fails the base test. Repeated rows and rows without an id are each judged and counted. A posterior that ties with
+    `threshold` is kept. No rows give no rows.
     """
     voted = stage(cast_votes(docs, rules))
     votes = F.col("votes")

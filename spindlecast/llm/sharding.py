@@ -62,8 +62,9 @@ def locate(key: Column, tree: Sequence[Shard]) -> Column:
 def place_documents(docs: DataFrame, tree: Sequence[Shard]) -> DataFrame:
     """`docs` with `region`, `rack`, `shard` and a `slot` that numbers each shard's rows from 0 in hash order.
 
-    Only `doc_id` is read. Rows with the same id, or without one, share a shard and take consecutive slots. Columns that
-    already have one of the four names are replaced, and an empty table stays empty.
+    Only `doc_id` is read, so null, empty and long texts are placed like any other. Rows with the same id, or without
+    one, share a shard and take consecutive slots. Columns that already have one of the four names are replaced, and an
+    empty table stays empty.
     """
     located = docs.drop(*PLACEMENT).select("*", F.inline(F.array(locate(F.col("doc_id"), tree))))
     return with_gapless_rank(located, "shard", ["doc_id"], "slot")

@@ -85,9 +85,10 @@ def extract_main_text(pages: DataFrame, threshold: float = THRESHOLD, trust_mark
     The text is the blocks that remain, in page order and a line each, with character references decoded and white space
     collapsed. Without `trust_markup` every prior is 1, and entropy alone decides.
 
-    A null or empty page has empty text. Pages without a host form one site. An importance that ties with the threshold
-    stays. Repeated rows and rows without an id each get a row, and on a site where nothing important varies, as among
-    copies of one page, the priors alone decide. Other columns are ignored, and no rows give no rows.
+    A page of any length is read whole, and a null or empty one has empty text. Pages without a host form one site. An
+    importance that ties with the threshold stays. Repeated rows and rows without an id each get a row, and on a site
+    where nothing important varies, as among copies of one page, the priors alone decide. Other columns are ignored, and
+    no rows give no rows.
     """
     host = F.regexp_extract(F.lower(F.trim(F.coalesce("url", F.lit("")))), _HOST, 1)
     pages = pages.select(F.col("page_id").cast("long"), "url", host.alias("host"), "html")

@@ -103,7 +103,8 @@ def archive_pages(pages: DataFrame, folder: str, revisit_bytes: int = 0, chunk_b
 
     Of pages with the same payload of at least `revisit_bytes`, the least `page_id` is a response and the others revisit
     it. A null `html` is an empty payload, a missing `url` is `about:blank`, and a null id sorts last. Rows equal in all
-    three columns are the same record, written once for each. Other columns are ignored, and no rows give no files.
+    three columns are the same record, written once for each. A long page only takes more chunks. Other columns are
+    ignored, and no rows give no files.
     """
     payload = F.coalesce("html", F.lit("")).cast("binary")
     url = F.coalesce(F.nullif("url", F.lit("")), F.lit("about:blank"))
