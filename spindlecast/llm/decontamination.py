@@ -15,15 +15,14 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spindlecast.llm.arrays import bounded_batches
+from spindlecast.llm.bitmaps import KeyBitmap
 from spindlecast.llm.tables import stage, temporary_stages
 from spindlecast.llm.words import gram_hashes, split_normalized_words
 
-BITMAP_BITS = 1 << 26
 _SEED_SCHEMA = "id long, seed long, position long, n_words long, around array<long>"
 
 
@@ -72,8 +71,8 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = DEF
     with temporary_stages(docs.sparkSession) as scratch:
         tests = _seeds(benchmark, "item_id", rule).where(F.col("n_words") >= rule.min_item_words)
         tests = scratch(tests.toDF("item_id", "seed", "item_position", "item_words", "item_around").distinct())
-        hits = _seeds(docs, "doc_id", rule, _bitmap(tests)).withColumnRenamed("id", "doc_id").join(tests, "seed")
-        overlaps = _verify(hits, rule).groupBy("doc_id", "item_id", "shift").agg(
+        seeds = _seeds(docs, "doc_id", rule, KeyBitmap(tests, "seed")).withColumnRenamed("id", "doc_id")
+        overlaps = _verify(seeds.join(tests, "seed"), rule).groupBy("doc_id", "item_id", "shift").agg(
             F.min("start").alias("start"), F.max("end").alias("end"), F.max("equal_words").alias("equal_words")
         )
         return stage(
@@ -106,7 +105,7 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule =
     return docs.join(overlaps, docs["doc_id"].eqNullSafe(overlaps["doc_id"]), "anti")
 
 
-def _seeds(texts: DataFrame, id_column: str, rule: OverlapRule, bitmap: Broadcast | None = None) -> DataFrame:
+def _seeds(texts: DataFrame, id_column: str, rule: OverlapRule, bitmap: KeyBitmap | None = None) -> DataFrame:
     """The seeds that pass the bitmap, each with the words around it, which are null beyond the ends of its text."""
     masks, reach = rule.picks, np.arange(-rule.lead, rule.window)
 
@@ -115,8 +114,7 @@ def _seeds(texts: DataFrame, id_column: str, rule: OverlapRule, bitmap: Broadcas
             hashes, offsets = split_normalized_words(batch["text"])
             for number, picks in enumerate(masks):
                 seeds = gram_hashes(hashes, picks).view(np.int64) ^ number
-                bit = seeds & (BITMAP_BITS - 1)
-                at = np.flatnonzero(bitmap.value[bit >> 6] >> (bit & 63) & 1) if bitmap else np.arange(len(seeds))
+                at = np.flatnonzero(bitmap.may_hold(seeds)) if bitmap else np.arange(len(seeds))
                 text = np.searchsorted(offsets, at, "right") - 1
                 fits = at + picks[-1] < offsets[text + 1]
                 at, text = at[fits], text[fits]
@@ -136,15 +134,6 @@ def _seeds(texts: DataFrame, id_column: str, rule: OverlapRule, bitmap: Broadcas
     return texts.select(F.col(id_column).cast("long").alias("id"), "text").mapInArrow(sow, _SEED_SCHEMA)
 
 
-def _bitmap(tests: DataFrame) -> Broadcast:
-    """A bit for every test seed, in 64-bit cells."""
-    bits = tests.selectExpr(f"seed & {BITMAP_BITS - 1} AS bit").groupBy(F.expr("shiftright(bit, 6) AS cell"))
-    cells = bits.agg(F.expr("bit_or(shiftleft(1L, int(bit & 63))) AS bits")).toArrow()
-    bitmap = np.zeros(BITMAP_BITS // 64, np.int64)
-    bitmap[cells["cell"].to_numpy()] = cells["bits"].to_numpy()
-    return tests.sparkSession.sparkContext.broadcast(bitmap)
-
-
 def _verify(hits: DataFrame, rule: OverlapRule) -> DataFrame:
     """A row per window around a hit that has enough equal words. Bit k of `equal` is the k-th word around it."""
     agree = "zip_with(around, item_around, (a, b) -> if(a = b, 1, 0))"
