@@ -1,11 +1,11 @@
 """Removing passages that occur more than once in a corpus, with a sparse suffix array over words.
 
 Only the suffixes at minimisers are kept, about one word in eighteen. Those whose head is unique can match nothing and
-go no further. Spark sorts the others, and neighbours are compared and extended to the left and right. No repeat of the
-minimum length is missed.
+go no further, and of those with the very same words around them only the earliest does. Spark sorts what remains, and
+neighbours are compared and extended to the left and right. No repeat of the minimum length is missed.
 
-The suffixes of one head must meet in one task. Where a head is too frequent for that, the array is made dense instead:
-each of its windows becomes a suffix of its own, which needs no extending and is settled by partial aggregation.
+The suffixes of one head must meet in one task. Where a head has too many different surroundings for that, the array is
+made dense instead: each window becomes a suffix of its own, which needs no extending and is settled by aggregation.
 """
 
 from collections.abc import Iterator
@@ -15,16 +15,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from spindlecast.functions.sql import named
 from spindlecast.functions.sql import text as sql_text
 from spindlecast.llm.arrays import bounded_batches, offsets_of, ranges, to_binary
-from spindlecast.llm.sparse_suffixes import Suffixes, choose_suffixes, match_neighbours, whole_heads
+from spindlecast.llm.sparse_suffixes import choose_suffixes, dense_windows, match_neighbours, whole_heads
 from spindlecast.llm.tables import Stage, stage, temporary_stages
-from spindlecast.llm.words import SPACE, WORD, Words, gram_hashes, split_words
+from spindlecast.llm.words import SPACE, WORD, split_words
 
 MIN_WORDS = 50
 MOST_SUFFIXES_PER_HEAD = 10_000
 
-_SUFFIX_SCHEMA = "doc_id long, version long, position long, head long, before binary, after binary"
+_PLACE = "struct(doc_id, version, position) AS place"
+_EXTREMES = {"earliest": "min(place)", "latest": "max(place)"}
+_HEAD_SCHEMA = "doc_id long, version long, position long, head long"
 _SPAN_SCHEMA = "doc_id long, version long, start long, end long, removed boolean"
 
 
@@ -43,24 +46,17 @@ def find_repeats(docs: DataFrame, min_words: int = MIN_WORDS, most_per_head: int
     head_words = max(min_words // 3, 1)
     texts = docs.selectExpr("bigint(doc_id) AS doc_id", "xxhash64(text) AS version", "text").where("doc_id IS NOT NULL")
 
-    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in bounded_batches(batches, "text"):
-            words = split_words(batch["text"])
-            chosen = choose_suffixes(words, min_words, head_words)
-            yield _sparse_rows(batch, words, chosen.having_heads(batch["shared"]), min_words)
-            if len((crowded := chosen.having_heads(batch["crowded"])).head):
-                yield _dense_rows(batch, words, crowded, min_words)
-
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in whole_heads(batches):
             yield from match_neighbours(batch, min_words, head_words)
 
     with temporary_stages(docs.sparkSession) as scratch:
-        heads = _shared_heads(texts, min_words, head_words, most_per_head, scratch)
-        suffixes = scratch(texts.join(heads, "doc_id").mapInArrow(gather, _SUFFIX_SCHEMA))
-        in_order = suffixes.where("after IS NOT NULL").repartition("head").sortWithinPartitions("head", "after")
-        dense = _dense_spans(suffixes.where("after IS NULL"), min_words, scratch)
-        return stage(_merge_spans(in_order.mapInArrow(compare, _SPAN_SCHEMA).unionByName(dense)))
+        suffixes = scratch(_suffixes_with_shared_heads(texts, min_words, head_words, scratch))
+        distinct, copy_spans = _merge_copies(suffixes, scratch)
+        crowded = scratch(distinct.groupBy("head").count().where(F.col("count") > most_per_head))
+        in_order = distinct.join(crowded, "head", "anti").repartition("head").sortWithinPartitions("head", "after")
+        dense_spans = _dense_spans(distinct.join(crowded, "head", "semi"), min_words, scratch)
+        return stage(_merge_spans(in_order.mapInArrow(compare, _SPAN_SCHEMA).union(copy_spans).union(dense_spans)))
 
 
 def with_repeats_cut(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
@@ -77,64 +73,67 @@ def with_repeats_cut(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     )
     gaps = "concat(array(0), removed.end), concat(removed.start, array(size(words)))"
     kept = f"flatten(zip_with({gaps}, (start, end) -> slice(words, int(start) + 1, int(end - start))))"
-    return spans.selectExpr("row", "repeated", "removed", f"if(words IS NULL, row.text, array_join({kept}, '')) AS text")
+    return spans.selectExpr(
+        "row", "repeated", "removed", f"if(words IS NULL, row.text, array_join({kept}, '')) AS text"
+    )
 
 
 def remove_repeats(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """`docs` with all its columns, and only the first occurrence of each passage. A text that is cut away whole goes."""
+    """`docs` with all its columns, and only the first occurrence of each passage. A text cut away whole goes."""
     first = F.get("removed", 0)
     emptied = first["start"].eqNullSafe(0) & (first["end"] == F.regexp_count("row.text", F.lit(WORD)))
     cut = with_repeats_cut(docs, min_words).where(~emptied)
     return cut.select(F.col("row").withField("text", F.col("text")).alias("cut")).select("cut.*")
 
 
-def _shared_heads(texts: DataFrame, min_words: int, head_words: int, most_per_head: int, scratch: Stage) -> DataFrame:
-    """Per document, those of its heads that occur more than once: `shared`, or `crowded` if too often for one task."""
+def _suffixes_with_shared_heads(texts: DataFrame, min_words: int, head_words: int, scratch: Stage) -> DataFrame:
+    """The suffixes whose head occurs more than once, with 32-bit hashes of the words that their windows cover."""
 
     def list_heads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded_batches(batches, "text"):
             chosen = choose_suffixes(split_words(batch["text"]), min_words, head_words)
             yield pa.record_batch({"doc_id": batch["doc_id"].take(chosen.text), "head": chosen.head})
 
-    heads = scratch(texts.drop("version").mapInArrow(list_heads, "doc_id long, head long"))
-    counts = scratch(heads.groupBy("head").count().where("count > 1"))
-    return heads.join(counts, "head").groupBy("doc_id").agg(
-        F.expr(f"collect_set(head) FILTER (WHERE count <= {most_per_head}) AS shared"),
-        F.expr(f"collect_set(head) FILTER (WHERE count > {most_per_head}) AS crowded"),
-    )
-
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in bounded_batches(batches, "text"):
+            words = split_words(batch["text"])
+            text, head, at, first, last = choose_suffixes(words, min_words, head_words).having_heads(batch["shared"])
+            codes, n_before, n_after = words.hashes.astype(np.uint32), at - first, last + min_words - at
+            yield pa.record_batch(
+                {
+                    **{name: batch[name].take(text) for name in ("doc_id", "version")},
+                    "position": at - words.offsets[text],
+                    "head": head,
+                    "before": to_binary(codes[-ranges(1 - at, n_before)], offsets_of(n_before)),
+                    "after": to_binary(codes[ranges(at, n_after)], offsets_of(n_after)),
+                }
+            )
 
-def _sparse_rows(batch: pa.RecordBatch, words: Words, chosen: Suffixes, min_words: int) -> pa.RecordBatch:
-    codes = words.hashes.astype(np.uint32)
-    n_before, n_after = chosen.position - chosen.first, chosen.last + min_words - chosen.position
-    before = to_binary(codes[-ranges(1 - chosen.position, n_before)], offsets_of(n_before))
-    after = to_binary(codes[ranges(chosen.position, n_after)], offsets_of(n_after))
-    return _suffix_rows(batch, chosen.text, chosen.position - words.offsets[chosen.text], chosen.head, before, after)
+    heads = scratch(texts.drop("version").mapInArrow(list_heads, "doc_id long, head long"))
+    shared = heads.join(scratch(heads.groupBy("head").count().where("count > 1")), "head")
+    per_document = shared.groupBy("doc_id").agg(F.collect_set("head").alias("shared"))
+    return texts.join(per_document, "doc_id").mapInArrow(gather, f"{_HEAD_SCHEMA}, before binary, after binary")
 
 
-def _dense_rows(batch: pa.RecordBatch, words: Words, chosen: Suffixes, min_words: int) -> pa.RecordBatch:
-    counts = chosen.last - chosen.first + 1
-    text, starts = np.repeat(chosen.text, counts), ranges(chosen.first, counts)
-    heads = gram_hashes(words.hashes, range(min_words))[starts].view(np.int64)
-    nothing = pa.nulls(len(starts), pa.binary())
-    return _suffix_rows(batch, text, starts - words.offsets[text], heads, nothing, nothing)
+def _merge_copies(suffixes: DataFrame, scratch: Stage) -> tuple[DataFrame, DataFrame]:
+    """The earliest of the suffixes with the same words around them, and the spans that such copies repeat."""
+    keyed = suffixes.selectExpr("*", "xxhash64(head, before, after) AS key", _PLACE)
+    words = [F.any_value(name).alias(name) for name in ("before", "after")]
+    merged = scratch(keyed.groupBy("head", "key").agg(*named(_EXTREMES), *words))
+    spans = keyed.selectExpr("*", "position - length(before) DIV 4 AS start", "position + length(after) DIV 4 AS end")
+    return merged.select("earliest.*", "head", "before", "after"), _spans_of_copies(spans, merged, ["head", "key"])
 
 
-def _suffix_rows(batch: pa.RecordBatch, text: np.ndarray, *columns: np.ndarray | pa.Array) -> pa.RecordBatch:
-    owners = [batch[name].take(text) for name in ("doc_id", "version")]
-    return pa.record_batch([*owners, *columns], ["doc_id", "version", "position", "head", "before", "after"])
+def _dense_spans(suffixes: DataFrame, min_words: int, scratch: Stage) -> DataFrame:
+    windows = suffixes.mapInArrow(lambda batches: (dense_windows(batch, min_words) for batch in batches), _HEAD_SCHEMA)
+    spans = windows.selectExpr("*", _PLACE, "position AS start", f"position + {min_words} AS end")
+    return _spans_of_copies(spans, scratch(spans.groupBy("head").agg(*named(_EXTREMES))), ["head"])
 
 
-def _dense_spans(windows: DataFrame, min_words: int, scratch: Stage) -> DataFrame:
-    placed = windows.select("head", F.struct("doc_id", "version", "position").alias("place"))
-    extremes = placed.groupBy("head").agg(F.min("place").alias("earliest"), F.max("place").alias("latest"))
-    return placed.join(scratch(extremes.where("earliest < latest").drop("latest")), "head").selectExpr(
-        "place.doc_id",
-        "place.version",
-        "place.position AS start",
-        f"place.position + {min_words} AS end",
-        "explode(if(place > earliest, array(false, true), array(false))) AS removed",
-    )
+def _spans_of_copies(spans: DataFrame, extremes: DataFrame, key: list[str]) -> DataFrame:
+    """A span whose key occurs in several places is repeated, and in all but the earliest it is also removed."""
+    kinds = "explode(if(place > earliest, array(false, true), array(false))) AS removed"
+    return spans.join(extremes.where("earliest < latest"), key).selectExpr("doc_id", "version", "start", "end", kinds)
 
 
 def _merge_spans(spans: DataFrame) -> DataFrame:

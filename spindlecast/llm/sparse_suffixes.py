@@ -1,8 +1,8 @@
 """Choosing suffixes by minimisers and comparing sorted neighbours, inside tasks.
 
-A window is a run of `length` words. Its minimiser is the position in it whose next `head_words` words, the suffix's head,
-have the least hash (the leftmost on a tie). That depends on the window's content alone, so equal windows choose the same
-offset (Grabowski and Raniszewski, "Sampling the suffix array with minimizers", 2015).
+A window is a run of `length` words. Its minimiser is the position in it whose next `head_words` words, the suffix's
+head, have the least hash (the leftmost on a tie). That depends on the window's content alone, so equal windows choose
+the same offset (Grabowski and Raniszewski, "Sampling the suffix array with minimizers", 2015).
 """
 
 from collections.abc import Iterable, Iterator
@@ -11,7 +11,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from spindlecast.llm.arrays import from_binary, row_numbers, run_starts
+from spindlecast.llm.arrays import from_binary, ranges, row_numbers, run_starts
 from spindlecast.llm.words import GOLDEN, Words, gram_hashes, mix
 
 
@@ -41,10 +41,8 @@ def choose_suffixes(words: Words, length: int, head_words: int) -> Suffixes:
     starts, offsets = words.window_starts(length)
     chosen = (least[starts] & 0xFFFFFFFF).astype(np.int64)
     is_first = run_starts(chosen)
-    position = chosen[is_first]
-    return Suffixes(
-        row_numbers(offsets)[is_first], heads[position].view(np.int64), position, starts[is_first], starts[np.roll(is_first, -1)]
-    )
+    position, first, last = chosen[is_first], starts[is_first], starts[np.roll(is_first, -1)]
+    return Suffixes(row_numbers(offsets)[is_first], heads[position].view(np.int64), position, first, last)
 
 
 def whole_heads(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -94,7 +92,24 @@ def match_neighbours(suffixes: pa.RecordBatch, length: int, head_words: int) ->
         row, edge = np.nonzero(np.diff(marks, prepend=False, append=False))
         row, nearest, furthest = row[::2], edge[::2], edge[1::2] - 1
         span = {"start": position[row] - furthest, "end": position[row] - nearest + length}
-        yield pa.record_batch({"doc_id": doc_id[row], "version": version[row], **span, "removed": np.full(len(row), flag)})
+        yield pa.record_batch(
+            {"doc_id": doc_id[row], "version": version[row], **span, "removed": np.full(len(row), flag)}
+        )
+
+
+def dense_windows(suffixes: pa.RecordBatch, length: int) -> pa.RecordBatch:
+    """Every window of the suffixes as a suffix of its own, whose `head` is the hash of all its words."""
+    (before, n_before), (after, n_after) = (_word_matrix(suffixes[side], length) for side in ("before", "after"))
+    hashes = gram_hashes(mix(np.hstack((before[:, ::-1], after)).astype(np.uint64).ravel()), range(length))
+    counts = n_before + n_after - length + 1
+    row, shift = np.repeat(np.arange(len(counts)), counts), ranges(-n_before, counts)
+    return pa.record_batch(
+        {
+            **{name: suffixes[name].take(row) for name in ("doc_id", "version")},
+            "position": suffixes["position"].to_numpy()[row] + shift,
+            "head": hashes[(2 * row + 1) * length + shift].view(np.int64),
+        }
+    )
 
 
 def _word_matrix(column: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
