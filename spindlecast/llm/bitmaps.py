@@ -4,6 +4,7 @@ It never stops a row that has one. Too many keys only fill it up, and leave more
 """
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,3 +25,15 @@ class KeyBitmap:
         """For each key, false only if it was not among the values. For use inside tasks."""
         bit = keys & (BITS - 1)
         return (self._cells.value[bit >> 6] >> (bit & 63) & 1).astype(bool)
+
+
+def split_by_id(docs: DataFrame, few: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows of `docs` whose `doc_id` may occur in `few`, and those whose id certainly does not."""
+    key = "xxhash64(bigint(doc_id))"
+    bitmap = KeyBitmap(few, key)
+
+    @F.arrow_udf("boolean")
+    def may_occur(keys: pa.Array) -> pa.Array:
+        return pa.array(bitmap.may_hold(keys.to_numpy()))
+
+    return docs.where(may_occur(F.expr(key))), docs.where(~may_occur(F.expr(key)))

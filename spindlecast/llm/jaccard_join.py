@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from spindlecast.functions.sql import nested
 from spindlecast.llm.arrays import bounded_batches, from_binary, row_numbers, row_sums, to_binary
-from spindlecast.llm.bitmaps import KeyBitmap
+from spindlecast.llm.bitmaps import split_by_id
 from spindlecast.llm.candidate_links import link_candidates
 from spindlecast.llm.shingle_sets import BAND_BITS, parity_sketches, segment_signatures, shingle_sets
 from spindlecast.llm.tables import Stage, stage, temporary_stages
@@ -67,7 +67,8 @@ def similarity_classes(docs: DataFrame, shingle_words: int = 5, percent: int = 8
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """`docs` with all its columns and only the least id of each class. Rows without an id, or without words, stay."""
     copies = similarity_classes(docs, shingle_words, percent).where("doc_id <> component_id")
-    return docs.join(copies, docs["doc_id"] == copies["doc_id"], "anti")
+    likely, others = split_by_id(docs, copies)
+    return others.union(likely.join(copies, likely["doc_id"] == copies["doc_id"], "anti"))
 
 
 def _profile(texts: DataFrame, shingle_words: int) -> DataFrame:
@@ -122,18 +123,13 @@ def _not_isolated(members: DataFrame, texts: DataFrame, shingle_words: int) -> D
 
 def _with_shingles(members: DataFrame, texts: DataFrame, shingle_words: int) -> DataFrame:
     """The members with their `shingles`. They are a small part of the corpus, so a bitmap spares the rest a shuffle."""
-    bitmap = KeyBitmap(members, "xxhash64(doc_id)")
-
-    @F.arrow_udf("boolean")
-    def may_be_member(keys: pa.Array) -> pa.Array:
-        return pa.array(bitmap.may_hold(keys.to_numpy()))
 
     def attach(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded_batches(batches, "text"):
             shingles = to_binary(*shingle_sets(batch["text"], shingle_words))
             yield batch.drop_columns("text").append_column("shingles", shingles)
 
-    likely = texts.where(may_be_member(F.xxhash64("doc_id")))
+    likely, _ = split_by_id(texts, members)
     joined = likely.join(members, ["doc_id", "version"]).dropDuplicates(["doc_id", "version", "band"])
     return joined.mapInArrow(attach, f"{joined.drop('text').schema.toDDL()}, shingles binary")
 

@@ -126,9 +126,9 @@ def judge_quality(docs: DataFrame, rules: Sequence[Rule] = RULES, threshold: flo
 
 
 def keep_good_documents(docs: DataFrame, rules: Sequence[Rule] = RULES, threshold: float = 0.5) -> DataFrame:
-    """`docs` without the rejected ones, with all its columns. Rows that share an id, or have none, go together."""
-    rejected = judge_quality(docs, rules, threshold).where("NOT kept")
-    return docs.join(rejected, docs["doc_id"].eqNullSafe(rejected["doc_id"]), "anti")
+    """The kept rows of `docs` with all their columns. Each row travels as its own id, so no text is shuffled."""
+    judged = judge_quality(docs.select(F.struct("*").alias("doc_id"), "text"), rules, threshold)
+    return judged.where("kept").select("doc_id.*")
 
 
 def _improve(model: LabelModel, patterns: Mapping[tuple[int, ...], int]) -> LabelModel:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from spindlecast.functions.sql import named
 from spindlecast.functions.sql import text as sql_text
 from spindlecast.llm.arrays import bounded_batches, offsets_of, ranges, to_binary
+from spindlecast.llm.bitmaps import split_by_id
 from spindlecast.llm.sparse_suffixes import choose_suffixes, dense_windows, match_neighbours, whole_heads
 from spindlecast.llm.tables import Stage, stage, temporary_stages
 from spindlecast.llm.words import SPACE, WORD, split_words
@@ -65,7 +66,10 @@ def with_repeats_cut(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     A removed word takes the white space after it along. A text from which nothing is removed is unchanged.
     """
     rows = docs.select(F.struct("*").alias("row"), "doc_id", F.xxhash64("text").alias("version"))
-    spans = rows.join(find_repeats(docs, min_words), ["doc_id", "version"], "left").selectExpr(
+    repeats = find_repeats(docs, min_words)
+    likely, others = split_by_id(rows, repeats)
+    joined = likely.join(repeats, ["doc_id", "version"], "left").select("row", "repeated", "removed")
+    spans = joined.union(others.selectExpr("row", "NULL", "NULL")).selectExpr(
         "row",
         "nvl(repeated, array()) AS repeated",
         "nvl(removed, array()) AS removed",
