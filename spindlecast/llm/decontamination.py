@@ -65,8 +65,9 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = DEF
     """A row per document, item and alignment: `doc_id`, `item_id`, `start`, `end`, `item_start` and `equal_words`.
 
     Words are runs of letters and digits in lower case. `start` and `end` bound the document's words that match, and
-    `equal_words` is the most found in one window. Null and empty texts overlap nothing, a null id is an id like any
-    other, and repeated rows add no rows. Other columns are ignored. If either table is empty, so is the result.
+    `equal_words` is the most found in one window. A window that ties with the threshold counts, and long texts are
+    searched whole. Null and empty texts overlap nothing, a null id is an id like any other, and repeated rows add no
+    rows. Other columns are ignored. If either table is empty, so is the result.
     """
     with temporary_stages(docs.sparkSession) as scratch:
         tests = _seeds(benchmark, "item_id", rule).where(F.col("n_words") >= rule.min_item_words)

@@ -41,9 +41,9 @@ def similarity_classes(docs: DataFrame, shingle_words: int = 5, percent: int = 8
     A text's set is its distinct runs of `shingle_words` words with A to Z in lower case, or all its words as one if it
     has fewer. Two texts link when 100 × intersection ≥ `percent` × union, so a tie links.
 
-    A null or empty text has an empty set and is its own class. A row without an id links with nothing and has a null
-    class. Rows that share an id are one document, compared by the text with the least hash. Other columns are ignored,
-    and no rows give no rows.
+    Texts of any length are compared whole. A null or empty one has an empty set and is its own class. A row without an
+    id links with nothing and has a null class. Rows that share an id are one document, compared by the text with the
+    least hash. Other columns are ignored, and no rows give no rows.
     """
     if shingle_words < 1 or not 1 <= percent <= 100:
         raise ValueError("shingles need at least one word, and the similarity must be between 1 and 100 percent")

@@ -39,8 +39,9 @@ def find_repeats(docs: DataFrame, min_words: int = MIN_WORDS, most_per_head: int
     those that also occur earlier, by id and then position. Words are compared as written; white space is not.
     `most_per_head` bounds a task's memory and has no effect on the result.
 
-    Null, empty and short texts have no repeats. Rows without an id take no part. Rows equal in id and text are one
-    document, and different texts under one id are ordered by hash. Other columns are ignored; no rows give no rows.
+    Long texts are searched whole; null, empty and short ones have no repeats. Rows without an id take no part. Rows
+    equal in id and text are one document, and different texts under one id are ordered by hash. Other columns are
+    ignored; no rows give no rows.
     """
     if min_words < 1:
         raise ValueError("a passage needs at least one word")
