@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spindlecast.functions.sql import nested
-from spindlecast.llm.arrays import bounded_batches, from_binary, row_numbers, row_sums, to_binary
+from spindlecast.llm.arrays import bounded_batches, from_binary, offsets_of, ranges, row_numbers, row_sums, to_binary
 from spindlecast.llm.bitmaps import split_by_id
 from spindlecast.llm.candidate_links import link_candidates
 from spindlecast.llm.shingle_sets import BAND_BITS, parity_sketches, segment_signatures, shingle_sets
@@ -54,8 +54,9 @@ def similarity_classes(docs: DataFrame, shingle_words: int = 5, percent: int = 8
         chosen = scratch(named.agg(F.min(F.struct("version", "size", "print")).alias("set")).select("doc_id", "set.*"))
         distinct = chosen.groupBy("print").agg(F.min(F.struct("doc_id", "version", "size")).alias("first"))
         distinct = scratch(distinct.select("print", "first.*"))
-        members = _band_members(distinct.drop("print"), percent)
-        sets = scratch(_with_shingles(scratch(_not_isolated(members, texts, shingle_words)), texts, shingle_words))
+        signatures = _subset_signatures(_representatives(texts, profiles, distinct), shingle_words, percent)
+        members = scratch(_not_isolated(_band_members(distinct.drop("print"), percent), signatures))
+        sets = scratch(_with_shingles(members, texts, shingle_words))
         sets = scratch(_without_unshared(sets, percent))
         stars = link_candidates(_index_and_probes(sets, scratch), sets, percent, scratch)
         classes = distinct.join(stars, F.expr("doc_id = high"), "left").selectExpr("print", "nvl(low, doc_id) AS least")
@@ -86,19 +87,31 @@ def _profile(texts: DataFrame, shingle_words: int) -> DataFrame:
     return texts.mapInArrow(profile, "doc_id long, version long, size long, print binary")
 
 
-def _band_members(distinct: DataFrame, percent: int) -> DataFrame:
-    """A row per set and band, with the `units` that it needs there.
+def _representatives(texts: DataFrame, profiles: DataFrame, distinct: DataFrame) -> DataFrame:
+    """The texts that stand for their sets. Most do, so only those that a bitmap of the others lets pass are joined."""
+    key = ["doc_id", "version"]
+    doubtful, certain = split_by_id(texts, profiles.join(distinct, key, "anti"))
+    return certain.unionByName(doubtful.join(distinct, key, "semi"))
 
-    A pair meets in the band of its smaller set, so a set near the bottom of its band also visits the one below.
-    """
+
+def _size_bands(percent: int) -> list[dict[str, int]]:
+    """Each band's number, its least and greatest set size, and its number of segments."""
     bands, bottom, top = [], 1, 8
     while bottom < 2**31:
         widest = (100 - percent) * top // percent
         bands.append({"band": len(bands), "bottom": bottom, "top": top, "segments": int(_SPARE_SEGMENTS * widest) + 2})
         bottom, top = top + 1, int(top * max(_BAND_GROWTH, 100 / percent)) + 1
+    return bands
+
+
+def _band_members(distinct: DataFrame, percent: int) -> DataFrame:
+    """A row per set and band, with the `units` that it needs there.
+
+    A pair meets in the band of its smaller set, so a set near the bottom of its band also visits the one below.
+    """
     size = F.col("size")
     reached = F.filter(
-        nested(bands, "array<struct<band int, bottom long, top long, segments long>>"),
+        nested(_size_bands(percent), "array<struct<band int, bottom long, top long, segments long>>"),
         lambda band: (band["bottom"] <= size) & (percent * size <= 100 * band["top"]),
     )
     largest_partner = f"if(size > top, top, 100 * size DIV {percent})"
@@ -106,15 +119,25 @@ def _band_members(distinct: DataFrame, percent: int) -> DataFrame:
     return distinct.select("*", F.inline(reached)).withColumn("units", units).drop("bottom", "top")
 
 
-def _not_isolated(members: DataFrame, texts: DataFrame, shingle_words: int) -> DataFrame:
-    """The members that cannot spend all their units on subsets that no other set has."""
+def _subset_signatures(texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """Each text's segment subsets in the bands that `_band_members` gives it, found where the text lies."""
+    bands = _size_bands(percent)
+    bottom, top, segments = (np.array([band[name] for band in bands]) for name in ("bottom", "top", "segments"))
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded_batches(batches, "text"):
-            signed = segment_signatures(batch, *shingle_sets(batch["text"], shingle_words), deletions=False)
-            yield signed.select(["doc_id", "signature"])
+            shingles, offsets = shingle_sets(batch["text"], shingle_words)
+            sizes = np.diff(offsets)
+            row, band = np.nonzero((bottom <= sizes[:, None]) & (percent * sizes[:, None] <= 100 * top))
+            members = pa.record_batch({"doc_id": batch["doc_id"].take(row), "band": band, "segments": segments[band]})
+            per_band = shingles[ranges(offsets[row], sizes[row])], offsets_of(sizes[row])
+            yield segment_signatures(members, *per_band, deletions=False).select(["doc_id", "signature"])
+
+    return texts.select("doc_id", "text").mapInArrow(sign, "doc_id long, signature long")
 
-    signatures = texts.join(members, ["doc_id", "version"]).mapInArrow(sign, "doc_id long, signature long")
+
+def _not_isolated(members: DataFrame, signatures: DataFrame) -> DataFrame:
+    """The members that cannot spend all their units on subsets that no other set has."""
     owners = signatures.groupBy("signature").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("owners"))
     own = owners.where("owners = 1").groupBy("doc_id", F.expr(_BAND)).agg(F.count("*").alias("own"))
     counted = members.join(own, ["doc_id", "band"], "left").fillna({"own": 0})
