@@ -5,10 +5,11 @@ It never stops a row that has one. Too many keys only fill it up, and leave more
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BITS = 1 << 26
+ID_KEY = "xxhash64(bigint(doc_id))"
 
 
 class KeyBitmap:
@@ -26,14 +27,17 @@ class KeyBitmap:
         bit = keys & (BITS - 1)
         return (self._cells.value[bit >> 6] >> (bit & 63) & 1).astype(bool)
 
+    def passes(self, key: str) -> Column:
+        """`may_hold` as a condition on the SQL expression `key`."""
 
-def split_by_id(docs: DataFrame, few: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The rows of `docs` whose `doc_id` may occur in `few`, and those whose id certainly does not."""
-    key = "xxhash64(bigint(doc_id))"
-    bitmap = KeyBitmap(few, key)
+        @F.arrow_udf("boolean")
+        def may_occur(keys: pa.Array) -> pa.Array:
+            return pa.array(self.may_hold(keys.to_numpy()))
+
+        return may_occur(F.expr(key))
 
-    @F.arrow_udf("boolean")
-    def may_occur(keys: pa.Array) -> pa.Array:
-        return pa.array(bitmap.may_hold(keys.to_numpy()))
 
-    return docs.where(may_occur(F.expr(key))), docs.where(~may_occur(F.expr(key)))
+def split_by_id(docs: DataFrame, few: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows of `docs` whose `doc_id` may occur in `few`, and those whose id certainly does not."""
+    may_occur = KeyBitmap(few, ID_KEY).passes(ID_KEY)
+    return docs.where(may_occur), docs.where(~may_occur)

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from spindlecast.functions.sql import nested
 from spindlecast.llm.arrays import bounded_batches, from_binary, offsets_of, ranges, row_numbers, row_sums, to_binary
-from spindlecast.llm.bitmaps import split_by_id
+from spindlecast.llm.bitmaps import ID_KEY, KeyBitmap, split_by_id
 from spindlecast.llm.candidate_links import link_candidates
 from spindlecast.llm.shingle_sets import BAND_BITS, parity_sketches, segment_signatures, shingle_sets
 from spindlecast.llm.tables import Stage, stage, temporary_stages
@@ -54,7 +54,7 @@ def similarity_classes(docs: DataFrame, shingle_words: int = 5, percent: int = 8
         chosen = scratch(named.agg(F.min(F.struct("version", "size", "print")).alias("set")).select("doc_id", "set.*"))
         distinct = chosen.groupBy("print").agg(F.min(F.struct("doc_id", "version", "size")).alias("first"))
         distinct = scratch(distinct.select("print", "first.*"))
-        signatures = _subset_signatures(_representatives(texts, profiles, distinct), shingle_words, percent)
+        signatures = _subset_signatures(texts, profiles, distinct, shingle_words, percent)
         members = scratch(_not_isolated(_band_members(distinct.drop("print"), percent), signatures))
         sets = scratch(_with_shingles(members, texts, shingle_words))
         sets = scratch(_without_unshared(sets, percent))
@@ -87,13 +87,6 @@ def _profile(texts: DataFrame, shingle_words: int) -> DataFrame:
     return texts.mapInArrow(profile, "doc_id long, version long, size long, print binary")
 
 
-def _representatives(texts: DataFrame, profiles: DataFrame, distinct: DataFrame) -> DataFrame:
-    """The texts that stand for their sets. Most do, so only those that a bitmap of the others lets pass are joined."""
-    key = ["doc_id", "version"]
-    doubtful, certain = split_by_id(texts, profiles.join(distinct, key, "anti"))
-    return certain.unionByName(doubtful.join(distinct, key, "semi"))
-
-
 def _size_bands(percent: int) -> list[dict[str, int]]:
     """Each band's number, its least and greatest set size, and its number of segments."""
     bands, bottom, top = [], 1, 8
@@ -119,9 +112,16 @@ def _band_members(distinct: DataFrame, percent: int) -> DataFrame:
     return distinct.select("*", F.inline(reached)).withColumn("units", units).drop("bottom", "top")
 
 
-def _subset_signatures(texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
-    """Each text's segment subsets in the bands that `_band_members` gives it, found where the text lies."""
-    bands = _size_bands(percent)
+def _subset_signatures(
+    texts: DataFrame, profiles: DataFrame, distinct: DataFrame, shingle_words: int, percent: int
+) -> DataFrame:
+    """Each distinct set's segment subsets, in the bands that `_band_members` gives it.
+
+    Most texts stand for their own set and are signed where they lie; only those that pass a bitmap of the others are
+    joined. That join is a shuffle at every size, so that no task holds the memory of two Python workers.
+    """
+    key, bands = ["doc_id", "version"], _size_bands(percent)
+    others = KeyBitmap(profiles.join(distinct, key, "anti"), ID_KEY)
     bottom, top, segments = (np.array([band[name] for band in bands]) for name in ("bottom", "top", "segments"))
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -133,7 +133,12 @@ def _subset_signatures(texts: DataFrame, shingle_words: int, percent: int) -> Da
             per_band = shingles[ranges(offsets[row], sizes[row])], offsets_of(sizes[row])
             yield segment_signatures(members, *per_band, deletions=False).select(["doc_id", "signature"])
 
-    return texts.select("doc_id", "text").mapInArrow(sign, "doc_id long, signature long")
+    def sign_certain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return sign(batch.filter(~others.may_hold(batch["key"].to_numpy())) for batch in batches)
+
+    schema = "doc_id long, signature long"
+    confirmed = texts.where(others.passes(ID_KEY)).join(distinct.hint("merge"), key, "semi").mapInArrow(sign, schema)
+    return texts.selectExpr("doc_id", "text", f"{ID_KEY} AS key").mapInArrow(sign_certain, schema).union(confirmed)
 
 
 def _not_isolated(members: DataFrame, signatures: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from itertools import combinations
 
 import pytest
 
-from spindlecast.llm import candidate_links
+from spindlecast.llm import bitmaps, candidate_links
 from spindlecast.llm.components import contract_to_stars
 from spindlecast.llm.jaccard_join import drop_near_duplicates, similarity_classes
 from spindlecast.llm.tables import stage
@@ -74,6 +74,12 @@ def test_no_link_is_lost_when_lists_take_several_waves(spark, monkeypatch):
     assert sorted(similarity_classes(documents(spark, texts), 1, 70).collect()) == expected
 
 
+def test_no_link_is_lost_when_the_bitmaps_are_crowded(spark, monkeypatch):
+    monkeypatch.setattr(bitmaps, "BITS", 64)
+    texts = borderline_texts(random.Random(4), 5, 80)
+    assert sorted(similarity_classes(documents(spark, texts)).collect()) == brute_force(texts, 5, 80)
+
+
 def test_ties_link_and_odd_rows_keep_their_columns(spark):
     words = [f"w{index}" for index in range(24)]
     texts = [" ".join(words), " ".join(words), " ".join(words[:20]), " ".join(words[5:]), " ".join(words), None, None]
