@@ -8,11 +8,11 @@ to page is important, and what is the same everywhere is template:
 - a presentation node (an element) has the entropy of its styles, the sequences of children that it has on the pages.
   Its composite importance is (1 − γˡ) times that plus γˡ times its children's, by share of text, for l styles.
 
-Branches of low composite importance are removed from every page. All statistics are partial aggregates by node, so a
-host may have any share of the pages.
+Branches of low composite importance are removed from every page. Pages with the same article count as one, and a long
+page weighs no more in an entropy than a short one, so copies do not turn a site's articles into template. All
+statistics are partial aggregates, so a host or an article may have any share of the pages.
 """
 
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from itertools import groupby
@@ -20,6 +20,7 @@ from itertools import groupby
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 from xxhash import xxh3_64_intdigest
 
 from spindlecast.llm.arrays import bounded_batches
@@ -39,6 +40,18 @@ _PROTECTED_SHARE = 0.2
 # Siblings with the same label are one node, except for these layout elements, which are told apart by position.
 _LAYOUT_TAGS = frozenset(("div", "section", "table", "td"))
 _HOST = r"^(?:[a-z][a-z0-9+.-]*:)?(?://)?(?:[^/?#@]*@)?([^/?#:]*)"
+_VALUE = pa.struct({"value": pa.int64(), "weight": pa.float64(), "chars": pa.int64(), "credit": pa.float64()})
+_OBSERVED = pa.schema(
+    {
+        "article": pa.int64(),
+        "node": pa.int64(),
+        "path": pa.list_(pa.int64()),
+        "layout": pa.int64(),
+        "in_article": pa.bool_(),
+        "shown": pa.list_(_VALUE),
+    }
+)
+_BLOCK = pa.struct({"node": pa.int64(), "key": pa.int64(), "text": pa.string()})
 
 
 @dataclass
@@ -83,7 +96,8 @@ def extract_main_text(pages: DataFrame, threshold: float = THRESHOLD, trust_mark
     """Per row of (`page_id`, `url`, `html`): `page_id`, `url`, `text` and `n_chars`.
 
     The text is the blocks that remain, in page order and a line each, with character references decoded and white space
-    collapsed. Without `trust_markup` every prior is 1, and entropy alone decides.
+    collapsed. Without `trust_markup` every prior is 1, and entropy alone decides. Pages of a host whose main blocks are
+    equal but for digits are copies and count once, whatever surrounds those blocks.
 
     A page of any length is read whole, and a null or empty one has empty text. Pages without a host form one site. An
     importance that ties with the threshold stays. Repeated rows and rows without an id each get a row, and on a site
@@ -94,27 +108,29 @@ def extract_main_text(pages: DataFrame, threshold: float = THRESHOLD, trust_mark
     pages = pages.select(F.col("page_id").cast("long"), "url", host.alias("host"), "html")
     with temporary_stages(pages.sparkSession) as scratch:
         observed = scratch(_observe(pages, trust_markup))
-        noisy = scratch(_noisy_content(_node_importance(observed, scratch), threshold, scratch))
-        layouts = observed.where("kind = 'layout'").select(F.col("value").alias("layout"), "node").distinct()
-        noise = stage(layouts.join(noisy, "node").groupBy("layout").agg(F.collect_list("node").alias("noise")))
+        values = scratch(_count_values(observed))
+        noisy = scratch(_noisy_content(_node_importance(observed, values, scratch), values, threshold, scratch))
+        layouts = observed.where("layout IS NOT NULL").select("layout", "node").distinct()
+        noise = stage(layouts.join(noisy, "node").groupBy("layout").agg(F.collect_list("key").alias("noise")))
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded_batches(batches, "html"):
             parsed = list(_parse(batch))
-            blocks = [[(node, block.text) for node, block in page.blocks] for page in parsed]
+            blocks = [[(node, _key(node, block.text), block.text) for node, block in page.blocks] for page in parsed]
             yield pa.record_batch(
                 {
                     "page_id": batch["page_id"],
                     "url": batch["url"],
                     "layout": [_hash(page.content_nodes()) for page in parsed],
-                    "blocks": pa.array(blocks, pa.list_(pa.struct({"node": pa.int64(), "text": pa.string()}))),
+                    "blocks": pa.array(blocks, pa.list_(_BLOCK)),
                 }
             )
 
     blocks = pages.mapInArrow(
-        split, "page_id long, url string, layout long, blocks array<struct<node long, text string>>"
+        split, "page_id long, url string, layout long, blocks array<struct<node long, key long, text string>>"
     )
-    text = "array_join(filter(blocks, block -> NOT array_contains(nvl(noise, array()), block.node)).text, '\\n')"
+    is_noise = "nvl(array_contains(noise, block.node) OR array_contains(noise, block.key), false)"
+    text = f"array_join(filter(blocks, block -> NOT {is_noise}).text, '\\n')"
     cleaned = lookup_join(blocks, noise, ["layout"], ["page_id", "url"], "left")
     cleaned = cleaned.selectExpr("page_id", "url", f"{text} AS text")
     return cleaned.withColumn("n_chars", F.length("text").cast("long"))
@@ -124,69 +140,89 @@ def _hash(value: object) -> int:
     return xxh3_64_intdigest(str(value).encode()) >> 1
 
 
+def _key(node: int, text: str) -> int:
+    """Texts at a node that differ only in their digits, such as dates and counters, count as the same."""
+    return xxh3_64_intdigest(text.encode().translate(None, b"0123456789"), node) >> 1
+
+
 def _parse(batch: pa.RecordBatch) -> Iterator[_Page]:
     return map(_Page.of, batch["host"].to_pylist(), batch["html"].to_pylist())
 
 
 def _observe(pages: DataFrame, trust_markup: bool) -> DataFrame:
-    """Tallies per batch. `kind` says whether a row counts a node, or one style, block or page layout (`value`) at it.
+    """A row per page and node, with the style or the blocks `shown` there, whose weights add up to 1.
 
-    Blocks that differ only in their digits, such as dates and counters, count as the same.
+    Only content nodes have the page's `layout`, and only a node's first row in a batch has its `path`.
     """
 
+    def rows(page: _Page, known: set[int]) -> Iterator[tuple]:
+        content, main_text = {}, []
+        for (node, block), prior in zip(page.blocks, page.priors(), strict=True):
+            content.setdefault(node, []).append((block, prior if trust_markup else 1))
+            if prior >= THRESHOLD:
+                main_text.append(block.text)
+        site, layout = next(iter(page.paths)), _hash(page.content_nodes())
+        article = _key(site, "\n".join(main_text or (block.text for _, block in page.blocks)))
+        for node, path in page.paths.items():
+            place = article, node, None if node in known else path
+            known.add(node)
+            if blocks := content.get(node):
+                total, tallies = sum(len(block.text) for block, _ in blocks), {}
+                for block, prior in blocks:
+                    chars, credit = tallies.get(key := _key(node, block.text), (0, 0))
+                    tallies[key] = chars + len(block.text), credit + len(block.text) * prior
+                shown = [(key, chars / total, chars, credit) for key, (chars, credit) in tallies.items()]
+                yield *place, layout, trust_markup and blocks[0][0].zone == "article", shown
+            else:
+                yield *place, None, False, [(page.styles[node], 1, 0, 0)]
+
     def observe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in bounded_batches(batches, "html", 8 * 1024**2):
-            paths, counts, chars, credit = {}, Counter(), Counter(), Counter()
-            for page in _parse(batch):
-                paths |= page.paths
-                content = page.content_nodes()
-                layout = _hash(content)
-                seen = {("node", node, 0) for node in page.paths} | {("layout", node, layout) for node in content}
-                seen.update(("style", node, style) for node, style in page.styles.items())
-                for (node, block), prior in zip(page.blocks, page.priors(), strict=True):
-                    key = "block", node, xxh3_64_intdigest(block.text.encode().translate(None, b"0123456789")) >> 1
-                    seen.add(key)
-                    chars[key] += len(block.text)
-                    credit[key] += len(block.text) * (prior if trust_markup else 1)
-                counts.update(seen)
-            yield pa.record_batch(
-                {
-                    **dict(zip(("kind", "node", "value"), zip(*counts, strict=True), strict=True)),
-                    "pages": list(counts.values()),
-                    "chars": [chars[key] for key in counts],
-                    "credit": pa.array([credit[key] for key in counts], pa.float64()),
-                    "path": [paths[node] if kind == "node" else None for kind, node, _ in counts],
-                }
-            )
+        for batch in bounded_batches(batches, "html"):
+            known = set()
+            columns = zip(*(row for page in _parse(batch) for row in rows(page, known)), strict=True)
+            yield pa.record_batch(dict(zip(_OBSERVED.names, columns, strict=True)), schema=_OBSERVED)
 
-    schema = "kind string, node long, value long, pages long, chars long, credit double, path array<long>"
-    return pages.select("host", "html").mapInArrow(observe, schema)
+    return pages.select("host", "html").mapInArrow(observe, from_arrow_schema(_OBSERVED))
 
 
-def _node_importance(observed: DataFrame, scratch: Stage) -> DataFrame:
+def _count_values(observed: DataFrame) -> DataFrame:
+    """Totals per node and style or block (`value`). At each node, one of an article's copies stands for them all.
+
+    Every article has one first value at a node, so `firsts` adds up to the node's articles.
+    """
+    once = observed.groupBy("article", "node").agg(F.min("shown").alias("shown"))
+    values = once.selectExpr("node", "posexplode(shown) AS (at, one)").selectExpr(
+        "node", "one.*", "1 AS pages", "int(at = 0) AS firsts"
+    )
+    totals = (F.sum(name).alias(name) for name in ("pages", "firsts", "weight", "chars", "credit"))
+    return values.groupBy("node", "value").agg(*totals)
+
+
+def _node_importance(observed: DataFrame, values: DataFrame, scratch: Stage) -> DataFrame:
     """The merged tree. A node's composite importance is `own` plus `passed` times that of its children."""
-    values = observed.where("kind IN ('style', 'block')").groupBy("node", "kind", "value")
-    values = values.agg(*(F.sum(name).alias(name) for name in ("pages", "chars", "credit")))
-    spread = values.groupBy("node", F.expr("kind = 'block' AS is_content")).agg(
+    spread = values.groupBy("node", F.expr("chars > 0 AS is_content")).agg(
         F.count("*").alias("variants"),
+        F.sum("firsts").alias("pages"),
         F.sum("chars").alias("chars"),
         F.expr("try_divide(sum(credit), sum(chars)) AS prior"),
-        F.expr("sum(if(chars > 0, chars, pages) * ln(pages)) / sum(if(chars > 0, chars, pages)) AS log_copies"),
-    )
-    nodes = scratch(
-        observed.where("kind = 'node'").groupBy("node", "path").agg(F.sum("pages").alias("pages")).join(spread, "node")
+        F.expr("sum(weight * ln(pages)) / sum(weight) AS log_copies"),
     )
+    places = observed.where("path IS NOT NULL").select("node", "path", "in_article").distinct()
+    nodes = scratch(places.join(spread, "node"))
     sites = nodes.where("size(path) = 1").selectExpr("node AS site", "pages AS site_pages")
     # Entropies are to the base of one more than the pages seen, which leaves room for doubt when those are few.
     base = f"ln(greatest(pages, {_TEMPLATE_SHARE} * site_pages) + 1)"
     passed = f"if(is_content, 0, pow({ATTENUATION}, variants))"
     own = f"if(is_content, prior * (1 - log_copies / {base}), (1 - {passed}) * (ln(pages) - log_copies) / {base})"
     sited = nodes.selectExpr("*", "path[0] AS site").join(sites, "site")
-    return scratch(sited.selectExpr("*", f"{passed} AS passed", f"{own} AS own"))
+    return scratch(sited.selectExpr("*", f"{base} AS base", f"{passed} AS passed", f"{own} AS own"))
 
 
-def _noisy_content(tree: DataFrame, threshold: float, scratch: Stage) -> DataFrame:
-    """The content nodes that lie in a branch of low composite importance.
+def _noisy_content(tree: DataFrame, values: DataFrame, threshold: float, scratch: Stage) -> DataFrame:
+    """The content in branches of low composite importance: its `node`, and as `key` that node or one of its blocks.
+
+    A node in an article element, or one that is low because its blocks repeat, loses only the blocks that are template
+    by their own entropy. However many near copies a site has, its other pages thus keep their own text there.
 
     The recursion is unrolled: a node adds its `own` to each ancestor, by its share of that ancestor's text and damped
     by what the nodes between them pass on. The work therefore does not depend on the depth of the tree.
@@ -209,5 +245,12 @@ def _noisy_content(tree: DataFrame, threshold: float, scratch: Stage) -> DataFra
     )
     composite = shares.groupBy("node", "here", "on_site").agg(F.sum("share").alias("importance"))
     low = scratch(composite.where(f"importance < {threshold} AND here < {_PROTECTED_SHARE} * on_site").select("node"))
-    by_entropy = links.where("below_chars > 0").join(low, "node", "semi").select("below")
-    return tree.where(F.col("prior") < threshold).select("node").union(by_entropy).distinct()
+    in_low = links.where("below_chars > 0").join(low, "node", "semi").selectExpr("below AS node")
+    by_entropy = scratch(tree.where(F.col("prior") >= threshold).join(in_low, "node", "semi"))
+    by_block = F.expr(f"in_article OR 1 - log_copies / base < {threshold}")
+    nodes = tree.where(F.col("prior") < threshold).select("node").union(by_entropy.where(~by_block).select("node"))
+    repeated = lookup_join(
+        values.where("pages > 1"), by_entropy.where(by_block).select("node", "base"), ["node"], ["value"]
+    )
+    blocks = repeated.where(f"1 - ln(pages) / base < {threshold}").selectExpr("node", "value AS key")
+    return blocks.union(nodes.selectExpr("node", "node AS key"))

@@ -1,6 +1,8 @@
 import random
 from collections import Counter
 
+import pytest
+
 from spindlecast.llm.style_tree import extract_main_text
 from tests.llm.support import by_id, prose, with_clashing_columns
 
@@ -42,6 +44,48 @@ def test_entropy_alone_removes_each_sites_template(spark):
     assert [found[index].text for index in range(len(pages))] == [article for *_, article in pages]
 
 
+def story(rng, n_paragraphs):
+    return [" ".join(prose(rng, size)) for size in (6, *[40] * n_paragraphs)]
+
+
+def story_page(rng, lines, tag="article", extra=""):
+    """A page with a menu and an advert of its own, and a line of unmarked template after its story."""
+    menu, advert = (" ".join(prose(rng, 8)) for _ in range(2))
+    body = f"<h1>{lines[0]}</h1><p>{'<p>'.join(lines[1:])}</p><div>Thank you for reading</div>"
+    return f"<nav>{menu}</nav>{extra}<{tag}>{body}</{tag}><div class=ad>{advert}</div>"
+
+
+def texts_of_one_site(spark, pages):
+    rows = [(index, f"https://one.example/{index}", html) for index, html in enumerate(pages)]
+    found = by_id(extract_main_text(spark.createDataFrame(rows, PAGE_SCHEMA)), "page_id")
+    return [found[index].text.split("\n") for index in range(len(rows))]
+
+
+@pytest.mark.parametrize(("n_others", "n_copies"), [(200, 100), (5, 300)])
+def test_copies_of_a_long_page_cost_no_page_its_article(spark, n_others, n_copies):
+    rng = random.Random(2)
+    stories = [story(rng, 2) for _ in range(n_others)] + [story(rng, 150)] * n_copies
+    pages = [story_page(rng, lines) for lines in stories[:-1]]
+    pages.append(story_page(rng, stories[-1], extra="<aside>Only on this copy</aside>"))
+    assert texts_of_one_site(spark, pages) == stories
+
+
+def test_near_copies_on_a_third_of_the_pages_cost_no_page_its_article(spark):
+    rng = random.Random(3)
+    long = story(rng, 150)
+    stories = [story(rng, 2) for _ in range(200)] + [long + story(rng, 0) for _ in range(100)]
+    assert texts_of_one_site(spark, [story_page(rng, lines) for lines in stories]) == stories
+
+
+@pytest.mark.parametrize("tag", ["article", "div"])
+def test_a_few_pages_among_near_copies_keep_their_own_text(spark, tag):
+    rng = random.Random(4)
+    long = story(rng, 20)
+    stories = [story(rng, 2) for _ in range(5)] + [long + story(rng, 0) for _ in range(200)]
+    pages = [story_page(rng, [" ".join(prose(rng, 6)), *lines], tag) for lines in stories]
+    assert [lines[1:] for lines in texts_of_one_site(spark, pages)[:5]] == stories[:5]
+
+
 def test_single_pages_and_odd_rows(spark):
     rows = [(index, f"http://host{index}.example", html) for index, html in enumerate(SINGLE_PAGES)]
     copies = [(None, None, "<nav>Home</nav><h1>Same</h1><p>Everywhere")] * 9
