@@ -2,6 +2,7 @@
 
 import html
 import re
+from collections import Counter
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
@@ -27,8 +28,6 @@ _CHROME_WORDS = frozenset(
     """.split()
 )
 _ARTICLE_WORDS = frozenset(("article", "entry", "post", "story"))
-# Deeper elements still separate blocks, but are not nodes of their own.
-_MAX_DEPTH = 64
 
 _TOKEN = re.compile(
     r"""<!--.*?(?:-->|\Z)
@@ -63,6 +62,11 @@ class Element:
 def parse_page(markup: str) -> Element:
     """The body. Scripts, styles, comments and the title leave no trace; other inline elements dissolve into text."""
     path, pieces, link_chars, in_link = [Element("", "body", "page")], [], 0, False
+    open_tags = Counter()
+
+    def close() -> str:
+        open_tags[path[-1].tag] -= 1
+        return path.pop().tag
 
     def end_block() -> None:
         nonlocal link_chars
@@ -80,20 +84,21 @@ def parse_page(markup: str) -> Element:
             continue
         elif closes:
             in_link &= tag != "a"
-            depth = next((depth for depth in range(len(path) - 1, 0, -1) if path[depth].tag == tag), len(path))
-            if depth < len(path) or tag in _BLOCK_TAGS:
+            if open_tags[tag] or tag in _BLOCK_TAGS:
                 end_block()
-                del path[depth:]
+            while open_tags[tag] and close() != tag:
+                pass
         else:
             in_link |= tag == "a" and "href" in attributes.lower()
             element = _element(tag, attributes, path[-1].zone)
             if tag in _BLOCK_TAGS or (element.zone != path[-1].zone and tag not in _VOID_TAGS):
                 end_block()
                 while _is_closed_by(path[-1].tag, tag):
-                    path.pop()
-                if tag not in _VOID_TAGS and not attributes.endswith("/") and len(path) < _MAX_DEPTH:
+                    close()
+                if tag not in _VOID_TAGS and not attributes.endswith("/"):
                     path[-1].children.append(element)
                     path.append(element)
+                    open_tags[tag] += 1
     end_block()
     return path[0]
 

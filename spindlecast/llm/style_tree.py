@@ -39,6 +39,8 @@ _TEMPLATE_SHARE = 0.1
 _PROTECTED_SHARE = 0.2
 # Siblings with the same label are one node, except for these layout elements, which are told apart by position.
 _LAYOUT_TAGS = frozenset(("div", "section", "table", "td"))
+# Deeper elements keep their zones and their own content nodes, but paths skip them, which bounds a path's length.
+_MAX_DEPTH = 64
 _HOST = r"^(?:[a-z][a-z0-9+.-]*:)?(?://)?(?:[^/?#@]*@)?([^/?#:]*)"
 _VALUE = pa.struct({"value": pa.int64(), "weight": pa.float64(), "chars": pa.int64(), "credit": pa.float64()})
 _OBSERVED = pa.schema(
@@ -65,7 +67,13 @@ class _Page:
     @classmethod
     def of(cls, host: str, markup: str | None) -> "_Page":
         page = cls()
-        page._add(parse_page(markup or ""), (_hash(host),))
+        site = _hash(host)
+        walks = [page._add(parse_page(markup or ""), site, (site,))]
+        while walks:
+            if below := next(walks[-1], None):
+                walks.append(page._add(*below))
+            else:
+                walks.pop()
         return page
 
     def content_nodes(self) -> tuple[int, ...]:
@@ -78,18 +86,20 @@ class _Page:
         blocks = (block for _, block in self.blocks)
         return [1 - block.link_share * links_count if block.zone == main else _OUTSIDE_PRIOR for block in blocks]
 
-    def _add(self, element: Element, path: tuple[int, ...]) -> None:
+    def _add(self, element: Element, parent: int, path: tuple[int, ...]) -> Iterator[tuple]:
+        """Add an element, pausing to yield each child element, so that no depth of nesting overflows the stack."""
         self.paths[path[-1]], children, seen = path, [], {}
         for child in element.children:
             if isinstance(child, Block):
-                children.append(node := _hash(f"{path[-1]} text"))
+                children.append(node := _hash(f"{parent} text"))
                 self.paths[node] = (*path, node)
                 self.blocks.append((node, child))
             elif child.children:
                 seen[child.label] = position = seen.get(child.label, 0) + (child.tag in _LAYOUT_TAGS)
-                children.append(node := _hash(f"{path[-1]} {child.label} {position}"))
-                self._add(child, (*path, node))
-        self.styles.setdefault(path[-1], _hash([node for node, _ in groupby(children)]))
+                children.append(node := _hash(f"{parent} {child.label} {position}"))
+                yield child, node, (*path, node) if len(path) < _MAX_DEPTH else path
+        if parent == path[-1]:
+            self.styles.setdefault(parent, _hash([node for node, _ in groupby(children)]))
 
 
 def extract_main_text(pages: DataFrame, threshold: float = THRESHOLD, trust_markup: bool = True) -> DataFrame:

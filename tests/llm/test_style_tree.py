@@ -86,6 +86,19 @@ def test_a_few_pages_among_near_copies_keep_their_own_text(spark, tag):
     assert [lines[1:] for lines in texts_of_one_site(spark, pages)[:5]] == stories[:5]
 
 
+def test_surroundings_go_at_any_depth(spark):
+    body = "<nav>Home</nav><article><h1>Title</h1>Lead<p>Body</p><div class=ad>Buy</div>End</article><footer>Legal"
+    rows = [(depth, f"http://host{depth}.example", "<div>" * depth + body) for depth in (0, 61, 62, 63, 64, 70, 5000)]
+    found = extract_main_text(spark.createDataFrame(rows, PAGE_SCHEMA)).collect()
+    assert [row.text for row in found] == ["Title\nLead\nBody\nEnd"] * len(rows)
+
+
+def test_template_goes_from_deeply_nested_pages(spark):
+    rng = random.Random(5)
+    stories = [story(rng, 2) for _ in range(30)]
+    assert texts_of_one_site(spark, ["<div>" * 100 + story_page(rng, lines, "div") for lines in stories]) == stories
+
+
 def test_single_pages_and_odd_rows(spark):
     rows = [(index, f"http://host{index}.example", html) for index, html in enumerate(SINGLE_PAGES)]
     copies = [(None, None, "<nav>Home</nav><h1>Same</h1><p>Everywhere")] * 9
