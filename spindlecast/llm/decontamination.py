@@ -3,13 +3,13 @@
 A document overlaps a test item where, in `window` aligned words, all but `substitutions` are equal. A seed is the hash
 of the words under the ones of a mask; words under its zeros are ignored. The masks are lossless (Kucherov, Noé and
 Roytberg, 2005): wherever the substitutions fall, some mask fits between them. Seeds of both sides are joined, and the
-words around each hit are compared.
+words around each hit are compared. An item too short for any mask has one seed, the hash of all its words.
 
 Nearly all of a corpus's seeds match nothing. A bitmap of fixed size stops those before the shuffle; a benchmark that
 fills it only lets more seeds through to the join.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import combinations
 
@@ -30,18 +30,18 @@ _SEED_SCHEMA = "id long, seed long, position long, n_words long, around array<lo
 class OverlapRule:
     """What counts as an overlap. By default: 13 equal words out of 16, which includes every shared 13-gram.
 
-    Places beyond the end of a text count as substitutions. An item too short for that must occur whole, and one of
-    under `min_item_words` words is too commonplace to count.
+    Places beyond the end of a text count as substitutions. An item too short for that must occur whole, however
+    few words it has. To ignore short items as commonplace, raise `min_item_words`.
     """
 
     window: int = 16
     substitutions: int = 3
     masks: tuple[str, ...] = ("111111", "1101111", "1111011")
-    min_item_words: int = 8
+    min_item_words: int = 1
 
     def __post_init__(self):
-        if not 0 <= self.substitutions < self.window <= 31 or min(map(len, self.masks)) > self.min_item_words:
-            raise ValueError("the window must hold at most 31 words, and some mask must fit the shortest item")
+        if not 0 <= self.substitutions < self.window <= 31:
+            raise ValueError("the window must hold at most 31 words, and more than the substitutions")
         placements = [{at + pick for pick in picks} for picks in self.picks for at in range(self.window - picks[-1])]
         for changed in combinations(range(self.window), self.substitutions):
             if not any(placement.isdisjoint(changed) for placement in placements):
@@ -52,10 +52,15 @@ class OverlapRule:
         """For each mask, the places that it reads."""
         return [tuple(at for at, bit in enumerate(mask.strip("0")) if bit == "1") for mask in self.masks]
 
+    @property
+    def shortest_mask(self) -> int:
+        """How many words a text needs for some mask to fit."""
+        return min(picks[-1] for picks in self.picks) + 1
+
     @property
     def lead(self) -> int:
         """How many words before a seed a window that contains it can start."""
-        return self.window - 1 - min(picks[-1] for picks in self.picks)
+        return self.window - self.shortest_mask
 
 
 DEFAULT_RULE = OverlapRule()
@@ -66,13 +71,16 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = DEF
 
     Words are runs of letters and digits in lower case. `start` and `end` bound the document's words that match, and
     `equal_words` is the most found in one window. A window that ties with the threshold counts, and long texts are
-    searched whole. Null and empty texts overlap nothing, a null id is an id like any other, and repeated rows add no
+    searched whole. Texts without words overlap nothing, a null id is an id like any other, and repeated rows add no
     rows. Other columns are ignored. If either table is empty, so is the result.
     """
     with temporary_stages(docs.sparkSession) as scratch:
-        tests = _seeds(benchmark, "item_id", rule).where(F.col("n_words") >= rule.min_item_words)
+        tests = _seeds(benchmark, "item_id", rule, range(1, rule.shortest_mask), only_whole=True)
+        tests = tests.where(F.col("n_words") >= rule.min_item_words)
         tests = scratch(tests.toDF("item_id", "seed", "item_position", "item_words", "item_around").distinct())
-        seeds = _seeds(docs, "doc_id", rule, KeyBitmap(tests, "seed")).withColumnRenamed("id", "doc_id")
+        short = tests.select("item_words").where(F.col("item_words") < rule.shortest_mask).distinct()
+        lengths = sorted(row.item_words for row in short.collect())
+        seeds = _seeds(docs, "doc_id", rule, lengths, KeyBitmap(tests, "seed")).withColumnRenamed("id", "doc_id")
         overlaps = _verify(seeds.join(tests, "seed"), rule).groupBy("doc_id", "item_id", "shift").agg(
             F.min("start").alias("start"), F.max("end").alias("end"), F.max("equal_words").alias("equal_words")
         )
@@ -106,18 +114,31 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule =
     return docs.join(overlaps, docs["doc_id"].eqNullSafe(overlaps["doc_id"]), "anti")
 
 
-def _seeds(texts: DataFrame, id_column: str, rule: OverlapRule, bitmap: KeyBitmap | None = None) -> DataFrame:
-    """The seeds that pass the bitmap, each with the words around it, which are null beyond the ends of its text."""
-    masks, reach = rule.picks, np.arange(-rule.lead, rule.window)
+def _seeds(
+    texts: DataFrame,
+    id_column: str,
+    rule: OverlapRule,
+    lengths: Sequence[int],
+    bitmap: KeyBitmap | None = None,
+    only_whole: bool = False,
+) -> DataFrame:
+    """The seeds that pass the bitmap, each with the words around it, which are null beyond the ends of its text.
+
+    Besides the masks, runs of words of these `lengths` give seeds; with `only_whole`, just those that are a whole text.
+    """
+    masks, reach = [*rule.picks, *map(range, lengths)], np.arange(-rule.lead, rule.window)
+    numbers = [*range(len(rule.masks)), *(-length for length in lengths)]
 
     def sow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded_batches(batches, "text"):
             hashes, offsets = split_normalized_words(batch["text"])
-            for number, picks in enumerate(masks):
+            for number, picks in zip(numbers, masks, strict=True):
                 seeds = gram_hashes(hashes, picks).view(np.int64) ^ number
                 at = np.flatnonzero(bitmap.may_hold(seeds)) if bitmap else np.arange(len(seeds))
                 text = np.searchsorted(offsets, at, "right") - 1
                 fits = at + picks[-1] < offsets[text + 1]
+                if only_whole and number < 0:
+                    fits &= np.diff(offsets)[text] == len(picks)
                 at, text = at[fits], text[fits]
                 near = at[:, None] + reach
                 outside = (near < offsets[text, None]) | (near >= offsets[text + 1, None])

@@ -15,7 +15,7 @@ def brute_force(doc, item):
     for shift in range(-len(item), len(doc)):
         equal = [at for at, word in enumerate(item, shift) if 0 <= at < len(doc) and doc[at] == word]
         windows = [[at for at in equal if first <= at < first + 16] for first in equal]
-        if len(item) >= 8 and (good := [window for window in windows if len(window) >= min(13, len(item))]):
+        if good := [window for window in windows if len(window) >= min(13, len(item))]:
             yield good[0][0], good[-1][-1] + 1, good[0][0] - shift, max(map(len, good))
 
 
@@ -39,6 +39,18 @@ def test_overlaps_match_brute_force(spark):
     assert sorted(found.collect()) == expected
 
 
+def test_an_item_of_any_length_is_found_when_quoted_whole(spark):
+    tests = [[f"item{size}word{at}" for at in range(size)] for size in range(1, 10)]
+    quoting = [words for item in tests for words in (item, ["Before:", *map(str.upper, item), "(after)"])]
+    # The first two hold all of an item's words in order, but on both sides of a document's end.
+    clean = [words for item in tests[1:] for words in (item[:-1], item[-1:], [item[0], "between", *item[1:]])]
+    docs, benchmark = documents(spark, map(" ".join, quoting + clean)), items(spark, [*map(" ".join, tests), "?!"])
+    expected = [(at, at // 2, at % 2, at % 2 + at // 2 + 1, 0, at // 2 + 1) for at in range(len(quoting))]
+    assert sorted(find_overlaps(docs, benchmark).collect()) == expected
+    assert drop_contaminated(docs, benchmark).count() == len(clean)
+    assert sorted(find_overlaps(docs, benchmark, OverlapRule(min_item_words=8)).collect()) == expected[-4:]
+
+
 def test_case_and_punctuation_do_not_hide_an_item_and_odd_rows_stay(spark):
     words = prose(random.Random(2), 20)
     disguised = "Question: " + ",\n".join(words).upper()
