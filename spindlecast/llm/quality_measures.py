@@ -27,6 +27,7 @@ _PATTERN_COUNTS = {
     "n_letterless_words": r"[^\p{L}\s](?<!\S\S)[^\p{L}\s]*+(?!\S)",
     "n_shouts": r"[!?][!?]+",
 }
+_INSULT = rf"(?i)(?<![\p{{L}}\p{{M}}])(?:{'|'.join(INSULTS)})(?![\p{{L}}\p{{M}}])"
 _SENTENCE_END = r"[.!?…。:\"”»)]\s*$"
 
 
@@ -35,7 +36,8 @@ def measure_texts(docs: DataFrame) -> DataFrame:
 
     `n_lines`, `n_dup_lines` (equal to an earlier line) and `n_ended_lines` (closed by punctuation) count only lines
     with a word. `n_stutters` are words equal to the next one, and `n_repeat_words` lie in an eight-word window that
-    occurs twice or more in the text. `n_stop_words` and `n_insults` count distinct words of their lists.
+    occurs twice or more in the text. `n_stop_words` and `n_insults` count distinct words of their lists; an insult
+    counts in any case, and with anything but letters attached.
     """
     # An array gets its own projection before a lambda refers to it, so that it is built once and not once per element.
     split = docs.selectExpr("doc_id", "coalesce(text, '') AS text").selectExpr(
@@ -44,6 +46,7 @@ def measure_texts(docs: DataFrame) -> DataFrame:
         f"filter(split(text, '\\n'), line -> line RLIKE {text(WORD)}) AS lines",
     )
     hashed = split.selectExpr("*", "transform(words, word -> xxhash64(word)) AS grams_1")
+    insults = f"transform(regexp_extract_all(text, {text(_INSULT)}, 0), insult -> lower(insult))"
     counts = {
         "n_words": "size(words)",
         "word_chars": "length(array_join(words, ''))",
@@ -55,7 +58,7 @@ def measure_texts(docs: DataFrame) -> DataFrame:
         "n_stutters": "size(filter(grams_1, (word, at) -> word = get(grams_1, at + 1)))",
         "n_distinct_words": "size(vocabulary)",
         "n_stop_words": _listed_words(STOP_WORDS),
-        "n_insults": _listed_words(INSULTS),
+        "n_insults": f"size(array_distinct({insults}))",
     }
     arrays = _with_repeated_starts(hashed).selectExpr("*", "array_distinct(grams_1) AS vocabulary")
     return arrays.select("doc_id", *named({name: f"bigint({count})" for name, count in counts.items()}))

@@ -55,6 +55,14 @@ def test_junk_goes_and_a_single_objection_does_not_reject(spark):
     assert judged[0].objections == ["sentence_ends"]
 
 
+def test_case_and_punctuation_do_not_hide_an_insult(spark):
+    # Abusive text, made up for the test.
+    counts = {"You IDIOT, you Moron!": 2, "trash### (loser)": 2, "idiot Idiot idiot.": 1, "dumbbell jerky éscum": 0}
+    judged = judge_quality(documents(spark, counts)).orderBy("doc_id").collect()
+    assert [row.n_insults for row in judged] == list(counts.values())
+    assert ["insults" in row.objections for row in judged] == [True, True, False, False]
+
+
 def test_null_ids_repeated_rows_and_extra_columns_survive_filtering(spark):
     text = " ".join(prose(random.Random(4), 80)) + "."
     docs = with_clashing_columns(documents(spark, [text, text, text, None], [1, 1, None, 2]), "kept", "votes", "words")
