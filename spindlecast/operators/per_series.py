@@ -16,6 +16,7 @@ from spindlecast.functions.sql import named, quoted, text
 from spindlecast.functions.trees import BoostingSettings, grow_trees
 from spindlecast.functions.vectors import to_matrix
 from spindlecast.functions.windows import over_series
+from spindlecast.functions.yeo_johnson import signed_log
 from spindlecast.operators.features import FeatureSettings, assemble_features
 from spindlecast.operators.power_transform import TRANSFORM_TYPE, PowerTransform, fit_one_series, z_score_under
 from spindlecast.operators.regressors import REGRESSOR_TYPE, BoostedRegressor
@@ -58,8 +59,11 @@ def build_series_features(
     totals = f"map({', '.join(f'{text(name)}, {quoted(name)}' for name in settings.signals_of(daily))}) AS totals"
     days = spread_series(daily.selectExpr(*keys, "day", f"{quoted(settings.target)} AS target", totals), keys)
     days = days.join(recipes.groupBy(keys).agg(F.expr(f"sort_array({kept}) AS recipe")), keys)
-    z_score = z_score_under("signal.fitted", "totals[signal.signal_name]")
-    scored = days.selectExpr("*", f"transform(recipe, signal -> {z_score}) AS signals")
+    # Spark shares no subexpressions inside a lambda, so each total and its logarithm are worked out beforehand.
+    values = "transform(recipe, signal -> totals[signal.signal_name])"
+    logged = f"transform({values}, total -> struct(total AS value, {signed_log('total')} AS u))"
+    z_score = z_score_under("fitted", "total.value", "total.u")
+    scored = days.selectExpr("*", f"zip_with(recipe.fitted, {logged}, (fitted, total) -> {z_score}) AS signals")
     expanded = "concat(array(target), filter(signals, (z, index) -> recipe[index].selected)) AS expanded"
     rows = assemble_features(scored.selectExpr(*keys, "day", "signals", expanded), settings, calendar)
     return split_by_time(rows, settings.keys, settings.train_share).drop("row_no")
