@@ -19,6 +19,8 @@ from spindlecast.sources.catalogues import Tag
 
 CELL = ["machine_id", "event_time", "tag_name"]
 VERSION = ["tag_order", "reading_id", "value_ms"]
+_IN_CELL = f"PARTITION BY {', '.join(CELL)}"
+_VERSION = f"struct({', '.join(VERSION)})"
 
 
 def _with_value(readings: DataFrame, period: Period) -> DataFrame:
@@ -46,9 +48,39 @@ def with_machines(cells: DataFrame, machines: DataFrame) -> DataFrame:
     return lookup_join(cells, machines, ["machine_id"], spread=["event_time"])
 
 
+def _in_time_ranges(versions: DataFrame) -> DataFrame:
+    """Whole cells in tasks of similar size that each cover a stretch of time, as tables partitioned by time need."""
+    return versions.repartitionByRange("event_time", "machine_id")
+
+
 def unseen_versions(arrivals: DataFrame, seen: DataFrame) -> DataFrame:
-    """The distinct arriving versions that are not among those `seen` before."""
-    return arrivals.distinct().join(seen, [*CELL, "reading_id"], "anti").select(arrivals.columns)
+    """The distinct arriving versions that are not among those `seen` before, found in one shuffle and one sort.
+
+    The best of them in each cell also tells how the cell now stands: its `n_versions` and, if a version seen before
+    still wins, that version as `beaten_by`. Both are null on the others.
+    """
+    contest = arrivals.selectExpr("*", "false AS is_seen").union(seen.selectExpr(*arrivals.columns, "true"))
+    by_reading = f"{_IN_CELL} ORDER BY reading_id, is_seen DESC, tag_order, value_ms"
+    is_repeat = f"""lag({_VERSION}) OVER ({by_reading}) = {_VERSION}
+                    OR max(if(is_seen, reading_id, NULL)) OVER ({by_reading} ROWS UNBOUNDED PRECEDING) = reading_id"""
+    marked = _in_time_ranges(contest).selectExpr("*", f"({is_repeat}) IS TRUE AS is_repeat")
+    standing = {
+        "n_versions": f"count(*) OVER ({_IN_CELL})",
+        "winner": f"max({_VERSION}) OVER ({_IN_CELL})",
+        "is_best": f"max(if(is_seen, NULL, {_VERSION})) OVER ({_IN_CELL}) = {_VERSION}",
+    }
+    unseen = marked.where("is_seen OR NOT is_repeat").select("*", *named(standing)).where("NOT is_seen")
+    return unseen.selectExpr(
+        *arrivals.columns,
+        "if(is_best, n_versions, NULL) AS n_versions",
+        f"if(is_best AND winner > {_VERSION}, winner, NULL) AS beaten_by",
+    )
+
+
+def cell_standings(unseen: DataFrame) -> DataFrame:
+    """The winning version and `n_versions` of each cell that occurs in `unseen_versions`."""
+    cells = unseen.where("n_versions IS NOT NULL").selectExpr("*", f"coalesce(beaten_by, {_VERSION}) AS winner")
+    return cells.select(*CELL, "winner.*", "n_versions")
 
 
 def takeovers(arrivals: DataFrame, machines: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
@@ -66,18 +98,25 @@ def takeovers(arrivals: DataFrame, machines: DataFrame, earlier: DataFrame | Non
     )
 
 
-def screen_readings(readings: DataFrame, machines: DataFrame, tags: DataFrame, period: Period) -> DataFrame:
-    """Every reading with its tag's columns and a `reject_reason`, which is null if the reading is usable."""
+def unknown_machines(readings: DataFrame, machines: DataFrame) -> DataFrame:
+    """The distinct `machine_id` values of the readings that the catalogue places in no plant."""
+    return readings.select("machine_id").distinct().join(machines.where("plant_id IS NOT NULL"), "machine_id", "anti")
+
+
+def screen_readings(readings: DataFrame, unknown: DataFrame, tags: DataFrame, period: Period) -> DataFrame:
+    """Every reading with its tag's columns and a `reject_reason`, which is null if the reading is usable.
+
+    `unknown` holds the `unknown_machines`, which can usually be broadcast even if the catalogue cannot.
+    """
     tagged = lookup_join(readings, tags, ["tag_id"], ["reading_id"], "left")
-    placed = lookup_join(tagged, machines.select("machine_id", "plant_id"), ["machine_id"], ["reading_id"], "left")
-    return placed.selectExpr(
-        "*",
-        f"""CASE WHEN value_ms IS NULL THEN 'no_value'
-                 WHEN event_time IS NULL THEN 'no_time'
-                 WHEN NOT {period.contains("event_time")} THEN 'out_of_period'
-                 WHEN plant_id IS NULL THEN 'unknown_machine'
-                 WHEN tag_name IS NULL THEN 'unknown_tag' END AS reject_reason""",
-    )
+    marks = unknown.selectExpr("machine_id", "true AS is_unknown")
+    reason = f"""CASE WHEN value_ms IS NULL THEN 'no_value'
+                      WHEN event_time IS NULL THEN 'no_time'
+                      WHEN NOT {period.contains("event_time")} THEN 'out_of_period'
+                      WHEN machine_id IS NULL OR is_unknown THEN 'unknown_machine'
+                      WHEN tag_name IS NULL THEN 'unknown_tag' END"""
+    marked = lookup_join(tagged, marks, ["machine_id"], ["reading_id"], "left")
+    return marked.withColumn("reject_reason", F.expr(reason)).drop("is_unknown")
 
 
 def readings_to_wide(readings: DataFrame, machines: DataFrame, tags: Sequence[Tag], period: Period) -> DataFrame:

@@ -22,6 +22,9 @@ from spindlecast.sources.files import Files, own_name
 MAX_PARTITIONS = 100_000
 _PARTITION_COLUMN = "store_partition"
 _WHOLE_TABLE = ""
+# How many files a task may write at once, and how much of each it holds in memory. Beyond that number it sorts.
+_OPEN_FILES = 32
+_BUFFER_BYTES = 16 * 1024**2
 
 
 @dataclass(frozen=True)
@@ -146,7 +149,11 @@ class Snapshot:
 
 
 class Draft(Snapshot):
-    """The next commit. It reads its own writes, and each write returns the partitions that received rows."""
+    """The next commit. It reads its own writes, and each write returns the partitions that received rows.
+
+    Rows are shuffled by partition before they are written. With `rebalance=False` every task writes the rows that it
+    holds, a file per partition, which suits large results that are already spread evenly.
+    """
 
     def create(self, table: Table, schema: StructType) -> None:
         """Add an empty table unless it exists."""
@@ -166,9 +173,9 @@ class Draft(Snapshot):
         self._point(table, rows.schema, self._folders.get(table.name, {}) | written)
         return list(written)
 
-    def append(self, table: Table, rows: DataFrame) -> list[str]:
+    def append(self, table: Table, rows: DataFrame, rebalance: bool = True) -> list[str]:
         """Add `rows` to the table."""
-        written = self._write(table, rows)
+        written = self._write(table, rows, rebalance)
         stored = self._folders.get(table.name, {})
         self._point(table, rows.schema, stored | {part: stored.get(part, []) + new for part, new in written.items()})
         return list(written)
@@ -182,17 +189,34 @@ class Draft(Snapshot):
         self._schemas[table.name] = schema.jsonValue()
         self._folders[table.name] = folders
 
-    def _write(self, table: Table, rows: DataFrame) -> dict[str, list[str]]:
+    def _write(self, table: Table, rows: DataFrame, rebalance: bool = True) -> dict[str, list[str]]:
         folder = f"data/{own_name(table.name)}"
         path = f"{self.store.folder}/{folder}"
         if table.partition_by is None:
             rows.write.parquet(path)
             return {_WHOLE_TABLE: [folder]}
-        # Rebalancing merges small partitions and splits a hot one over many writers.
-        balanced = rows.withColumn(_PARTITION_COLUMN, F.expr(table.partition_by)).hint("rebalance", _PARTITION_COLUMN)
-        balanced.write.partitionBy(_PARTITION_COLUMN).parquet(path)
+        rows = rows.withColumn(_PARTITION_COLUMN, F.expr(table.partition_by))
+        if rebalance:
+            # Rebalancing merges small partitions and splits a hot one over many writers.
+            rows.hint("rebalance", _PARTITION_COLUMN).write.partitionBy(_PARTITION_COLUMN).parquet(path)
+        else:
+            with _several_open_files(rows.sparkSession):
+                rows.write.option("parquet.block.size", _BUFFER_BYTES).partitionBy(_PARTITION_COLUMN).parquet(path)
         return {name.partition("=")[2]: [f"{folder}/{name}"] for name in self.store.files.names(path)}
 
 
+@contextmanager
+def _several_open_files(spark: SparkSession) -> Iterator[None]:
+    """Spare tasks the sort by partition, which spills as much as a shuffle writes. A session's own setting stands."""
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    if is_ours := spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, _OPEN_FILES)
+    try:
+        yield
+    finally:
+        if is_ours:
+            spark.conf.unset(setting)
+
+
 def _commit_name(version: int) -> str:
     return f"{version:012d}.json"

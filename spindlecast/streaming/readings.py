@@ -11,14 +11,16 @@ from spindlecast.operators.oee import changed_days, oee_after_takeovers
 from spindlecast.operators.readings import (
     CELL,
     as_versions,
+    cell_standings,
     cell_versions,
     screen_readings,
     takeovers,
+    unknown_machines,
     unseen_versions,
     winning_versions,
 )
 from spindlecast.operators.series import newest_statistics
-from spindlecast.runtime import in_parallel
+from spindlecast.runtime import in_parallel, materialize_as_table, temporary_folder
 from spindlecast.sources.store import Draft, Snapshot, Table, TableStore
 
 _WEEK = start_of("week", "event_time")
@@ -31,8 +33,14 @@ ROLLING = Table("rolling_oee")
 
 
 def latest_values(snapshot: Snapshot) -> DataFrame:
-    """The winning version and `n_versions` of every cell that `ReadingFeed.update_latest` has seen."""
-    return winning_versions(snapshot.read(LATEST), F.expr("max(n_versions) AS n_versions"))
+    """The winning version and `n_versions` of every cell that `ReadingFeed.update_latest` has seen.
+
+    A batch writes one row per cell, so only the weeks that several batches wrote to need merging.
+    """
+    weeks = snapshot.partitions(LATEST)
+    revised = [week for week in weeks if len(snapshot.paths(LATEST, [week])) > 1]
+    merged = winning_versions(snapshot.read(LATEST, revised), F.expr("max(n_versions) AS n_versions"))
+    return merged.union(snapshot.read(LATEST, sorted(set(weeks) - set(revised))).select(merged.columns))
 
 
 def _maybe_contested(stored: DataFrame, arrivals: DataFrame, batch: DataFrame) -> DataFrame:
@@ -57,19 +65,21 @@ class ReadingFeed:
         Nothing stored is rewritten: a batch appends its new versions and a row for each of their cells, and
         `latest_values` reads a cell's newest row. A redelivered reading therefore writes nothing.
         """
-        screened = screen_readings(batch, self.machines, self.tags, self.period)
-        unusable = screened.where("reject_reason IS NOT NULL").select(*batch.columns, "reject_reason")
-        arrivals = as_versions(screened.where("reject_reason IS NULL"))
-        seen = draft.read(ACCEPTED, ACCEPTED.partitions_of(arrivals)) if draft.has(ACCEPTED) else arrivals.limit(0)
-        unseen = unseen_versions(arrivals, _maybe_contested(seen, arrivals, batch))
-        weeks, _ = in_parallel(
-            batch.sparkSession,
-            lambda: draft.append(ACCEPTED, unseen.withColumn("batch_no", F.lit(draft.version))),
-            lambda: draft.append(QUARANTINE, unusable),
-        )
-        tallies = F.expr("count(*) AS n_versions"), F.expr("max(batch_no) AS batch_no")
-        cells = winning_versions(_maybe_contested(draft.read(ACCEPTED, weeks), arrivals, batch), *tallies)
-        draft.append(LATEST, cells.where(f"batch_no = {draft.version}"))
+        spark, batch_no = batch.sparkSession, F.lit(draft.version).alias("batch_no")
+        with temporary_folder(spark, "screening") as folder:
+            unknown = materialize_as_table(unknown_machines(batch, self.machines), f"{folder}/unknown_machines")
+            screened = screen_readings(batch, unknown, self.tags, self.period)
+            unusable = screened.where("reject_reason IS NOT NULL").select(*batch.columns, "reject_reason")
+            arrivals = as_versions(screened.where("reject_reason IS NULL"))
+            seen = draft.read(ACCEPTED, ACCEPTED.partitions_of(arrivals)) if draft.has(ACCEPTED) else arrivals.limit(0)
+            unseen = unseen_versions(arrivals, _maybe_contested(seen, arrivals, batch))
+            weeks, _ = in_parallel(
+                spark,
+                lambda: draft.append(ACCEPTED, unseen.select("*", batch_no), rebalance=False),
+                lambda: draft.append(QUARANTINE, unusable),
+            )
+        cells = cell_standings(draft.read(ACCEPTED, weeks).where(f"batch_no = {draft.version}"))
+        draft.append(LATEST, cells.select("*", batch_no), rebalance=False)
 
     def update_daily(self, draft: Draft, batch: DataFrame) -> list[str]:
         """Log the readings that take over a cell, and add what they change to their days. Returns the changed weeks.

@@ -1,7 +1,7 @@
 """Building small tables and comparing results."""
 
 import uuid
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import date, datetime, time, timedelta
 from pathlib import Path
@@ -131,6 +131,22 @@ def without_broadcasts(spark: SparkSession):
     return session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
 
 
+def shuffled_rows(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many rows the jobs of `action` write to shuffles."""
+    context, tag = spark.sparkContext, uuid.uuid4().hex
+    context.addJobTag(tag)
+    try:
+        action()
+    finally:
+        context.removeJobTag(tag)
+    engine = context._jsc.sc()
+    engine.listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, engine.statusTracker().getJobIdsForTag(tag))
+    stages = {stage for job in jobs for stage in job.stageIds if context.statusTracker().getStageInfo(stage)}
+    assert stages
+    return sum(engine.statusStore().lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+
+
 @contextmanager
 def stopped_at_commit(store: TableStore, just_after: bool = False) -> Iterator[None]:
     """Stop the block at its first commit to `store`, when all the data has been written."""

@@ -81,3 +81,12 @@ def test_a_table_too_large_to_collect_fails_instead_of_being_cut(spark):
     assert len(collect_small(spark.range(3), 3, "ids")) == 3
     with pytest.raises(TooManyRowsError):
         collect_small(spark.range(4), 3, "ids")
+
+
+def test_rows_written_where_they_lie_reach_their_partitions_and_leave_the_session_as_it_was(spark, store):
+    settings = spark.conf.getAll
+    with store.update() as draft:
+        scattered = spark.range(400, numPartitions=1).selectExpr("id * 13 % 400 AS id")
+        assert len(draft.append(BY_TENS, scattered, rebalance=False)) == 40
+    assert ids(store.read(BY_TENS)) == list(range(400)) and ids(store.read(BY_TENS, [39])) == list(range(390, 400))
+    assert spark.conf.getAll == settings
