@@ -130,23 +130,20 @@ def readings_to_wide(readings: DataFrame, machines: DataFrame, tags: Sequence[Ta
 def overwritten_time(versions: DataFrame, machines: DataFrame) -> DataFrame:
     """Per machine and signal, the readings that lost their cell and the time they carried.
 
-    Counting by value first tells how many losers agree with the winner without joining the winner back to its cell.
+    Nearly every reading has a cell to itself, so aggregating before the shuffle would save nothing. One shuffle into
+    ranges keeps a machine's signal together, unless it is hot, and one sort puts each cell's winner first.
     """
-    per_value = {"n": "count(*)", "newest": "max(struct(tag_order, reading_id))"}
-    per_cell = {
-        "n_readings": "sum(n)",
-        "n_different": "sum(n) - max_by(n, newest)",
-        "lost_ms": "sum(CAST(value_ms AS decimal(19, 0)) * n) - max_by(value_ms, newest)",
-    }
+    best_first = f"OVER ({_IN_CELL} ORDER BY {', '.join(f'{name} DESC' for name in VERSION)})"
+    rivals = {"next_better": f"lag({_VERSION}) {best_first}", "winner_ms": f"nth_value(value_ms, 1) {best_first}"}
     per_signal = {
-        "n_readings": "sum(n_readings)",
-        "n_overwritten": "sum(n_readings - 1)",
-        "n_different": "sum(n_different)",
-        "overwritten_h": ms_to_hours("sum(lost_ms)"),
+        "n_readings": "count(*)",
+        "n_overwritten": "count(next_better)",
+        "n_different": "count_if(value_ms <> winner_ms)",
+        "overwritten_h": ms_to_hours("sum(CAST(value_ms AS decimal(38, 0))) FILTER (WHERE next_better IS NOT NULL)"),
     }
-    values = versions.distinct().repartition(*CELL).groupBy(*CELL, "value_ms").agg(*named(per_value))
-    cells = values.groupBy(CELL).agg(*named(per_cell))
-    signals = cells.groupBy("machine_id", "tag_name").agg(*named(per_signal))
+    ranked = versions.repartitionByRange("machine_id", "tag_name", "event_time").select("*", *named(rivals))
+    distinct = ranked.where(f"next_better IS DISTINCT FROM {_VERSION}")
+    signals = distinct.groupBy("machine_id", "tag_name").agg(*named(per_signal))
     return signals.where("n_overwritten > 0").join(machines.select("machine_id"), "machine_id")
 
 
