@@ -92,7 +92,7 @@ def takeovers(arrivals: DataFrame, machines: DataFrame, earlier: DataFrame | Non
     if earlier is not None:
         contest = contest.union(earlier.select(*arrivals.columns, "plant_id"))
     holder = F.expr(f"max(struct({', '.join(VERSION)}, counted_for)) FILTER (WHERE counted_for IS NOT NULL) AS holder")
-    winners = winning_versions(contest, holder).where("reading_id IS DISTINCT FROM holder.reading_id")
+    winners = winning_versions(_in_time_ranges(contest), holder).where("reading_id IS DISTINCT FROM holder.reading_id")
     return with_machines(winners, machines.select("machine_id", "plant_id")).selectExpr(
         *arrivals.columns, "coalesce(holder.counted_for, plant_id) AS plant_id", "holder.value_ms AS replaced_ms"
     )

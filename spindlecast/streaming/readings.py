@@ -92,7 +92,8 @@ class ReadingFeed:
         if not is_first:
             earlier = _maybe_contested(draft.read(WINNERS, WINNERS.partitions_of(arrivals)), arrivals, batch)
         batch_no = F.lit(draft.version).alias("batch_no")
-        weeks = draft.append(WINNERS, takeovers(arrivals, self.machines, earlier).select("*", batch_no))
+        winners = takeovers(arrivals, self.machines, earlier).select("*", batch_no)
+        weeks = draft.append(WINNERS, winners, rebalance=False)
         taken = draft.read(WINNERS, weeks).where(f"batch_no = {draft.version}")
         before = None if is_first else draft.read(DAILY, weeks)
         return draft.replace_partitions(DAILY, oee_after_takeovers(taken, before))
