@@ -22,9 +22,6 @@ from spindlecast.sources.files import Files, own_name
 MAX_PARTITIONS = 100_000
 _PARTITION_COLUMN = "store_partition"
 _WHOLE_TABLE = ""
-# How many files a task may write at once, and how much of each it holds in memory. Beyond that number it sorts.
-_OPEN_FILES = 32
-_BUFFER_BYTES = 16 * 1024**2
 
 
 @dataclass(frozen=True)
@@ -198,25 +195,10 @@ class Draft(Snapshot):
         rows = rows.withColumn(_PARTITION_COLUMN, F.expr(table.partition_by))
         if rebalance:
             # Rebalancing merges small partitions and splits a hot one over many writers.
-            rows.hint("rebalance", _PARTITION_COLUMN).write.partitionBy(_PARTITION_COLUMN).parquet(path)
-        else:
-            with _several_open_files(rows.sparkSession):
-                rows.write.option("parquet.block.size", _BUFFER_BYTES).partitionBy(_PARTITION_COLUMN).parquet(path)
+            rows = rows.hint("rebalance", _PARTITION_COLUMN)
+        rows.write.partitionBy(_PARTITION_COLUMN).parquet(path)
         return {name.partition("=")[2]: [f"{folder}/{name}"] for name in self.store.files.names(path)}
 
 
-@contextmanager
-def _several_open_files(spark: SparkSession) -> Iterator[None]:
-    """Spare tasks the sort by partition, which spills as much as a shuffle writes. A session's own setting stands."""
-    setting = "spark.sql.maxConcurrentOutputFileWriters"
-    if is_ours := spark.conf.get(setting, None) is None:
-        spark.conf.set(setting, _OPEN_FILES)
-    try:
-        yield
-    finally:
-        if is_ours:
-            spark.conf.unset(setting)
-
-
 def _commit_name(version: int) -> str:
     return f"{version:012d}.json"
