@@ -9,7 +9,7 @@ import pytest
 
 from spindlecast.functions.calendar import Calendar
 from spindlecast.operators import selection, series
-from spindlecast.operators.features import CAUSAL, SAME_DAY, FeatureRecipe, FeatureSettings
+from spindlecast.operators.features import CAUSAL, SAME_DAY, FeatureRecipe, FeatureSettings, build_features
 from spindlecast.operators.oee import totals_per_day
 from spindlecast.operators.per_series import build_series_features, fit_series_recipes
 from spindlecast.operators.scaling import fit_scaler, scale_columns
@@ -124,3 +124,18 @@ def test_a_plants_own_features_are_those_it_would_get_alone(spark, odd_data):
     for plant in ("plant_id = 1", "plant_id = 3"):
         alone = prepare_features(wide.where(plant), Calendar(), SAME_DAY).rows
         assert_same_rows(own.where(plant).select(alone.columns), alone)
+
+
+def test_arrays_of_a_known_width_get_exactly_the_same_rolling_statistics(spark):
+    values = [*weekly_pattern(70, seed=1), 1e12, None, *[0.1] * 70]
+    daily = one_series(spark, oee=values, other=values[::-1]).selectExpr("day", "array(oee, other) AS v")
+    unknown, known = (
+        series.with_rolling_vectors(daily, FLEET, "v", width=width).orderBy("day").collect() for width in (None, 2)
+    )
+    assert [list(row) for row in known] == [[cell or [None] * 4 for cell in row] for row in unknown]
+
+
+def test_pooled_features_need_no_interpreted_lambdas(spark, capsys):
+    build_features(one_series(spark, oee=[0.5] * 70), FeatureRecipe(FeatureSettings(FLEET)), Calendar()).explain()
+    plan = capsys.readouterr().out
+    assert "Window" in plan and "lambdafunction" not in plan
