@@ -1,5 +1,6 @@
 """The fitted exponent against the textbook likelihood in high-precision arithmetic."""
 
+import re
 from collections import Counter
 from decimal import Decimal, localcontext
 
@@ -8,9 +9,10 @@ import pytest
 from hypothesis import assume, given, settings
 from hypothesis import strategies as st
 
-from spindlecast.operators.features import fit_signals
-from spindlecast.operators.power_transform import apply_power_transforms, fit_one_series
-from tests.support import frame
+from spindlecast.operators.features import FeatureRecipe, fit_signals, to_series
+from spindlecast.operators.power_transform import PowerTransform, apply_power_transforms, fit_one_series
+from spindlecast.runtime import materialize
+from tests.support import frame, session_settings
 
 _RNG = np.random.default_rng(3)
 SAMPLES = {
@@ -80,6 +82,15 @@ def test_a_constant_signal_is_only_centred(pooled):
     assert pooled[1]["constant"] == [0.0] * 40
 
 
+def test_the_scores_of_thirteen_signals_fit_a_method_that_the_jvm_compiles(spark, capsys):
+    transforms = {f"signal_{no}": PowerTransform(0.3 + no, 1.5, -0.2, 0.7, None) for no in range(13)}
+    totals = (f"double(nullif(id, {no})) AS {name}" for no, name in enumerate([*transforms, "oee"]))
+    daily = spark.range(20).selectExpr("id AS plant_id", "date_from_unix_date(int(id)) AS day", *totals)
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        to_series(materialize(daily), FeatureRecipe(transforms=transforms)).explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) <= 8000
+
+
 @settings(max_examples=60, deadline=None, derandomize=True, database=None)
 @given(st.lists(st.integers(-40, 80).map(lambda eighths: eighths / 8), min_size=2, max_size=6))
 def test_short_series_are_fitted_exactly(values):
